@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions.predicates import Predicate
 from milepost.jobs.loading import usable_lines
 from milepost.operators.console import STATUS_SET_BY, parse_commands, replay_commands
-from milepost.sources.entries import DOCUMENTS, decode_entries, document
+from milepost.sources.entries import entry_document, read_entries
 from milepost.storage.fleet_state import FleetState
 from milepost.storage.location import Location, require_input
 from milepost.storage.scratch import pin
@@ -21,9 +21,9 @@ def query(spark: SparkSession, state_location: str | None, text: str) -> DataFra
     path = require_input(spark, state_location, "vehicle state")
     live = FleetState(Location(spark, path))
     if live.folder.exists():
-        entries = live.read().withColumn("doc", document("status", "note"))
+        entries = live.read().withColumn("doc", entry_document())
     else:
-        entries = decode_entries(spark.read.schema(DOCUMENTS).parquet(path))
+        entries = read_entries(spark, path)
     return entries.where(predicate.holds())
 
 

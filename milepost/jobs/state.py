@@ -1,4 +1,4 @@
-"""Batch jobs that rebuild or repair the vehicle state from the journal."""
+"""Batch jobs that restore, save, rebuild or repair the vehicle state."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +6,22 @@ from pyspark.sql import functions as F
 from milepost.operators.crashes import crash_statuses, first_crashes
 from milepost.operators.journal import last_documents
 from milepost.operators.nearest import CityIndex
+from milepost.sources.entries import entry_document, read_entries
 from milepost.storage.fleet_state import FleetState
 from milepost.storage.location import Location
 from milepost.storage.tables import VersionedTable
 
 
+def restore_state(documents: str | None, home: Location) -> FleetState:
+    """Start a home's state from a saved table of JSON documents."""
+    return FleetState(home).start_from(read_entries(home.spark, documents))
+
+
+def save_state(home: Location, target: str) -> None:
+    """Write a home's current state to a new folder as a table of JSON documents."""
+    FleetState(home).read().select("vin", entry_document().alias("doc")).write.parquet(target)
+
+
 def rebuild_documents(pings: DataFrame, home: Location) -> DataFrame:
     """Store and return one JSON document per vehicle, from its last write."""
     table = VersionedTable(home / "documents", "vin string, journal_no bigint, doc string")

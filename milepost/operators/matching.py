@@ -67,26 +67,30 @@ def _likeliest_roads(
 ) -> DataFrame:
     """One road per fix. Tracks are decoded in pieces that see a little of their neighbours."""
     numbered = tracks.order.with_row_number(tracks.fixes, "fix_no")
-    columns = ["vin", "ping_time", *ROAD, "off_miles"]
-    fix_no = F.col("fix_no")
-    seen_by = F.sequence(
-        floor_div(fix_no - OVERLAP_FIXES, piece_fixes), floor_div(fix_no + OVERLAP_FIXES, piece_fixes)
+    first, own, last = (
+        floor_div(F.col("fix_no") + shift, piece_fixes)
+        for shift in (-OVERLAP_FIXES, 0, OVERLAP_FIXES)
     )
-    candidates = (
-        beside_roads(numbered, roads, reach_miles)
-        .withColumn("piece", F.explode(seen_by))
-        .where(F.col("piece") >= 0)
-        .select(*columns, "piece", (F.col("piece") == floor_div(fix_no, piece_fixes)).alias("is_own"))
+    candidates = beside_roads(numbered, roads, reach_miles).select(
+        "vin",
+        F.explode(F.sequence(F.greatest(first, F.lit(0)), last)).alias("piece"),
+        own.alias("own_piece"),
+        F.unix_micros("ping_time").alias("micros"),
+        *ROAD,
+        "off_miles",
     )
 
     def decode(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by([(name, "ascending") for name in ("ping_time", *ROAD)])
-        times = piece["ping_time"].cast(pa.int64()).to_pylist()
-        on_road = zip(*[piece[name].to_pylist() for name in ROAD])
-        chosen = piece.take(viterbi(times, list(on_road), piece["off_miles"].to_pylist()))
-        return chosen.filter(chosen["is_own"]).select(columns)
-
-    return candidates.groupBy("vin", "piece").applyInArrow(decode, candidates.select(columns).schema)
+        piece = piece.sort_by([(name, "ascending") for name in ("micros", *ROAD)])
+        times, city_a, city_b, off_miles = (
+            piece[name].to_pylist() for name in ("micros", *ROAD, "off_miles")
+        )
+        return piece.take(viterbi(times, list(zip(city_a, city_b)), off_miles))
+
+    chosen = candidates.groupBy("vin", "piece").applyInArrow(decode, candidates.schema)
+    return chosen.where(F.col("piece") == F.col("own_piece")).select(
+        "vin", F.timestamp_micros("micros").alias("ping_time"), *ROAD, "off_miles"
+    )
 
 
 def viterbi(micros: list[int], roads: list[tuple[str, str]], off_miles: list[float]) -> list[int]:

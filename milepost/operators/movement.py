@@ -9,7 +9,7 @@ from milepost.functions.geo import grid_square, haversine_m, interpolate, point
 from milepost.operators.graphs import connected_components
 from milepost.operators.joins import lookup
 from milepost.operators.nearest import CityIndex
-from milepost.operators.ordering import Ordering
+from milepost.operators.ordering import exact_medians
 from milepost.operators.tracks import WHEN_AND_WHERE, Tracks
 from milepost.storage.scratch import pin
 
@@ -86,19 +86,13 @@ def city_trip_matrix(tracks: Tracks, cities: CityIndex) -> DataFrame:
         F.col("last_longitude").alias("longitude"),
     )
     ended = cities.label(begun).withColumnRenamed("city_name", "to_city")
-    flows = pin(ended.select("vin", "from_city", "to_city", "micros"))
-
-    # The median is read off by rank, because the built-in one holds a whole group in memory.
     pair = ["from_city", "to_city"]
-    order = Ordering.fit(flows, by=["to_city", "micros", "vin"], key="from_city")
-    ranked = order.with_running_sum(flows, "rank", F.lit(1), within=["to_city"])
-    sizes = flows.groupBy(pair).agg(
+    flows = pin(ended.select("vin", *pair, "micros", F.to_json(F.array(*pair)).alias("flow")))
+    counts = flows.groupBy("flow", *pair).agg(
         F.count("*").alias("trips"), F.count_distinct("vin").alias("vehicles")
     )
-    sized = lookup(ranked, sizes, pair, spread_by=["vin", "micros"])
-    middle = sized.where((2 * F.col("rank") - F.col("trips")).between(0, 2))
-    return middle.groupBy(*pair, "trips", "vehicles").agg(
-        (F.avg("micros") / MICROS).alias("median_s")
+    return counts.join(exact_medians(flows, "flow", "micros"), "flow").select(
+        *pair, "trips", "vehicles", (F.col("median") / MICROS).alias("median_s")
     )
 
 

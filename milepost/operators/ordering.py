@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from milepost.operators.joins import lookup
 from milepost.session import MIN_SLICE_ROWS, shuffle_partitions, tuning
 
 _TARGET_SLICE_ROWS = 5_000_000
@@ -195,3 +196,17 @@ class Ordering:
             return F.when(F.get(cuts, further - 1) <= position, further).otherwise(passed)
 
         return rows.withColumn(self.slice_column, F.aggregate(F.lit(strides), F.lit(0), advance))
+
+
+def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The ``median`` of an integer column per key; the mean of the middle two for an even count.
+
+    Read off by rank, because the built-in exact median holds each group in one task's memory.
+    """
+    tallies = rows.groupBy(key, value).agg(F.count("*").alias("tally"))
+    ranked = Ordering.fit(rows, [value], key).with_running_sum(tallies, "upto", F.col("tally"))
+    halves = rows.groupBy(key).agg((F.count("*") / 2).alias("half"))
+    middle = lookup(ranked, halves, [key], spread_by=[value]).where(
+        F.col("half").between(F.col("upto") - F.col("tally"), F.col("upto"))
+    )
+    return middle.groupBy(key).agg(F.avg(value).alias("median"))

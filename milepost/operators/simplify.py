@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import floor_div
 from milepost.functions.geo import MILES_PER_DEGREE_LATITUDE, MILES_PER_DEGREE_LONGITUDE
-from milepost.operators.tracks import WHEN_AND_WHERE, Tracks
+from milepost.operators.tracks import Tracks
 
 TOLERANCE_MILES = 0.05
 FIXES_PER_PIECE = 20_000
@@ -21,18 +21,20 @@ def simplify(
     A long track is thinned in pieces of a fixed number of fixes, which bounds a task's memory at
     the price of two kept fixes per seam.
     """
-    columns = ["vin", *WHEN_AND_WHERE]
-    fixes = tracks.fixes.select(columns)
-    numbered = tracks.order.with_row_number(fixes, "fix_no")
-    pieces = numbered.select(*columns, floor_div(F.col("fix_no") - 1, piece_fixes).alias("piece"))
+    micros = F.unix_micros("ping_time").alias("micros")
+    piece_no = floor_div(F.col("fix_no") - 1, piece_fixes).alias("piece")
+    numbered = tracks.order.with_row_number(tracks.fixes, "fix_no")
+    pieces = numbered.select("vin", piece_no, micros, "latitude", "longitude")
 
     def thin(piece: pa.Table) -> pa.Table:
-        ordered = piece.select(columns).sort_by("ping_time")
+        ordered = piece.sort_by("micros")
         north = ordered["latitude"].to_numpy() * MILES_PER_DEGREE_LATITUDE
         east = ordered["longitude"].to_numpy() * MILES_PER_DEGREE_LONGITUDE
         return ordered.filter(kept_points(east + 1j * north, tolerance_miles))
 
-    return pieces.groupBy("vin", "piece").applyInArrow(thin, fixes.schema)
+    kept = pieces.groupBy("vin", "piece").applyInArrow(thin, pieces.schema)
+    ping_time = F.timestamp_micros("micros").alias("ping_time")
+    return kept.select("vin", ping_time, "latitude", "longitude")
 
 
 def kept_points(points: np.ndarray, tolerance: float) -> np.ndarray:

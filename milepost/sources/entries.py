@@ -1,11 +1,12 @@
 """Vehicle entries as JSON documents, the form in which the state is saved and exchanged."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions import json_values
 from milepost.functions.clock import from_epoch_seconds, to_epoch_seconds
 from milepost.sources.lines import decoded_once
+from milepost.storage.location import require_input
 
 DOCUMENTS = "vin string, doc string"
 ENTRY = (
@@ -18,6 +19,12 @@ _PING_DOCUMENT = (
 )
 
 
+def read_entries(spark: SparkSession, path: str | None) -> DataFrame:
+    """The decoded entries of a Parquet table of ``vin`` and ``doc``."""
+    documents = spark.read.schema(DOCUMENTS).parquet(require_input(spark, path, "vehicle state"))
+    return decode_entries(documents)
+
+
 def decode_entries(documents: DataFrame) -> DataFrame:
     """The typed fields of documents from any writer, followed by ``doc`` itself.
 
@@ -56,6 +63,11 @@ def document(*further_fields: str) -> Column:
     return F.to_json(fields, {"ignoreNullFields": "true"})
 
 
+def entry_document() -> Column:
+    """A whole entry, with status and note, as a JSON object."""
+    return document("status", "note")
+
+
 def with_document_fields(documents: DataFrame) -> DataFrame:
     """Add the ping's fields back from a ``doc`` that :func:`document` wrote."""
     return documents.withColumn("fields", F.from_json("doc", _PING_DOCUMENT)).select(

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.storage.location import Location
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without."""
@@ -23,18 +26,24 @@ def shared_root(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """An unused path in this application's part of the shared folder."""
-    return shared_root(spark) / f"milepost-{spark.sparkContext.applicationId}" / uuid.uuid4().hex
+    """An unused path in the current :func:`scratch_scope`, or else in the shared folder."""
+    parent = _scope.get() or shared_root(spark) / f"milepost-{spark.sparkContext.applicationId}"
+    return Location(spark, parent.path) / uuid.uuid4().hex
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[Location]:
-    """Make a new scratch folder, and remove that same folder when the block ends."""
-    folder = scratch_folder(spark).make_folder()
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch data in one new folder, and remove that folder afterwards.
+
+    Results that are read from scratch tables must be stored elsewhere before the block ends.
+    """
+    own_folder = scratch_folder(spark).make_folder()
+    outer = _scope.set(own_folder)
     try:
-        yield folder
+        yield
     finally:
-        system, path = folder.hadoop()
+        _scope.reset(outer)
+        system, path = own_folder.hadoop()
         system.delete(path, True)
 
 

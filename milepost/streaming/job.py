@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost import rules
 from milepost.storage.location import Location
-from milepost.storage.scratch import temporary_folder
+from milepost.storage.scratch import scratch_folder, scratch_scope
 from milepost.streaming.branch import Branch
 from milepost.streaming.clock import EventClock
 
@@ -120,8 +120,9 @@ class BranchingJob(StreamJob):
 
     def _process(self, rows: DataFrame, batch: int) -> None:
         spark = self._folder.spark
-        with temporary_folder(spark) as spool:
-            rows.write.parquet(spool.path, mode="append", partitionBy="view")
+        with scratch_scope(spark):
+            spool = scratch_folder(spark)
+            rows.write.parquet(spool.path, partitionBy="view")
             for branch in self._branches:
                 name = branch.view.__name__
                 part = spool / f"view={name}"
