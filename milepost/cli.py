@@ -67,13 +67,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> StreamJob:
 def _monitor(spark: SparkSession, args: Namespace) -> StreamJob:
     """Watch the journal for crashes, speeders, area crossings and mileage limits."""
     home = Location(spark, args.home)
-    return VehicleMonitor(_journal(args), args.vehicles, args.map, home, args.areas)
+    return VehicleMonitor(_pings(spark, args), args.vehicles, args.map, home, args.areas)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> StreamJob:
     """Write the map's snapshot, then a patch every second."""
     home = Location(spark, args.home)
-    return patch_job(home, stream_journal(spark, _journal(args)), FleetState(home).read())
+    return patch_job(home, _pings(spark, args), FleetState(home).read())
 
 
 def _notices(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -127,8 +127,8 @@ def _run_plan(spark: SparkSession, args: Namespace) -> DataFrame:
     return all_plans()[args.plan](spark, args.data)
 
 
-def _journal(args: Namespace) -> str:
-    return args.journal or f"{args.home}/journal"
+def _pings(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_journal(spark, args.journal or f"{args.home}/journal")
 
 
 _OPTIONS = {

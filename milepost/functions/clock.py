@@ -5,8 +5,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions.text import number
-
 MICROS = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -28,11 +26,6 @@ def period_start(period: Column, seconds: int) -> Column:
     return F.timestamp_micros(period * (seconds * MICROS))
 
 
-def floor_time(time: Column | str, seconds: int) -> Column:
-    """The instant rounded down to a multiple of ``seconds``."""
-    return period_start(period_no(time, seconds), seconds)
-
-
 def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
     """The instant a whole number of seconds later."""
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * MICROS)
@@ -69,11 +62,11 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.timestamp_micros((seconds * MICROS).cast("long"))
 
 
-def parse_time(text: Column) -> Column:
-    """Epoch seconds given as text, to the nearest microsecond; null unless from 0 to 4e9.
+def reported_time(number: Column) -> Column:
+    """Epoch seconds, as text or a JSON number, to the nearest microsecond; null unless 0 to 4e9.
 
     The digits are read as a decimal, because a double cannot tell which microsecond is nearest.
     """
-    seconds = number(text)
-    exact = F.when(seconds < 1e-7, F.lit(0)).otherwise(text.try_cast("decimal(16,6)"))
-    return F.when(seconds.between(0, LATEST_EPOCH_SECONDS), from_epoch_seconds(exact))
+    seconds = number.try_cast("double")
+    exact = F.when(seconds < 1e-7, F.lit(0)).otherwise(number.try_cast("decimal(16,6)"))
+    return F.when((seconds >= 0) & (seconds <= LATEST_EPOCH_SECONDS), from_epoch_seconds(exact))

@@ -12,6 +12,8 @@ EARTH_RADIUS_M = 6_371_000.0
 MILES_PER_DEGREE_LATITUDE = 69.0
 MILES_PER_DEGREE_LONGITUDE = 54.0
 
+GRID_SQUARE = ["grid_row", "grid_col"]
+
 
 class Point(NamedTuple):
     """A position in decimal degrees."""

@@ -8,7 +8,7 @@ type reads as null and leaves its neighbours alone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import parse_time
+from milepost.functions.clock import reported_time
 
 _END_OF_TEXT = "milepost: end of text"
 
@@ -39,31 +39,40 @@ def is_object(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
 
-def _member(parent: Column, key: str, json_types: str, sql_type: str) -> Column:
-    value = F.try_variant_get(parent, f"$.{key}", "variant")
-    return F.when(F.schema_of_variant(value).rlike(f"^({json_types})"), value.try_cast(sql_type))
-
-
 def string_member(parent: Column, key: str) -> Column:
     """The object's member if it is a string."""
-    return _member(parent, key, "STRING", "string")
+    value, kind = _member(parent, key)
+    return F.when(kind == "STRING", value.try_cast("string"))
 
 
 def integer_member(parent: Column, key: str) -> Column:
     """The object's member if it is an integer that fits 64 bits."""
-    return _member(parent, key, "BIGINT", "bigint")
+    value, kind = _member(parent, key)
+    return F.when(kind == "BIGINT", value.try_cast("bigint"))
 
 
-def number_member(parent: Column, key: str, sql_type: str = "double") -> Column:
-    """The object's member if it is a number."""
-    return _member(parent, key, "BIGINT|DECIMAL|DOUBLE", sql_type)
+def number_member(parent: Column, key: str) -> Column:
+    """The object's member as a double, if it is a number."""
+    value, kind = _member(parent, key)
+    return F.when(_is_numeric(kind), value.try_cast("double"))
 
 
 def time_member(parent: Column, key: str) -> Column:
     """The object's member as a timestamp, if it is a plausible number of epoch seconds."""
-    return F.transform(F.array(number_member(parent, key, "string")), parse_time)[0]
+    value, kind = _member(parent, key)
+    return F.when(_is_numeric(kind), reported_time(value))
 
 
 def strings_member(parent: Column, key: str) -> Column:
     """The object's member if it is an array of strings or nulls."""
-    return _member(parent, key, "ARRAY<(STRING|VOID)>", "array<string>")
+    value, kind = _member(parent, key)
+    return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), value.try_cast("array<string>"))
+
+
+def _member(parent: Column, key: str) -> tuple[Column, Column]:
+    value = F.try_variant_get(parent, f"$.{key}", "variant")
+    return value, F.schema_of_variant(value)
+
+
+def _is_numeric(kind: Column) -> Column:
+    return F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")

@@ -1,53 +1,62 @@
 """Conditions that operators type, such as ``latitude between 35 and 37 and status = ''``.
 
-Typed text never reaches Spark's SQL parser. It must match one regular expression as a whole,
-and only known fields, comparison signs and literal values are taken from it.
+Typed text is checked before Spark sees any of it. It may hold nothing but tests of known fields
+against literals of the right type, joined by ``and``, ``or``, ``not`` and parentheses. Each test
+is then written anew as SQL, and Spark parses the result.
 """
 
-import operator
 import re
-from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import MICROS
-from milepost.functions.text import BLANKS, NUMBER_PATTERN
+from milepost.functions.text import NUMBER_PATTERN
 
-NUMBER_FIELDS = ("latitude", "longitude", "time", "sequence")
-TEXT_FIELDS = ("vin", "status", "note")
-
-_COMPARISONS = {
-    "<=": operator.le,
-    ">=": operator.ge,
-    "<>": operator.ne,
-    "!=": operator.ne,
-    "=": operator.eq,
-    "<": operator.lt,
-    ">": operator.gt,
+# The fields that can be tested, each with the SQL that reads it from a decoded entry.
+NUMBER_FIELDS = {
+    "latitude": "latitude",
+    "longitude": "longitude",
+    "time": "unix_micros(ping_time) / 1e6",
+    "sequence": "seq",
 }
-BLANK_PATTERN = r"[ \t\r\n]"
-_SIGN = "|".join(_COMPARISONS)
+TEXT_FIELDS = {"vin": "vin", "status": "status", "note": "note"}
+
 _QUOTED = "'[^']*'"
-_AND = f"{BLANK_PATTERN}+(?i:and){BLANK_PATTERN}+"
-_BETWEEN = f"{BLANK_PATTERN}+(?i:between){BLANK_PATTERN}+"
 
 
-def _condition_pattern(fields: tuple[str, ...], value: str) -> str:
-    """Captures the field, then either sign and value, or the two bounds."""
-    comparison = f"{BLANK_PATTERN}*({_SIGN}){BLANK_PATTERN}*({value})"
-    return f"({'|'.join(fields)})(?:{comparison}|{_BETWEEN}({value}){_AND}({value}))"
+def _test_pattern(fields: dict[str, str], value: str, *further_forms: str) -> str:
+    forms = [
+        rf"\s*(?:<=|>=|<>|!=|=|<|>)\s*{value}",
+        rf"\s+(?i:between)\s+{value}\s+(?i:and)\s+{value}",
+        *further_forms,
+    ]
+    return rf"\b(?:{'|'.join(fields)})(?:{'|'.join(forms)})"
+
+
+def _list_form(value: str) -> str:
+    return rf"\s+(?i:(?:not\s+)?in)\s*\(\s*{value}(?:\s*,\s*{value})*\s*\)"
 
 
-_WELL_TYPED = "(?:{}|{})".format(
-    _condition_pattern(NUMBER_FIELDS, NUMBER_PATTERN), _condition_pattern(TEXT_FIELDS, _QUOTED)
+_SIMPLE_TEST = "|".join(
+    [_test_pattern(NUMBER_FIELDS, NUMBER_PATTERN), _test_pattern(TEXT_FIELDS, _QUOTED)]
 )
-_CONDITION = re.compile(
-    _condition_pattern(NUMBER_FIELDS + TEXT_FIELDS, f"{NUMBER_PATTERN}|{_QUOTED}")
+
+# Comparisons and ranges joined by "and": all that a line of a console log may hold.
+CONJUNCTION_PATTERN = rf"(?:{_SIMPLE_TEST})(?:\s+(?i:and)\s+(?:{_SIMPLE_TEST}))*+"
+
+_LIKE_FORM = rf"\s+(?i:(?:not\s+)?i?like)\s+{_QUOTED}"
+_TEST = re.compile(
+    _test_pattern(NUMBER_FIELDS, NUMBER_PATTERN, _list_form(NUMBER_PATTERN))
+    + "|"
+    + _test_pattern(TEXT_FIELDS, _QUOTED, _list_form(_QUOTED), _LIKE_FORM),
+    re.ASCII,
 )
+_FIELD_OR_VALUE = re.compile(f"(?P<field>^[a-z]+)|(?P<text>{_QUOTED})|{NUMBER_PATTERN}")
 
-# Means the same to Python and to Spark, so whole console logs are validated on the cluster.
-PREDICATE_PATTERN = f"{_WELL_TYPED}(?:{_AND}{_WELL_TYPED})*+"
+# What is left of a predicate when each test is replaced by "?".
+_OPERAND = r"(?:\s*(?:\(|not[\s(]))*\s*\?[\s)]*"
+_LOGIC = re.compile(rf"{_OPERAND}(?:(?<!\?)(?:and|or)\b{_OPERAND})*", re.ASCII | re.IGNORECASE)
 
 
 class PredicateError(ValueError):
@@ -55,46 +64,49 @@ class PredicateError(ValueError):
 
 
 class Predicate:
-    """A validated conjunction of comparisons over a vehicle entry."""
+    """A validated predicate over a vehicle entry."""
 
     def __init__(self, text: str):
-        if not re.fullmatch(PREDICATE_PATTERN, text.strip(BLANKS)):
-            known = ", ".join(NUMBER_FIELDS + TEXT_FIELDS)
+        logic, tests = _TEST.subn("?", text)
+        if not (_LOGIC.fullmatch(logic) and logic.count("?") == tests and _is_balanced(logic)):
+            known = ", ".join([*NUMBER_FIELDS, *TEXT_FIELDS])
             raise PredicateError(f"not a predicate over {known}: {text!r}")
-        self._comparisons = []
-        for name, sign, value, low, high in _CONDITION.findall(text):
-            tests = [(sign, value)] if sign else [(">=", low), ("<=", high)]
-            self._comparisons += [(name, test, _literal(name, bound)) for test, bound in tests]
+        self._text = text
 
     @property
     def fields(self) -> set[str]:
         """The fields that the predicate tests."""
-        return {name for name, _, _ in self._comparisons}
+        return {_FIELD_OR_VALUE.match(test)["field"] for test in _TEST.findall(self._text)}
 
-    def holds(self, **assumed: Column) -> Column:
-        """The predicate over decoded entries; null, hence no match, on a null field.
+    def holds(self, status: str | None = None) -> Column:
+        """The predicate over decoded entries, in which a test of a null field never holds.
 
-        ``assumed`` supplies values to test in place of the fields of the same name.
+        If a ``status`` is given, it is tested in place of each entry's own.
         """
-        return reduce(
-            operator.and_,
-            [
-                _COMPARISONS[sign](assumed[name] if name in assumed else _stored(name), value)
-                for name, sign, value in self._comparisons
-            ],
-        )
-
-
-def _stored(name: str) -> Column:
-    if name == "time":
-        return F.unix_micros("ping_time") / MICROS
-    return F.col("seq" if name == "sequence" else name)
-
-
-def _literal(name: str, text: str) -> str | int | float:
-    if name in TEXT_FIELDS:
-        return text[1:-1]
-    # Sequences may be too large for a double to tell neighbours apart.
-    if name == "sequence" and re.fullmatch(r"[+-]?[0-9]{1,19}", text) and abs(int(text)) < 2**63:
-        return int(text)
-    return float(text)
+        readers = NUMBER_FIELDS | TEXT_FIELDS
+        if status is not None:
+            readers["status"] = _text_literal(status)
+
+        def as_sql(token: re.Match) -> str:
+            if token["field"]:
+                return readers[token["field"]]
+            return _text_literal(token[0][1:-1]) if token["text"] else _number_literal(token[0])
+
+        sql = _TEST.sub(lambda test: f"({_FIELD_OR_VALUE.sub(as_sql, test[0])})", self._text)
+        return F.expr(sql)
+
+
+def _is_balanced(logic: str) -> bool:
+    depths = list(accumulate((sign == "(") - (sign == ")") for sign in logic))
+    return min(depths) == depths[-1] == 0
+
+
+def _text_literal(text: str) -> str:
+    """In hexadecimal, because Spark expands escapes and variables even inside quotes."""
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+
+
+def _number_literal(text: str) -> str:
+    """An integer stays one, because a double cannot tell large sequence numbers apart."""
+    is_integer = re.fullmatch(r"[+-]?[0-9]{1,19}", text) and abs(int(text)) < 2**63
+    return f"CAST('{text}' AS {'BIGINT' if is_integer else 'DOUBLE'})"

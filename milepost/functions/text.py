@@ -25,9 +25,14 @@ def field(fields: Column | str, index: int) -> Column:
     return trimmed(F.get(fields, index))
 
 
+def is_number(text: Column) -> Column:
+    """Whether the text is a plain decimal number; a cast would also take ``NaN`` or ``39.``."""
+    return text.rlike(rf"\A{NUMBER_PATTERN}\z")
+
+
 def number(text: Column) -> Column:
-    """The text as a double. Unlike a cast, this refuses ``NaN``, ``1d``, ``39.`` and hex."""
-    return F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z"), text.try_cast("double"))
+    """The text as a double if it is a number, else null."""
+    return F.when(is_number(text), text.try_cast("double"))
 
 
 def integer(text: Column) -> Column:

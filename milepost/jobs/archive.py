@@ -26,7 +26,8 @@ def archive_feeds(records: DataFrame, home: Location) -> DataFrame:
     # Rebalancing gives a small day one file and splits a large one over many tasks.
     writer = pings.hint("rebalance", *layout).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy=layout)
-    return home.spark.read.schema(f"{FEED_PINGS}, utc_day date").parquet(folder).select(pings.columns)
+    stored = home.spark.read.schema(f"{FEED_PINGS}, utc_day date").parquet(folder)
+    return stored.select(pings.columns)
 
 
 def quarantine_feeds(records: DataFrame, home: Location) -> DataFrame:

@@ -28,10 +28,11 @@ def query(spark: SparkSession, state_location: str | None, text: str) -> DataFra
 
 
 def mark(state: FleetState, verb: str, text: str) -> DataFrame:
-    """Run ``select`` or ``deselect``; return all entries as stored afterwards, with ``is_match``."""
+    """Run ``select`` or ``deselect``; return all entries as then stored, with ``is_match``."""
     predicate = Predicate(text)
     status = F.lit(STATUS_SET_BY[verb]).alias("status")
-    marked = state.console_statuses.upsert(state.read().where(predicate.holds()).select("vin", status))
+    matching = state.read().where(predicate.holds())
+    marked = state.console_statuses.upsert(matching.select("vin", status))
     matches = marked.select("vin", F.lit(True).alias("is_match"))
     return state.read().join(matches, "vin", "left").fillna(False, ["is_match"])
 

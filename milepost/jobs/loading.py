@@ -1,6 +1,8 @@
 """Loading the lookup tables: cities, areas and vehicles."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.geofence import audit_areas, is_valid_area
@@ -8,6 +10,7 @@ from milepost.operators.registry import upsert_vehicles, with_type_key
 from milepost.sources.areas import AREAS, read_areas
 from milepost.sources.cities import CITIES, current_cities, parse_city_lines
 from milepost.sources.lines import LINES, malformed_lines, read_lines
+from milepost.sources.notices import parse_notice_lines
 from milepost.sources.registry import VEHICLES, parse_vin_lines, read_registry, require_unique_vins
 from milepost.storage.location import Location
 from milepost.storage.scratch import pin
@@ -40,6 +43,20 @@ def usable_lines(parsed: DataFrame, home: Location, source: str) -> DataFrame:
     return parsed.where("well_formed")
 
 
+def check_files(spark: SparkSession, map_file: str, vin_file: str, notice_folder: str) -> DataFrame:
+    """The lines that loading would quarantine, with their ``source``. Stores nothing."""
+    parsed = {
+        "cities": parse_city_lines(read_lines(spark, map_file, "map file")),
+        "vehicles": parse_vin_lines(read_lines(spark, vin_file, "registry file")),
+        "notices": parse_notice_lines(read_lines(spark, notice_folder, "notice folder")),
+    }
+    refused = [
+        malformed_lines(lines).select(F.lit(source).alias("source"), "*")
+        for source, lines in parsed.items()
+    ]
+    return reduce(DataFrame.unionByName, refused)
+
+
 def load_cities(map_file: str | None, home: Location) -> DataFrame:
     """Store and return the cities of a map file."""
     parsed = parse_city_lines(read_lines(home.spark, map_file, "map file"))
@@ -61,7 +78,9 @@ def extract_registry(vehicle_source: str | None, home: Location) -> DataFrame:
     return vehicle_table(home).replace(with_type_key(vehicles))
 
 
-def load_vin_file(vin_file: str | None, home: Location, vehicle_source: str | None = None) -> DataFrame:
+def load_vin_file(
+    vin_file: str | None, home: Location, vehicle_source: str | None = None
+) -> DataFrame:
     """Upsert a registry file into the stored registry, or into a fresh copy of a source.
 
     Returns every vehicle with what the load did to it.

@@ -17,7 +17,9 @@ def notice_log(home: Location) -> MessageLog:
     return MessageLog(home / "logs" / "notices")
 
 
-def send_notices(notice_folder: str | None, vehicle_source: str | None, home: Location) -> DataFrame:
+def send_notices(
+    notice_folder: str | None, vehicle_source: str | None, home: Location
+) -> DataFrame:
     """Log a message for every notice below the folder and every vehicle that it concerns."""
     vehicles = read_registry(home.spark, vehicle_source)
     parsed = parse_notice_lines(read_lines(home.spark, notice_folder, "notice folder"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from milepost import rules
 from milepost.jobs.loading import extract_registry, load_cities
 from milepost.sources.areas import read_areas
-from milepost.sources.journal import stream_journal
 from milepost.storage.fleet_state import FleetState
 from milepost.storage.location import Location
 from milepost.streaming.job import BranchingJob
@@ -20,14 +19,14 @@ from milepost.streaming.monitor import (
 
 
 class VehicleMonitor(BranchingJob):
-    """Crash dispatch, speeder detection, geofencing and mileage limits over a journal folder.
+    """Crash dispatch, speeder detection, geofencing and mileage limits over a ping stream.
 
     The registry and the map are loaded when the job is built; it fails if either is missing.
     """
 
     def __init__(
         self,
-        journal: str,
+        pings: DataFrame,
         vehicle_source: str | None,
         map_file: str | None,
         home: Location,
@@ -39,7 +38,7 @@ class VehicleMonitor(BranchingJob):
         self.speeders = SpeederDetection(home)
         self.geofence = Geofence(home, read_areas(home.spark, area_source))
         branches = [self.crashes, self.speeders, self.geofence, self.mileage, FleetRoll(home)]
-        super().__init__(home, "monitor", stream_journal(home.spark, journal), branches)
+        super().__init__(home, "monitor", pings, branches)
 
     def overview(self) -> DataFrame:
         """Each vehicle's status, note, current area and number of days over the mileage limit."""

@@ -31,7 +31,9 @@ _DAY = ["vin", "local_day"]
 _NORMAL_IQR = 1.349
 
 
-def score_days(pings: DataFrame, vehicles: DataFrame, zone: str = rules.FLEET_TIME_ZONE) -> DataFrame:
+def score_days(
+    pings: DataFrame, vehicles: DataFrame, zone: str = rules.FLEET_TIME_ZONE
+) -> DataFrame:
     """Each vehicle and local day with its signals, a ``score`` and the ``main_signal`` behind it.
 
     A signal counts by how many robust standard deviations it lies above the median of the same
@@ -39,62 +41,67 @@ def score_days(pings: DataFrame, vehicles: DataFrame, zone: str = rules.FLEET_TI
     """
     makes = vehicles.select("vin", folded("make").alias("make"), F.lit(True).alias("is_registered"))
     days = pin(_signals(pings, zone).join(makes, "vin", "left").fillna(False, ["is_registered"]))
-
-    quartiles = F.struct(
-        *[F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in SIGNALS]
-    )
-    by_make = days.groupBy("make").agg(F.when(F.count("*") >= LEAST_PEER_DAYS, quartiles).alias("peers"))
-    compared = lookup(days, by_make, ["make"], "left", spread_by=["vin"])
-    compared = compared.withColumn("peers", F.coalesce("peers", days.agg(quartiles).scalar()))
-
-    excess = {name: _excess(F.col(name), F.col("peers")[name], floor) for name, floor in SIGNALS.items()}
+    excess = {name: _excess_over_peers(name) for name in SIGNALS}
     score = F.sqrt(sum(value**2 for value in excess.values()))
-    strongest = F.greatest(
-        *[F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items()]
-    )
-    return compared.select(
+    ranked = [F.struct(excess[name].alias("excess"), F.lit(name).alias("name")) for name in SIGNALS]
+    return _with_peers(days).select(
         *_DAY,
         "is_registered",
         *SIGNALS,
         score.alias("score"),
-        F.when(score > 0, strongest["name"]).alias("main_signal"),
+        F.when(score > 0, F.greatest(*ranked)["name"]).alias("main_signal"),
         (score >= ANOMALOUS_FROM).alias("is_anomalous"),
     )
 
 
-def _excess(value: Column, quartiles: Column, least_spread: float) -> Column:
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(least_spread))
-    return F.greatest((value - quartiles[1]) / spread, F.lit(0.0))
+def _with_peers(days: DataFrame) -> DataFrame:
+    """Add ``peers``: the quartiles of each signal among comparable days."""
+    quartiles = F.struct(
+        *[F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in SIGNALS]
+    )
+    if_enough = F.when(F.count("*") >= LEAST_PEER_DAYS, quartiles).alias("peers")
+    compared = lookup(days, days.groupBy("make").agg(if_enough), ["make"], "left", ["vin"])
+    return compared.withColumn("peers", F.coalesce("peers", days.agg(quartiles).scalar()))
+
+
+def _excess_over_peers(signal: str) -> Column:
+    quartiles = F.col("peers")[signal]
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(SIGNALS[signal]))
+    return F.greatest((F.col(signal) - quartiles[1]) / spread, F.lit(0.0))
 
 
 def _signals(pings: DataFrame, zone: str) -> DataFrame:
-    day = local_date("ping_time", zone).alias("local_day")
-    mps = F.col("leg_m") / F.col("leg_s")
-    # GPS glitches and legs across silences are not driving.
-    driving = (F.col("leg_s") <= rules.TRIP_GAP_S) & mps.between(STILL_BELOW_MPS, IMPOSSIBLE_ABOVE_MPS)
-    at_night = local_hour("ping_time", zone) < NIGHT_ENDS_AT_HOUR
-    amounts = {
-        "kilometres": F.when(driving, F.col("leg_m") / 1000),
-        "speeding_minutes": F.when(driving & (mps > rules.SPEED_LIMIT_MPS), F.col("leg_s") / 60),
-        "night_minutes": F.when(driving & at_night, F.col("leg_s") / 60),
-    }
+    day, amounts = local_date("ping_time", zone).alias("local_day"), _leg_amounts(zone)
     square = F.struct(*grid_square(point())).alias("square")
-    visits = pin(
-        Tracks.of_pings(pings)
-        .legs()
-        .groupBy("vin", day, square)
-        .agg(F.count("*").alias("fixes"), *[F.sum(value).alias(name) for name, value in amounts.items()])
-    )
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    legs = Tracks.of_pings(pings).legs()
+    visits = pin(legs.groupBy("vin", day, square).agg(F.count("*").alias("fixes"), *sums))
+
     fleet = visits.select("vin").distinct().count()
-    driven = _with_rarity(visits, "square", fleet).groupBy(_DAY).agg(
+    rated_visits = _with_rarity(visits, "square", fleet)
+    driven = rated_visits.groupBy(_DAY).agg(
         *[F.sum(name).alias(name) for name in amounts],
         (F.sum(F.col("rarity") * F.col("fixes")) / F.sum("fixes")).alias("place_rarity"),
     )
-    codes = pin(located(pings).select("vin", day, F.explode(active_codes()).alias("code")).distinct())
-    faults = _with_rarity(codes, "code", fleet).groupBy(_DAY).agg(F.sum("rarity").alias("code_rarity"))
+    codes = located(pings).select("vin", day, F.explode(active_codes()).alias("code"))
+    rated_codes = _with_rarity(pin(codes.distinct()), "code", fleet)
+    faults = rated_codes.groupBy(_DAY).agg(F.sum("rarity").alias("code_rarity"))
     return driven.join(faults, _DAY, "left").fillna(0.0, list(SIGNALS))
 
 
+def _leg_amounts(zone: str) -> dict[str, Column]:
+    """What a leg adds to the signals. GPS glitches and legs across silences add nothing."""
+    mps, minutes = F.col("leg_m") / F.col("leg_s"), F.col("leg_s") / 60
+    plausible = mps.between(STILL_BELOW_MPS, IMPOSSIBLE_ABOVE_MPS)
+    driving = plausible & (F.col("leg_s") <= rules.TRIP_GAP_S)
+    at_night = local_hour("ping_time", zone) < NIGHT_ENDS_AT_HOUR
+    return {
+        "kilometres": F.when(driving, F.col("leg_m") / 1000),
+        "speeding_minutes": F.when(driving & (mps > rules.SPEED_LIMIT_MPS), minutes),
+        "night_minutes": F.when(driving & at_night, minutes),
+    }
+
+
 def _with_rarity(rows: DataFrame, column: str, fleet: int) -> DataFrame:
     """Add the log of the fleet's size over the number of vehicles that share a row's value."""
     rarity = F.log(F.lit(fleet) / F.count_distinct("vin")).alias("rarity")

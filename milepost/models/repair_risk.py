@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import utc_date
 from milepost.functions.text import folded
 from milepost.functions.vehicles import active_codes
+from milepost.operators.joins import lookup
+from milepost.storage.scratch import pin
 
-_TRAIT_SLOTS = 2**14
+_UNKNOWN_MAKE = "unknown make"
 _TYPICAL_AGE_YEARS = 10
 _AGE_UNIT_YEARS = 5
 
-# The precision of the Gaussian prior on each coefficient.
-_PRIOR_PRECISION = 1.0
+# The precision of the Gaussian prior on each standardised coefficient.
+_PRIOR_PRECISION = 20.0
 
 
 def describe(inspections: DataFrame, pings: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -30,13 +32,15 @@ def describe(inspections: DataFrame, pings: DataFrame, vehicles: DataFrame) -> D
         "vin", "received_at", F.explode(F.array_append(codes, "reports codes")).alias("trait")
     )
     first_sent = sent.groupBy("vin", "trait").agg(F.min("received_at").alias("known_since"))
-    known = inspections.join(first_sent, "vin").where(F.col("known_since") < F.col("inspected_at"))
+    offered = lookup(inspections, pin(first_sent), ["vin"], spread_by=["inspection_id"])
+    known = offered.where(F.col("known_since") < F.col("inspected_at"))
     history = known.groupBy("inspection_id").agg(F.collect_list("trait").alias("history"))
 
     years = F.year(utc_date("inspected_at")) - F.col("model_year").cast("double")
     age = F.when(years.between(-2, 60), (years - _TYPICAL_AGE_YEARS) / _AGE_UNIT_YEARS)
-    make = F.concat_ws(":", F.lit("make"), folded("make"))
-    return inspections.join(vehicles, "vin", "left").join(history, "inspection_id", "left").select(
+    make = F.coalesce(F.concat(F.lit("make:"), folded("make")), F.lit(_UNKNOWN_MAKE))
+    registered = lookup(inspections, vehicles, ["vin"], "left", spread_by=["inspection_id"])
+    return registered.join(history, "inspection_id", "left").select(
         *inspections.columns,
         age.otherwise(0.0).alias("age"),
         F.coalesce(F.array_append("history", make), F.array(make)).alias("traits"),
@@ -47,18 +51,16 @@ def train(described: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to the decided inspections and save it to a new folder."""
     label = F.col("needs_repair").cast("double").alias("label")
     examples = described.select("age", "traits", label).dropna()
-    # Laplace smoothing: one featureless case of each outcome keeps the fit defined, and its
+    # Laplace smoothing: one nondescript case of each outcome keeps the fit defined, and its
     # probabilities off 0 and 1, while findings are few or all alike.
     smoothing = described.sparkSession.range(2, numPartitions=1).select(
-        F.lit(0.0), F.array().cast("array<string>"), F.col("id").cast("double")
+        F.lit(0.0), F.array(F.lit(_UNKNOWN_MAKE)), F.col("id").cast("double")
     )
     smoothed = examples.union(smoothing)
     stages = [
-        HashingTF(inputCol="traits", outputCol="flags", numFeatures=_TRAIT_SLOTS, binary=True),
+        CountVectorizer(inputCol="traits", outputCol="flags", minDF=2),
         VectorAssembler(inputCols=["age", "flags"], outputCol="features"),
-        LogisticRegression(
-            regParam=_PRIOR_PRECISION / smoothed.count(), standardization=False, tol=1e-4
-        ),
+        LogisticRegression(regParam=_PRIOR_PRECISION / smoothed.count(), tol=1e-4),
     ]
     Pipeline(stages=stages).fit(smoothed).save(model_path)
 

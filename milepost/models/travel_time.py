@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from milepost import rules
 from milepost.functions.clock import local_hour, seconds_between
-from milepost.functions.geo import flat_miles, point
+from milepost.functions.geo import flat_miles, on_globe, point
 from milepost.operators.joins import lookup
 from milepost.operators.routes import during_plans, nominal_seconds
+from milepost.operators.tiles import TILE, under_tiles_near, with_tile
 from milepost.storage.scratch import pin
 
 ARRIVAL_MILES = 0.6
@@ -26,14 +27,16 @@ _HABIT_SHRINKAGE_DRIVES = 2
 
 def observed_drives(plans: DataFrame, pings: DataFrame) -> DataFrame:
     """Feasible plans between different cities, with ``nominal_s`` and, if known, ``actual_s``."""
-    drives = pin(
-        plans.where(F.col("from_city") != F.col("to_city")).withColumn("nominal_s", nominal_seconds())
-    )
-    places = pings.select("vin", "ping_time", "latitude", "longitude")
+    between_cities = plans.where(F.col("from_city") != F.col("to_city"))
+    drives = pin(between_cities.withColumn("nominal_s", nominal_seconds()))
+
+    # A drive meets only the pings in the map tiles around its destination.
+    goals = drives.select("plan_id", "vin", "leave_at", "to_latitude", "to_longitude")
+    goals = under_tiles_near(goals, point("to_"), point("to_"), ARRIVAL_MILES)
+    places = with_tile(pings.where(on_globe(point())))
+    met = during_plans(places, goals, F.lit(LONGEST_DRIVE_S), LONGEST_DRIVE_S, also_on=TILE)
     elapsed = seconds_between("leave_at", "ping_time")
-    arrived = during_plans(places, drives, F.lit(LONGEST_DRIVE_S)).where(
-        (elapsed > 0) & (flat_miles(point(), point("to_")) <= ARRIVAL_MILES)
-    )
+    arrived = met.where((elapsed > 0) & (flat_miles(point(), point("to_")) <= ARRIVAL_MILES))
     arrivals = arrived.groupBy("plan_id").agg(F.min(elapsed).alias("actual_s"))
     return drives.join(arrivals, "plan_id", "left")
 

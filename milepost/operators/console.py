@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost import rules
-from milepost.functions.predicates import BLANK_PATTERN, PREDICATE_PATTERN, Predicate
+from milepost.functions.predicates import CONJUNCTION_PATTERN, Predicate
 from milepost.functions.text import trimmed
 from milepost.storage.scratch import pin
 
 STATUS_SET_BY = {"select": rules.SELECTED, "deselect": rules.NORMAL}
 COMMANDS_PER_PASS = 100
 
-_COMMAND = rf"\A((?i:query|select|deselect)){BLANK_PATTERN}+({PREDICATE_PATTERN})\z"
+_COMMAND = rf"\A((?i:query|select|deselect))\s+({CONJUNCTION_PATTERN})\z"
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ def count_matches(parsed: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def replay_commands(parsed: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each entry's ``status`` after a session, its ``changes`` and the ``last_line_id`` to match."""
+    """Each entry's final ``status``, its number of ``changes``, and the last line to match it."""
     state = entries.withColumns({"changes": F.lit(0), "last_line_id": F.lit(None).cast("bigint")})
     for group_no, group in enumerate(command_groups(status_commands(parsed))):
         state = _after(group, pin(state) if group_no else state)
@@ -109,7 +109,7 @@ def _step(command: Command) -> Column:
     once_set = [
         column
         for status in STATUS_SET_BY.values()
-        for column in (F.lit(status), command.predicate.holds(status=F.lit(status)))
+        for column in (F.lit(status), command.predicate.holds(status))
     ]
     return F.struct(
         _line_id(command),

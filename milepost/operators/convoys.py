@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import period_no
-from milepost.functions.geo import grid_square, point
+from milepost.functions.geo import GRID_SQUARE, grid_square, point
 from milepost.operators.graphs import connected_components
 from milepost.operators.joins import lookup
 from milepost.storage.scratch import pin
@@ -22,8 +22,7 @@ from milepost.storage.scratch import pin
 CELLS_PER_DEGREE = 64
 LEAST_SQUARES = 8
 
-_SQUARE = ["grid_row", "grid_col"]
-_SPOT = [*_SQUARE, "minute"]
+_SPOT = [*GRID_SQUARE, "minute"]
 
 
 def convoy_groups(fixes: DataFrame, least_squares: int = LEAST_SQUARES) -> DataFrame:
@@ -54,7 +53,7 @@ def _visits_in_company(fixes: DataFrame) -> DataFrame:
     minute = period_no("ping_time", 60).alias("minute")
     visits = pin(fixes.select("vin", *grid_square(point(), CELLS_PER_DEGREE), minute).distinct())
     shared = visits.groupBy(_SPOT).count().where(F.col("count") > 1)
-    crowd = F.max("count").over(Window.partitionBy(_SQUARE)).alias("crowd")
+    crowd = F.max("count").over(Window.partitionBy(GRID_SQUARE)).alias("crowd")
     return pin(visits.join(pin(shared.select(*_SPOT, crowd)), _SPOT))
 
 
@@ -63,7 +62,7 @@ def _parties(visits: DataFrame, least_squares: int) -> DataFrame:
     # 192 bits of order-independent hashes tell itineraries apart without collecting them.
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *_SPOT)) for seed in range(3)]
     itineraries = visits.groupBy("vin").agg(
-        F.count_distinct(*_SQUARE).alias("squares"), F.array(*hashes).alias("itinerary")
+        F.count_distinct(*GRID_SQUARE).alias("squares"), F.array(*hashes).alias("itinerary")
     )
     travelled = pin(itineraries.where(F.col("squares") >= least_squares))
     leaders = travelled.groupBy("itinerary").agg(F.min("vin").alias("party"))
@@ -72,16 +71,16 @@ def _parties(visits: DataFrame, least_squares: int) -> DataFrame:
 
 def _links(visits: DataFrame, least_squares: int) -> DataFrame:
     """The pairs ``src`` < ``dst`` that meet in enough squares."""
-    by_crowd = Window.partitionBy("vin").orderBy(F.desc("crowd"), *_SQUARE)
-    squares = visits.select("vin", *_SQUARE, "crowd").distinct()
+    by_crowd = Window.partitionBy("vin").orderBy(F.desc("crowd"), *GRID_SQUARE)
+    squares = visits.select("vin", *GRID_SQUARE, "crowd").distinct()
     ranked = squares.withColumn("rank", F.row_number().over(by_crowd))
-    busiest = pin(ranked.where(F.col("rank") < least_squares).select("vin", *_SQUARE))
-    quiet = visits.join(busiest, ["vin", *_SQUARE], "left_anti").select("vin", *_SPOT)
-    crowded = visits.join(busiest, ["vin", *_SQUARE], "left_semi").select("vin", *_SPOT)
+    busiest = pin(ranked.where(F.col("rank") < least_squares).select("vin", *GRID_SQUARE))
+    quiet = visits.join(busiest, ["vin", *GRID_SQUARE], "left_anti").select("vin", *_SPOT)
+    crowded = visits.join(busiest, ["vin", *GRID_SQUARE], "left_semi").select("vin", *_SPOT)
 
     proposed = quiet.toDF("src", *_SPOT).join(quiet.toDF("dst", *_SPOT), _SPOT)
     met_quietly = pin(
-        proposed.where(F.col("src") < F.col("dst")).select("src", "dst", *_SQUARE).distinct()
+        proposed.where(F.col("src") < F.col("dst")).select("src", "dst", *GRID_SQUARE).distinct()
     )
 
     # Any other meeting of a proposed pair is in one of either party's crowded squares.
@@ -90,7 +89,7 @@ def _links(visits: DataFrame, least_squares: int) -> DataFrame:
     met_in_crowds = (
         crowded.join(candidates, "vin")
         .join(visits.withColumnRenamed("vin", "other"), ["other", *_SPOT], "left_semi")
-        .select(F.least("vin", "other"), F.greatest("vin", "other"), *_SQUARE)
+        .select(F.least("vin", "other"), F.greatest("vin", "other"), *GRID_SQUARE)
     )
     meetings = met_quietly.union(met_in_crowds).distinct().groupBy("src", "dst").count()
     return meetings.where(F.col("count") >= least_squares).select("src", "dst")

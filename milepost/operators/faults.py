@@ -71,7 +71,8 @@ def frequent_code_sets(
             F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
             "vehicles",
         )
-        frequent = pin(grown.groupBy("codes").agg(F.sum(vehicles).alias("vehicles")).where(is_frequent))
+        counted = grown.groupBy("codes").agg(F.sum(vehicles).alias("vehicles"))
+        frequent = pin(counted.where(is_frequent))
         found = frequent if found is None else found.unionByName(frequent)
         if size < LARGEST_CODE_SET:
             growing = lookup(grown, frequent, ["codes"], "left_semi", spread_by=["later"])

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import seconds_between
-from milepost.functions.geo import grid_square, on_globe, point
-from milepost.operators.joins import lookup
+from milepost.functions.geo import GRID_SQUARE, grid_square, on_globe, point
+from milepost.operators.joins import LookupTable
 from milepost.operators.ordering import Ordering
 from milepost.operators.tracks import Tracks
 from milepost.storage.scratch import pin
 
-_SQUARE = ["grid_row", "grid_col"]
 _AXES = ("latitude", "longitude")
 
 
@@ -37,28 +36,27 @@ def areas_by_square(areas: DataFrame, cells_per_degree: int = 1) -> DataFrame:
         .withColumn("grid_row", span("latitude"))
         .withColumn("grid_col", span("longitude"))
     )
-    return squares.select(*_SQUARE, F.struct(*areas.columns).alias("area"))
-
-
-def with_area(places: DataFrame, areas: DataFrame, cells_per_degree: int = 1) -> DataFrame:
-    """Add ``area_name`` and ``area_count``, testing only the areas of a position's grid square."""
-    index = areas_by_square(areas, cells_per_degree).groupBy(_SQUARE)
-    nearby = index.agg(F.collect_list("area").alias("nearby"))
-    squared = places.select("*", *grid_square(point(), cells_per_degree))
-
-    def holds(area: Column) -> Column:
-        north, east = [
-            (F.col(axis) > area[f"min_{axis}"]) & (F.col(axis) < area[f"max_{axis}"])
-            for axis in _AXES
-        ]
-        return north & east
-
-    joined = lookup(squared, nearby, _SQUARE, "left")
-    return joined.withColumn("names", F.filter("nearby", holds)["area_name"]).select(
-        *places.columns,
-        F.array_min("names").alias("area_name"),
-        F.coalesce(F.array_size("names"), F.lit(0)).alias("area_count"),
-    )
+    return squares.select(*GRID_SQUARE, F.struct(*areas.columns).alias("area"))
+
+
+class AreaIndex:
+    """The valid areas by grid square, so that a position is tested only against those nearby."""
+
+    def __init__(self, areas: DataFrame, cells_per_degree: int = 1):
+        squares = areas_by_square(areas, cells_per_degree).groupBy(GRID_SQUARE)
+        self._nearby = LookupTable(squares.agg(F.collect_list("area").alias("nearby")), GRID_SQUARE)
+        self._cells_per_degree = cells_per_degree
+
+    def label(self, fixes: DataFrame) -> DataFrame:
+        """Add ``area_name`` and ``area_count``, the number of areas that hold the position."""
+        squared = fixes.select("*", *grid_square(point(), self._cells_per_degree))
+        names = F.filter("nearby", _holds_position)["area_name"]
+        tested = self._nearby.join_to(squared, "left").withColumn("names", names)
+        return tested.select(
+            *fixes.columns,
+            F.array_min("names").alias("area_name"),
+            F.coalesce(F.array_size("names"), F.lit(0)).alias("area_count"),
+        )
 
 
 def audit_areas(areas: DataFrame) -> DataFrame:
@@ -70,7 +68,7 @@ def audit_areas(areas: DataFrame) -> DataFrame:
         for axis in _AXES
     ]
     overlaps = (
-        squares.join(squares.withColumnRenamed("area", "other"), _SQUARE)
+        squares.join(squares.withColumnRenamed("area", "other"), GRID_SQUARE)
         .where(north & east & (area["area_name"] != other["area_name"]))
         .groupBy(area["area_name"].alias("area_name"))
         .agg(F.collect_set(other["area_name"]).alias("overlaps_with"))
@@ -100,8 +98,9 @@ def roster(whereabouts: DataFrame, areas: DataFrame) -> DataFrame:
 
 def area_visits(tracks: Tracks, areas: DataFrame) -> DataFrame:
     """Each run of a vehicle's fixes in one area, and where and when the vehicle was next."""
+    labelled = AreaIndex(areas).label(tracks.fixes)
     steps = tracks.order.with_neighbours(
-        with_area(tracks.fixes, areas), previous=["area_name"], following=["ping_time", "area_name"]
+        labelled, previous=["area_name"], following=["ping_time", "area_name"]
     )
     arrives = ~F.col("prev_area_name").eqNullSafe(F.col("area_name"))
     inside = steps.where(F.col("area_name").isNotNull())
@@ -114,9 +113,22 @@ def area_visits(tracks: Tracks, areas: DataFrame) -> DataFrame:
     return visits.withColumn("dwell_s", seconds_between("entered_at", "left_at"))
 
 
+def area_flows(tracks: Tracks, areas: DataFrame) -> DataFrame:
+    """Journeys from each area to the next one reached, timed from last fix to first."""
+    inside = AreaIndex(areas).label(tracks.fixes).where(F.isnotnull("area_name"))
+    steps = tracks.order.with_neighbours(inside, previous=["ping_time", "area_name"])
+    named = steps.withColumnsRenamed({"prev_area_name": "from_area", "area_name": "to_area"})
+    journeys = named.where(F.col("from_area") != F.col("to_area"))
+    return journeys.groupBy("from_area", "to_area").agg(
+        F.count("*").alias("journeys"),
+        F.count_distinct("vin").alias("vehicles"),
+        F.min(seconds_between("prev_ping_time", "ping_time")).alias("quickest_s"),
+    )
+
+
 def peak_occupancy(tracks: Tracks, areas: DataFrame) -> DataFrame:
     """The most vehicles that each area held at once, when that first was, and its visitors."""
-    events = area_events(with_area(tracks.fixes, areas), tracks.order)
+    events = area_events(AreaIndex(areas).label(tracks.fixes), tracks.order)
     both_ends = F.stack(F.lit(2), "old_area", F.lit(-1), "new_area", F.lit(1))
     crossings = pin(
         events.select("vin", "ping_time", both_ends.alias("area_name", "change")).dropna()
@@ -133,5 +145,12 @@ def peak_occupancy(tracks: Tracks, areas: DataFrame) -> DataFrame:
     return areas.select("area_name").join(visited, "area_name", "left").fillna(0)
 
 
+def _holds_position(area: Column) -> Column:
+    north, east = [
+        (F.col(axis) > area[f"min_{axis}"]) & (F.col(axis) < area[f"max_{axis}"]) for axis in _AXES
+    ]
+    return north & east
+
+
 def _sorted_or_empty(name: str) -> Column:
     return F.coalesce(F.sort_array(name), F.array().cast("array<string>")).alias(name)

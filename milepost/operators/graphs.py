@@ -4,24 +4,34 @@ Every pass is written to the shared scratch folder, so plans stay short and a lo
 part of one pass.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.storage.scratch import pin
 
+_BATCHES_PER_MERGE = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge, the least node of its ``component``, ignoring direction.
 
-    Each pass merges every node into its least neighbour and rewrites the edges between the
-    merged nodes. That at least halves the nodes in two passes, whatever the graph's diameter.
+    Each task first merges the edges that it happens to hold, as a combiner would. Only the nodes
+    that several tasks saw leave edges for the joins.
     """
-    edges = pin(_both_ways(edges).distinct())
-    labels = edges.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct()
+    edges = edges.select("src", "dst")
+    stars = pin(edges.mapInArrow(_merge_within_task, edges.schema).toDF("node", "own_label"))
+    labels = stars.groupBy("node").agg(F.min("own_label").alias("label"))
+    bridges = stars.join(labels, "node").where(F.col("own_label") != F.col("label"))
+    edges = pin(_both_ways(bridges.select("own_label", "label").toDF("src", "dst")).distinct())
+
+    # Merging every node into its least neighbour at least halves the nodes in two passes,
+    # whatever the graph's diameter.
     while not edges.isEmpty():
-        least = F.least("node", F.min("dst")).alias("label")
+        least = F.least(F.min("src"), F.min("dst")).alias("label")
         merged = _follow_to_roots(edges.groupBy(F.col("src").alias("node")).agg(least))
         labels = _renamed(labels, "label", merged)
         edges = pin(_contracted(edges, merged))
@@ -34,9 +44,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Nodes joined by edges in both directions are merged first, which leaves little of a road map.
     """
     edges = pin(edges.select("src", "dst").distinct())
-    nodes = _both_ways(edges).select(F.col("src").alias("node")).distinct()
     mutual = connected_components(edges.intersect(_reversed(edges))).toDF("node", "label")
-    labels = _renamed(nodes.withColumn("label", F.col("node")), "label", mutual)
+    labels = _renamed(_own_labels(edges), "label", mutual)
     for cycles in _peel_cycles(pin(_contracted(edges, mutual))):
         labels = _renamed(labels, "label", cycles)
     labels = pin(labels)
@@ -44,6 +53,29 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return labels.join(least, "label").select("node", "component")
 
 
+def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each bounded run of edges by edges from its nodes to the least that they reach."""
+    while run := list(islice(batches, _BATCHES_PER_MERGE)):
+        edges, parents = pa.Table.from_batches(run), {}
+        for ends in zip(_hashable(edges["src"]), _hashable(edges["dst"])):
+            lesser, greater = sorted(_root(parents, node) for node in ends)
+            parents[greater] = lesser
+        roots = [_root(parents, node) for node in parents]
+        yield pa.record_batch([list(parents), roots], edges.schema)
+
+
+def _hashable(nodes: pa.ChunkedArray) -> list:
+    values = nodes.to_pylist()
+    return [tuple(node.values()) for node in values] if pa.types.is_struct(nodes.type) else values
+
+
+def _root(parents: dict, node: object) -> object:
+    while parents.setdefault(node, node) != node:
+        parents[node] = parents[parents[node]]
+        node = parents[node]
+    return node
+
+
 def _peel_cycles(edges: DataFrame) -> list[DataFrame]:
     """Tables of ``node`` and ``label`` in which equal labels mean mutual reachability.
 
@@ -52,13 +84,8 @@ def _peel_cycles(edges: DataFrame) -> list[DataFrame]:
     no component, so each pass also cuts the remaining graph apart.
     """
     found = []
-    for attempt in count():
-        has_entry = edges.select(F.col("dst").alias("src"))
-        has_exit = edges.select(F.col("src").alias("dst"))
-        edges = pin(edges.join(has_entry, "src", "left_semi").join(has_exit, "dst", "left_semi"))
-        if edges.isEmpty():
-            return found
-        ends = pin(_best_relatives(edges, attempt))
+    while not (edges := pin(_without_dead_ends(edges))).isEmpty():
+        ends = pin(_best_relatives(edges, seed=len(found)))
         in_cycle = F.col("ancestor") == F.col("descendant")
         found.append(ends.where(in_cycle).select("node", F.col("ancestor").alias("label")))
         open_ends = ends.where(~in_cycle)
@@ -70,10 +97,15 @@ def _peel_cycles(edges: DataFrame) -> list[DataFrame]:
     return found
 
 
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    entered = edges.join(edges.select("dst").toDF("src"), "src", "left_semi")
+    return entered.join(edges.select("src").toDF("dst"), "dst", "left_semi").select("src", "dst")
+
+
 def _best_relatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with its best-ranked ``ancestor`` and ``descendant``, itself included."""
 
-    def ranked(name: str, forwards: bool):
+    def ranked(name: str, forwards: bool) -> Column:
         rank = F.xxhash64(name, F.lit(seed)).alias("rank")
         return F.struct(F.lit(forwards).alias("forwards"), rank, F.col(name).alias("id"))
 
@@ -82,18 +114,18 @@ def _best_relatives(edges: DataFrame, seed: int) -> DataFrame:
         edges.select(ranked("dst", False), ranked("src", False))
     )
     least = _least_ancestors(pin(mirrored.toDF("src", "dst")))
-    forwards = F.col("node.forwards")
-    return least.groupBy(F.col("node.id").alias("id")).agg(
-        F.min(F.when(forwards, F.col("label.id"))).alias("ancestor"),
-        F.min(F.when(~forwards, F.col("label.id"))).alias("descendant"),
-    ).withColumnRenamed("id", "node")
+    forwards, relative = F.col("node.forwards"), F.col("label.id")
+    both = least.groupBy("node.id").agg(
+        F.min(F.when(forwards, relative)), F.min(F.when(~forwards, relative))
+    )
+    return both.toDF("node", "ancestor", "descendant")
 
 
 def _least_ancestors(edges: DataFrame) -> DataFrame:
     """Pass least labels along the edges, and from each node's label to it, until none changes."""
-    labels = pin(_both_ways(edges).select(F.col("src").alias("node"), "src").toDF("node", "label").distinct())
+    labels = pin(_own_labels(edges))
     while True:
-        shortcuts = labels.select(F.col("label").alias("src"), F.col("node").alias("dst"))
+        shortcuts = labels.select("label", "node")
         offers = edges.union(shortcuts).join(labels.toDF("src", "offer"), "src")
         best = offers.groupBy(F.col("dst").alias("node")).agg(F.min("offer").alias("offer"))
         compared = pin(labels.join(best, "node", "left"))
@@ -102,6 +134,10 @@ def _least_ancestors(edges: DataFrame) -> DataFrame:
         labels = compared.select("node", F.least("label", "offer").alias("label"))
 
 
+def _own_labels(edges: DataFrame) -> DataFrame:
+    return _both_ways(edges).select("src", "src").toDF("node", "label").distinct()
+
+
 def _follow_to_roots(pointers: DataFrame) -> DataFrame:
     """Follow ``node`` to ``label`` pointers to their ends, four times as far in each pass."""
     pointers = pin(pointers)

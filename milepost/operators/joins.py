@@ -2,18 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from milepost.session import BROADCAST_ROWS, shuffle_partitions, tuning
 
+_BYTES_PER_ROW = 256
 _MOST_SALTS = 32
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of narrow rows is small enough to hand to every executor."""
-    limit = tuning(table.sparkSession, BROADCAST_ROWS)
-    return table.select(F.lit(1)).limit(limit + 1).count() <= limit
+class LookupTable:
+    """A table that is measured once and then joined in the way that suits its size.
+
+    A small one is broadcast. With a large one the join is salted, so that a hot key of the other
+    side is not gathered in one task: the table is repeated for each salt, and each row of the
+    other side takes one.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self._table = table
+        self._on = list(on)
+        # A wide row counts as several, so long texts and lists cannot slip under the limit.
+        weight = F.ceil(F.octet_length(F.to_json(F.struct("*"))) / _BYTES_PER_ROW)
+        size = table.agg(F.sum(weight)).first()[0] or 0
+        self._is_small = size <= tuning(table.sparkSession, BROADCAST_ROWS)
+
+    def join_to(
+        self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = ("vin", "ping_time")
+    ) -> DataFrame:
+        """Join (inner, left, semi or anti) a batch or a stream; ``spread_by`` picks the salts."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), self._on, how)
+        salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)
+        salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+        repeated = self._table.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        return salted.join(repeated.hint("merge"), [*self._on, "salt"], how).drop("salt")
 
 
 def lookup(
@@ -23,14 +46,12 @@ def lookup(
     how: str = "inner",
     spread_by: Sequence[str] = ("vin", "ping_time"),
 ) -> DataFrame:
-    """Equi-join (inner, left, semi or anti) without gathering a hot key of ``rows`` in one task.
+    """Join with a :class:`LookupTable` that is needed only once."""
+    return LookupTable(table, on).join_to(rows, how, spread_by)
 
-    The table is counted, and broadcast if it is small. Otherwise the join is salted: the table
-    is repeated for each salt, and ``spread_by`` picks a row's salt. ``rows`` may be a stream.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
+
+def collect_if_small(table: DataFrame) -> list[Row] | None:
+    """The rows of a narrow table if they are within the broadcast limit, else None."""
+    limit = tuning(table.sparkSession, BROADCAST_ROWS)
+    head = table.take(limit + 1)
+    return head if len(head) <= limit else None

@@ -1,20 +1,24 @@
 """The journal as a sequence of writes: changes, final values, lateness and gaps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost import rules
 from milepost.functions.clock import MICROS, utc_date
-from milepost.operators.keyed import first_per_key
+from milepost.functions.vehicles import feed_of
+from milepost.operators.keyed import first_per_key, last_by_id
 from milepost.operators.ordering import Ordering
-from milepost.operators.tracks import FIX_KEY, WHEN_AND_WHERE
+from milepost.operators.tracks import FIX_KEY, WHEN_AND_WHERE, delay_s, located
 from milepost.sources.entries import document
 
+LATENESS_BUDGETS_S = (2, 5, 10, 20, 60, 300, 3_600)
+
 
 def last_documents(pings: DataFrame) -> DataFrame:
     """Each vehicle's last write, whatever its time and position, as a JSON ``doc``."""
-    values = ["journal_no", *WHEN_AND_WHERE, "seq", "obd_codes"]
-    last = pings.groupBy("vin").agg(*[F.max_by(name, "journal_no").alias(name) for name in values])
+    last = last_by_id(pings, ["vin"], "journal_no")
     return last.select("vin", "journal_no", document().alias("doc"))
 
 
@@ -32,8 +36,8 @@ def with_old_values(writes: DataFrame, order: Ordering) -> DataFrame:
 
 def lateness_audit(pings: DataFrame, allowed_s: int = rules.ALLOWED_LATENESS_S) -> DataFrame:
     """Per vehicle, how far its pings arrive behind the newest time seen in the whole fleet."""
-    writes = pings.select("journal_no", "vin", "ping_time").dropna().distinct()
     order = Ordering.fit(pings, by=["journal_no"])
+    writes = order.without_ties(pings.where(F.isnotnull("ping_time")), tiebreak="vin")
     timed = order.with_running_max(writes, "newest", F.col("ping_time"))
     lag = F.unix_micros("newest") - F.unix_micros("ping_time")
     return timed.groupBy("vin").agg(
@@ -45,7 +49,8 @@ def lateness_audit(pings: DataFrame, allowed_s: int = rules.ALLOWED_LATENESS_S)
 
 def missing_from_journal(alpha_pings: DataFrame, pings: DataFrame) -> DataFrame:
     """The file feed's pings, one per vehicle and time, for which the journal has no row."""
-    sent = alpha_pings.select(*FIX_KEY, F.col("record_id").alias("line_id"), "latitude", "longitude")
+    line_id = F.col("record_id").alias("line_id")
+    sent = alpha_pings.select(*FIX_KEY, line_id, "latitude", "longitude")
     candidates = first_per_key(sent, FIX_KEY, ["line_id"])
     return candidates.join(pings.select(FIX_KEY).distinct(), FIX_KEY, "left_anti")
 
@@ -63,3 +68,21 @@ def chatty_units(pings: DataFrame, share: float = 0.015, counters: int = 4_096)
     )
     units = days.select("utc_day", F.inline("units").alias("vin", "pings"), "day_pings")
     return units.where(F.col("pings") >= share * F.col("day_pings"))
+
+
+def lateness_budget(pings: DataFrame, budgets_s: Sequence[int] = LATENESS_BUDGETS_S) -> DataFrame:
+    """How many fixes each feed would lose, and of how many vehicles, per allowed lateness."""
+    arrived = located(pings).where(delay_s() >= 0)
+    quickest = arrived.groupBy(FIX_KEY).agg(F.min(delay_s()).alias("delay_s"))
+    losses = [
+        F.struct(F.lit(budget), F.count_if(F.col("delay_s") > budget)) for budget in budgets_s
+    ]
+    vehicles = quickest.groupBy("vin").agg(
+        F.count("*").alias("fixes"), F.array(*losses).alias("losses")
+    )
+    per_budget = vehicles.select("*", F.inline("losses").alias("allowed_s", "lost"))
+    return per_budget.groupBy(feed_of(F.col("vin")).alias("feed"), "allowed_s").agg(
+        F.sum("fixes").alias("fixes"),
+        F.sum("lost").alias("lost_fixes"),
+        F.count_if(F.col("lost") > 0).alias("affected_vehicles"),
+    )

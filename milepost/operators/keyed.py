@@ -20,6 +20,27 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(F.max, rows, keys, order)
 
 
+def first_by_id(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Like :func:`first_per_key`, for an order column that only identical rows share.
+
+    Each column can then be its own aggregate, so unused ones are never read, and the rest are
+    hashed rather than sorted. Works on streams.
+    """
+    return _one_by_id(F.min_by, rows, keys, row_id)
+
+
+def last_by_id(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The counterpart of :func:`first_by_id`."""
+    return _one_by_id(F.max_by, rows, keys, row_id)
+
+
+def _one_by_id(
+    pick: Callable[[str, str], Column], rows: DataFrame, keys: Sequence[str], row_id: str
+) -> DataFrame:
+    values = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*[pick(name, row_id).alias(name) for name in values])
+
+
 def _one_per_key(
     extreme: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

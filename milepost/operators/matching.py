@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from milepost import rules
 from milepost.functions.clock import MICROS, floor_div, seconds_between
-from milepost.operators.roads import ON_ROAD_MILES, ROAD, beside_roads
+from milepost.operators.roads import ROAD, beside_roads
 from milepost.operators.tracks import Tracks
 from milepost.storage.scratch import pin
 
-GPS_NOISE_MILES = 0.05
+# Real roads bend away from the straight line between two cities, which counts as noise too.
+NOISE_MILES = 0.1
+REACH_MILES = 0.6
 TURN_COST = 2.0
 JUMP_COST = 20.0
 FIXES_PER_PIECE = 5_000
@@ -28,7 +30,7 @@ OVERLAP_FIXES = 50
 def match_roads(
     tracks: Tracks,
     roads: DataFrame,
-    reach_miles: float = ON_ROAD_MILES,
+    reach_miles: float = REACH_MILES,
     piece_fixes: int = FIXES_PER_PIECE,
 ) -> DataFrame:
     """Each stretch that a vehicle drove on one road, numbered per vehicle by ``step_no``.
@@ -105,7 +107,7 @@ def viterbi(micros: list[int], roads: list[tuple[str, str]], off_miles: list[flo
                 for there in previous
             )
             so_far, came_from[here] = min(ways, default=(0.0, None))
-            cost[here] = so_far + (off_miles[here] / GPS_NOISE_MILES) ** 2 / 2
+            cost[here] = so_far + (off_miles[here] / NOISE_MILES) ** 2 / 2
         previous = current
 
     path, step = [], min(previous, key=cost.get, default=None)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost import rules
 from milepost.functions.clock import MICROS, local_date, period_no, period_start, seconds_between
-from milepost.functions.geo import grid_square, haversine_m, interpolate, point
+from milepost.functions.geo import GRID_SQUARE, grid_square, haversine_m, interpolate, point
 from milepost.operators.graphs import connected_components
 from milepost.operators.joins import lookup
 from milepost.operators.nearest import CityIndex
@@ -18,8 +18,6 @@ SHORTEST_STOP_S = 180
 IMPOSSIBLE_ABOVE_MPS = 100.0
 HOTSPOT_CELLS_PER_DEGREE = 512
 
-_SQUARE = ["grid_row", "grid_col"]
-
 
 def is_still_leg() -> Column:
     """Whether the vehicle stood still, and kept reporting, since its previous fix."""
@@ -48,8 +46,8 @@ def stop_hotspots(tracks: Tracks, busy_from: int = 2) -> DataFrame:
     """Clusters of touching grid squares in which vehicles stand still, named by their first."""
     still = tracks.legs().where(is_still_leg())
     visits = pin(still.groupBy("vin", *grid_square(point(), HOTSPOT_CELLS_PER_DEGREE)).count())
-    totals = visits.groupBy(_SQUARE).agg(F.sum("count").alias("count"))
-    busy = pin(totals.where(F.col("count") >= busy_from).select(F.struct(*_SQUARE).alias("dst")))
+    totals = visits.groupBy(F.struct(*GRID_SQUARE).alias("dst")).agg(F.sum("count").alias("count"))
+    busy = pin(totals.where(F.col("count") >= busy_from).select("dst"))
 
     # Half of the eight directions suffice for undirected edges; (0, 0) keeps lone squares.
     touching = [
@@ -62,12 +60,13 @@ def stop_hotspots(tracks: Tracks, busy_from: int = 2) -> DataFrame:
     edges = busy.toDF("src").withColumn("dst", F.explode(F.array(*touching))).join(busy, "dst")
     clusters = connected_components(edges)
 
-    members = lookup(visits, clusters.select("node.*", "component"), _SQUARE, spread_by=["vin"])
+    members = lookup(visits, clusters.select("node.*", "component"), GRID_SQUARE, spread_by=["vin"])
     usage = members.groupBy("component").agg(
         F.sum("count").alias("still_fixes"), F.count_distinct("vin").alias("vehicles")
     )
     sizes = clusters.groupBy("component").agg(F.count("*").alias("squares"))
-    return sizes.join(usage, "component").select("component.*", "squares", "still_fixes", "vehicles")
+    hotspots = sizes.join(usage, "component")
+    return hotspots.select("component.*", "squares", "still_fixes", "vehicles")
 
 
 def city_trip_matrix(tracks: Tracks, cities: CityIndex) -> DataFrame:
@@ -149,6 +148,7 @@ def positions_at_midnight(fixes: DataFrame, zone: str = rules.FLEET_TIME_ZONE) -
         F.lit(fleet_days).cast("array<date>"),
         lambda day: (day >= F.col("fix_day")) & F.coalesce(day < F.col("next_day"), F.lit(True)),
     )
-    carried = last_fixes.withColumn("next_day", next_day).withColumn("local_day", F.explode(valid_on))
+    spells = last_fixes.withColumn("next_day", next_day)
+    carried = spells.withColumn("local_day", F.explode(valid_on))
     silent = F.datediff("local_day", "fix_day").alias("days_silent")
     return carried.select("local_day", "vin", *WHEN_AND_WHERE, silent)

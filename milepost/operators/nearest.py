@@ -15,13 +15,15 @@ from milepost.functions.geo import (
     point,
     space_coordinates,
 )
-from milepost.operators.joins import lookup
-from milepost.session import BROADCAST_ROWS, tuning
+from milepost.operators.joins import collect_if_small, lookup
 from milepost.storage.scratch import pin
 
 _PLACE = ["latitude", "longitude"]
 _FIRST_REACH_M = 4_000.0
-_GROUPS_PER_DEGREE = 2
+_SQUARE_DEGREES = 0.25
+# No square is wider than one on the equator; the extra metre covers rounding errors.
+_SQUARE_DIAGONAL_M = np.sqrt(2) * np.radians(_SQUARE_DEGREES) * EARTH_RADIUS_M + 1
+_MOST_KNOWN_SQUARES = 50_000
 _MOST_DISTANCES_AT_ONCE = 2_000_000
 
 
@@ -34,11 +36,9 @@ class CityIndex:
 
     def __init__(self, cities: DataFrame):
         self._cities = cities.select("city_name", *_PLACE)
-        limit = tuning(cities.sparkSession, BROADCAST_ROWS)
-        head = self._cities.limit(limit + 1).collect()
         self._broadcast = None
-        if 0 < len(head) <= limit:
-            sites = _Sites(*map(list, zip(*sorted(head))))
+        if rows := collect_if_small(self._cities):
+            sites = _Sites(*map(list, zip(*sorted(rows))))
             self._broadcast = cities.sparkSession.sparkContext.broadcast(sites)
 
     def label(self, places: DataFrame) -> DataFrame:
@@ -47,7 +47,8 @@ class CityIndex:
         Both are null for a row without a position on the globe, or if there is no city.
         """
         if self._broadcast is None:
-            nearest = _nearest_by_joins(places.select(_PLACE).where(on_globe(point())), self._cities)
+            wanted = places.select(_PLACE).where(on_globe(point()))
+            nearest = _nearest_by_joins(wanted, self._cities)
             return lookup(places, nearest, _PLACE, "left", spread_by=places.columns)
         sites = self._broadcast
 
@@ -64,42 +65,46 @@ class _Sites:
 
     def __init__(self, names: list[str], latitudes: list[float], longitudes: list[float]):
         self._names = pa.array(names, pa.string())
-        self._places = np.column_stack([latitudes, longitudes])
-        self._directions = _directions(self._places)
+        self._places = np.array([latitudes, longitudes])
+        self._known_squares: dict[tuple, np.ndarray] = {}
 
     def nearest(self, latitude: pa.Array, longitude: pa.Array) -> pa.Array:
-        places = np.column_stack([axis.fill_null(0.0).to_numpy() for axis in (latitude, longitude)])
-        best, metres = np.zeros(len(places), np.int64), np.zeros(len(places))
-        squares = np.floor(places * _GROUPS_PER_DEGREE) @ [1_000 * _GROUPS_PER_DEGREE, 1]
-        by_square = np.argsort(squares)
-        for group in np.split(by_square, np.flatnonzero(np.diff(squares[by_square])) + 1):
-            contenders = self._contenders(places[group])
-            parts = 1 + len(group) * len(contenders) // _MOST_DISTANCES_AT_ONCE
-            for part in np.array_split(group, parts):
-                distances = _haversine_m(places[part, None], self._places[None, contenders])
-                best[part], metres[part] = contenders[distances.argmin(1)], distances.min(1)
-        unplaced = latitude.is_null()
-        columns = [self._names.take(best), pa.array(metres)]
-        return pa.StructArray.from_arrays(columns, ["city_name", "distance_m"], mask=unplaced)
-
-    def _contenders(self, places: np.ndarray) -> np.ndarray:
-        """The cities that the triangle inequality cannot rule out for some close-by places."""
-        directions = _directions(places)
-        spread = np.linalg.norm(directions - directions[0], axis=1).max()
-        chords = np.sqrt(np.maximum(2 - 2 * (self._directions @ directions[0]), 0))
-        return np.flatnonzero(chords <= chords.min() + 2 * spread + 1e-6)
-
-
-def _directions(places: np.ndarray) -> np.ndarray:
-    latitude, longitude = np.radians(places).T
-    flat = np.cos(latitude)
-    return np.column_stack([flat * np.cos(longitude), flat * np.sin(longitude), np.sin(latitude)])
+        places = np.array([axis.fill_null(0.0).to_numpy() for axis in (latitude, longitude)])
+        squares = zip(*np.floor(places / _SQUARE_DEGREES).tolist())
+        contenders = [self._contenders(square) for square in squares]
+        step = max(1, _MOST_DISTANCES_AT_ONCE // max(map(len, contenders)))
+        parts = [
+            self._best(places[:, start : start + step], contenders[start : start + step])
+            for start in range(0, len(contenders), step)
+        ]
+        cities, metres = map(np.concatenate, zip(*parts))
+        columns = {"city_name": self._names.take(cities), "distance_m": pa.array(metres)}
+        return pa.StructArray.from_arrays(columns.values(), list(columns), mask=latitude.is_null())
+
+    def _best(self, places: np.ndarray, contenders: list[np.ndarray]) -> tuple:
+        """For each place, the first of its contenders at the least distance, and that distance."""
+        counts, cities = np.array(list(map(len, contenders))), np.concatenate(contenders)
+        starts = counts.cumsum() - counts
+        metres = _haversine_m(places.repeat(counts, axis=1), self._places[:, cities])
+        least = np.minimum.reduceat(metres, starts)
+        winners = np.flatnonzero(metres == least.repeat(counts))
+        return cities[winners[winners.searchsorted(starts)]], least
+
+    def _contenders(self, square: tuple) -> np.ndarray:
+        """The cities that the triangle inequality cannot rule out for a grid square."""
+        if square not in self._known_squares:
+            if len(self._known_squares) >= _MOST_KNOWN_SQUARES:
+                self._known_squares.clear()
+            from_centre = _haversine_m((np.array(square) + 0.5) * _SQUARE_DEGREES, self._places)
+            in_reach = from_centre <= from_centre.min() + _SQUARE_DIAGONAL_M
+            self._known_squares[square] = np.flatnonzero(in_reach)
+        return self._known_squares[square]
 
 
 def _haversine_m(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    halves = np.sin(np.radians(end - start) / 2) ** 2
-    narrowing = np.cos(np.radians(start[..., 0])) * np.cos(np.radians(end[..., 0]))
-    half_chord = np.sqrt(halves[..., 0] + narrowing * halves[..., 1])
+    north, east = (np.sin(np.radians(last - first) / 2) for first, last in zip(start, end))
+    narrowing = np.cos(np.radians(start[0])) * np.cos(np.radians(end[0]))
+    half_chord = np.sqrt(north**2 + narrowing * east**2)
     return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(half_chord, 1))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from milepost.operators.joins import lookup
+from milepost.operators.keyed import first_by_id
 from milepost.session import MIN_SLICE_ROWS, shuffle_partitions, tuning
 
 _TARGET_SLICE_ROWS = 5_000_000
@@ -50,6 +51,7 @@ class Ordering:
     key: str | None = None
     cuts: tuple[tuple, ...] = ()
     cut_type: StructType | None = None
+    has_crowded_ties: bool = False
     slice_column: str = field(default_factory=lambda: f"slice_{uuid.uuid4().hex[:8]}")
 
     @classmethod
@@ -69,7 +71,29 @@ class Ordering:
         if key:
             weight = Counter(position[0] for position in sample)
             cuts = [cut for cut in cuts if weight[cut[0]] > step]
-        return cls(tuple(by), key, tuple(cuts), positions.schema)
+        crowded = max(Counter(sample).values(), default=0) > max(1, step // 4)
+        return cls(tuple(by), key, tuple(cuts), positions.schema, crowded)
+
+    def without_ties(self, rows: DataFrame, tiebreak: str) -> DataFrame:
+        """Of rows in the same position, keep the one with the least ``tiebreak``.
+
+        This normally rides on the shuffle and sort that the other methods need anyway. But no
+        cut can divide a single position, so if the sample shows a crowded one, ties are
+        aggregated away beforehand.
+        """
+        if self.has_crowded_ties:
+            return self._sliced(first_by_id(rows, [*self._keys(), *self.by], tiebreak))
+        position = F.struct(*self.by)
+        in_order = Window.partitionBy(*self._partition()).orderBy(*self.by, tiebreak)
+        is_first = ~F.lag(position).over(in_order).eqNullSafe(position)
+        flagged = self._sliced(rows).withColumn("is_first", is_first)
+        return flagged.where("is_first").drop("is_first")
+
+    def sorted_slices(self, rows: DataFrame, name: str) -> DataFrame:
+        """Lay each slice out in order within a task, with a flag on its first row."""
+        is_first = F.row_number().over(self._inside_slice()) == 1
+        flagged = self._sliced(rows).withColumn(name, is_first)
+        return flagged.sortWithinPartitions(*self._partition(), *self.by)
 
     def with_neighbours(
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()
@@ -122,12 +146,11 @@ class Ordering:
 
     def _neighbours_over_cuts(self, sliced: DataFrame, sides: Sequence[_Side]) -> DataFrame:
         """One row per slice of a cut sequence, with the nearest rows of the slices beside it."""
-        edges = [
-            side.facing_edge(F.struct(*self.by, F.struct(*side.columns).alias("row"))).alias(side.name)
-            for side in sides
-        ]
-        across = self._across_slices()
-        handed = [side.shift(f"{side.name}.row").over(across).alias(side.name) for side in sides]
+        edges, handed, across = [], [], self._across_slices()
+        for side in sides:
+            placed = F.struct(*self.by, F.struct(*side.columns).alias("row"))
+            edges.append(side.facing_edge(placed).alias(side.name))
+            handed.append(side.shift(f"{side.name}.row").over(across).alias(side.name))
         slices = self._per_cut_slice(sliced).agg(*edges)
         return slices.select(*self._partition(), F.struct(*handed).alias("over_cut"))
 
@@ -181,21 +204,22 @@ class Ordering:
         ]
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number: how many cuts lie at or before the row, by binary search."""
+        """Add the slice number: how many cuts lie at or before the row.
+
+        It is found by a binary search that is unrolled into one projection per bit, which keeps
+        it inside generated code.
+        """
         if self.slice_column in rows.columns:
             return rows
-        if not self.cuts:
-            return rows.withColumn(self.slice_column, F.lit(0))
-        as_json = json.dumps([dict(zip(self.cut_type.names, cut)) for cut in self.cuts])
-        cuts = F.from_json(F.lit(as_json), ArrayType(self.cut_type))
-        position = F.struct(*self._position(rows))
-        strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get(cuts, further - 1) <= position, further).otherwise(passed)
-
-        return rows.withColumn(self.slice_column, F.aggregate(F.lit(strides), F.lit(0), advance))
+        number, position = F.col(self.slice_column), F.struct(*self._position(rows))
+        rows = rows.withColumn(self.slice_column, F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            pivots = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
+            as_json = json.dumps([dict(zip(self.cut_type.names, cut)) for cut in pivots])
+            pivot = F.get(F.from_json(F.lit(as_json), ArrayType(self.cut_type)), number)
+            is_beyond = F.when(pivot <= position, 1).otherwise(0)
+            rows = rows.withColumn(self.slice_column, 2 * number + is_beyond)
+        return rows
 
 
 def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:

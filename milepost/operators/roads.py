@@ -1,27 +1,17 @@
 """The road map: its edges, its components, and the traffic along it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.geo import (
-    Point,
-    flat_miles,
-    flat_offset,
-    haversine_m,
-    interpolate,
-    miles_off_segment,
-    point,
-)
+from milepost.functions.geo import flat_miles, haversine_m, miles_off_segment, point
 from milepost.operators.graphs import strong_components
 from milepost.operators.joins import lookup
+from milepost.operators.tiles import TILE, under_tiles_along, with_tile
 from milepost.storage.scratch import pin
 
 ON_ROAD_MILES = 0.25
 ROAD = ["city_a", "city_b"]
 
-_TILE_MILES = 4.0
-_TILE = ["tile_north", "tile_east"]
-
 
 def listed_neighbours(cities: DataFrame) -> DataFrame:
     """Each city and distinct neighbour, with coordinates; ``to_`` ones are null if unknown."""
@@ -65,21 +55,20 @@ def directed_roads(cities: DataFrame) -> DataFrame:
 
 def road_segments(cities: DataFrame) -> DataFrame:
     """Each road once, whatever its directions, with ``city_a`` the smaller name."""
-    ends = [F.struct(F.col(f"{e}_city").alias("city"), *_named(point(f"{e}_"))) for e in ("from", "to")]
-    ordered = {"a": F.least(*ends), "b": F.greatest(*ends)}
-    columns = [end["city"].alias(f"city_{side}") for side, end in ordered.items()] + [
-        end[axis].alias(f"{side}_{axis}") for side, end in ordered.items() for axis in Point._fields
+    fields = ("city", "latitude", "longitude")
+    ends = [
+        F.struct(*[F.col(f"{end}_{name}").alias(name) for name in fields]) for end in ("from", "to")
     ]
-    return pin(_between_cities(cities).select(columns).distinct())
+    roads = _between_cities(cities).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    names = ["city_a", "a_latitude", "a_longitude", "city_b", "b_latitude", "b_longitude"]
+    return pin(roads.select("a.*", "b.*").toDF(*names).distinct())
 
 
 def road_components(cities: DataFrame) -> DataFrame:
     """Each city with the name and size of the group that it can drive to and back from."""
-    cities = pin(cities)
     components = strong_components(directed_roads(cities)).withColumnRenamed("node", "city_name")
-    labelled = cities.join(components, "city_name", "left").select(
-        "city_name", F.coalesce("component", "city_name").alias("component")
-    )
+    component = F.coalesce("component", "city_name").alias("component")
+    labelled = pin(cities.join(components, "city_name", "left").select("city_name", component))
     sizes = labelled.groupBy("component").agg(F.count("*").alias("cities"))
     sized = lookup(labelled, sizes, ["component"], spread_by=["city_name"])
     return sized.select("city_name", "component", "cities")
@@ -87,13 +76,15 @@ def road_components(cities: DataFrame) -> DataFrame:
 
 def beside_roads(fixes: DataFrame, roads: DataFrame, reach_miles: float) -> DataFrame:
     """Each fix with each road segment within reach of it, and the ``off_miles`` between them."""
-    tile = {name: F.floor(miles / _TILE_MILES) for name, miles in _flat_position(point()).items()}
-    met = lookup(fixes.withColumns(tile), pin(_tiles_along(roads, reach_miles)), _TILE)
-    measured = met.withColumn("off_miles", miles_off_segment(point(), point("a_"), point("b_")))
-    return measured.where(F.col("off_miles") <= reach_miles).drop(*_TILE)
+    ends = point("a_"), point("b_")
+    met = lookup(with_tile(fixes), pin(under_tiles_along(roads, *ends, reach_miles)), TILE)
+    measured = met.withColumn("off_miles", miles_off_segment(point(), *ends))
+    return measured.where(F.col("off_miles") <= reach_miles).drop(*TILE)
 
 
-def road_traffic(fixes: DataFrame, roads: DataFrame, reach_miles: float = ON_ROAD_MILES) -> DataFrame:
+def road_traffic(
+    fixes: DataFrame, roads: DataFrame, reach_miles: float = ON_ROAD_MILES
+) -> DataFrame:
     """Fixes and distinct vehicles on every road segment, unused ones included."""
     used = beside_roads(fixes, roads, reach_miles).groupBy(ROAD).agg(
         F.count("*").alias("fixes"), F.count_distinct("vin").alias("vehicles")
@@ -104,28 +95,3 @@ def road_traffic(fixes: DataFrame, roads: DataFrame, reach_miles: float = ON_ROA
 def _between_cities(cities: DataFrame) -> DataFrame:
     known = listed_neighbours(cities).where(F.isnotnull("to_latitude"))
     return known.where(F.col("from_city") != F.col("to_city"))
-
-
-def _named(place: Point) -> list[Column]:
-    return [value.alias(axis) for axis, value in zip(Point._fields, place)]
-
-
-def _flat_position(place: Point) -> dict[str, Column]:
-    return dict(zip(_TILE, flat_offset(Point(F.lit(0.0), F.lit(0.0)), place)))
-
-
-def _tiles_along(roads: DataFrame, reach_miles: float) -> DataFrame:
-    """List each road under the tiles near it: a number that grows with its length, not its box."""
-    start, end = point("a_"), point("b_")
-    pieces = roads.withColumn("pieces", F.floor(flat_miles(start, end) / _TILE_MILES) + 1)
-    pieces = pieces.withColumn("piece", F.explode(F.sequence(F.lit(1), "pieces")))
-    near, far = (
-        _flat_position(interpolate(start, end, (F.col("piece") - back) / F.col("pieces")))
-        for back in (1, 0)
-    )
-    margin = reach_miles + 1e-6
-    for name in _TILE:
-        low, high = F.least(near[name], far[name]) - margin, F.greatest(near[name], far[name]) + margin
-        span = F.sequence(F.floor(low / _TILE_MILES), F.floor(high / _TILE_MILES))
-        pieces = pieces.withColumn(name, F.explode(span))
-    return pieces.select(*roads.columns, *_TILE).distinct()

@@ -1,5 +1,7 @@
 """Planned drives: their ends, their expected positions, and how closely they were followed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,6 @@ SLOWEST_MPH = 1
 FASTEST_MPH = 200
 END_COORDINATES = ["from_latitude", "from_longitude", "to_latitude", "to_longitude"]
 
-_JOIN_PERIOD_S = 900
-
 
 def with_ends(plans: DataFrame, cities: DataFrame) -> DataFrame:
     """Add the ``from_`` and ``to_`` coordinates; null for an end that names no city."""
@@ -60,23 +60,29 @@ def densify(plans: DataFrame, step_s: int = rules.PING_INTERVAL_S) -> DataFrame:
     )
 
 
-def during_plans(pings: DataFrame, plans: DataFrame, seconds: Column) -> DataFrame:
+def during_plans(
+    pings: DataFrame,
+    plans: DataFrame,
+    seconds: Column,
+    period_s: int = 900,
+    also_on: Sequence[str] = (),
+) -> DataFrame:
     """Join pings with their vehicle's plans that began at most ``seconds`` before them.
 
-    A plan is listed under each quarter hour that it spans, so a ping meets only the plans of its
-    own quarter hour rather than all of its vehicle's.
+    A plan is listed under each period that it spans, so a ping meets only the plans of its own
+    period rather than all of its vehicle's. ``also_on`` names further columns that must agree.
     """
     ends = (F.col("leave_at"), plus_seconds("leave_at", F.ceil(seconds)))
-    periods = F.sequence(*[period_no(end, _JOIN_PERIOD_S) for end in ends])
+    periods = F.sequence(*[period_no(end, period_s) for end in ends])
     listed = plans.where(F.isnotnull("vin")).withColumn("period", F.explode(periods))
-    timed = pings.withColumn("period", period_no("ping_time", _JOIN_PERIOD_S))
-    met = lookup(timed, listed, ["vin", "period"])
+    timed = pings.withColumn("period", period_no("ping_time", period_s))
+    met = lookup(timed, listed, ["vin", "period", *also_on])
     return met.where(seconds_between("leave_at", "ping_time").between(0, seconds))
 
 
 def deviation(plans: DataFrame, fixes: DataFrame) -> DataFrame:
     """For each feasible plan, the fixes in its period and the furthest from the straight route."""
-    plans = pin(plans)
+    plans = pin(plans.drop("from_city", "to_city"))
     off_route = miles_off_segment(point(), point("from_"), point("to_"))
     followed = during_plans(fixes, plans, nominal_seconds()).groupBy("plan_id").agg(
         F.count("*").alias("fixes"), F.max(off_route).alias("max_off_miles")

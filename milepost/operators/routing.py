@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import lookup
+from milepost.operators.joins import collect_if_small, lookup
 from milepost.operators.keyed import first_per_key
-from milepost.session import BROADCAST_ROWS, shuffle_partitions, tuning
+from milepost.session import shuffle_partitions
 from milepost.storage.scratch import pin
 
 PAIR = ["from_city", "to_city"]
@@ -34,11 +34,10 @@ def shortest_routes(pairs: DataFrame, roads: DataFrame) -> DataFrame:
     A map within the broadcast limit is searched from all origins in parallel. A larger one stays
     distributed, and routes grow by one road per join.
     """
-    limit = tuning(roads.sparkSession, BROADCAST_ROWS)
-    head = roads.select("src", "dst", "metres").limit(limit + 1).collect()
-    if len(head) <= limit:
-        return _search_from_each_origin(pairs, head)
-    return _relax_by_joins(pairs, pin(roads))
+    small_map = collect_if_small(roads.select("src", "dst", "metres"))
+    if small_map is None:
+        return _relax_by_joins(pairs, pin(roads))
+    return _search_from_each_origin(pairs, small_map)
 
 
 def _search_from_each_origin(pairs: DataFrame, roads: list[Row]) -> DataFrame:

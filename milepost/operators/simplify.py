@@ -1,16 +1,17 @@
 """Thinning tracks with the algorithm of Douglas and Peucker (1973)."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import floor_div
 from milepost.functions.geo import MILES_PER_DEGREE_LATITUDE, MILES_PER_DEGREE_LONGITUDE
 from milepost.operators.tracks import Tracks
 
 TOLERANCE_MILES = 0.05
-FIXES_PER_PIECE = 20_000
+FIXES_PER_PIECE = 50_000
 
 
 def simplify(
@@ -18,41 +19,45 @@ def simplify(
 ) -> DataFrame:
     """The fixes to keep so that no dropped one is further than the tolerance from the line.
 
-    A long track is thinned in pieces of a fixed number of fixes, which bounds a task's memory at
-    the price of two kept fixes per seam.
+    Each task streams through its sorted slices of tracks and thins many at once. A long track is
+    thinned in pieces, which bounds memory at the price of two kept fixes per seam.
     """
     micros = F.unix_micros("ping_time").alias("micros")
-    piece_no = floor_div(F.col("fix_no") - 1, piece_fixes).alias("piece")
-    numbered = tracks.order.with_row_number(tracks.fixes, "fix_no")
-    pieces = numbered.select("vin", piece_no, micros, "latitude", "longitude")
+    ordered = tracks.order.sorted_slices(tracks.fixes, "starts")
+    points = ordered.select("vin", micros, "latitude", "longitude", "starts")
 
-    def thin(piece: pa.Table) -> pa.Table:
-        ordered = piece.sort_by("micros")
-        north = ordered["latitude"].to_numpy() * MILES_PER_DEGREE_LATITUDE
-        east = ordered["longitude"].to_numpy() * MILES_PER_DEGREE_LONGITUDE
-        return ordered.filter(kept_points(east + 1j * north, tolerance_miles))
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in _whole_lines(batches, piece_fixes):
+            north = lines["latitude"].to_numpy() * MILES_PER_DEGREE_LATITUDE
+            east = lines["longitude"].to_numpy() * MILES_PER_DEGREE_LONGITUDE
+            kept = kept_points(east + 1j * north, lines["starts"].to_numpy(), tolerance_miles)
+            yield from lines.filter(kept).to_batches()
 
-    kept = pieces.groupBy("vin", "piece").applyInArrow(thin, pieces.schema)
     ping_time = F.timestamp_micros("micros").alias("ping_time")
-    return kept.select("vin", ping_time, "latitude", "longitude")
+    return points.mapInArrow(thin, points.schema).select("vin", ping_time, "latitude", "longitude")
+
 
+def kept_points(points: np.ndarray, starts: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which points of consecutive lines in the complex plane to keep; ``starts`` marks each line.
 
-def kept_points(points: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points of a line in the complex plane to keep. All segments are split at once."""
-    kept = np.zeros(len(points), dtype=bool)
+    Every pass splits all segments that are still too far from one of their points.
+    """
+    kept = starts | np.roll(starts, -1)
     kept[[0, -1]] = True
     undecided = np.flatnonzero(~kept)
     while len(undecided):
         anchors = np.flatnonzero(kept)
-        segment = np.searchsorted(anchors, undecided)
+        segment = anchors.searchsorted(undecided)
         start, end = points[anchors[segment - 1]], points[anchors[segment]]
         errors = _distance_to_segment(points[undecided], start, end)
 
-        worst_first = np.lexsort((-errors, segment))
-        worst = worst_first[np.diff(segment[worst_first], prepend=0) > 0]
-        too_far = worst[errors[worst] > tolerance]
-        kept[undecided[too_far]] = True
-        undecided = undecided[np.isin(segment, segment[too_far]) & ~kept[undecided]]
+        firsts = np.flatnonzero(np.diff(segment, prepend=0))
+        sizes = np.diff(firsts, append=len(segment))
+        worst = np.maximum.reduceat(errors, firsts)
+        at_worst = np.flatnonzero(errors == worst.repeat(sizes))
+        too_far = worst > tolerance
+        kept[undecided[at_worst[at_worst.searchsorted(firsts[too_far])]]] = True
+        undecided = undecided[too_far.repeat(sizes) & ~kept[undecided]]
     return kept
 
 
@@ -60,3 +65,17 @@ def _distance_to_segment(points: np.ndarray, start: np.ndarray, end: np.ndarray)
     offset, along = points - start, end - start
     foot = np.divide(offset, along, out=np.zeros_like(offset), where=along != 0).real
     return np.abs(offset - np.clip(foot, 0, 1) * along)
+
+
+def _whole_lines(batches: Iterator[pa.RecordBatch], most_points: int) -> Iterator[pa.Table]:
+    """Regroup batches so that they end where a line does, unless that line is too long."""
+    held = []
+    for batch in batches:
+        lines = pa.Table.from_batches([*held, batch])
+        last_start = max(np.flatnonzero(lines["starts"].to_numpy())[-1:], default=0)
+        done = last_start if len(lines) - last_start < most_points else len(lines)
+        held = lines.slice(done).to_batches() if done < len(lines) else []
+        if done:
+            yield lines.slice(0, done)
+    if held:
+        yield pa.Table.from_batches(held)

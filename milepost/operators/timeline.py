@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost import rules
+from milepost.functions.clock import period_no, period_start
+from milepost.functions.vehicles import map_dot
 from milepost.operators.console import STATUS_SET_BY, Command, command_groups, status_commands
 from milepost.operators.crashes import crash_fixes
 from milepost.operators.speed import pane_ends, speed_status, window_speeds
@@ -46,6 +48,14 @@ def status_timeline(pings: DataFrame, commands: DataFrame) -> DataFrame:
     return changes.select("vin", change_no, "changed_at", "old_status", "new_status", "writer")
 
 
+def recolourings(changes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each second's last change of status, as the new dot of a vehicle that the map shows."""
+    tick = period_start(period_no("changed_at", 1), 1).alias("tick")
+    latest = changes.groupBy(tick, "vin").agg(F.max_by("new_status", "change_no").alias("status"))
+    shown = latest.join(entries, "vin", "left_semi")
+    return shown.select("tick", "vin", *map_dot(F.col("status")))
+
+
 def _events(
     rows: DataFrame, writer: str, time: Column, status: Column, line_id: Column | int = 0
 ) -> DataFrame:
@@ -83,6 +93,7 @@ def _console_events(pings: DataFrame, commands: list[Command]) -> DataFrame:
         for command in commands
     ]
     first, until = F.col("commands_before"), F.col("commands_until")
-    tested = positions.select("vin", F.inline(F.slice(F.array(*verdicts), first + 1, until - first)))
+    while_here = F.slice(F.array(*verdicts), first + 1, until - first)
+    tested = positions.select("vin", F.inline(while_here))
     issued_at = F.timestamp_micros("issued_micros")
     return _events(tested.where("hit"), "console", issued_at, F.col("sets"), F.col("line_id"))

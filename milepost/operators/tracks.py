@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from milepost import rules
 from milepost.functions.clock import seconds_between
 from milepost.functions.geo import haversine_m, on_globe, point
+from milepost.operators.keyed import first_by_id
 from milepost.operators.ordering import Ordering
 
 FIX_KEY = ["vin", "ping_time"]
@@ -39,13 +40,8 @@ def located(pings: DataFrame) -> DataFrame:
 
 
 def first_arrivals(pings: DataFrame) -> DataFrame:
-    """One ping per vehicle and instant: that with the lowest ``journal_no``.
-
-    Each column is its own aggregate, so that unused ones are never read and the rest are hashed
-    rather than sorted. They come from one row, since rows with equal ``journal_no`` are copies.
-    """
-    values = [name for name in pings.columns if name not in FIX_KEY]
-    return pings.groupBy(FIX_KEY).agg(*[F.min_by(name, "journal_no").alias(name) for name in values])
+    """One ping per vehicle and instant: that with the lowest ``journal_no``."""
+    return first_by_id(pings, FIX_KEY, "journal_no")
 
 
 def fixes_of(pings: DataFrame) -> DataFrame:
@@ -67,13 +63,9 @@ class Tracks:
 
     @classmethod
     def of_pings(cls, pings: DataFrame) -> "Tracks":
-        """The tracks in a journal."""
-        return cls(fixes_of(pings), by_vehicle_and_time(pings))
-
-    @classmethod
-    def of_fixes(cls, fixes: DataFrame) -> "Tracks":
-        """The tracks through rows that are already one per vehicle and instant."""
-        return cls(fixes, by_vehicle_and_time(fixes))
+        """The tracks in a journal. Repeats are removed in the shuffle that orders the fixes."""
+        order = by_vehicle_and_time(pings)
+        return cls(order.without_ties(located(pings), "journal_no"), order)
 
     def legs(self) -> DataFrame:
         """Each fix with ``prev_`` time and position, ``leg_m`` and ``leg_s``; null at the first."""

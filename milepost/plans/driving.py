@@ -12,7 +12,9 @@ from milepost.sources.tables import FleetTables
 
 def window_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's speed over four minutes, every fifteen seconds."""
-    return speed.window_speeds(fixes_of(FleetTables(spark, data_dir)["pings"])).drop("window_end")
+    tracks = _tracks(spark, data_dir)
+    speeds = speed.window_speeds(tracks.fixes, clustered_by=["vin", tracks.order.slice_column])
+    return speeds.drop("window_end")
 
 
 def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

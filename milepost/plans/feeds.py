@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs import archive
+from milepost.jobs.loading import check_files
 from milepost.operators import journal, sequencing
 from milepost.operators.sequencing import PageRequest
 from milepost.sources.tables import FleetTables
@@ -22,6 +23,12 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.quarantine_feeds(records, scratch_folder(spark)).drop("raw")
 
 
+def file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the map, registry and notice files that a load would refuse."""
+    tables = FleetTables(spark, data_dir)
+    return check_files(spark, *map(tables.path, ["city_lines", "vin_lines", "notice_lines"]))
+
+
 def feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal's fixes written in the two wire formats and read back."""
     return archive.export_feeds(FleetTables(spark, data_dir)["pings"], scratch_folder(spark))
@@ -54,6 +61,11 @@ def late_ping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return journal.lateness_audit(FleetTables(spark, data_dir)["pings"])
 
 
+def lateness_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each choice of allowed lateness would cost the live jobs in lost fixes."""
+    return journal.lateness_budget(FleetTables(spark, data_dir)["pings"])
+
+
 def approx_chatty_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units that flood the journal on each day."""
     return journal.chatty_units(FleetTables(spark, data_dir)["pings"])

@@ -82,7 +82,9 @@ def repair_risk_model(
 ) -> DataFrame:
     """The repair risk of later inspections, from a model trained on the earlier ones."""
     tables, model_path = FleetTables(spark, data_dir), scratch_folder(spark).path
-    described = pin(repair_risk.describe(tables["inspections"], tables["pings"], tables["vehicles"]))
+    described = pin(
+        repair_risk.describe(tables["inspections"], tables["pings"], tables["vehicles"])
+    )
     is_past = F.col("inspected_at") < score_from
     repair_risk.train(described.where(is_past), model_path)
     return repair_risk.score(described.where(~is_past), model_path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs.loading import load_cities
 from milepost.jobs.monitor import VehicleMonitor
+from milepost.session import shuffle_partitions, with_parallelism
 from milepost.sources.journal import stream_journal
 from milepost.sources.tables import SCHEMAS, FleetTables
 from milepost.storage.fleet_state import FleetState
@@ -18,7 +19,6 @@ from milepost.streaming.driving import Odometers, Trips
 from milepost.streaming.job import BranchingJob
 from milepost.streaming.journal import ChangeListener, PingCleaner, SilenceAlerts
 from milepost.streaming.monitor import CrashDispatch, Geofence, MileageLimits, SpeederDetection
-from milepost.session import shuffle_partitions, with_parallelism
 from milepost.streaming.replay import Outage, Replay, planned_outage, play
 from milepost.streaming.traffic import GridTraffic
 
@@ -29,9 +29,8 @@ def vehicle_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's status, area and mileage alerts after the whole monitor job has run."""
     tables, home = FleetTables(spark, data_dir), scratch_folder(spark)
     journal = _journal_replay(tables, home)
-    monitor = VehicleMonitor(
-        journal.inbox, tables.path("vehicles"), tables.path("city_lines"), home, tables.path("areas")
-    )
+    vehicles, map_file, areas = map(tables.path, ["vehicles", "city_lines", "areas"])
+    monitor = VehicleMonitor(_pings(journal), vehicles, map_file, home, areas)
     play(monitor, journal)
     return monitor.overview()
 
@@ -78,7 +77,7 @@ def monitor_failover_odometer(spark: SparkSession, data_dir: str) -> DataFrame:
     odometers = Odometers(home)
     failing = [odometers, Outage(after=odometers)]
     with planned_outage():
-        play(BranchingJob(home, "odometers", stream_journal(spark, journal.inbox), failing), journal)
+        play(BranchingJob(home, "odometers", _pings(journal), failing), journal)
 
     partitions = shuffle_partitions(spark)
     rescaled = Location(with_parallelism(spark, partitions // 2 or 2), home.path)
@@ -119,7 +118,9 @@ def ping_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaner.verdicts()
 
 
-def change_listener(spark: SparkSession, data_dir: str, start_at: datetime = LISTEN_FROM) -> DataFrame:
+def change_listener(
+    spark: SparkSession, data_dir: str, start_at: datetime = LISTEN_FROM
+) -> DataFrame:
     """Every write from a start position on, with its old and new value."""
     home = scratch_folder(spark)
     listener = ChangeListener(home, start_at)
@@ -131,7 +132,7 @@ def dashboard_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each second's last position of every vehicle that the map shows."""
     tables, home = FleetTables(spark, data_dir), scratch_folder(spark)
     journal = _journal_replay(tables, home)
-    job = patch_job(home, stream_journal(spark, journal.inbox), tables.entries())
+    job = patch_job(home, _pings(journal), tables.entries())
     play(job, journal)
     return job.read()
 
@@ -141,8 +142,9 @@ def plan_departures_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, home = FleetTables(spark, data_dir), scratch_folder(spark)
     journal = _journal_replay(tables, home)
     bookings = Replay.in_order_of("leave_at", tables["route_plans"], home / "route_plans")
-    plans = spark.readStream.schema(SCHEMAS["route_plans"]).parquet(bookings.inbox)
-    job = departure_job(home, plans, stream_journal(spark, journal.inbox))
+    pings = _pings(journal)
+    plans = pings.sparkSession.readStream.schema(SCHEMAS["route_plans"]).parquet(bookings.inbox)
+    job = departure_job(home, plans, pings)
     play(job, journal, bookings)
     return job.read()
 
@@ -158,7 +160,11 @@ def _journal_replay(tables: FleetTables, home: Location, arrival: str = "receive
     return Replay.in_order_of(arrival, tables["pings"], home / "journal")
 
 
+def _pings(journal: Replay) -> DataFrame:
+    return stream_journal(journal.session(), journal.inbox)
+
+
 def _run(branch: Branch, tables: FleetTables, home: Location, arrival: str = "received_at") -> None:
     """Replay the journal through one branch, ordered by the column that the branch relies on."""
     journal = _journal_replay(tables, home, arrival)
-    play(BranchingJob(home, "replay", stream_journal(home.spark, journal.inbox), [branch]), journal)
+    play(BranchingJob(home, "replay", _pings(journal), [branch]), journal)

@@ -14,7 +14,8 @@ from milepost.storage.scratch import scratch_folder
 
 def load_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city table, loaded from the map file."""
-    return loading.load_cities(FleetTables(spark, data_dir).path("city_lines"), scratch_folder(spark))
+    map_file = FleetTables(spark, data_dir).path("city_lines")
+    return loading.load_cities(map_file, scratch_folder(spark))
 
 
 def load_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def nearest_city_per_ping(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_of_ping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fix with the area of interest that contains it."""
     tables = FleetTables(spark, data_dir)
-    labelled = geofence.with_area(fixes_of(tables["pings"]), tables["areas"])
+    labelled = geofence.AreaIndex(tables["areas"]).label(fixes_of(tables["pings"]))
     return labelled.select(*FIX_KEY, "area_name", "area_count")
 
 
@@ -42,6 +43,12 @@ def area_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return geofence.area_visits(Tracks.of_pings(tables["pings"]), tables["areas"])
 
 
+def area_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The journeys from each area of interest to the next."""
+    tables = FleetTables(spark, data_dir)
+    return geofence.area_flows(Tracks.of_pings(tables["pings"]), tables["areas"])
+
+
 def area_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most vehicles that each area held at one time, and when."""
     tables = FleetTables(spark, data_dir)

@@ -1,15 +1,7 @@
+-- uses: usable_vin_lines
 WITH loaded AS (
-    SELECT
-        fields[1] AS vin,
-        try_cast(fields[2] AS INT) AS model_year,
-        fields[3] AS make,
-        fields[4] AS model
-    FROM (
-        SELECT line_id, [trim(f, E' \t\r\n') FOR f IN string_split(line, ',')] AS fields
-        FROM vin_lines
-    )
-    WHERE len(fields) = 4 AND fields[1] <> '' AND regexp_full_match(fields[2], '[0-9]{1,9}')
-    QUALIFY row_number() OVER (PARTITION BY fields[1] ORDER BY line_id DESC) = 1
+    SELECT vin, model_year, make, model FROM usable_vin_lines
+    QUALIFY row_number() OVER (PARTITION BY vin ORDER BY line_id DESC) = 1
 )
 SELECT
     loaded.*,

@@ -27,7 +27,7 @@ FROM (
     FROM (
         SELECT
             poll_id,
-            coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY', false) AS is_array,
+            if(json_valid(body), json_type(body) = 'ARRAY', false) AS is_array,
             json_extract(if(is_array, body, '[null]'), '$[*]') AS items
         FROM beta_pages
     )

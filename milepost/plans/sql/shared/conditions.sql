@@ -23,7 +23,8 @@ FROM (
             line_id,
             unnest(regexp_extract_all(
                 text,
-                '(latitude|longitude|time|sequence|vin|status|note)(?:\s*([<>!=]+)\s*(''[^'']*''|\S+)'
+                '(latitude|longitude|time|sequence|vin|status|note)'
+                    || '(?:\s*([<>!=]+)\s*(''[^'']*''|\S+)'
                     || '|\s+(?i:between)\s+(''[^'']*''|\S+)\s+(?i:and)\s+(''[^'']*''|\S+))',
                 ['field', 'op', 'value', 'low', 'high']
             )) AS part

@@ -70,5 +70,11 @@ def status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.status_timeline(tables["pings"], parse_commands(tables["console_lines"]))
 
 
+def dashboard_recolourings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of colour and size that status changes cause on the fleet map."""
+    entries = FleetTables(spark, data_dir)["vehicle_entries"]
+    return timeline.recolourings(status_timeline(spark, data_dir), entries)
+
+
 def _saved_state(tables: FleetTables) -> FleetState:
     return FleetState(scratch_folder(tables.spark)).start_from(tables.entries())

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import json_values
-from milepost.functions.clock import parse_time
+from milepost.functions.clock import reported_time
 from milepost.functions.geo import on_globe, point
-from milepost.functions.text import field, number
+from milepost.functions.text import field, is_number, number
 from milepost.sources.lines import decoded_once
 
 ALPHA_LINES = "line_id bigint, file_name string, line string"
@@ -28,51 +28,43 @@ FEED_ORDER = ["record_id", "element_no"]
 # The element number of a record that stands for a whole unreadable page.
 WHOLE_BODY = -1
 
+_ALPHA_FIELDS = ["vin", "latitude", "longitude", "time"]
+
 
 def decode_alpha(lines: DataFrame) -> DataFrame:
     """One record per line. Alpha has no sequence numbers or engine codes."""
+    fields = F.split("line", ",", 5)
+    texts = {name: field(fields, index) for index, name in enumerate(_ALPHA_FIELDS)}
     records = decoded_once(
-        lines.withColumn("fields", F.split("line", ",", 5)),
+        lines.withColumns({**texts, "field_count": F.size(fields)}),
         F.col("line_id").alias("record_id"),
         F.lit(0).alias("element_no"),
-        field("fields", 0).alias("vin"),
-        parse_time(field("fields", 3)).alias("ping_time"),
-        number(field("fields", 1)).alias("latitude"),
-        number(field("fields", 2)).alias("longitude"),
+        "vin",
+        F.when(is_number(F.col("time")), reported_time(F.col("time"))).alias("ping_time"),
+        number(F.col("latitude")).alias("latitude"),
+        number(F.col("longitude")).alias("longitude"),
         F.lit(0).cast("bigint").alias("seq"),
         F.lit(None).cast("array<string>").alias("obd_codes"),
-        F.size("fields").alias("field_count"),
+        "field_count",
         "line",
     )
-    return _judged(records, "alpha", F.col("field_count") >= 4, F.col("line"))
+    return _judged(records, "alpha", F.col("field_count") >= len(_ALPHA_FIELDS), F.col("line"))
 
 
 def decode_beta(pages: DataFrame) -> DataFrame:
     """One record per element of a page, or one for the page if it is no JSON array."""
-    placeholder = F.array(F.lit(None).cast("variant"))
-    opened = decoded_once(
-        pages, "poll_id", "body", json_values.elements(json_values.parse("body")).alias("elements")
+    unreadable, element = F.isnull("elements"), F.col("element")
+    opened = pages.withColumn("elements", json_values.elements(json_values.parse("body")))
+    # A readable page's text is dropped first, or it would be copied to every element.
+    slimmed = opened.withColumns(
+        {"body": F.when(unreadable, F.col("body")), "stand_in": F.when(unreadable, WHOLE_BODY)}
     )
-    unreadable = F.col("elements").isNull()
-    element = F.col("element")
-    # The page's text and array are dropped first, or they would be copied to every element.
-    exploded = opened.select(
-        "poll_id",
-        F.posexplode(
-            F.transform(
-                F.coalesce("elements", placeholder),
-                lambda value: F.struct(
-                    value.alias("element"),
-                    unreadable.alias("unreadable"),
-                    F.when(unreadable, F.col("body")).alias("body"),
-                ),
-            )
-        ).alias("place", "item"),
-    ).select("poll_id", "place", "item.*")
+    exploded = slimmed.select("*", F.posexplode_outer("elements").alias("place", "element"))
+    numbered = exploded.withColumn("element_no", F.coalesce("place", "stand_in"))
     records = decoded_once(
-        exploded,
+        numbered.where(F.isnotnull("element_no")),
         F.col("poll_id").alias("record_id"),
-        F.when(F.col("unreadable"), WHOLE_BODY).otherwise(F.col("place")).alias("element_no"),
+        "element_no",
         json_values.string_member(element, "vin").alias("vin"),
         json_values.time_member(element, "time").alias("ping_time"),
         json_values.number_member(element, "latitude").alias("latitude"),

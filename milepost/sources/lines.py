@@ -39,7 +39,7 @@ def decoded_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     The optimizer would copy such an expression into every later filter that mentions its
     column. It does not look through a generator, so these are evaluated once per row.
     """
-    return rows.select(F.inline(F.array(F.struct(*columns))))
+    return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:

@@ -39,9 +39,14 @@ class PolledFeed:
         if self.page_limit <= 0:
             raise ValueError(f"the page limit must be positive, not {self.page_limit}")
 
+    def reader(self) -> "PageReader":
+        """A reader with these settings that has not polled yet."""
+        return PageReader(self.fetcher, self.page_limit, self.poll_interval_s, self.from_beginning)
+
     def pages(self, spark: SparkSession) -> DataFrame:
         """The stream of non-empty responses. A page's ``poll_id`` is its ``since_seq`` + 1."""
-        feed, source_name = self, f"sequenced_feed_{uuid.uuid4().hex}"
+        source_name = f"sequenced_feed_{uuid.uuid4().hex}"
+        reader = self.reader()
 
         class SequencedFeed(DataSource):
             """Binds the fetcher, which a source's text options cannot carry."""
@@ -50,8 +55,8 @@ class PolledFeed:
             def name(cls) -> str:
                 return source_name
 
-            def streamReader(self, schema) -> "PageReader":
-                return PageReader(feed)
+            def streamReader(self, schema) -> DataSourceStreamReader:
+                return reader
 
         spark.dataSource.register(SequencedFeed)
         return spark.readStream.format(source_name).schema(BETA_PAGES).load()
@@ -62,32 +67,35 @@ class PolledFeed:
         return pings.withColumn("since_seq", F.col("record_id") - 1)
 
 
+@dataclass
 class PageReader(DataSourceStreamReader):
     """Turns ranges of sequence numbers into pages."""
 
-    def __init__(self, feed: PolledFeed):
-        self._feed = feed
-        self._highest = BEFORE_FIRST
-        self._checked_at = -math.inf
+    fetcher: PageFetcher
+    page_limit: int
+    poll_interval_s: float
+    from_beginning: bool
+    _highest: int = BEFORE_FIRST
+    _checked_at: float = -math.inf
 
     def initialOffset(self) -> dict:
-        return {"sequence": BEFORE_FIRST} if self._feed.from_beginning else self.latestOffset()
+        return {"sequence": BEFORE_FIRST} if self.from_beginning else self.latestOffset()
 
     def latestOffset(self) -> dict:
-        if time.monotonic() - self._checked_at >= self._feed.poll_interval_s:
-            self._highest = self._feed.fetcher.highest_sequence(self._highest)
+        if time.monotonic() - self._checked_at >= self.poll_interval_s:
+            self._highest = self.fetcher.highest_sequence(self._highest)
             self._checked_at = time.monotonic()
         return {"sequence": self._highest}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         since, until = start["sequence"], end["sequence"]
-        bounds = [since, *self._feed.fetcher.split_points(since, until), until]
+        bounds = [since, *self.fetcher.split_points(since, until), until]
         return [InputPartition(span) for span in pairwise(bounds)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         since, until = partition.value
         while since < until:
-            response = self._feed.fetcher.fetch(since, self._feed.page_limit)
+            response = self.fetcher.fetch(since, self.page_limit)
             # Pings beyond the range belong to another task or a later batch.
             page = [ping for ping in response if sequence_of(ping) <= until]
             highest = max(map(sequence_of, page), default=since)

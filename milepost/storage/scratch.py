@@ -56,12 +56,3 @@ def pin(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while the block writes several outputs from them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

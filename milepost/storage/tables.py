@@ -9,7 +9,8 @@ one writer at a time.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.operators.keyed import last_per_key
@@ -44,7 +45,8 @@ class BatchLog:
         """
         batch = self.last_batch() + 1 if batch is None else batch
         if not self.folder_of(batch).exists():
-            columns = [name for name in StructType.fromDDL(self.schema).names if name in rows.columns]
+            declared = StructType.fromDDL(self.schema).names
+            columns = [name for name in declared if name in rows.columns]
             unfinished = self.folder / f"_writing-{uuid.uuid4().hex}"
             rows.select(columns).write.format(self._format).save(unfinished.path)
             unfinished.rename_to(self.folder_of(batch))
@@ -74,6 +76,40 @@ class MessageLog(BatchLog):
         super().__init__(folder, "message string", "text")
 
 
+class RangeLog(BatchLog):
+    """A log that is read by ranges of an integer value, such as a time or a sequence number.
+
+    Each batch's range is noted in the name of a marker, so a read opens only the batches that
+    can matter, however long the log has grown.
+    """
+
+    def __init__(self, folder: Location, schema: str, value: Column):
+        super().__init__(folder, schema)
+        self._value = value
+        self._markers = folder / "_ranges"
+
+    def span_of(self, rows: DataFrame) -> range:
+        """The values from the least to the greatest in some rows."""
+        low, high = rows.agg(F.min(self._value), F.max(self._value)).first()
+        return range(0) if low is None else range(low, high + 1)
+
+    def append(
+        self, rows: DataFrame, batch: int | None = None, span: range | None = None
+    ) -> DataFrame:
+        """Store a batch. A ``span`` that is known to cover it saves a pass over the rows."""
+        batch = self.last_batch() + 1 if batch is None else batch
+        span = self.span_of(rows) if span is None else span
+        (self._markers / f"{batch}_{span.start}_{span.stop}").make_folder()
+        return super().append(rows, batch)
+
+    def read_span(self, span: range, before: int | None = None) -> DataFrame:
+        """The rows with a value in the span, of all batches or of those before one."""
+        marked = (map(int, name.split("_")) for name in self._markers.names())
+        meeting = {batch for batch, low, high in marked if low < span.stop and span.start < high}
+        rows = self.read_batches([batch for batch in self.batches(before) if batch in meeting])
+        return rows.where(self._value.between(span.start, span.stop - 1)).drop(BATCH)
+
+
 class VersionedTable:
     """A table that is replaced as a whole. Readers of the old version are not disturbed."""
 

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.tracks import Tracks, by_vehicle_and_time
 from milepost.storage.tables import BatchLog, KeyedTable, VersionedTable
 from milepost.streaming import views
 
@@ -42,6 +43,11 @@ def preceded_by(remembered: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.unionByName(marked, allowMissingColumns=True)
 
 
+def continued_tracks(remembered: DataFrame, fixes: DataFrame) -> Tracks:
+    """The tracks that lead from each vehicle's remembered last fix through a batch of new ones."""
+    return Tracks(preceded_by(remembered, fixes), by_vehicle_and_time(fixes))
+
+
 def is_new() -> Column:
     """Whether a row of :func:`preceded_by` belongs to the batch."""
     return F.isnull("is_remembered")

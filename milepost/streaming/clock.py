@@ -30,7 +30,8 @@ class EventClock:
         # A null vin would be filtered out ahead of the watermark by any later join on vin.
         closing = marks.select(F.lit("").alias("vin"), end_of_time.alias(column))
         timed = stream.unionByName(closing, allowMissingColumns=True)
-        return timed.withWatermark(column, f"{lateness_s} seconds").where(F.col(column) < end_of_time)
+        watched = timed.withWatermark(column, f"{lateness_s} seconds")
+        return watched.where(F.col(column) < end_of_time)
 
     def is_closed(self) -> bool:
         """Whether event time has ended."""

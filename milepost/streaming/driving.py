@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from milepost import rules
 from milepost.functions.clock import MICROS
 from milepost.operators.movement import starts_trip
-from milepost.operators.tracks import WHEN_AND_WHERE, Tracks, by_vehicle_and_time
+from milepost.operators.tracks import WHEN_AND_WHERE
 from milepost.storage.location import Location
-from milepost.storage.scratch import cached
+from milepost.storage.scratch import pin
 from milepost.storage.tables import BatchLog, KeyedTable, VersionedTable
 from milepost.streaming import views
-from milepost.streaming.branch import Branch, is_new, preceded_by
+from milepost.streaming.branch import Branch, continued_tracks, is_new
 
 # A stretch of driving: its last fix, and what was counted up to there.
 _STRETCH = (
@@ -30,10 +30,10 @@ class Odometers(Branch):
         self.totals = KeyedTable(home / "odometers", _STRETCH, ["vin"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        history = preceded_by(self.totals.read(before=batch), rows)
-        legs = Tracks(history, by_vehicle_and_time(rows)).legs()
-        totals = legs.groupBy("vin").agg(*_extended(F.col("leg_m")), F.bool_or(is_new()).alias("moved"))
-        self.totals.upsert(totals.where("moved"), batch)
+        legs = continued_tracks(self.totals.read(before=batch), rows).legs()
+        has_news = F.bool_or(is_new()).alias("has_news")
+        totals = legs.groupBy("vin").agg(*_extended(F.col("leg_m")), has_news)
+        self.totals.upsert(totals.where("has_news"), batch)
 
     def readings(self) -> DataFrame:
         """Each vehicle's fixes and metres so far."""
@@ -54,7 +54,7 @@ class Trips(Branch):
         self.open = VersionedTable(home / "open_trips", f"{_STRETCH}, started_at timestamp")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        tracks = Tracks(preceded_by(self.open.read(before=batch), rows), by_vehicle_and_time(rows))
+        tracks = continued_tracks(self.open.read(before=batch), rows)
         runs = tracks.order.with_run_start(tracks.legs(), "run_start", starts_trip())
         summed = runs.groupBy("vin", "run_start").agg(
             F.coalesce(F.min("started_at"), "run_start").alias("started_at"),
@@ -62,9 +62,9 @@ class Trips(Branch):
         )
         now_micros = rows.agg(F.max(F.unix_micros("ping_time"))).first()[0]
         is_over = F.unix_micros("ping_time") <= now_micros - rules.TRIP_GAP_S * MICROS
-        with cached(summed) as trips:
-            self._close(trips.where(is_over), batch)
-            self.open.replace(trips.where(~is_over), batch)
+        trips = pin(summed)
+        self._close(trips.where(is_over), batch)
+        self.open.replace(trips.where(~is_over), batch)
 
     def finish(self, batch: int) -> None:
         self._close(self.open.read(), batch)

@@ -12,7 +12,7 @@ from milepost.operators.speed import window_speeds
 from milepost.operators.tracks import FIX_KEY
 from milepost.sources.feeds import FEED_ORDER, FEED_PINGS, accepted
 from milepost.storage.location import Location
-from milepost.storage.tables import BatchLog, KeyedTable
+from milepost.storage.tables import KeyedTable, RangeLog
 from milepost.streaming.branch import Branch, is_new, preceded_by
 
 _WINDOW = "vin string, window_end timestamp, fixes bigint, speed_mps double, is_speeding boolean"
@@ -30,14 +30,23 @@ class FeedSpeeders(Branch):
         folder = home / "feed_speeders"
         clock = "feed string, vin string, ping_time timestamp"
         self.clocks = KeyedTable(folder / "clocks", clock, ["feed", "vin"], ["ping_time"])
-        self.pings = BatchLog(folder / "pings", FEED_PINGS)
+        self.pings = RangeLog(folder / "pings", FEED_PINGS, F.unix_seconds("ping_time"))
         self.windows = KeyedTable(folder / "windows", _WINDOW, ["vin", "window_end"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        kept = self.pings.append(self._not_late(accepted(rows).drop("obd_codes"), batch), batch)
+        pings = accepted(rows).drop("obd_codes")
+        seconds = self.pings.span_of(pings)
+        kept = self.pings.append(self._not_late(pings, batch), batch, seconds)
         newest = kept.groupBy("feed", "vin").agg(F.max("ping_time").alias("ping_time"))
         self.clocks.upsert(newest, batch)
-        self.windows.upsert(self._revised_windows(kept, batch), batch)
+
+        affected = range(seconds.start - rules.SPEED_WINDOW_S, seconds.stop + rules.SPEED_WINDOW_S)
+        speeds = _speeds_around(kept, self.pings.read_span(affected, before=batch + 1))
+        in_reach = F.unix_seconds("window_end").between(affected.start, affected.stop)
+        listed = self.windows.read(before=batch).where(in_reach)
+        earlier = listed.select("vin", "window_end", F.col("is_speeding").alias("was_speeding"))
+        compared = speeds.join(earlier, ["vin", "window_end"], "left")
+        self.windows.upsert(compared.where("is_speeding OR was_speeding"), batch)
 
     def speeding_windows(self) -> DataFrame:
         """The windows whose speed, as now known, is above the limit."""
@@ -50,25 +59,15 @@ class FeedSpeeders(Branch):
         behind_s = seconds_between("ping_time", "newest")
         return timed.where(is_new() & (behind_s <= rules.ALLOWED_LATENESS_S))
 
-    def _revised_windows(self, kept: DataFrame, batch: int) -> DataFrame:
-        """The windows around the new pings that are speeding now or were before."""
-        span = [
-            plus_seconds(F.min("ping_time"), -rules.SPEED_WINDOW_S).alias("since"),
-            plus_seconds(F.max("ping_time"), rules.SPEED_WINDOW_S).alias("until"),
-        ]
-        micros = kept.agg(*span).select(F.unix_micros("since"), F.unix_micros("until")).first()
-        since, until = (F.timestamp_micros(F.lit(bound)) for bound in micros)
-        touched = kept.groupBy("vin").agg(*span)
-
-        logged = self.pings.read(before=batch + 1).where(F.col("ping_time").between(since, until))
-        nearby = lookup(logged, touched, ["vin"]).where("ping_time BETWEEN since AND until")
-        ranked = nearby.withColumn("is_alpha", F.col("feed") == "alpha")
-        columns = [*FIX_KEY, "is_alpha", *FEED_ORDER, "latitude", "longitude"]
-        fixes = first_per_key(ranked.select(columns), FIX_KEY, ["is_alpha", *FEED_ORDER])
-        speeds = window_speeds(fixes.withColumnRenamed("record_id", "journal_no"))
-        complete = speeds.join(touched, "vin").where("window_start >= since AND window_end <= until")
 
-        earlier = self.windows.read(before=batch).where(F.col("window_end").between(since, until))
-        listed = earlier.select("vin", "window_end", F.col("is_speeding").alias("was_speeding"))
-        compared = complete.join(listed, ["vin", "window_end"], "left")
-        return compared.where(F.col("is_speeding") | F.col("was_speeding"))
+def _speeds_around(news: DataFrame, logged: DataFrame) -> DataFrame:
+    """The speeds, by all logged pings, of the windows that a vehicle's new pings may change."""
+    touched = news.groupBy("vin").agg(
+        plus_seconds(F.min("ping_time"), -rules.SPEED_WINDOW_S).alias("since"),
+        plus_seconds(F.max("ping_time"), rules.SPEED_WINDOW_S).alias("until"),
+    )
+    nearby = lookup(logged, touched, ["vin"]).where("ping_time BETWEEN since AND until")
+    is_alpha = (F.col("feed") == "alpha").alias("is_alpha")
+    ranked = nearby.select(*FIX_KEY, is_alpha, *FEED_ORDER, "latitude", "longitude")
+    speeds = window_speeds(first_per_key(ranked, FIX_KEY, ["is_alpha", *FEED_ORDER]), "record_id")
+    return speeds.join(touched, "vin").where("window_start >= since AND window_end <= until")

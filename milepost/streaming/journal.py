@@ -9,15 +9,9 @@ from milepost import rules
 from milepost.functions.clock import period_no, plus_seconds
 from milepost.functions.text import message
 from milepost.operators.journal import with_old_values
+from milepost.operators.keyed import last_by_id
 from milepost.operators.ordering import Ordering
-from milepost.operators.tracks import (
-    FIX_KEY,
-    WHEN_AND_WHERE,
-    delay_s,
-    first_arrivals,
-    is_located,
-    is_on_time,
-)
+from milepost.operators.tracks import FIX_KEY, delay_s, first_arrivals, is_located, is_on_time
 from milepost.sources.entries import document
 from milepost.sources.journal import PINGS
 from milepost.storage.location import Location
@@ -30,7 +24,9 @@ _CHANGE = (
     "old_longitude double, new_time timestamp, new_latitude double, new_longitude double, "
     "message string"
 )
-_LAST_WRITE = "vin string, journal_no bigint, ping_time timestamp, latitude double, longitude double"
+_LAST_WRITE = (
+    "vin string, journal_no bigint, ping_time timestamp, latitude double, longitude double"
+)
 _SILENCE = "vin string, last_heard_at timestamp, alert_at timestamp, resumed_at timestamp"
 
 
@@ -53,13 +49,12 @@ class ChangeListener(Branch):
         unread = rows if reached is None else rows.where(F.col("journal_no") > reached)
 
         order = Ordering.fit(rows, by=["journal_no"], key="vin")
-        changes = with_old_values(preceded_by(remembered, unread.distinct()), order)
+        writes = order.without_ties(preceded_by(remembered, unread), tiebreak="journal_no")
+        changes = with_old_values(writes, order)
         text = message(rules.CHANGE_MESSAGE, "vin", document())
         reported = changes.where(is_new() & self._is_reported).withColumn("message", text)
         self.log.append(self.changes.append(reported, batch), batch)
-
-        last = [F.max_by(name, "journal_no").alias(name) for name in ("journal_no", *WHEN_AND_WHERE)]
-        self.last_writes.upsert(unread.groupBy("vin").agg(*last), batch)
+        self.last_writes.upsert(last_by_id(unread, ["vin"], "journal_no"), batch)
 
 
 class PingCleaner(Branch):

@@ -9,16 +9,16 @@ from milepost import rules
 from milepost.functions.clock import local_date
 from milepost.functions.text import message
 from milepost.operators import crashes, geofence, mileage, speed
-from milepost.operators.joins import lookup
+from milepost.operators.joins import LookupTable
 from milepost.operators.keyed import last_per_key
 from milepost.operators.nearest import CityIndex
 from milepost.operators.tracks import WHEN_AND_WHERE, Tracks, by_vehicle_and_time
 from milepost.storage.fleet_state import FleetState
 from milepost.storage.location import Location
-from milepost.storage.scratch import cached
+from milepost.storage.scratch import pin
 from milepost.storage.tables import BatchLog, KeyedTable, MessageLog
 from milepost.streaming import views
-from milepost.streaming.branch import Branch, is_new, preceded_by
+from milepost.streaming.branch import Branch, continued_tracks, is_new, preceded_by
 
 _CRASH = (
     "vin string, journal_no bigint, crashed_at timestamp, city_name string, distance_m double, "
@@ -56,7 +56,10 @@ class CrashDispatch(Branch):
     view = staticmethod(views.crash_pings)
 
     def __init__(
-        self, home: Location, cities: DataFrame, precedence: Sequence[Column | str] = ("journal_no",)
+        self,
+        home: Location,
+        cities: DataFrame,
+        precedence: Sequence[Column | str] = ("journal_no",),
     ):
         self.known = KeyedTable(home / "crashes", _CRASH, ["vin"])
         self.log = MessageLog(home / "logs" / "crashes")
@@ -114,10 +117,10 @@ class Geofence(Branch):
         self.log = MessageLog(home / "logs" / "areas")
         self.whereabouts = KeyedTable(home / "whereabouts", _WHEREABOUTS, ["vin"])
         self._areas = areas
+        self._index = geofence.AreaIndex(areas)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        labelled = geofence.with_area(rows, self._areas)
-        history = preceded_by(self.whereabouts.read(before=batch), labelled)
+        history = preceded_by(self.whereabouts.read(before=batch), self._index.label(rows))
         changes = geofence.area_events(history, by_vehicle_and_time(rows)).where(is_new())
         events = self.events.append(changes, batch)
 
@@ -149,21 +152,21 @@ class MileageLimits(Branch):
         self.alerts = BatchLog(home / "mileage_alerts", _MILEAGE_ALERT)
         self.log = MessageLog(home / "logs" / "mileage")
         self.totals = KeyedTable(home / "daily_totals", _DAY_SO_FAR, ["vin"])
-        self._limited = mileage.vins_of_make(vehicles, make)
+        self._limited = LookupTable(mileage.vins_of_make(vehicles, make), ["vin"])
         self._limit_m = limit_m
         self._zone = zone
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fixes = lookup(rows, self._limited, ["vin"], "left_semi")
-        tracks = Tracks(preceded_by(self.totals.read(before=batch), fixes), by_vehicle_and_time(fixes))
-        with cached(self._days(tracks)) as days:
-            reached = days.where("reached.is_new").select("vin", "local_day", "reached.*")
-            alerts = self.alerts.append(reached, batch)
-            day = F.col("local_day").cast("string")
-            text = message(rules.MILEAGE_MESSAGE, "vin", day, "metres")
-            self.log.append(alerts.withColumn("message", text), batch)
-            latest = last_per_key(days.select("vin", "last.*"), ["vin"], ["ping_time"])
-            self.totals.upsert(latest, batch)
+        fixes = self._limited.join_to(rows, "left_semi")
+        tracks = continued_tracks(self.totals.read(before=batch), fixes)
+        days = pin(self._days(tracks))
+        reached = days.where("reached.is_new").select("vin", "local_day", "reached.*")
+        alerts = self.alerts.append(reached, batch)
+
+        text = message(rules.MILEAGE_MESSAGE, "vin", F.col("local_day").cast("string"), "metres")
+        self.log.append(alerts.withColumn("message", text), batch)
+        latest = last_per_key(days.select("vin", "last.*"), ["vin"], ["ping_time"])
+        self.totals.upsert(latest.where("is_new"), batch)
 
     def _days(self, tracks: Tracks) -> DataFrame:
         """Per vehicle and day, the ``last`` fix and the one that ``reached`` the limit."""
@@ -171,9 +174,9 @@ class MileageLimits(Branch):
         # A remembered fix brings along all that was driven earlier on its day.
         driven = F.coalesce("metres", mileage.leg_metres())
         totals = tracks.order.with_running_sum(legs, "total_m", driven, within=["local_day"])
-        metres = F.col("total_m").alias("metres")
-        crossing = F.struct(F.col("ping_time").alias("reached_at"), metres, is_new().alias("is_new"))
+        reading = [F.col("total_m").alias("metres"), is_new().alias("is_new")]
+        crossing = F.struct(F.col("ping_time").alias("reached_at"), *reading)
         return totals.groupBy("vin", "local_day").agg(
             F.min(F.when(F.col("total_m") >= self._limit_m, crossing)).alias("reached"),
-            F.max(F.struct(*WHEN_AND_WHERE, metres)).alias("last"),
+            F.max(F.struct(*WHEN_AND_WHERE, *reading)).alias("last"),
         )

@@ -6,10 +6,10 @@ from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.session import MIN_DELIVERIES, shuffle_partitions, tuning
+from milepost.session import MIN_DELIVERIES, shuffle_partitions, tuning, with_parallelism
 from milepost.storage.location import Location
 from milepost.streaming.branch import Branch
 from milepost.streaming.job import StreamJob
@@ -17,6 +17,7 @@ from milepost.streaming.job import StreamJob
 Lander = Callable[[DataFrame, str], None]
 
 _ROWS_PER_TASK = 250_000
+_ROWS_PER_STATE_PARTITION = 30_000
 _OUTAGE = "planned outage"
 
 
@@ -40,6 +41,16 @@ class Replay:
         self._waiting = list(deliveries)
         self._land = land
 
+    def session(self) -> SparkSession:
+        """The session in which to read the inbox as a stream.
+
+        Every state partition costs several files per batch however little it holds, so a small
+        table gets fewer than the session's shuffle partitions.
+        """
+        spark = self._rows.sparkSession
+        enough = max(2, math.ceil(self._rows.count() / _ROWS_PER_STATE_PARTITION))
+        return spark if enough >= shuffle_partitions(spark) else with_parallelism(spark, enough)
+
     @classmethod
     def in_order_of(
         cls, column: str, rows: DataFrame, inbox: Location, land: Lander = land_parquet

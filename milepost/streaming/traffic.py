@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from milepost import rules
 from milepost.functions.clock import period_no, period_start
-from milepost.functions.geo import grid_square, point
+from milepost.functions.geo import GRID_SQUARE, grid_square, point
 from milepost.operators.joins import lookup
-from milepost.operators.tracks import FIX_KEY, delay_s, fixes_of, located
+from milepost.operators.tracks import FIX_KEY, delay_s, first_arrivals, located
 from milepost.storage.location import Location
-from milepost.storage.tables import BatchLog, KeyedTable
+from milepost.storage.tables import KeyedTable, RangeLog
 from milepost.streaming.branch import Branch
 
 PERIOD_S = 900
 
-_CELL = ["period", "grid_row", "grid_col"]
+_CELL = ["period", *GRID_SQUARE]
 _COUNTED_FIX = (
     "vin string, ping_time timestamp, period bigint, grid_row int, grid_col int, is_late boolean"
 )
@@ -33,22 +33,23 @@ class GridTraffic(Branch):
 
     def __init__(self, home: Location):
         folder = home / "grid_traffic"
-        self.counted = BatchLog(folder / "fixes", _COUNTED_FIX)
-        self.counts = KeyedTable(folder / "counts", _COUNTS, ["window_start", "grid_row", "grid_col"])
+        self.counted = RangeLog(folder / "fixes", _COUNTED_FIX, F.col("period"))
+        self.counts = KeyedTable(folder / "counts", _COUNTS, ["window_start", *GRID_SQUARE])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        period = period_no("ping_time", PERIOD_S)
-        in_reach = F.col("period").between(*located(rows).agg(F.min(period), F.max(period)).first())
+        pings = located(rows).withColumn("period", period_no("ping_time", PERIOD_S))
+        periods = self.counted.span_of(pings)
         is_late = (delay_s() > rules.ALLOWED_LATENESS_S).alias("is_late")
-        fixes = fixes_of(rows).select(*FIX_KEY, period.alias("period"), *grid_square(point()), is_late)
-        known = self.counted.read(before=batch).where(in_reach)
-        added = self.counted.append(fixes.join(known, FIX_KEY, "left_anti"), batch)
+        fixes = first_arrivals(pings).select(*FIX_KEY, "period", *grid_square(point()), is_late)
+        known = self.counted.read_span(periods, before=batch)
+        added = self.counted.append(fixes.join(known, FIX_KEY, "left_anti"), batch, periods)
 
-        counted = self.counted.read(before=batch + 1).where(in_reach)
+        counted = self.counted.read_span(periods, before=batch + 1)
         touched = lookup(counted, added.select(_CELL).distinct(), _CELL, "left_semi")
         counts = touched.groupBy(_CELL).agg(
+            period_start(F.col("period"), PERIOD_S).alias("window_start"),
             F.count("*").alias("fixes"),
             F.count_distinct("vin").alias("vehicles"),
             F.count_if("is_late").alias("late_fixes"),
         )
-        self.counts.upsert(counts.withColumn("window_start", period_start(F.col("period"), PERIOD_S)), batch)
+        self.counts.upsert(counts, batch)

@@ -52,9 +52,11 @@ def settled_writes(pings: DataFrame, clock: EventClock) -> DataFrame:
     stamped = pings.withColumn(
         "settles_at", F.when(competes, F.col("ping_time")).otherwise(F.col("received_at"))
     )
-    return clock.watermarked(stamped, "settles_at").groupBy(stamped.columns).count().select(pings.columns)
+    copies = clock.watermarked(stamped, "settles_at").groupBy(stamped.columns).count()
+    return copies.select(pings.columns)
 
 
 def _on_time(pings: DataFrame, clock: EventClock) -> DataFrame:
     timely = tracks.located(pings).where(tracks.is_on_time())
-    return clock.watermarked(timely.select("vin", "journal_no", *tracks.WHEN_AND_WHERE), "ping_time")
+    narrow = timely.select("vin", "journal_no", *tracks.WHEN_AND_WHERE)
+    return clock.watermarked(narrow, "ping_time")

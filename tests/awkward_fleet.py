@@ -24,7 +24,9 @@ def tables() -> dict[str, list[tuple]]:
     return {
         "pings": _pings(dice),
         "alpha_lines": numbered([("unit.csv", line) for line in _alpha_lines(dice)]),
-        "beta_pages": numbered([(at(280_000 + dice.randrange(1_600)), 0, b) for b in _bodies(dice)]),
+        "beta_pages": numbered(
+            [(at(280_000 + dice.randrange(1_600)), 0, b) for b in _bodies(dice)]
+        ),
         "vehicle_entries": _entries(),
         "vehicles": _vehicles(),
         "vin_lines": numbered(_VIN_LINES),
@@ -34,7 +36,10 @@ def tables() -> dict[str, list[tuple]]:
         "console_lines": numbered([(at(seconds), line) for seconds, line in _CONSOLE]),
         "route_plans": numbered(_plans()),
         "inspections": numbered(
-            [(vin, at(86_400 * dice.choice([0, 5, 15])), dice.choice([True, False, None])) for vin in ROAMERS * 3]
+            [
+                (vin, at(86_400 * dice.choice([0, 5, 15])), dice.choice([True, False, None]))
+                for vin in ROAMERS * 3
+            ]
         ),
     }
 
@@ -129,7 +134,14 @@ def _bodies(dice: random.Random) -> list[str | None]:
         return fields | changes
 
     walk = [
-        element(3 * n // 2, vin=vin, latitude=lat, longitude=lon, time=time, obd_codes=dice.choice(CODES))
+        element(
+            3 * n // 2,
+            vin=vin,
+            latitude=lat,
+            longitude=lon,
+            time=time,
+            obd_codes=dice.choice(CODES),
+        )
         for n, (vin, lat, lon, time) in enumerate(_feed_walk(dice, 450))
     ]
     pages = [walk[start : start + 40] for start in range(0, len(walk), 30)]
@@ -139,13 +151,38 @@ def _bodies(dice: random.Random) -> list[str | None]:
         [element(901, vin="R4", latitude=36, longitude=-85, obd_codes=["B0001"]), walk[3]],
         [1, "text", None, [element(902)], json.dumps(element(903)), {}, element(904, vin=" ")],
         [element(905, vin=7), element(906, vin=""), element(907, latitude="1")],
-        [element(908, longitude=True), element(909, time=str(EPOCH)), element(910, time=EPOCH * 1000)],
-        [element(-1), element(5.0), element("5"), element(None), element(2**63), element(2**63 - 1)],
-        [element(911, obd_codes=["P1", 2]), element(912, obd_codes="P1"), element(913, obd_codes=[None])],
+        [
+            element(908, longitude=True),
+            element(909, time=str(EPOCH)),
+            element(910, time=EPOCH * 1000),
+        ],
+        [
+            element(-1),
+            element(5.0),
+            element("5"),
+            element(None),
+            element(2**63),
+            element(2**63 - 1),
+        ],
+        [
+            element(911, obd_codes=["P1", 2]),
+            element(912, obd_codes="P1"),
+            element(913, obd_codes=[None]),
+        ],
         [element(914, vin="TIED", unit={"vin": "other"}), element(915, time=1.7e9 + 0.25)],
     ]
     whole = json.dumps([element(950)])
-    broken = [None, "", "null", whole[:-1], whole + "x", whole + whole, f"{whole},{whole}", "{}", "<html>"]
+    broken = [
+        None,
+        "",
+        "null",
+        whole[:-1],
+        whole + "x",
+        whole + whole,
+        f"{whole},{whole}",
+        "{}",
+        "<html>",
+    ]
     return [json.dumps(page, indent=dice.choice([None, 1])) for page in pages] + broken
 
 

@@ -31,7 +31,9 @@ def write_file(path, *lines):
 def test_cities_load_from_a_text_file_that_is_read_in_many_splits(home, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", 100)
     outdated = [f"Mill,{degrees} 0 0,1 0 0" for degrees in range(30, 0, -1)]
-    map_file = write_file(tmp_path / "map.csv", *outdated, "", "Mill,broken", "Ford,-0 30 0,2 0 0, Mill")
+    map_file = write_file(
+        tmp_path / "map.csv", *outdated, "", "Mill,broken", "Ford,-0 30 0,2 0 0, Mill"
+    )
     assert values(loading.load_cities(map_file, home)) == [
         ("Ford", 33, -0.5, 2.0, ["Mill"]),
         ("Mill", 30, 1.0, 1.0, []),
@@ -40,7 +42,11 @@ def test_cities_load_from_a_text_file_that_is_read_in_many_splits(home, tmp_path
 
 
 def test_notices_of_all_folders_reach_the_log(tables, home, tmp_path):
-    write_file(tmp_path / "in" / "east" / "a.txt", "Num, Year, Make, Model, Note", "9, 2010, ØRSTED, Big Van, Oil")
+    write_file(
+        tmp_path / "in" / "east" / "a.txt",
+        "Num, Year, Make, Model, Note",
+        "9, 2010, ØRSTED, Big Van, Oil",
+    )
     write_file(tmp_path / "in" / "west" / "b.txt", "1234,2010,ørsted,big van,Belts, all")
     maintenance.send_notices(str(tmp_path / "in"), tables.path("vehicles"), home)
     assert values(maintenance.notice_log(home).read()) == [
@@ -86,7 +92,9 @@ def test_loading_a_registry_file_again_changes_nothing(tables, home):
         ([("A", "1")], VEHICLES.replace("int", "string"), "model_year must be int"),
     ],
 )
-def test_a_faulty_registry_does_not_replace_the_stored_one(spark, home, tmp_path, rows, schema, complaint):
+def test_a_faulty_registry_does_not_replace_the_stored_one(
+    spark, home, tmp_path, rows, schema, complaint
+):
     source = str(tmp_path / "source")
     frame(spark, rows, schema).write.parquet(source)
     with pytest.raises(RegistryError, match=complaint):
@@ -109,12 +117,18 @@ def test_a_database_read_is_divided_without_loss(spark, tables, monkeypatch):
 def test_an_archive_rerun_replaces_only_the_days_that_it_covers(tables, home):
     whole = values(archive.archive_feeds(tables.feed_records(), home))
     assert "utc_day=2024-11-02" in (home / "archive" / "feed=beta").names()
-    assert values(archive.archive_feeds(tables.feed_records().where("feed = 'beta'"), home)) == whole
+    assert values(
+        archive.archive_feeds(tables.feed_records().where("feed = 'beta'"), home)
+    ) == whole
 
 
 def test_the_quarantine_keeps_raw_text(tables, home):
     kept = values(archive.quarantine_feeds(tables.feed_records(), home), "reason", "raw")
-    assert {("bad_body", "<html>"), ("bad_shape", '"text"'), ("bad_position", "A,NaN,2,3")} < set(kept)
+    assert {
+        ("bad_body", "<html>"),
+        ("bad_shape", '"text"'),
+        ("bad_position", "A,NaN,2,3"),
+    } < set(kept)
 
 
 def test_a_second_backfill_inserts_nothing(tables, home):
@@ -158,7 +172,9 @@ def test_rebuilt_documents_hold_each_vehicles_last_write(spark, data_dir):
         assert None not in doc.values()
         assert doc.pop("time", None) == (None if micros is None else Decimal(micros) / 10**6)
         assert doc.pop("sequence", None) == ping["seq"]
-        assert {k: float(v) if isinstance(v, Decimal) else v for k, v in doc.items()}.items() <= ping.items()
+        assert {
+            k: float(v) if isinstance(v, Decimal) else v for k, v in doc.items()
+        }.items() <= ping.items()
     assert not rebuilt
 
 

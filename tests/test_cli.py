@@ -24,7 +24,9 @@ def test_feeds_flow_through_ingest_and_monitor_to_the_console(home, awkward_dir,
 
     once = ["--home", home.path, "--until", "caught-up"]
     main(["ingest", "--alpha", str(alpha), "--beta", str(beta), *once])
-    main(["monitor", "--vehicles", f"{awkward_dir}/vehicles.parquet", "--map", str(map_file), *once])
+    main(
+        ["monitor", "--vehicles", f"{awkward_dir}/vehicles.parquet", "--map", str(map_file), *once]
+    )
     main(["select", "longitude < -88", "--home", home.path])
     capsys.readouterr()
     main(["query", "status = 'CRASHED'", "--home", home.path])
@@ -34,7 +36,11 @@ def test_feeds_flow_through_ingest_and_monitor_to_the_console(home, awkward_dir,
         ("A2", 35.1, "SELECTED"),
         ("B1", 36.0, "CRASHED"),
     ]
-    assert values(Journal(home).pings.read(), "journal_no", "latitude") == [(1, 35.0), (2, 35.1), (3, 36.0)]
+    assert values(Journal(home).pings.read(), "journal_no", "latitude") == [
+        (1, 35.0),
+        (2, 35.1),
+        (3, 36.0),
+    ]
     assert values(Quarantine(home).records.read(), "reason", "raw") == [("bad_shape", "A2,cut")]
 
 

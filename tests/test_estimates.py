@@ -25,7 +25,9 @@ def test_vehicles_per_cell(spark, tables_dir):
     estimated = values(places.approx_vehicles_per_cell(spark, tables_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert min(row[3] for row in estimated) >= 1
-    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
+    assert [row[3] for row in estimated] == pytest.approx(
+        [row[3] for row in exact], rel=0.05, abs=2
+    )
 
 
 def test_speed_quantiles(spark, tables_dir):
@@ -51,13 +53,20 @@ def test_chatty_units(spark, tables_dir):
             (sum(count(*)) OVER (PARTITION BY day))::BIGINT AS total
         FROM pings GROUP BY day, vin"""
     exact = sql_rows("fixes", query, tables_dir)
-    reported = {(day, vin): rest for day, vin, *rest in values(feeds.approx_chatty_units(spark, tables_dir))}
+    reported = {
+        (day, vin): rest for day, vin, *rest in values(feeds.approx_chatty_units(spark, tables_dir))
+    }
     assert reported
     for unit in exact:
-        share, report = unit["pings"] / unit["total"], reported.pop((unit["day"], unit["vin"]), None)
+        share, report = unit["pings"] / unit["total"], reported.pop(
+            (unit["day"], unit["vin"]), None
+        )
         if report:
             assert share >= 0.01
-            assert report == [pytest.approx(unit["pings"], abs=0.005 * unit["total"]), unit["total"]]
+            assert report == [
+                pytest.approx(unit["pings"], abs=0.005 * unit["total"]),
+                unit["total"],
+            ]
         else:
             assert share < 0.02
     assert not reported

@@ -43,7 +43,7 @@ def test_times_are_read_to_the_nearest_microsecond(spark):
         "4000000000.1": None,
         "-0.1": None,
     }
-    micros = F.unix_micros(clock.parse_time(F.col("x")))
+    micros = F.unix_micros(clock.reported_time(F.col("x")))
     assert evaluate(spark, micros, cases) == list(cases.values())
 
 
@@ -122,6 +122,9 @@ def test_dots_follow_the_exact_status(spark):
         ("note = 'vin = 1 and more'", "B"),
         ("time > 1730548800.25", "B"),
         (f"sequence = {2**60}", "A"),
+        ("vin = 'C' or vin in ('A', 'B') and not(latitude > 36)", "AC"),
+        ("(vin = 'C' OR vin NOT IN ('B')) and latitude in (35, 1e999)", "A"),
+        ("status ilike 'crash%' and note not like '${env:HOME}\\\\'", "B"),
     ],
 )
 def test_predicates_select_entries(spark, typed, matching):
@@ -137,7 +140,19 @@ def test_predicates_select_entries(spark, typed, matching):
 # The hostile texts are made up for the test.
 @pytest.mark.parametrize(
     "typed",
-    ["", "1 = 1", "speed > 70", "latitude > 'x'", "latitude > 0; drop table t", "len(vin) = 17"],
+    [
+        "",
+        "1 = 1",
+        "speed > 70",
+        "latitude > 'x'",
+        "latitude > 0; drop table t",
+        "len(vin) = 17",
+        "vin in (select vin from t)",
+        "latitude > 0) or (latitude < 0",
+        "latitude > 0 or ?",
+        "latitude > 0or latitude < 0",
+        "latitude like '3%'",
+    ],
 )
 def test_other_text_is_refused(typed):
     with pytest.raises(PredicateError):

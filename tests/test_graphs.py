@@ -38,12 +38,14 @@ def least_lengths(lengths, origin):
     return best
 
 
-def test_connected_components_of_chains_stars_and_chance(spark):
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_connected_components_of_chains_stars_and_chance(spark, tasks):
     dice = random.Random(5)
     edges = [*pairwise(range(150)), *[(999, n) for n in range(200, 260)], (500, 500)]
     edges += [tuple(dice.sample(range(300, 420), 2)) for _ in range(70)]
     expected = {node: min(group) for node, group in undirected_groups(edges).items()}
-    assert dict(values(connected_components(frame(spark, edges, EDGES)))) == expected
+    scattered = frame(spark, edges, EDGES).repartition(tasks)
+    assert dict(values(connected_components(scattered))) == expected
 
 
 def test_strong_components_of_rings_chains_and_chance(spark):
@@ -73,7 +75,9 @@ def test_shortest_routes_between_all_pairs(spark):
     pairs = list(product(names, repeat=2))
     found = shortest_routes(
         frame(spark, pairs, "from_city string, to_city string"),
-        frame(spark, [(*k, m) for k, m in lengths.items()], "src string, dst string, metres double"),
+        frame(
+            spark, [(*k, m) for k, m in lengths.items()], "src string, dst string, metres double"
+        ),
     )
     answers = {(a, b): (route, road_m) for a, b, road_m, route in values(found)}
     for pair in pairs:
@@ -86,7 +90,9 @@ def test_every_plan_between_known_cities_is_routed(spark, data_dir):
     known = "(SELECT city_name FROM cities)"
     query = f"FROM route_plans WHERE from_city IN {known} AND to_city IN {known} ORDER BY plan_id"
     routed = values(roads.road_shortest_routes(spark, data_dir))
-    for plan, (plan_id, road_m, route) in zip(sql_rows("cities", query, data_dir), routed, strict=True):
+    for plan, (plan_id, road_m, route) in zip(
+        sql_rows("cities", query, data_dir), routed, strict=True
+    ):
         assert plan_id == plan["plan_id"]
         assert_shortest(route, road_m, plan["from_city"], plan["to_city"], lengths)
 
@@ -94,7 +100,9 @@ def test_every_plan_between_known_cities_is_routed(spark, data_dir):
 def test_stop_hotspots(spark, data_dir):
     still = defaultdict(list)
     for fix in sql_rows("legs", "FROM legs WHERE leg_s <= 300 AND leg_m / leg_s < 1", data_dir):
-        still[math.floor(fix["latitude"] * 512), math.floor(fix["longitude"] * 512)].append(fix["vin"])
+        still[
+            math.floor(fix["latitude"] * 512), math.floor(fix["longitude"] * 512)
+        ].append(fix["vin"])
     busy = [square for square, vins in still.items() if len(vins) >= 2]
     touching = [(a, b) for a, b in product(busy, repeat=2) if math.dist(a, b) < 2]
     expected = set()
@@ -111,9 +119,13 @@ def convoys_by_brute_force(fixes):
         square = math.floor(fix["latitude"] * 64), math.floor(fix["longitude"] * 64)
         present[square, fix["ping_time"].timestamp() // 60].add(fix["vin"])
     meetings = {
-        (pair, square) for (square, _), vins in present.items() for pair in combinations(sorted(vins), 2)
+        (pair, square)
+        for (square, _), vins in present.items()
+        for pair in combinations(sorted(vins), 2)
     }
-    links = [pair for pair, squares in Counter(pair for pair, _ in meetings).items() if squares >= 8]
+    links = [
+        pair for pair, squares in Counter(pair for pair, _ in meetings).items() if squares >= 8
+    ]
     companions = Counter(vin for link in links for vin in link)
     groups = undirected_groups(links)
     return sorted((vin, min(group), len(group), companions[vin]) for vin, group in groups.items())

@@ -29,26 +29,37 @@ LATER_DRIVES = """
 def test_repair_risk_ranks_and_calibrates_held_out_inspections(spark, recorded):
     scored = values(fleet.repair_risk_model(spark, recorded("0.1")), "needs_repair", "risk")
     assert all(0 <= risk <= 1 for _, risk in scored)
-    broken, sound = ([risk for label, risk in scored if label is wanted] for wanted in (True, False))
+    broken, sound = (
+        [risk for label, risk in scored if label is wanted] for wanted in (True, False)
+    )
     area_under_curve = fmean((a > b) + (a == b) / 2 for a in broken for b in sound)
     assert area_under_curve >= 0.78
     assert fmean(broken + sound) == pytest.approx(len(broken) / len(broken + sound), abs=0.08)
 
 
 def test_repair_features_ignore_pings_after_the_inspection(spark):
-    inspections = frame(spark, [(1, "A", at(50)), (2, "A", at(500)), (3, "B", at(500))], SCHEMAS["inspections"])
+    inspections = frame(
+        spark, [(1, "A", at(50)), (2, "A", at(500)), (3, "B", at(500))], SCHEMAS["inspections"]
+    )
     pings = journal(spark, [ping("A", 0, codes=["P1"]), ping("A", 10, codes=["P2"], delay=40)])
-    described = repair_risk.describe(inspections, pings, frame(spark, [("A", 2009, "Acme ")], VEHICLES))
-    assert [(age, sorted(traits)) for _, age, traits in values(described, "inspection_id", "age", "traits")] == [
+    described = repair_risk.describe(
+        inspections, pings, frame(spark, [("A", 2009, "Acme ")], VEHICLES)
+    )
+    assert [
+        (age, sorted(traits))
+        for _, age, traits in values(described, "inspection_id", "age", "traits")
+    ] == [
         (1.0, ["code:P1", "make:acme", "reports codes"]),
         (1.0, ["code:P1", "code:P2", "make:acme", "reports codes"]),
-        (0.0, ["make"]),
+        (0.0, ["unknown make"]),
     ]
 
 
 def checked_travel_times(spark, data_dir):
     predicted = values(roads.travel_time_model(spark, data_dir))
-    for row, truth in zip(predicted, sql_rows("feasible_plans", LATER_DRIVES, data_dir), strict=True):
+    for row, truth in zip(
+        predicted, sql_rows("feasible_plans", LATER_DRIVES, data_dir), strict=True
+    ):
         assert row[:3] == pytest.approx(tuple(truth.values()))
         assert row[3] > 0
     return predicted
@@ -73,7 +84,9 @@ def squared_miles(assigned, positions):
     assert [row[0] for row in assigned] == sorted(flat)
     served = defaultdict(list)
     for vin, depot_no, _, _, miles in assigned:
-        assert miles == pytest.approx(min(math.dist(flat[vin], site) for _, site in sites), abs=1e-6)
+        assert miles == pytest.approx(
+            min(math.dist(flat[vin], site) for _, site in sites), abs=1e-6
+        )
         served[depot_no].append(flat[vin])
     for depot_no, site in sites:
         assert math.dist(site, [fmean(axis) for axis in zip(*served[depot_no])]) <= 2
@@ -93,7 +106,9 @@ def test_twelve_depots_are_much_closer_than_one(spark, recorded):
 @pytest.mark.parametrize("spots", [1, 5, 13])
 def test_depots_for_a_fleet_that_is_mostly_on_one_spot(spark, spots):
     positions = {f"V{n}": (35 + (n if n < spots else 0) / 1e4, -85.0) for n in range(200)}
-    entries = frame(spark, [(vin, *place) for vin, place in positions.items()] + [("Lost", 99.0, 0.0)], ENTRY)
+    entries = frame(
+        spark, [(vin, *place) for vin, place in positions.items()] + [("Lost", 99.0, 0.0)], ENTRY
+    )
     squared_miles(values(depots.place_depots(entries)), positions)
 
 

@@ -11,7 +11,7 @@ from milepost.sources.entries import ENTRY
 from milepost.storage import tables
 from milepost.storage.fleet_state import FleetState
 from milepost.storage.scratch import pin, scratch_folder, scratch_scope, shared_root
-from milepost.storage.tables import BatchLog, KeyedTable, VersionedTable
+from milepost.storage.tables import BatchLog, KeyedTable, RangeLog, VersionedTable
 from tests.building import at, frame
 from tests.comparing import values
 
@@ -38,6 +38,16 @@ def test_a_failed_write_leaves_no_batch(spark, home):
     assert values(log.append(rows, batch=0)) == [("a", 1)]
 
 
+def test_a_range_log_opens_only_the_batches_in_range(spark, home):
+    log = RangeLog(home, PAIRS, F.col("value"))
+    for low, high in [(-9, -5), (-5, 3), (4, 8)]:
+        log.append(frame(spark, [("low", low), ("high", high)], PAIRS))
+    found = log.read_span(range(-5, 4))
+    assert values(found, "value") == [(-5,), (-5,), (3,)]
+    assert not any("batch=2" in file for file in found.inputFiles())
+    assert values(log.read_span(range(-5, 4), before=1)) == [("high", -5)]
+
+
 def test_a_versioned_table_is_replaced_as_a_whole(spark, home):
     table = VersionedTable(home, PAIRS)
     old = table.replace(frame(spark, [("a", 1), ("b", 2)], PAIRS))

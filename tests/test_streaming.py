@@ -8,6 +8,7 @@ from milepost.jobs.ingest import ingest_job
 from milepost.sources.areas import AREAS
 from milepost.sources.cities import CITIES
 from milepost.sources.entries import ENTRY
+from milepost.sources.feed_files import stream_alpha
 from milepost.sources.feeds import ALPHA_LINES, BETA_PAGES, decode_feeds
 from milepost.sources.journal import stream_journal
 from milepost.sources.registry import VEHICLES
@@ -15,7 +16,7 @@ from milepost.storage.fleet_state import FleetState
 from milepost.streaming.dashboard import patch_job
 from milepost.streaming.driving import Odometers, Trips
 from milepost.streaming.feed_speeders import FeedSpeeders
-from milepost.streaming.job import BranchingJob, JobError
+from milepost.streaming.job import AppendJob, BranchingJob, JobError
 from milepost.streaming.journal import ChangeListener, PingCleaner, SilenceAlerts
 from milepost.streaming.monitor import CrashDispatch, Geofence, MileageLimits, SpeederDetection
 from milepost.streaming.replay import Outage, land_parquet, planned_outage
@@ -38,7 +39,9 @@ class Deployment:
     def send(self, *pings):
         already = len(self._sent)
         self._sent += pings
-        land_parquet(journal(self.home.spark, self._sent).where(f"journal_no > {already}"), self._inbox)
+        land_parquet(
+            journal(self.home.spark, self._sent).where(f"journal_no > {already}"), self._inbox
+        )
         return self
 
     def job(self, *branches):
@@ -57,7 +60,9 @@ def test_a_crash_alerts_once_across_restarts(spark, home, live):
     live.send(ping("A", 0, codes=["B0001"], delay=5_000)).job(dispatch).catch_up()
     live.send(ping("A", 6_000, 37.0, codes=["B0001"])).job(dispatch).catch_up()
     assert values(dispatch.log.read()) == [("CRASH DETECTED: A HELP DISPATCHED FROM: Mill",)]
-    assert values(FleetState(home).read(), "status", "note") == [("CRASHED", "help dispatched from Mill")]
+    assert values(FleetState(home).read(), "status", "note") == [
+        ("CRASHED", "help dispatched from Mill")
+    ]
 
 
 def test_open_speed_windows_survive_a_restart(home, live):
@@ -71,7 +76,9 @@ def test_open_speed_windows_survive_a_restart(home, live):
 
 
 def test_a_failed_batch_is_repeated_without_effect(spark, home, live):
-    areas = frame(spark, [("South", 34.0, 35.01, -86.0, -84.0), ("North", 35.01, 36.0, -86.0, -84.0)], AREAS)
+    areas = frame(
+        spark, [("South", 34.0, 35.01, -86.0, -84.0), ("North", 35.01, 36.0, -86.0, -84.0)], AREAS
+    )
     fence, odometers = Geofence(home, areas), Odometers(home)
     live.send(*northwards("A", 0, 4, 30))
     with planned_outage():
@@ -81,7 +88,11 @@ def test_a_failed_batch_is_repeated_without_effect(spark, home, live):
 
     live.job(fence, odometers).close()
     assert values(odometers.readings()) == [("A", 4, at(90), pytest.approx(2_700))]
-    assert values(fence.log.read()) == [("A ENTERED North",), ("A ENTERED South",), ("A LEFT South",)]
+    assert values(fence.log.read()) == [
+        ("A ENTERED North",),
+        ("A ENTERED South",),
+        ("A LEFT South",),
+    ]
     assert values(fence.roster()) == [("North", ["A"], 1), ("South", [], 0)]
 
 
@@ -92,7 +103,9 @@ def test_mileage_settings_and_totals_across_a_restart(spark, home, live):
     live.send(*drive[:3], *northwards("B", 0, 3, 90)).job(limits).catch_up()
     live.send(*drive[3:]).job(limits).close()
     assert values(limits.alerts.read()) == [("A", date(2024, 11, 3), at(90), pytest.approx(2_700))]
-    assert values(limits.log.read()) == [("MILEAGE LIMIT REACHED: A ON 2024-11-03 AFTER 2700 METRES",)]
+    assert values(limits.log.read()) == [
+        ("MILEAGE LIMIT REACHED: A ON 2024-11-03 AFTER 2700 METRES",)
+    ]
 
 
 def test_the_fleets_clock_ends_trips_and_raises_silence_alerts(home, live):
@@ -112,7 +125,10 @@ def test_a_very_late_ping_revises_its_quarter_hour(home, live):
     traffic = GridTraffic(home)
     live.send(ping("A", 0), ping("A", 9_000)).job(traffic).catch_up()
     live.send(ping("B", 5, delay=9_500), ping("A", 0, 40.0, delay=9_600)).job(traffic).catch_up()
-    assert values(traffic.counts.read()) == [(at(0), 35, -85, 2, 2, 1), (at(9_000), 35, -85, 1, 1, 0)]
+    assert values(traffic.counts.read()) == [
+        (at(0), 35, -85, 2, 2, 1),
+        (at(9_000), 35, -85, 1, 1, 0),
+    ]
 
 
 def test_repeats_are_recognised_across_batches(home, live):
@@ -142,7 +158,9 @@ def test_the_other_feed_can_withdraw_a_speeding_window(spark, home):
 
     speeders = FeedSpeeders(home)
     assert deliver(["A,35,-85,0", "A,36,-85,1"], [], 0) == 16
-    assert deliver([], ['[{"vin":"A","latitude":35,"longitude":-85,"time":1,"sequence":0}]'], 1) == 0
+    assert deliver(
+        [], ['[{"vin":"A","latitude":35,"longitude":-85,"time":1,"sequence":0}]'], 1
+    ) == 0
 
 
 def test_a_closed_job_refuses_to_run_again(home, live):
@@ -162,6 +180,16 @@ def test_a_snapshot_older_than_the_tables_is_refused(home, live):
         job.catch_up()
 
 
+def test_lines_of_a_split_alpha_file_keep_their_order(spark, home, tmp_path, setting):
+    (tmp_path / "alpha").mkdir()
+    (tmp_path / "alpha" / "A.csv").write_text("".join(f"{n}\n" for n in range(3_000)))
+    setting("spark.sql.files.maxPartitionBytes", 4_000)
+    job = AppendJob(home, "lines", lambda _: stream_alpha(spark, str(tmp_path / "alpha")))
+    job.catch_up()
+    numbered = dict(values(job.read(), "line_id", "line"))
+    assert list(numbered.values()) == [str(n) for n in range(3_000)]
+
+
 def test_ingest_needs_both_sources(home, tmp_path):
     with pytest.raises(ValueError, match="no beta source"):
         ingest_job(str(tmp_path), None, home)

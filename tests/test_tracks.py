@@ -48,11 +48,16 @@ def assert_thinned(kept, fixes):
 
 
 def test_simplified_tracks_keep_their_shape(spark, data_dir):
-    assert_thinned(driving.track_simplify(spark, data_dir), sql_rows("fixes", "FROM fixes", data_dir))
+    assert_thinned(
+        driving.track_simplify(spark, data_dir), sql_rows("fixes", "FROM fixes", data_dir)
+    )
 
 
-def test_a_winding_track_is_thinned_in_pieces(spark):
-    pings = journal(spark, [ping("A", n, 35 + n / 2_000, -85 + math.sin(n / 9) / 100) for n in range(900)])
+def test_a_winding_track_is_thinned_in_pieces(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    pings = journal(
+        spark, [ping("A", n, 35 + n / 2_000, -85 + math.sin(n / 9) / 100) for n in range(900)]
+    )
     assert_thinned(simplify(Tracks.of_pings(pings), piece_fixes=100), records(pings))
 
 
@@ -65,7 +70,9 @@ def test_matching_prefers_the_connected_road_to_the_nearest(spark):
         ("Lane start", 5, 35.08, -84.998, []),
     ]
     dice = random.Random(8)
-    route = [(35 + n / 400, -85.0) for n in range(40)] + [(35.1, -85 + n / 400) for n in range(1, 41)]
+    route = [(35 + n / 400, -85.0) for n in range(40)] + [
+        (35.1, -85 + n / 400) for n in range(1, 41)
+    ]
     noisy = [(lat + dice.gauss(0, 2e-4), lon + dice.gauss(0, 2e-4)) for lat, lon in route]
     noisy[20] = (noisy[20][0], -84.9985)
     noisy[60] = (0.0, 0.0)
@@ -80,7 +87,9 @@ def test_matching_prefers_the_connected_road_to_the_nearest(spark):
 
 
 def test_recorded_tracks_match_connected_roads(spark, small_dir):
-    stretches = sorted(records(roads.map_match_tracks(spark, small_dir)), key=lambda s: (s["vin"], s["step_no"]))
+    stretches = sorted(
+        records(roads.map_match_tracks(spark, small_dir)), key=lambda s: (s["vin"], s["step_no"])
+    )
     turns = [
         (one, then)
         for one, then in pairwise(stretches)
@@ -93,9 +102,9 @@ def test_recorded_tracks_match_connected_roads(spark, small_dir):
 
 
 def test_odometer_never_falls_even_across_slices(spark):
-    dice = random.Random(9)
-    pings = [ping("A", n, 35 + n // 7 * dice.choice([1e-3])) for n in range(400)]
-    totals = [m for _, m in values(mileage.odometer(Tracks.of_pings(journal(spark, pings))), "ping_time", "total_m")]
+    stop_and_go = journal(spark, [ping("A", n, 35 + n // 7 / 1_000) for n in range(400)])
+    readings = mileage.odometer(Tracks.of_pings(stop_and_go))
+    totals = [metres for _, metres in values(readings, "ping_time", "total_m")]
     assert totals[0] == 0
     assert totals == sorted(totals)
 
@@ -103,7 +112,10 @@ def test_odometer_never_falls_even_across_slices(spark):
 def test_window_speed_is_the_straight_line_not_the_path(spark):
     there_and_back = [*northwards("A", 0, 3, 40), ping("A", 90)]
     windows = speed.window_speeds(fixes_of(journal(spark, there_and_back)))
-    speeds = {start: (fixes, mps) for start, fixes, mps in values(windows, "window_start", "fixes", "speed_mps")}
+    speeds = {
+        start: (fixes, mps)
+        for start, fixes, mps in values(windows, "window_start", "fixes", "speed_mps")
+    }
     assert speeds[at(-225)] == (1, None)
     assert speeds[at(-150)] == (3, pytest.approx(40))
     assert speeds[at(0)] == (4, 0)
