@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions.vehicles import active_codes
 from milepost.operators.joins import lookup
 from milepost.operators.registry import with_type_key
-from milepost.operators.tracks import by_vehicle_and_time, first_arrivals
+from milepost.operators.tracks import by_vehicle_and_time
 from milepost.storage.scratch import pin
 
 LARGEST_CODE_SET = 3
@@ -15,7 +15,7 @@ LARGEST_CODE_SET = 3
 def code_episodes(pings: DataFrame) -> DataFrame:
     """Each run of a vehicle's reports that hold one code. A null code list is no report."""
     order = by_vehicle_and_time(pings)
-    reports = first_arrivals(pings.dropna(subset=["ping_time", "obd_codes"]))
+    reports = order.without_ties(pings.dropna(subset=["ping_time", "obd_codes"]), "journal_no")
     steps = order.with_neighbours(reports, previous=["obd_codes"], following=["ping_time"])
     raised = F.coalesce(F.array_except(active_codes(), "prev_obd_codes"), active_codes())
     codes = steps.withColumn("raised", raised).withColumn("code", F.explode(active_codes()))

@@ -8,14 +8,17 @@ from milepost.functions.text import message
 from milepost.operators.joins import lookup
 from milepost.operators.nearest import CityIndex
 from milepost.operators.registry import with_type_key
+from milepost.session import shuffle_partitions
 
 
 def issue_notices(notices: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One message for each notice line and vehicle of its type."""
     fleet = with_type_key(vehicles).select("vin", "type_key")
-    # A few types make up much of the fleet. Spreading the vehicles first spreads the output too.
+    # A few types make up much of the fleet, and the output is far larger than either input.
+    # Spreading the vehicles over all tasks first spreads the output too.
+    spread = fleet.repartition(shuffle_partitions(vehicles.sparkSession), "vin")
     lines = notices.select("line_id", "notice_num", "type_key", "note")
-    matched = lookup(fleet.repartition("vin"), lines, ["type_key"], spread_by=["vin"])
+    matched = lookup(spread, lines, ["type_key"], spread_by=["vin"])
     text = message(rules.NOTICE_MESSAGE, "notice_num", "vin", "type_key", "note")
     return matched.select("line_id", "vin", "notice_num", "type_key", "note", text.alias("message"))
 

@@ -5,6 +5,7 @@ reach, the nearer the likelier. Staying on a road is free, turning where two roa
 little, and jumping between roads that do not meet costs much.
 """
 
+import math
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,6 +27,8 @@ JUMP_COST = 20.0
 FIXES_PER_PIECE = 5_000
 OVERLAP_FIXES = 50
 
+_NO_WAY = (math.inf, -1)
+
 
 def match_roads(
     tracks: Tracks,
@@ -96,28 +99,28 @@ def _likeliest_roads(
 
 
 def viterbi(micros: list[int], roads: list[tuple[str, str]], off_miles: list[float]) -> list[int]:
-    """The cheapest choice of one candidate per instant, as indices into the time-sorted lists."""
-    cost, came_from, previous = {}, {}, []
+    """The cheapest choice of one candidate per instant, as indices into the time-sorted lists.
+
+    A step remembers only its cheapest way onto each road, to each city, and overall. So it costs
+    time in proportion to its candidates, not to their square, even at a large junction.
+    """
+    came_from, cheapest, reached, last_time = [], (0.0, -1), {}, -math.inf
     for time, group in groupby(enumerate(micros), key=itemgetter(1)):
-        current = [index for index, _ in group]
-        after_pause = previous and time - micros[previous[0]] >= rules.TRIP_GAP_S * MICROS
-        for here in current:
-            ways = (
-                (cost[there] + (0 if after_pause else _move_cost(roads[there], roads[here])), there)
-                for there in previous
-            )
-            so_far, came_from[here] = min(ways, default=(0.0, None))
-            cost[here] = so_far + (off_miles[here] / NOISE_MILES) ** 2 / 2
-        previous = current
-
-    path, step = [], min(previous, key=cost.get, default=None)
-    while step is not None:
+        after_pause = time - last_time >= rules.TRIP_GAP_S * MICROS
+        jump = (cheapest[0] + (0 if after_pause else JUMP_COST), cheapest[1])
+        ways, reached, cheapest, last_time = reached, {}, _NO_WAY, time
+        for index, _ in group:
+            road = roads[index]
+            cost, origin = min(jump, *[ways.get(place, _NO_WAY) for place in (road, *road)])
+            came_from.append(origin)
+            cost += (off_miles[index] / NOISE_MILES) ** 2 / 2
+            reached[road] = (cost, index)
+            for city in road:
+                reached[city] = min(reached.get(city, _NO_WAY), (cost + TURN_COST, index))
+            cheapest = min(cheapest, (cost, index))
+
+    path, step = [], cheapest[1]
+    while step >= 0:
         path.append(step)
         step = came_from[step]
     return path[::-1]
-
-
-def _move_cost(road: tuple[str, str], next_road: tuple[str, str]) -> float:
-    if road == next_road:
-        return 0.0
-    return TURN_COST if road[0] in next_road or road[1] in next_road else JUMP_COST

@@ -53,13 +53,15 @@ def usage_rollup(tracks: Tracks, vehicles: DataFrame) -> DataFrame:
     )
     fleet = vehicles.select("vin", folded("make").alias("make"), folded("model").alias("model"))
     grain = F.when(F.grouping("make") == 1, "fleet").when(F.grouping("model") == 1, "make")
-    rollup = fleet.join(driven, "vin", "left").rollup("make", "model").agg(
+    # A rollup of no rows has no total, but an empty fleet has one. This row counts for nothing.
+    nobody = vehicles.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("crashed"))
+    counted = fleet.join(driven, "vin", "left").unionByName(nobody, allowMissingColumns=True)
+    rollup = counted.rollup("make", "model").agg(
         grain.otherwise("model").alias("grain"),
-        F.count("*").alias("vehicles"),
+        F.count("vin").alias("vehicles"),
         F.count("metres").alias("active_vehicles"),
         F.count_if("crashed").alias("crashed_vehicles"),
-        F.sum("metres").alias("metres"),
+        F.coalesce(F.sum("metres"), F.lit(0.0)).alias("metres"),
     )
-    # A rollup of no rows has no total, but an empty fleet still has a size.
-    total = vehicles.sparkSession.range(1).select(F.lit("fleet").alias("grain"))
-    return rollup.join(total, "grain", "full").fillna(0)
+    groups = rollup.where((F.col("vehicles") > 0) | (F.col("grain") == "fleet"))
+    return groups.select("grain", *groups.drop("grain").columns)

@@ -59,7 +59,7 @@ class Ordering:
         """Choose cuts from a sample of at most about 330,000 positions."""
         uncut = cls(tuple(by), key)
         total = rows.count()
-        wanted = max(2 * shuffle_partitions(rows.sparkSession), total // _TARGET_SLICE_ROWS)
+        wanted = max(4 * shuffle_partitions(rows.sparkSession), total // _TARGET_SLICE_ROWS)
         slices = min(wanted, _MOST_SLICES, total // tuning(rows.sparkSession, MIN_SLICE_ROWS))
         if slices < 2:
             return uncut

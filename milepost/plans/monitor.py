@@ -30,7 +30,7 @@ def vehicle_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, home = FleetTables(spark, data_dir), scratch_folder(spark)
     journal = _journal_replay(tables, home)
     vehicles, map_file, areas = map(tables.path, ["vehicles", "city_lines", "areas"])
-    monitor = VehicleMonitor(_pings(journal), vehicles, map_file, home, areas)
+    monitor = VehicleMonitor(stream_journal(spark, journal.inbox), vehicles, map_file, home, areas)
     play(monitor, journal)
     return monitor.overview()
 
@@ -74,10 +74,9 @@ def monitor_failover_odometer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance per vehicle from a job that fails midway and restarts with other parallelism."""
     home = scratch_folder(spark)
     journal = _journal_replay(FleetTables(spark, data_dir), home)
-    odometers = Odometers(home)
-    failing = [odometers, Outage(after=odometers)]
+    odometers, pings = Odometers(home), stream_journal(spark, journal.inbox)
     with planned_outage():
-        play(BranchingJob(home, "odometers", _pings(journal), failing), journal)
+        play(BranchingJob(home, "odometers", pings, [odometers, Outage(after=odometers)]), journal)
 
     partitions = shuffle_partitions(spark)
     rescaled = Location(with_parallelism(spark, partitions // 2 or 2), home.path)
@@ -132,7 +131,7 @@ def dashboard_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each second's last position of every vehicle that the map shows."""
     tables, home = FleetTables(spark, data_dir), scratch_folder(spark)
     journal = _journal_replay(tables, home)
-    job = patch_job(home, _pings(journal), tables.entries())
+    job = patch_job(home, stream_journal(spark, journal.inbox), tables.entries())
     play(job, journal)
     return job.read()
 
@@ -142,8 +141,8 @@ def plan_departures_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, home = FleetTables(spark, data_dir), scratch_folder(spark)
     journal = _journal_replay(tables, home)
     bookings = Replay.in_order_of("leave_at", tables["route_plans"], home / "route_plans")
-    pings = _pings(journal)
-    plans = pings.sparkSession.readStream.schema(SCHEMAS["route_plans"]).parquet(bookings.inbox)
+    pings = stream_journal(spark, journal.inbox)
+    plans = spark.readStream.schema(SCHEMAS["route_plans"]).parquet(bookings.inbox)
     job = departure_job(home, plans, pings)
     play(job, journal, bookings)
     return job.read()
@@ -160,11 +159,8 @@ def _journal_replay(tables: FleetTables, home: Location, arrival: str = "receive
     return Replay.in_order_of(arrival, tables["pings"], home / "journal")
 
 
-def _pings(journal: Replay) -> DataFrame:
-    return stream_journal(journal.session(), journal.inbox)
-
-
 def _run(branch: Branch, tables: FleetTables, home: Location, arrival: str = "received_at") -> None:
     """Replay the journal through one branch, ordered by the column that the branch relies on."""
     journal = _journal_replay(tables, home, arrival)
-    play(BranchingJob(home, "replay", _pings(journal), [branch]), journal)
+    pings = stream_journal(home.spark, journal.inbox)
+    play(BranchingJob(home, "replay", pings, [branch]), journal)

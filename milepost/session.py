@@ -1,5 +1,9 @@
 """Building a Spark session, and the session settings that tune this library."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.milepost.broadcastRows"
@@ -27,6 +31,9 @@ _SPARK_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_override_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -45,7 +52,7 @@ def tuning(spark: SparkSession, name: str) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the output of a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def with_parallelism(spark: SparkSession, partitions: int) -> SparkSession:
@@ -54,5 +61,17 @@ def with_parallelism(spark: SparkSession, partitions: int) -> SparkSession:
     for name, value in spark.conf.getAll.items():
         if name in _TUNING_DEFAULTS or spark.conf.isModifiable(name):
             rescaled.conf.set(name, value)
-    rescaled.conf.set("spark.sql.shuffle.partitions", partitions)
+    rescaled.conf.set(_SHUFFLE_PARTITIONS, partitions)
     return rescaled
+
+
+@contextmanager
+def briefly_partitioned(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Override the shuffle partitions for a stream that starts in the block, and keeps them."""
+    with _override_lock:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.storage.location import Location
 
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[str, Location] = {}
 
 
 def shared_root(spark: SparkSession) -> Location:
@@ -26,8 +27,8 @@ def shared_root(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """An unused path in the current :func:`scratch_scope`, or else in the shared folder."""
-    parent = _scope.get() or shared_root(spark) / f"milepost-{spark.sparkContext.applicationId}"
+    """An unused path that lasts as long as the :func:`scratch_scope`, or else the application."""
+    parent = _scope.get() or _application_folder(spark)
     return Location(spark, parent.path) / uuid.uuid4().hex
 
 
@@ -56,3 +57,14 @@ def pin(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> Location:
+    """A folder that this application makes for itself, and that goes when its JVM ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        own_folder = (shared_root(spark) / f"milepost-{uuid.uuid4().hex}").make_folder()
+        system, path = own_folder.hadoop()
+        system.deleteOnExit(path)
+        _application_folders[application] = own_folder
+    return _application_folders[application]

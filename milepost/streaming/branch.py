@@ -27,8 +27,8 @@ class Branch(ABC):
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Process a batch, which is never empty."""
 
-    def finish(self, batch: int) -> None:
-        """Write out, under this batch number, whatever is still open when the stream ends."""
+    def finish(self) -> None:
+        """Write out whatever is still open when the stream ends. May be called twice."""
         return None
 
     def outputs(self) -> list[BatchLog | KeyedTable | VersionedTable]:

@@ -66,8 +66,8 @@ class Trips(Branch):
         self._close(trips.where(is_over), batch)
         self.open.replace(trips.where(~is_over), batch)
 
-    def finish(self, batch: int) -> None:
-        self._close(self.open.read(), batch)
+    def finish(self) -> None:
+        self._close(self.open.read(), self.open.last_batch() + 1)
 
     def _close(self, trips: DataFrame, batch: int) -> None:
         self.closed.append(trips.withColumnRenamed("ping_time", "ended_at"), batch)

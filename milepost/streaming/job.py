@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost import rules
+from milepost.session import briefly_partitioned
 from milepost.storage.location import Location
 from milepost.storage.scratch import scratch_folder, scratch_scope
 from milepost.streaming.branch import Branch
@@ -25,11 +26,14 @@ class StreamJob(ABC):
     """A named streaming query that saves its progress under ``<home>/jobs/<name>``.
 
     A job that is built again with the same home and name resumes where it stopped.
+    ``state_partitions`` may be set before the first run; the default is the session's number of
+    shuffle partitions.
     """
 
     def __init__(self, home: Location, name: str):
         self._folder = home / "jobs" / name
         self._clock = EventClock(self._folder / "clock")
+        self.state_partitions: int | None = None
 
     def start(self, every_s: float = rules.PROGRESS_INTERVAL_S) -> StreamingQuery:
         """Run in the background, taking a batch and saving progress at the given interval."""
@@ -63,15 +67,13 @@ class StreamJob(ABC):
 
     def _launch(self, **trigger) -> StreamingQuery:
         writer = self._writer().option("checkpointLocation", self._checkpoint().path)
-        return writer.trigger(**trigger).start()
+        with briefly_partitioned(self._folder.spark, self.state_partitions):
+            return writer.trigger(**trigger).start()
 
     def _checkpoint(self, ahead: int = 0) -> Location:
         current = max(self._folder.numbered(_CHECKPOINT), default=0)
         return self._folder / f"{_CHECKPOINT}{current + ahead}"
 
-    def _last_begun_batch(self) -> int:
-        return max((self._checkpoint() / "offsets").numbered(), default=-1)
-
     def _require_resumable(self) -> None:
         if self._clock.is_closed():
             raise JobError(f"{self._folder.path} was closed; it would drop new input as late")
@@ -111,7 +113,7 @@ class BranchingJob(StreamJob):
     def close(self) -> None:
         super().close()
         for branch in self._branches:
-            branch.finish(self._last_begun_batch() + 1)
+            branch.finish()
 
     def _writer(self) -> DataStreamWriter:
         tagged = [rows.withColumn("view", F.lit(name)) for name, rows in self._views.items()]
@@ -133,7 +135,8 @@ class BranchingJob(StreamJob):
     def _require_resumable(self) -> None:
         super()._require_resumable()
         written = [table.last_batch() for branch in self._branches for table in branch.outputs()]
-        if max(written, default=-1) > self._last_begun_batch():
+        begun = (self._checkpoint() / "offsets").numbered()
+        if max(written, default=-1) > max(begun, default=-1):
             raise JobError(
                 f"the tables of {self._folder.path} hold batches that its checkpoint does not "
                 "know; new batches with the same numbers would be skipped"

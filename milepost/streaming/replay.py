@@ -6,10 +6,10 @@ from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.session import MIN_DELIVERIES, shuffle_partitions, tuning, with_parallelism
+from milepost.session import MIN_DELIVERIES, shuffle_partitions, tuning
 from milepost.storage.location import Location
 from milepost.streaming.branch import Branch
 from milepost.streaming.job import StreamJob
@@ -41,16 +41,6 @@ class Replay:
         self._waiting = list(deliveries)
         self._land = land
 
-    def session(self) -> SparkSession:
-        """The session in which to read the inbox as a stream.
-
-        Every state partition costs several files per batch however little it holds, so a small
-        table gets fewer than the session's shuffle partitions.
-        """
-        spark = self._rows.sparkSession
-        enough = max(2, math.ceil(self._rows.count() / _ROWS_PER_STATE_PARTITION))
-        return spark if enough >= shuffle_partitions(spark) else with_parallelism(spark, enough)
-
     @classmethod
     def in_order_of(
         cls, column: str, rows: DataFrame, inbox: Location, land: Lander = land_parquet
@@ -77,6 +67,11 @@ class Replay:
         first, last = value.isNull() | (value <= bounds[0]), value > bounds[-1]
         return cls(rows, inbox, [first, *between, last], land)
 
+    def state_partitions(self) -> int:
+        """Enough for this table. Each costs several files per batch, however little it holds."""
+        enough = max(2, math.ceil(self._rows.count() / _ROWS_PER_STATE_PARTITION))
+        return min(enough, shuffle_partitions(self._rows.sparkSession))
+
     def is_finished(self) -> bool:
         """Whether everything has been delivered."""
         return not self._waiting
@@ -96,6 +91,7 @@ def play_next(job: StreamJob, *replays: Replay) -> None:
 
 def play(job: StreamJob, *replays: Replay) -> None:
     """Make all remaining deliveries, restarting the job for each, and close it after the last."""
+    job.state_partitions = job.state_partitions or replays[0].state_partitions()
     while True:
         for replay in replays:
             replay.deliver_next()

@@ -120,6 +120,10 @@ def test_the_fleets_clock_ends_trips_and_raises_silence_alerts(home, live):
     assert silences.alerts.changes.read().count() == 2
     assert trips.closed.read().count() == 1
 
+    for _ in range(2):
+        live.job(trips, silences).close()
+        assert values(trips.closed.read(), "vin", "fixes") == [("A", 1), ("A", 1), ("B", 4)]
+
 
 def test_a_very_late_ping_revises_its_quarter_hour(home, live):
     traffic = GridTraffic(home)
