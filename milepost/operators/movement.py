@@ -8,6 +8,7 @@ from milepost.functions.clock import MICROS, local_date, period_no, period_start
 from milepost.functions.geo import GRID_SQUARE, grid_square, haversine_m, interpolate, point
 from milepost.operators.graphs import connected_components
 from milepost.operators.joins import lookup
+from milepost.operators.keyed import last_by_id
 from milepost.operators.nearest import CityIndex
 from milepost.operators.ordering import exact_medians
 from milepost.operators.tracks import WHEN_AND_WHERE, Tracks
@@ -138,17 +139,21 @@ def resample(tracks: Tracks, tick_s: int = rules.PING_INTERVAL_S) -> DataFrame:
 
 def positions_at_midnight(fixes: DataFrame, zone: str = rules.FLEET_TIME_ZONE) -> DataFrame:
     """Each vehicle's last known position at the end of every day on which the fleet drove."""
-    days_driven = fixes.groupBy("vin", local_date("ping_time", zone).alias("fix_day"))
-    last_fixes = pin(days_driven.agg(*[F.max_by(c, "ping_time").alias(c) for c in WHEN_AND_WHERE]))
+    day_no = F.unix_date(local_date("ping_time", zone)).alias("fix_day")
+    dated = fixes.select("vin", day_no, *WHEN_AND_WHERE)
+    last_fixes = pin(last_by_id(dated, ["vin", "fix_day"], "ping_time"))
 
     # Both the list of days and a vehicle's rows here are bounded by the calendar.
-    fleet_days = sorted(row.fix_day for row in last_fixes.select("fix_day").distinct().collect())
+    fleet_days = last_fixes.agg(F.collect_set("fix_day")).first()[0]
     next_day = F.lead("fix_day").over(Window.partitionBy("vin").orderBy("fix_day"))
     valid_on = F.filter(
-        F.lit(fleet_days).cast("array<date>"),
+        F.lit(fleet_days).cast("array<int>"),
         lambda day: (day >= F.col("fix_day")) & F.coalesce(day < F.col("next_day"), F.lit(True)),
     )
-    spells = last_fixes.withColumn("next_day", next_day)
-    carried = spells.withColumn("local_day", F.explode(valid_on))
-    silent = F.datediff("local_day", "fix_day").alias("days_silent")
-    return carried.select("local_day", "vin", *WHEN_AND_WHERE, silent)
+    carried = last_fixes.withColumn("next_day", next_day).withColumn("day", F.explode(valid_on))
+    return carried.select(
+        F.date_from_unix_date("day").alias("local_day"),
+        "vin",
+        *WHEN_AND_WHERE,
+        (F.col("day") - F.col("fix_day")).alias("days_silent"),
+    )

@@ -13,6 +13,9 @@ from milepost.operators.tracks import Tracks
 TOLERANCE_MILES = 0.05
 FIXES_PER_PIECE = 50_000
 
+_PASSES_PER_HALVING = 12
+_LONG_SEGMENT = 32
+
 
 def simplify(
     tracks: Tracks, tolerance_miles: float = TOLERANCE_MILES, piece_fixes: int = FIXES_PER_PIECE
@@ -40,11 +43,13 @@ def simplify(
 def kept_points(points: np.ndarray, starts: np.ndarray, tolerance: float) -> np.ndarray:
     """Which points of consecutive lines in the complex plane to keep; ``starts`` marks each line.
 
-    Every pass splits all segments that are still too far from one of their points.
+    Every pass splits all segments that are still too far from one of their points. On a zigzag
+    that may shave off one point at a time, so now and then long segments are also halved, which
+    keeps the number of passes logarithmic.
     """
     kept = starts | np.roll(starts, -1)
     kept[[0, -1]] = True
-    undecided = np.flatnonzero(~kept)
+    undecided, passes = np.flatnonzero(~kept), 0
     while len(undecided):
         anchors = np.flatnonzero(kept)
         segment = anchors.searchsorted(undecided)
@@ -57,6 +62,10 @@ def kept_points(points: np.ndarray, starts: np.ndarray, tolerance: float) -> np.
         at_worst = np.flatnonzero(errors == worst.repeat(sizes))
         too_far = worst > tolerance
         kept[undecided[at_worst[at_worst.searchsorted(firsts[too_far])]]] = True
+        passes += 1
+        if passes % _PASSES_PER_HALVING == 0:
+            stubborn = too_far & (sizes > _LONG_SEGMENT)
+            kept[undecided[(firsts + sizes // 2)[stubborn]]] = True
         undecided = undecided[too_far.repeat(sizes) & ~kept[undecided]]
     return kept
 

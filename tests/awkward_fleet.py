@@ -257,7 +257,7 @@ def _plans() -> list[tuple]:
         (None, "Ring0", "Mill", 50.0, at(200_000)),
         ("R5", "MILL", None, 50.0, at(0)),
         ("R5", "Mill", "North", math.nan, at(10**8)),
-        ("R5", "Mill", "North", 0.0, at(-(10**8))),
+        ("R5", "Mill", "North", 0.0, at(-EPOCH)),
         ("R5", "Mill", "North", 50.0, None),
         ("", "Date Line", "Zero", 200.0, at(0)),
     ]

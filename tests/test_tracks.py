@@ -4,12 +4,13 @@ import math
 import random
 from itertools import groupby, pairwise
 
+import numpy as np
 import pytest
 
 from milepost.operators import mileage, speed
 from milepost.operators.matching import match_roads
 from milepost.operators.roads import road_segments
-from milepost.operators.simplify import simplify
+from milepost.operators.simplify import kept_points, simplify
 from milepost.operators.tracks import Tracks, fixes_of
 from milepost.plans import driving, roads
 from milepost.sources.cities import CITIES
@@ -61,6 +62,11 @@ def test_a_winding_track_is_thinned_in_pieces(spark, setting):
     assert_thinned(simplify(Tracks.of_pings(pings), piece_fixes=100), records(pings))
 
 
+def test_a_long_zigzag_is_kept_whole_in_reasonable_time():
+    steps = np.arange(50_000)
+    assert kept_points(steps + 1j * (steps % 2), steps == 0, 0.05).all()
+
+
 def test_matching_prefers_the_connected_road_to_the_nearest(spark):
     cities = [
         ("A", 1, 35.0, -85.0, ["B"]),
