@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -19,7 +20,7 @@ from milepost.sources.polling import PolledFeed
 from milepost.storage.fleet_state import FleetState
 from milepost.storage.location import Location
 from milepost.storage.scratch import scratch_scope
-from milepost.streaming.dashboard import REFRESH_S, patch_job
+from milepost.streaming.dashboard import REFRESH_S, colour_job, patch_job
 from milepost.streaming.job import JobError, StreamJob
 
 Action = Callable[[SparkSession, Namespace], DataFrame | StreamJob | None]
@@ -33,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, plan in all_plans().items():
             print(f"{name:30} {inspect.getdoc(plan)}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("milepost").setLevel(logging.INFO)
     spark = build_session(args.master)
     try:
         with scratch_scope(spark):
@@ -71,11 +74,16 @@ def _monitor(spark: SparkSession, args: Namespace) -> StreamJob:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> StreamJob:
-    """Write the map's snapshot, then a patch every second."""
+    """Write the map's snapshot, then a position patch every second."""
     home = Location(spark, args.home)
     return patch_job(home, _pings(spark, args), FleetState(home).read())
 
 
+def _colours(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Write the new colour of each vehicle on the map whose status is set."""
+    return colour_job(Location(spark, args.home))
+
+
 def _notices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Send maintenance notices to the vehicles that they concern."""
     return maintenance.send_notices(args.notices, args.vehicles, Location(spark, args.home))
@@ -159,6 +167,7 @@ _COMMANDS: dict[str, tuple[Action, str]] = {
     "ingest": (_ingest, f"--alpha --beta --page-limit --poll-interval --from-end {_STREAM}"),
     "monitor": (_monitor, f"--vehicles --map --areas --journal {_STREAM}"),
     "dashboard": (_dashboard, f"--journal {_STREAM}"),
+    "dashboard-colours": (_colours, _STREAM),
     "notices": (_notices, f"--notices --vehicles --home {_TABLE}"),
     "load-cities": (_load_cities, f"--map --home {_TABLE}"),
     "load-areas": (_load_areas, f"--areas --home {_TABLE}"),
@@ -182,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
-    commands.choices["dashboard"].set_defaults(every=REFRESH_S)
+        if name.startswith("dashboard"):
+            command.set_defaults(every=REFRESH_S)
     commands.add_parser("plans", help="List the plans that 'run' knows.")
     return parser

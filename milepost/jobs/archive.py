@@ -8,6 +8,7 @@ from milepost.functions.vehicles import feed_of
 from milepost.operators.grid import VEHICLE_SKETCHES, daily_vehicle_sketches
 from milepost.operators.journal import missing_from_journal
 from milepost.operators.tracks import FIX_KEY, WHEN_AND_WHERE, fixes_of, located
+from milepost.session import side_by_side
 from milepost.sources import feed_files
 from milepost.sources.feeds import FEED_PINGS, QUARANTINE, accepted, rejected
 from milepost.storage.location import Location
@@ -51,10 +52,14 @@ def export_feeds(pings: DataFrame, target: Location) -> DataFrame:
     alpha, beta = (target / "alpha").path, (target / "beta").path
     feed = feed_of(F.col("vin"))
     wanted = pings.select("vin", "journal_no", *WHEN_AND_WHERE, "seq", "obd_codes")
-    feed_files.write_alpha_wire(fixes_of(wanted.where(feed == "alpha")), alpha)
-    feed_files.write_beta_wire(fixes_of(wanted.where(feed == "beta")), beta)
+    alpha_fixes, beta_fixes = (fixes_of(wanted.where(feed == name)) for name in ("alpha", "beta"))
     unassigned = located(pings).where(feed.isNull()).select("vin").distinct()
-    unassigned.write.text((target / "unassigned").path)
+    writes = [
+        lambda: feed_files.write_alpha_wire(alpha_fixes, alpha),
+        lambda: feed_files.write_beta_wire(beta_fixes, beta),
+        lambda: unassigned.write.text((target / "unassigned").path),
+    ]
+    side_by_side(target.spark, writes)
     return feed_files.read_wire(target.spark, alpha, beta)
 
 

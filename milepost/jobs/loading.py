@@ -1,5 +1,6 @@
 """Loading the lookup tables: cities, areas and vehicles."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from milepost.storage.location import Location
 from milepost.storage.scratch import pin
 from milepost.storage.tables import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 
 def city_table(home: Location) -> VersionedTable:
     """The cities that can send help, with their neighbours."""
@@ -39,7 +42,8 @@ def rejected_lines(home: Location, source: str) -> VersionedTable:
 
 def usable_lines(parsed: DataFrame, home: Location, source: str) -> DataFrame:
     """Quarantine the malformed lines and return the others."""
-    rejected_lines(home, source).replace(malformed_lines(parsed))
+    quarantined = rejected_lines(home, source).replace(malformed_lines(parsed))
+    _log.info("quarantined %d lines of %s", quarantined.count(), source)
     return parsed.where("well_formed")
 
 

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from milepost.session import BROADCAST_ROWS, shuffle_partitions, tuning
 
 _BYTES_PER_ROW = 256
-_MOST_SALTS = 32
+_MOST_SALTS = 64
+_MOST_SALTED_ROWS = 20_000_000
 
 
 class LookupTable:
     """A table that is measured once and then joined in the way that suits its size.
 
-    A small one is broadcast. With a large one the join is salted, so that a hot key of the other
+    A small one is broadcast. With a larger one the join is salted, so that a hot key of the other
     side is not gathered in one task: the table is repeated for each salt, and each row of the
-    other side takes one.
+    other side takes one. The larger the table, the fewer repeats it is worth; by the time there
+    are none, partitions are big enough for adaptive execution to split the skewed ones itself.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
@@ -24,16 +26,16 @@ class LookupTable:
         self._on = list(on)
         # A wide row counts as several, so long texts and lists cannot slip under the limit.
         weight = F.ceil(F.octet_length(F.to_json(F.struct("*"))) / _BYTES_PER_ROW)
-        size = table.agg(F.sum(weight)).first()[0] or 0
-        self._is_small = size <= tuning(table.sparkSession, BROADCAST_ROWS)
+        self._size = table.agg(F.sum(weight)).first()[0] or 0
 
     def join_to(
         self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = ("vin", "ping_time")
     ) -> DataFrame:
         """Join (inner, left, semi or anti) a batch or a stream; ``spread_by`` picks the salts."""
-        if self._is_small:
+        spark = rows.sparkSession
+        if self._size <= tuning(spark, BROADCAST_ROWS):
             return rows.join(F.broadcast(self._table), self._on, how)
-        salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)
+        salts = min(shuffle_partitions(spark), _MOST_SALTS, 1 + _MOST_SALTED_ROWS // self._size)
         salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
         repeated = self._table.withColumn("salt", F.explode(F.lit(list(range(salts)))))
         return salted.join(repeated.hint("merge"), [*self._on, "salt"], how).drop("salt")

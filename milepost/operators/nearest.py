@@ -1,6 +1,8 @@
 """Labelling positions with the nearest city, exactly and at any distance."""
 
-from itertools import product
+import math
+from collections.abc import Iterator
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,8 @@ from milepost.storage.scratch import pin
 _PLACE = ["latitude", "longitude"]
 _FIRST_REACH_M = 4_000.0
 _SQUARE_DEGREES = 0.25
-# No square is wider than one on the equator; the extra metre covers rounding errors.
-_SQUARE_DIAGONAL_M = np.sqrt(2) * np.radians(_SQUARE_DEGREES) * EARTH_RADIUS_M + 1
+# As an angle at the earth's centre. No square is wider than one on the equator.
+_SQUARE_DIAGONAL = math.sqrt(2) * math.radians(_SQUARE_DEGREES)
 _MOST_KNOWN_SQUARES = 50_000
 _MOST_DISTANCES_AT_ONCE = 2_000_000
 
@@ -38,8 +40,9 @@ class CityIndex:
         self._cities = cities.select("city_name", *_PLACE)
         self._broadcast = None
         if rows := collect_if_small(self._cities):
-            sites = _Sites(*map(list, zip(*sorted(rows))))
-            self._broadcast = cities.sparkSession.sparkContext.broadcast(sites)
+            # Plain lists, because executors could not unpickle a class of this package.
+            columns = [list(column) for column in zip(*sorted(rows))]
+            self._broadcast = cities.sparkSession.sparkContext.broadcast(columns)
 
     def label(self, places: DataFrame) -> DataFrame:
         """Add ``city_name`` and ``distance_m``; ties go to the smallest name.
@@ -50,11 +53,11 @@ class CityIndex:
             wanted = places.select(_PLACE).where(on_globe(point()))
             nearest = _nearest_by_joins(wanted, self._cities)
             return lookup(places, nearest, _PLACE, "left", spread_by=places.columns)
-        sites = self._broadcast
+        columns = self._broadcast
 
         @F.arrow_udf("city_name string, distance_m double")
-        def search(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
-            return sites.value.nearest(latitude, longitude)
+        def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            return starmap(_Sites(*columns.value).nearest, batches)
 
         usable = [F.when(on_globe(point()), F.col(name)) for name in _PLACE]
         return places.withColumn("nearest", search(*usable)).select(*places.columns, "nearest.*")
@@ -66,6 +69,7 @@ class _Sites:
     def __init__(self, names: list[str], latitudes: list[float], longitudes: list[float]):
         self._names = pa.array(names, pa.string())
         self._places = np.array([latitudes, longitudes])
+        self._directions = _directions(self._places)
         self._known_squares: dict[tuple, np.ndarray] = {}
 
     def nearest(self, latitude: pa.Array, longitude: pa.Array) -> pa.Array:
@@ -95,12 +99,19 @@ class _Sites:
         if square not in self._known_squares:
             if len(self._known_squares) >= _MOST_KNOWN_SQUARES:
                 self._known_squares.clear()
-            from_centre = _haversine_m((np.array(square) + 0.5) * _SQUARE_DEGREES, self._places)
-            in_reach = from_centre <= from_centre.min() + _SQUARE_DIAGONAL_M
+            cosines = _directions((np.array(square) + 0.5) * _SQUARE_DEGREES) @ self._directions
+            reach = math.acos(min(1, max(-1, cosines.max()))) + _SQUARE_DIAGONAL
+            in_reach = cosines >= math.cos(min(reach, math.pi)) - 1e-12
             self._known_squares[square] = np.flatnonzero(in_reach)
         return self._known_squares[square]
 
 
+def _directions(places: np.ndarray) -> np.ndarray:
+    latitude, longitude = np.radians(places)
+    flat = np.cos(latitude)
+    return np.array([flat * np.cos(longitude), flat * np.sin(longitude), np.sin(latitude)])
+
+
 def _haversine_m(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     north, east = (np.sin(np.radians(last - first) / 2) for first, last in zip(start, end))
     narrowing = np.cos(np.radians(start[0])) * np.cos(np.radians(end[0]))
@@ -130,7 +141,7 @@ def _nearest_by_joins(places: DataFrame, cities: DataFrame) -> DataFrame:
         )
         settled = found if settled is None else settled.unionByName(found)
         pending = pin(pending.join(found, _PLACE, "left_anti"))
-        if reach > np.pi * EARTH_RADIUS_M or pending.isEmpty() or cities.isEmpty():
+        if reach > math.pi * EARTH_RADIUS_M or pending.isEmpty() or cities.isEmpty():
             return settled
         reach *= 8
 

@@ -1,9 +1,12 @@
-"""Building a Spark session, and the session settings that tune this library."""
+"""The Spark session: building it, tuning this library through it, and sharing it."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.milepost.broadcastRows"
@@ -27,6 +30,8 @@ _SPARK_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A repeated key in one JSON element must not make its whole page unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # One batch of the monitor needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -75,3 +80,13 @@ def briefly_partitioned(spark: SparkSession, partitions: int | None) -> Iterator
             yield
         finally:
             spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+    """Run independent Spark actions at once. All are awaited before a failure is raised."""
+    # Each thread gets its own copy of the job group, so stopping a stream still cancels them.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    for action in running:
+        action.result()

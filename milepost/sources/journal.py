@@ -13,7 +13,7 @@ PINGS = (
 INGESTED_PINGS = f"{PINGS}, feed string, record_id bigint, element_no int"
 
 
-def stream_journal(spark: SparkSession, folder: str, schema: str = PINGS) -> DataFrame:
+def stream_journal(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the journal as files appear in the folder or below it."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(PINGS).option("recursiveFileLookup", True)
     return reader.parquet(require_input(spark, folder, "ping journal"))

@@ -73,6 +73,11 @@ class FleetState:
         """``vin`` and ``status`` as in :meth:`read`, without reading any position."""
         return _latest_of(self._status_updates(), "mark", "pace").select("vin", _status())
 
+    def status_tables(self) -> list[StatusTable]:
+        """The tables of all who write statuses."""
+        crashes = [self.crash_statuses, self.merged_crashes]
+        return [*crashes, self.speed_statuses, self.console_statuses]
+
     def _position_updates(self) -> list[DataFrame]:
         def ranked(rows: DataFrame, rank: int) -> DataFrame:
             order = [F.col("ping_time").alias("time"), F.lit(rank).alias("rank")]

@@ -2,8 +2,11 @@
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_FILE_UTIL = "org.apache.hadoop.fs.FileUtil"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -30,7 +33,12 @@ class Location:
         system, path = self.hadoop()
         if not system.exists(path):
             return []
-        return [status.getPath().getName() for status in system.listStatus(path)]
+        paths = self._java(_FILE_UTIL).stat2Paths(system.listStatus(path))
+        if not paths:
+            return []
+        # Fetched as one text, "{a,b}": a call per entry would take seconds on a long-lived log.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
 
     def numbered(self, prefix: str = "") -> list[int]:
         """The numbers of the entries called ``<prefix><number>``, ascending."""
@@ -63,15 +71,15 @@ class Location:
         if target.exists():
             raise FileExistsError(f"{target.path} exists already")
         system, path = self.hadoop()
-        self._hadoop_class("FileUtil").copy(system, path, *target.hadoop(), False, system.getConf())
+        self._java(_FILE_UTIL).copy(system, path, *target.hadoop(), False, system.getConf())
 
-    def hadoop(self):
+    def hadoop(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop ``FileSystem`` and ``Path`` objects of this location."""
-        path = self._hadoop_class("Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def _hadoop_class(self, name: str):
-        return getattr(self.spark.sparkContext._jvm, f"org.apache.hadoop.fs.{name}")
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark.sparkContext._jvm, class_name)
 
 
 def require_input(spark: SparkSession, path: str | None, what: str) -> str:

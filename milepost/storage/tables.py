@@ -64,6 +64,11 @@ class BatchLog:
         reader = spark.read.format(self._format).schema(schema).option("basePath", self.folder.path)
         return reader.load([self.folder_of(batch).path for batch in batches])
 
+    def stream(self) -> DataFrame:
+        """All rows as a stream, which gets each batch once it is complete."""
+        reader = self.folder.spark.readStream.format(self._format).schema(self.schema)
+        return reader.load(self.folder.make_folder().path, recursiveFileLookup=True)
+
     def folder_of(self, batch: int) -> Location:
         """Where a batch is stored."""
         return self.folder / f"{BATCH}={batch}"

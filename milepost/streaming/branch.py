@@ -22,6 +22,7 @@ class Branch(ABC):
     """
 
     view = staticmethod(views.as_received)
+    is_urgent = False
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:

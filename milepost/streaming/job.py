@@ -1,15 +1,17 @@
 """Running, stopping, resuming and ending streaming jobs."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost import rules
-from milepost.session import briefly_partitioned
+from milepost.session import briefly_partitioned, side_by_side
 from milepost.storage.location import Location
 from milepost.storage.scratch import scratch_folder, scratch_scope
 from milepost.streaming.branch import Branch
@@ -17,6 +19,8 @@ from milepost.streaming.clock import EventClock
 
 _CHECKPOINT = "checkpoint-"
 
+_log = logging.getLogger(__name__)
+
 
 class JobError(RuntimeError):
     """A job cannot run without losing data."""
@@ -101,7 +105,7 @@ class BranchingJob(StreamJob):
     The views that the branches need are computed in one streaming plan. Each batch is written
     once to the shared scratch folder, so the stateful operators run once however often branches
     read their rows, and branches plan their work with adaptive execution and the session's
-    current parallelism.
+    current parallelism. Urgent branches get a batch first, then the others side by side.
     """
 
     def __init__(self, home: Location, name: str, stream: DataFrame, branches: Sequence[Branch]):
@@ -125,12 +129,19 @@ class BranchingJob(StreamJob):
         with scratch_scope(spark):
             spool = scratch_folder(spark)
             rows.write.parquet(spool.path, partitionBy="view")
-            for branch in self._branches:
-                name = branch.view.__name__
-                part = spool / f"view={name}"
-                if part.exists():
-                    schema = self._views[name].schema.toDDL()
-                    branch.apply(spark.read.schema(schema).parquet(part.path), batch)
+            for urgent in (True, False):
+                turn = [branch for branch in self._branches if branch.is_urgent == urgent]
+                side_by_side(spark, [partial(self._hand_over, spool, b, batch) for b in turn])
+
+    def _hand_over(self, spool: Location, branch: Branch, batch: int) -> None:
+        name = branch.view.__name__
+        part = spool / f"view={name}"
+        if not part.exists():
+            return
+        started, schema = time.monotonic(), self._views[name].schema.toDDL()
+        branch.apply(part.spark.read.schema(schema).parquet(part.path), batch)
+        seconds = time.monotonic() - started
+        _log.info("%s applied batch %d in %.1f s", type(branch).__name__, batch, seconds)
 
     def _require_resumable(self) -> None:
         super()._require_resumable()

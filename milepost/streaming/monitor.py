@@ -54,6 +54,7 @@ class CrashDispatch(Branch):
     """
 
     view = staticmethod(views.crash_pings)
+    is_urgent = True
 
     def __init__(
         self,

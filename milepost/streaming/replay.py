@@ -102,7 +102,7 @@ def play(job: StreamJob, *replays: Replay) -> None:
 
 
 class Outage(Branch):
-    """Fails its job after the given branch has written a batch and before progress is saved."""
+    """Fails its job once the given branch has written a batch, before progress is saved."""
 
     def __init__(self, after: Branch):
         self.view = after.view

@@ -17,10 +17,11 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # On a few rows, compiling code and writing checksum files take longer than the work.
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        # On a few rows, writing checksum files takes longer than the work.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        # As on a cluster, Python workers must manage without importing the package.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # No result may depend on the session's zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         # Even a handful of rows is cut into slices, so that every test crosses some cuts.

@@ -117,9 +117,8 @@ def test_a_database_read_is_divided_without_loss(spark, tables, monkeypatch):
 def test_an_archive_rerun_replaces_only_the_days_that_it_covers(tables, home):
     whole = values(archive.archive_feeds(tables.feed_records(), home))
     assert "utc_day=2024-11-02" in (home / "archive" / "feed=beta").names()
-    assert values(
-        archive.archive_feeds(tables.feed_records().where("feed = 'beta'"), home)
-    ) == whole
+    only_beta = tables.feed_records().where("feed = 'beta'")
+    assert values(archive.archive_feeds(only_beta, home)) == whole
 
 
 def test_the_quarantine_keeps_raw_text(tables, home):

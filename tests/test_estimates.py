@@ -57,16 +57,10 @@ def test_chatty_units(spark, tables_dir):
         (day, vin): rest for day, vin, *rest in values(feeds.approx_chatty_units(spark, tables_dir))
     }
     assert reported
-    for unit in exact:
-        share, report = unit["pings"] / unit["total"], reported.pop(
-            (unit["day"], unit["vin"]), None
-        )
-        if report:
-            assert share >= 0.01
-            assert report == [
-                pytest.approx(unit["pings"], abs=0.005 * unit["total"]),
-                unit["total"],
-            ]
+    for day, vin, pings, total in (unit.values() for unit in exact):
+        if report := reported.pop((day, vin), None):
+            assert pings >= 0.01 * total
+            assert report == [pytest.approx(pings, abs=0.005 * total), total]
         else:
-            assert share < 0.02
+            assert pings < 0.02 * total
     assert not reported

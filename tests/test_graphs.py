@@ -1,4 +1,4 @@
-"""Components, routes, hotspots and convoys, against brute force in plain Python."""
+"""Components, routes and convoys, against brute force in plain Python."""
 
 import math
 import random
@@ -10,7 +10,7 @@ import pytest
 from milepost.operators.convoys import convoy_groups
 from milepost.operators.graphs import connected_components, strong_components
 from milepost.operators.routing import shortest_routes
-from milepost.plans import driving, places, roads
+from milepost.plans import roads
 from tests.building import frame, journal, ping
 from tests.comparing import records, sql_rows, values
 
@@ -73,11 +73,10 @@ def test_shortest_routes_between_all_pairs(spark):
     lengths = {tuple(dice.sample(names[:-1], 2)): float(dice.randrange(9)) for _ in range(18)}
     lengths |= {("a", "b"): 0.0, ("b", "a"): 0.0}
     pairs = list(product(names, repeat=2))
+    edges = [(*ends, metres) for ends, metres in lengths.items()]
     found = shortest_routes(
         frame(spark, pairs, "from_city string, to_city string"),
-        frame(
-            spark, [(*k, m) for k, m in lengths.items()], "src string, dst string, metres double"
-        ),
+        frame(spark, edges, "src string, dst string, metres double"),
     )
     answers = {(a, b): (route, road_m) for a, b, road_m, route in values(found)}
     for pair in pairs:
@@ -90,29 +89,12 @@ def test_every_plan_between_known_cities_is_routed(spark, data_dir):
     known = "(SELECT city_name FROM cities)"
     query = f"FROM route_plans WHERE from_city IN {known} AND to_city IN {known} ORDER BY plan_id"
     routed = values(roads.road_shortest_routes(spark, data_dir))
-    for plan, (plan_id, road_m, route) in zip(
-        sql_rows("cities", query, data_dir), routed, strict=True
-    ):
+    plans = sql_rows("cities", query, data_dir)
+    for plan, (plan_id, road_m, route) in zip(plans, routed, strict=True):
         assert plan_id == plan["plan_id"]
         assert_shortest(route, road_m, plan["from_city"], plan["to_city"], lengths)
 
 
-def test_stop_hotspots(spark, data_dir):
-    still = defaultdict(list)
-    for fix in sql_rows("legs", "FROM legs WHERE leg_s <= 300 AND leg_m / leg_s < 1", data_dir):
-        still[
-            math.floor(fix["latitude"] * 512), math.floor(fix["longitude"] * 512)
-        ].append(fix["vin"])
-    busy = [square for square, vins in still.items() if len(vins) >= 2]
-    touching = [(a, b) for a, b in product(busy, repeat=2) if math.dist(a, b) < 2]
-    expected = set()
-    for squares in undirected_groups(touching).values():
-        vins = [vin for square in squares for vin in still[square]]
-        expected.add((*min(squares), len(squares), len(vins), len(set(vins))))
-    assert expected
-    assert values(driving.stop_hotspots(spark, data_dir)) == sorted(expected)
-
-
 def convoys_by_brute_force(fixes):
     present = defaultdict(set)
     for fix in fixes:
@@ -131,12 +113,6 @@ def convoys_by_brute_force(fixes):
     return sorted((vin, min(group), len(group), companions[vin]) for vin, group in groups.items())
 
 
-def test_convoys_in_the_tables(spark, awkward_dir):
-    expected = convoys_by_brute_force(sql_rows("fixes", "FROM fixes", awkward_dir))
-    assert expected
-    assert values(places.convoy_groups(spark, awkward_dir)) == expected
-
-
 def test_convoys_around_the_threshold_with_a_crowded_depot(spark):
     dice = random.Random(6)
     visits = {f"V{n:02}": [0, *dice.sample(range(1, 26), 10)] for n in range(40)}

@@ -57,9 +57,8 @@ def test_repair_features_ignore_pings_after_the_inspection(spark):
 
 def checked_travel_times(spark, data_dir):
     predicted = values(roads.travel_time_model(spark, data_dir))
-    for row, truth in zip(
-        predicted, sql_rows("feasible_plans", LATER_DRIVES, data_dir), strict=True
-    ):
+    observed = sql_rows("feasible_plans", LATER_DRIVES, data_dir)
+    for row, truth in zip(predicted, observed, strict=True):
         assert row[:3] == pytest.approx(tuple(truth.values()))
         assert row[3] > 0
     return predicted

@@ -13,7 +13,7 @@ from milepost.sources.feeds import ALPHA_LINES, BETA_PAGES, decode_feeds
 from milepost.sources.journal import stream_journal
 from milepost.sources.registry import VEHICLES
 from milepost.storage.fleet_state import FleetState
-from milepost.streaming.dashboard import patch_job
+from milepost.streaming.dashboard import Colours, colour_job, patch_job
 from milepost.streaming.driving import Odometers, Trips
 from milepost.streaming.feed_speeders import FeedSpeeders
 from milepost.streaming.job import AppendJob, BranchingJob, JobError
@@ -153,6 +153,18 @@ def test_the_map_keeps_its_first_snapshot(spark, home, live):
     assert values(restarted.read(), "tick", "vin", "colour") == [(at(1), "A", "blue")]
 
 
+def test_map_colours_follow_the_resulting_status(spark, home):
+    def write(table, *statuses):
+        table.upsert(frame(spark, statuses, "vin string, status string"))
+        colour_job(home).catch_up()
+        return values(Colours(home).dots.read(), "vin", "colour")
+
+    state = FleetState(home).start_from(frame(spark, [("A",), ("B",)], ENTRY))
+    assert write(state.crash_statuses, ("A", "CRASHED")) == [("A", "red")]
+    speeding = [(vin, "SPEEDING") for vin in ("A", "B", "Not shown")]
+    assert write(state.speed_statuses, *speeding) == [("A", "red"), ("B", "yellow")]
+
+
 def test_the_other_feed_can_withdraw_a_speeding_window(spark, home):
     def deliver(lines, bodies, batch):
         alpha = frame(spark, [(n, "A.csv", line) for n, line in enumerate(lines)], ALPHA_LINES)

@@ -2,7 +2,9 @@
 
 import math
 import random
+from datetime import timedelta
 from itertools import groupby, pairwise
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -17,6 +19,8 @@ from milepost.sources.cities import CITIES
 from tests.building import at, frame, journal, northwards, ping
 from tests.comparing import records, sql_rows, values
 
+PAUSE = timedelta(minutes=5)
+
 
 def miles_off(fix, start, end):
     place, a, b = ((69 * f["latitude"], 54 * f["longitude"]) for f in (fix, start, end))
@@ -92,19 +96,25 @@ def test_matching_prefers_the_connected_road_to_the_nearest(spark):
     ]
 
 
-def test_recorded_tracks_match_connected_roads(spark, small_dir):
-    stretches = sorted(
-        records(roads.map_match_tracks(spark, small_dir)), key=lambda s: (s["vin"], s["step_no"])
-    )
-    turns = [
-        (one, then)
-        for one, then in pairwise(stretches)
-        if one["vin"] == then["vin"] and (then["entered_at"] - one["left_at"]).total_seconds() < 300
-    ]
-    assert all(one["left_at"] < then["entered_at"] for one, then in turns)
-    assert sum(then["is_connected"] for _, then in turns) > 0.9 * len(turns) > 0
-    fixes = len(sql_rows("fixes", "FROM fixes", small_dir))
-    assert 0.8 * fixes < sum(stretch["fixes"] for stretch in stretches) <= fixes
+def test_matching_recovers_the_planned_roads_without_seeing_the_plans(spark, recorded):
+    stretches = records(roads.map_match_tracks(spark, recorded("0.01")).orderBy("vin", "step_no"))
+    steps = [(one, then) for one, then in pairwise(stretches) if one["vin"] == then["vin"]]
+    assert all(one["left_at"] < then["entered_at"] for one, then in steps)
+    turns = [then for one, then in steps if then["entered_at"] - one["left_at"] < PAUSE]
+    assert fmean(turn["is_connected"] for turn in turns) > 0.9
+
+    recovered, single_roads = [], "FROM feasible_plans SEMI JOIN edges USING (from_city, to_city)"
+    for plan in sql_rows("feasible_plans, edges", single_roads, recorded("0.01")):
+        driven = [
+            {stretch["city_a"], stretch["city_b"]}
+            for stretch in stretches
+            if stretch["vin"] == plan["vin"]
+            and stretch["entered_at"] - 3 * PAUSE <= plan["leave_at"] <= stretch["left_at"]
+        ]
+        if driven:
+            recovered.append({plan["from_city"], plan["to_city"]} in driven)
+    assert len(recovered) > 100
+    assert fmean(recovered) > 0.95
 
 
 def test_odometer_never_falls_even_across_slices(spark):
