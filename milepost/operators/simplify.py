@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import MILES_PER_DEGREE_LATITUDE, MILES_PER_DEGREE_LONGITUDE
-from milepost.operators.tracks import Tracks
+from milepost.operators.ordering import Ordering
+from milepost.operators.tracks import WHEN_AND_WHERE, Tracks, by_vehicle_and_time
+from milepost.storage.scratch import pin
 
 TOLERANCE_MILES = 0.05
 FIXES_PER_PIECE = 50_000
 
-_PASSES_PER_HALVING = 12
+_STEPS_PER_HALVING = 12
 _LONG_SEGMENT = 32
 
 
@@ -23,38 +25,69 @@ def simplify(
     """The fixes to keep so that no dropped one is further than the tolerance from the line.
 
     Each task streams through its sorted slices of tracks and thins many at once. A long track is
-    thinned in pieces, which bounds memory at the price of two kept fixes per seam.
+    thinned in pieces, which bounds memory but keeps both fixes at every seam. A second pass over
+    the kept fixes drops those of them that the remaining tolerance allows.
     """
-    micros = F.unix_micros("ping_time").alias("micros")
-    ordered = tracks.order.sorted_slices(tracks.fixes, "starts")
-    points = ordered.select("vin", micros, "latitude", "longitude", "starts")
+    unthinned = tracks.fixes.withColumns({"is_corner": F.lit(False), "slack": F.lit(0.0)})
+    pieces = pin(_thin(unthinned, tracks.order, tolerance_miles, piece_fixes))
+    whole = _thin(pieces, by_vehicle_and_time(pieces), tolerance_miles, piece_fixes)
+    return whole.select("vin", *WHEN_AND_WHERE)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lines in _whole_lines(batches, piece_fixes):
-            north = lines["latitude"].to_numpy() * MILES_PER_DEGREE_LATITUDE
-            east = lines["longitude"].to_numpy() * MILES_PER_DEGREE_LONGITUDE
-            kept = kept_points(east + 1j * north, lines["starts"].to_numpy(), tolerance_miles)
-            yield from lines.filter(kept).to_batches()
-
-    ping_time = F.timestamp_micros("micros").alias("ping_time")
-    return points.mapInArrow(thin, points.schema).select("vin", ping_time, "latitude", "longitude")
 
+def _thin(fixes: DataFrame, order: Ordering, tolerance: float, piece_fixes: int) -> DataFrame:
+    """One pass, which keeps every ``is_corner`` fix and marks the inner ones that it keeps.
 
-def kept_points(points: np.ndarray, starts: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points of consecutive lines in the complex plane to keep; ``starts`` marks each line.
+    ``slack`` is how far the fixes dropped next to a kept one lie from the line.
+    """
+    ordered = order.sorted_slices(fixes, "starts").withColumn("micros", F.unix_micros("ping_time"))
+    points = ordered.select(
+        "vin", "micros", "latitude", "longitude", "starts", "is_corner", "slack"
+    )
 
-    Every pass splits all segments that are still too far from one of their points. On a zigzag
+    def thin_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in _whole_lines(batches, piece_fixes):
+            yield from _thin_lines(lines, tolerance).to_batches()
+
+    kept = points.mapInArrow(thin_task, points.schema)
+    return kept.withColumn("ping_time", F.timestamp_micros("micros")).drop("micros", "starts")
+
+
+def _thin_lines(lines: pa.Table, tolerance: float) -> pa.Table:
+    latitude, longitude, starts, is_corner, slack = (
+        lines[name].to_numpy() for name in ("latitude", "longitude", "starts", "is_corner", "slack")
+    )
+    points = longitude * MILES_PER_DEGREE_LONGITUDE + 1j * latitude * MILES_PER_DEGREE_LATITUDE
+    is_end = starts | np.roll(starts, -1)
+    is_end[[0, -1]] = True
+    kept = kept_points(points, is_end | is_corner, slack, tolerance)
+
+    anchors, segment = np.flatnonzero(kept), kept.cumsum() - 1
+    following = np.append(anchors[1:], anchors[-1])
+    errors = _distance_to_segment(points, points[anchors[segment]], points[following[segment]])
+    ahead = np.maximum.reduceat(errors, anchors)
+    return (
+        lines.filter(kept)
+        .drop_columns(["is_corner", "slack"])
+        .append_column("is_corner", pa.array(~is_end[kept]))
+        .append_column("slack", pa.array(np.maximum(ahead, np.roll(ahead, 1))))
+    )
+
+
+def kept_points(
+    points: np.ndarray, required: np.ndarray, slack: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Which points in the complex plane to keep, besides the required first, last and others.
+
+    Every step splits all segments that are still too far from one of their points. On a zigzag
     that may shave off one point at a time, so now and then long segments are also halved, which
-    keeps the number of passes logarithmic.
+    keeps the number of steps logarithmic.
     """
-    kept = starts | np.roll(starts, -1)
-    kept[[0, -1]] = True
-    undecided, passes = np.flatnonzero(~kept), 0
+    kept, undecided, steps = required.copy(), np.flatnonzero(~required), 0
     while len(undecided):
         anchors = np.flatnonzero(kept)
         segment = anchors.searchsorted(undecided)
         start, end = points[anchors[segment - 1]], points[anchors[segment]]
-        errors = _distance_to_segment(points[undecided], start, end)
+        errors = _distance_to_segment(points[undecided], start, end) + slack[undecided]
 
         firsts = np.flatnonzero(np.diff(segment, prepend=0))
         sizes = np.diff(firsts, append=len(segment))
@@ -62,8 +95,8 @@ def kept_points(points: np.ndarray, starts: np.ndarray, tolerance: float) -> np.
         at_worst = np.flatnonzero(errors == worst.repeat(sizes))
         too_far = worst > tolerance
         kept[undecided[at_worst[at_worst.searchsorted(firsts[too_far])]]] = True
-        passes += 1
-        if passes % _PASSES_PER_HALVING == 0:
+        steps += 1
+        if steps % _STEPS_PER_HALVING == 0:
             stubborn = too_far & (sizes > _LONG_SEGMENT)
             kept[undecided[(firsts + sizes // 2)[stubborn]]] = True
         undecided = undecided[too_far.repeat(sizes) & ~kept[undecided]]

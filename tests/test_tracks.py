@@ -15,6 +15,7 @@ from milepost.operators.roads import road_segments
 from milepost.operators.simplify import kept_points, simplify
 from milepost.operators.tracks import Tracks, fixes_of
 from milepost.plans import driving, roads
+from milepost.session import MIN_SLICE_ROWS
 from milepost.sources.cities import CITIES
 from tests.building import at, frame, journal, northwards, ping
 from tests.comparing import records, sql_rows, values
@@ -68,7 +69,17 @@ def test_a_winding_track_is_thinned_in_pieces(spark, setting):
 
 def test_a_long_zigzag_is_kept_whole_in_reasonable_time():
     steps = np.arange(50_000)
-    assert kept_points(steps + 1j * (steps % 2), steps == 0, 0.05).all()
+    ends = np.isin(steps, steps[[0, -1]])
+    assert kept_points(steps + 1j * (steps % 2), ends, np.zeros(len(steps)), 0.05).all()
+
+
+@pytest.mark.parametrize("degrees_per_fix", [0, 1e-4])
+def test_a_parked_or_straight_track_keeps_no_seams(spark, setting, degrees_per_fix):
+    setting(MIN_SLICE_ROWS, 50)
+    dice = random.Random(10)
+    pings = [ping("A", n, 35 + n * degrees_per_fix, -85 + dice.random() / 5e3) for n in range(900)]
+    kept = simplify(Tracks.of_pings(journal(spark, pings)))
+    assert values(kept, "ping_time") == [(at(0),), (at(899),)]
 
 
 def test_matching_prefers_the_connected_road_to_the_nearest(spark):
