@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost import rules
 from milepost.jobs import console, loading, maintenance, state
 from milepost.jobs.ingest import ingest_job
-from milepost.jobs.monitor import VehicleMonitor
+from milepost.jobs.monitor import FOLLOWERS, VehicleMonitor, follower_job
 from milepost.plans.catalog import all_plans
 from milepost.session import build_session
 from milepost.sources.fetchers import HttpFetcher
@@ -70,7 +70,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> StreamJob:
 def _monitor(spark: SparkSession, args: Namespace) -> StreamJob:
     """Watch the journal for crashes, speeders, area crossings and mileage limits."""
     home = Location(spark, args.home)
-    return VehicleMonitor(_pings(spark, args), args.vehicles, args.map, home, args.areas)
+    rule = rules.MileageRule(args.make, args.daily_metres, args.zone)
+    return VehicleMonitor(_pings(spark, args), args.vehicles, args.map, home, args.areas, rule)
+
+
+def _follow(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Keep a further view of the journal current, such as trips or silent vehicles."""
+    return follower_job(args.follower, _pings(spark, args), Location(spark, args.home))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> StreamJob:
@@ -150,6 +156,9 @@ _OPTIONS = {
     "--vehicles": {"required": True, "help": "JDBC URL of the registry, or a Parquet copy"},
     "--map": {"required": True, "help": "the map file"},
     "--areas": {"help": "Parquet table of areas (default: the three built-in ones)"},
+    "--make": {"default": rules.PREMIUM_LIMIT.make, "help": "the make with a mileage limit"},
+    "--daily-metres": {"type": float, "default": rules.PREMIUM_LIMIT.limit_m, "help": "its limit"},
+    "--zone": {"default": rules.PREMIUM_LIMIT.zone, "help": "time zone of the daily reset"},
     "--notices": {"required": True, "help": "folder of notice files"},
     "--file": {"required": True, "help": "file of vin,year,make,model lines"},
     "--documents": {"required": True, "help": "Parquet table of vin and doc"},
@@ -159,13 +168,16 @@ _OPTIONS = {
     "--output": {"help": "new folder for the whole result, as Parquet"},
     "--show": {"type": int, "default": 20, "help": "rows to print without --output"},
     "predicate": {"help": "for example: latitude between 35 and 37 and longitude > -88"},
+    "follower": {"choices": FOLLOWERS},
     "plan": {"choices": all_plans(), "metavar": "plan", "help": "a name listed by 'plans'"},
 }
 _STREAM = "--home --every --until"
+_MILEAGE = "--make --daily-metres --zone"
 _TABLE = "--output --show"
 _COMMANDS: dict[str, tuple[Action, str]] = {
     "ingest": (_ingest, f"--alpha --beta --page-limit --poll-interval --from-end {_STREAM}"),
-    "monitor": (_monitor, f"--vehicles --map --areas --journal {_STREAM}"),
+    "monitor": (_monitor, f"--vehicles --map --areas --journal {_MILEAGE} {_STREAM}"),
+    "follow": (_follow, f"follower --journal {_STREAM}"),
     "dashboard": (_dashboard, f"--journal {_STREAM}"),
     "dashboard-colours": (_colours, _STREAM),
     "notices": (_notices, f"--notices --vehicles --home {_TABLE}"),

@@ -1,4 +1,4 @@
-"""The monitor job: one ping stream feeding four kinds of alert."""
+"""The jobs that read the journal: the monitor with its four kinds of alert, and the followers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,9 @@ from milepost.jobs.loading import extract_registry, load_cities
 from milepost.sources.areas import read_areas
 from milepost.storage.fleet_state import FleetState
 from milepost.storage.location import Location
+from milepost.streaming.driving import Odometers, Trips
 from milepost.streaming.job import BranchingJob
+from milepost.streaming.journal import ChangeListener, PingCleaner, SilenceAlerts
 from milepost.streaming.monitor import (
     CrashDispatch,
     FleetRoll,
@@ -16,6 +18,16 @@ from milepost.streaming.monitor import (
     MileageLimits,
     SpeederDetection,
 )
+from milepost.streaming.traffic import GridTraffic
+
+FOLLOWERS = {
+    "trips": Trips,
+    "odometers": Odometers,
+    "silences": SilenceAlerts,
+    "traffic": GridTraffic,
+    "clean-pings": PingCleaner,
+    "changes": ChangeListener,
+}
 
 
 class VehicleMonitor(BranchingJob):
@@ -31,9 +43,10 @@ class VehicleMonitor(BranchingJob):
         map_file: str | None,
         home: Location,
         area_source: str | None = None,
+        mileage_rule: rules.MileageRule = rules.PREMIUM_LIMIT,
     ):
         self.state = FleetState(home)
-        self.mileage = MileageLimits(home, extract_registry(vehicle_source, home))
+        self.mileage = MileageLimits(home, extract_registry(vehicle_source, home), mileage_rule)
         self.crashes = CrashDispatch(home, load_cities(map_file, home))
         self.speeders = SpeederDetection(home)
         self.geofence = Geofence(home, read_areas(home.spark, area_source))
@@ -49,3 +62,8 @@ class VehicleMonitor(BranchingJob):
         entries = self.state.read().select("vin", "status", "note")
         known = entries.join(areas, "vin", "left").join(alerts, "vin", "left")
         return known.fillna({"status": rules.NORMAL, "alert_days": 0})
+
+
+def follower_job(name: str, pings: DataFrame, home: Location) -> BranchingJob:
+    """One of the :data:`FOLLOWERS` as a job that starts and stops independently of the others."""
+    return BranchingJob(home, name, pings, [FOLLOWERS[name](home)])

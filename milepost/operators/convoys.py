@@ -44,7 +44,8 @@ def convoy_groups(fixes: DataFrame, least_squares: int = LEAST_SQUARES) -> DataF
     grouped = parties.join(company, "party").join(groups, "party", "left")
     grouped = pin(grouped.withColumn("group_vin", F.coalesce("group_vin", "party")))
     sizes = grouped.groupBy("group_vin").agg(F.sum("size").alias("group_size"))
-    described = members.join(grouped.join(sizes, "group_vin"), "party")
+    placed = lookup(members, grouped, ["party"], spread_by=["vin"])
+    described = lookup(placed, sizes, ["group_vin"], spread_by=["vin"])
     return described.select("vin", "group_vin", "group_size", "companions")
 
 
@@ -53,6 +54,7 @@ def _visits_in_company(fixes: DataFrame) -> DataFrame:
     minute = period_no("ping_time", 60).alias("minute")
     visits = pin(fixes.select("vin", *grid_square(point(), CELLS_PER_DEGREE), minute).distinct())
     shared = visits.groupBy(_SPOT).count().where(F.col("count") > 1)
+    # A square has one row per minute here, however many vehicles it holds.
     crowd = F.max("count").over(Window.partitionBy(GRID_SQUARE)).alias("crowd")
     return pin(visits.join(pin(shared.select(*_SPOT, crowd)), _SPOT))
 
@@ -66,11 +68,12 @@ def _parties(visits: DataFrame, least_squares: int) -> DataFrame:
     )
     travelled = pin(itineraries.where(F.col("squares") >= least_squares))
     leaders = travelled.groupBy("itinerary").agg(F.min("vin").alias("party"))
-    return pin(travelled.join(leaders, "itinerary").select("vin", "party"))
+    return pin(lookup(travelled, leaders, ["itinerary"], spread_by=["vin"]).select("vin", "party"))
 
 
 def _links(visits: DataFrame, least_squares: int) -> DataFrame:
     """The pairs ``src`` < ``dst`` that meet in enough squares."""
+    # Spark applies the limit on the rank in every task before it gathers a vehicle's squares.
     by_crowd = Window.partitionBy("vin").orderBy(F.desc("crowd"), *GRID_SQUARE)
     squares = visits.select("vin", *GRID_SQUARE, "crowd").distinct()
     ranked = squares.withColumn("rank", F.row_number().over(by_crowd))

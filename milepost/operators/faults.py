@@ -56,6 +56,7 @@ def frequent_code_sets(
     is_frequent = (vehicles >= least_vehicles) & (vehicles * 100 >= fleet * least_percent)
 
     common = sent.groupBy("code").agg(F.count("*").alias("vehicles")).where(is_frequent)
+    # Only frequent codes are collected, so junk codes cannot make a history long.
     histories = (
         lookup(sent, common, ["code"], "left_semi", spread_by=["vin"])
         .groupBy("vin")

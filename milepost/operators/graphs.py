@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import lookup
 from milepost.storage.scratch import pin
 
 _BATCHES_PER_MERGE = 50
@@ -50,7 +51,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         labels = _renamed(labels, "label", cycles)
     labels = pin(labels)
     least = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return labels.join(least, "label").select("node", "component")
+    return lookup(labels, least, ["label"], spread_by=["node"]).select("node", "component")
 
 
 def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost import rules
 from milepost.functions.clock import local_date
 from milepost.functions.text import folded
 from milepost.functions.vehicles import reports_crash
 from milepost.operators.tracks import Tracks
+from milepost.rules import PREMIUM_LIMIT, MileageRule
 
 
 def leg_metres() -> Column:
@@ -28,21 +28,17 @@ def odometer(tracks: Tracks) -> DataFrame:
 
 
 def daily_mileage(
-    tracks: Tracks,
-    vehicles: DataFrame,
-    make: str = rules.PREMIUM_MAKE,
-    limit_m: float = rules.DAILY_LIMIT_M,
-    zone: str = rules.FLEET_TIME_ZONE,
+    tracks: Tracks, vehicles: DataFrame, rule: MileageRule = PREMIUM_LIMIT
 ) -> DataFrame:
     """Distance per vehicle and local day, and for the limited make the excess over the limit.
 
     A leg that crosses midnight belongs to the day on which it ends.
     """
-    days = tracks.legs().groupBy("vin", local_date("ping_time", zone).alias("local_day")).agg(
+    days = tracks.legs().groupBy("vin", local_date("ping_time", rule.zone).alias("local_day")).agg(
         F.count("*").alias("fixes"), F.sum(leg_metres()).alias("metres")
     )
-    limited = vins_of_make(vehicles, make).withColumn("is_limited", F.lit(True))
-    excess = F.when(F.col("is_limited"), F.greatest(F.col("metres") - limit_m, F.lit(0.0)))
+    limited = vins_of_make(vehicles, rule.make).withColumn("is_limited", F.lit(True))
+    excess = F.when(F.col("is_limited"), F.greatest(F.col("metres") - rule.limit_m, F.lit(0.0)))
     return days.join(limited, "vin", "left").select(*days.columns, excess.alias("excess_m"))
 
 

@@ -14,6 +14,7 @@ from milepost.operators.tracks import Tracks
 from milepost.sources.tables import FleetTables
 from milepost.storage.scratch import pin, scratch_folder
 
+# Earlier inspections train the repair model; these and later ones are scored.
 SCORE_INSPECTIONS_FROM = datetime(2024, 11, 16, tzinfo=UTC)
 
 

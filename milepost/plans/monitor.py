@@ -22,6 +22,7 @@ from milepost.streaming.monitor import CrashDispatch, Geofence, MileageLimits, S
 from milepost.streaming.replay import Outage, Replay, planned_outage, play
 from milepost.streaming.traffic import GridTraffic
 
+# Where the change listener starts unless it is told otherwise.
 LISTEN_FROM = datetime(2024, 11, 3, tzinfo=UTC)
 
 

@@ -13,6 +13,7 @@ from milepost.operators.tracks import Tracks, fixes_of
 from milepost.sources.tables import FleetTables
 from milepost.storage.scratch import pin
 
+# Earlier plans train the travel time model; these and later ones are predicted.
 PREDICT_DRIVES_FROM = datetime(2024, 11, 4, 12, tzinfo=UTC)
 
 

@@ -12,6 +12,7 @@ from milepost.storage.fleet_state import FleetState
 from milepost.storage.scratch import scratch_folder
 from milepost.streaming.dashboard import snapshot
 
+# The predicates that the console plans run unless they are given others.
 CAROLINAS = "latitude between 35 and 37 and longitude between -84 and -80"
 EASTERN_BAND = "latitude between 35 and 37 and longitude > -88"
 

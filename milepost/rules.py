@@ -1,5 +1,7 @@
 """The fleet's business rules: the values that jobs use unless they are given others."""
 
+from dataclasses import dataclass
+
 # Vehicle statuses. An absent or null status also means "normal".
 NORMAL = ""
 SPEEDING = "SPEEDING"
@@ -23,9 +25,7 @@ SPEED_LIMIT_MPS = 33.528
 SPEED_WINDOW_S = 240
 SPEED_SLIDE_S = 15
 
-# Daily mileage limit of premium rentals, reset at local midnight.
-PREMIUM_MAKE = "MERCEDES-BENZ"
-DAILY_LIMIT_M = 20_000.0
+# The zone in which the fleet's days begin and end.
 FLEET_TIME_ZONE = "America/New_York"
 
 # Timing of units and streaming jobs.
@@ -40,3 +40,15 @@ POLL_LIMIT = 200
 POLL_INTERVAL_S = 2.0
 DEFAULT_PAGE_LIMIT = 100_000
 LOG_RETENTION = 120_000
+
+
+@dataclass(frozen=True)
+class MileageRule:
+    """How far vehicles of a make may drive between two local midnights."""
+
+    make: str
+    limit_m: float
+    zone: str = FLEET_TIME_ZONE
+
+
+PREMIUM_LIMIT = MileageRule("MERCEDES-BENZ", 20_000.0)

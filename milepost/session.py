@@ -17,7 +17,7 @@ _TUNING_DEFAULTS = {
     # A lookup table with more rows than this is shuffled instead of broadcast.
     BROADCAST_ROWS: 250_000,
     # An ordered sequence is not cut into slices smaller than this.
-    MIN_SLICE_ROWS: 2_000,
+    MIN_SLICE_ROWS: 1_000,
     # A recorded table is replayed as a stream in at least this many deliveries.
     MIN_DELIVERIES: 2,
 }

@@ -143,19 +143,13 @@ class MileageLimits(Branch):
     view = staticmethod(views.settled_fixes)
 
     def __init__(
-        self,
-        home: Location,
-        vehicles: DataFrame,
-        make: str = rules.PREMIUM_MAKE,
-        limit_m: float = rules.DAILY_LIMIT_M,
-        zone: str = rules.FLEET_TIME_ZONE,
+        self, home: Location, vehicles: DataFrame, rule: rules.MileageRule = rules.PREMIUM_LIMIT
     ):
         self.alerts = BatchLog(home / "mileage_alerts", _MILEAGE_ALERT)
         self.log = MessageLog(home / "logs" / "mileage")
         self.totals = KeyedTable(home / "daily_totals", _DAY_SO_FAR, ["vin"])
-        self._limited = LookupTable(mileage.vins_of_make(vehicles, make), ["vin"])
-        self._limit_m = limit_m
-        self._zone = zone
+        self._limited = LookupTable(mileage.vins_of_make(vehicles, rule.make), ["vin"])
+        self._rule = rule
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         fixes = self._limited.join_to(rows, "left_semi")
@@ -171,13 +165,13 @@ class MileageLimits(Branch):
 
     def _days(self, tracks: Tracks) -> DataFrame:
         """Per vehicle and day, the ``last`` fix and the one that ``reached`` the limit."""
-        legs = tracks.legs().withColumn("local_day", local_date("ping_time", self._zone))
+        legs = tracks.legs().withColumn("local_day", local_date("ping_time", self._rule.zone))
         # A remembered fix brings along all that was driven earlier on its day.
         driven = F.coalesce("metres", mileage.leg_metres())
         totals = tracks.order.with_running_sum(legs, "total_m", driven, within=["local_day"])
         reading = [F.col("total_m").alias("metres"), is_new().alias("is_new")]
         crossing = F.struct(F.col("ping_time").alias("reached_at"), *reading)
         return totals.groupBy("vin", "local_day").agg(
-            F.min(F.when(F.col("total_m") >= self._limit_m, crossing)).alias("reached"),
+            F.min(F.when(F.col("total_m") >= self._rule.limit_m, crossing)).alias("reached"),
             F.max(F.struct(*WHEN_AND_WHERE, *reading)).alias("last"),
         )

@@ -8,6 +8,7 @@ import pytest
 from milepost.cli import main
 from milepost.storage.fleet_state import FleetState
 from milepost.streaming.ingest import Journal, Quarantine
+from milepost.streaming.journal import ChangeListener
 from tests.comparing import values
 
 
@@ -27,6 +28,7 @@ def test_feeds_flow_through_ingest_and_monitor_to_the_console(home, awkward_dir,
     main(
         ["monitor", "--vehicles", f"{awkward_dir}/vehicles.parquet", "--map", str(map_file), *once]
     )
+    main(["follow", "changes", *once])
     main(["select", "longitude < -88", "--home", home.path])
     capsys.readouterr()
     main(["query", "status = 'CRASHED'", "--home", home.path])
@@ -41,6 +43,11 @@ def test_feeds_flow_through_ingest_and_monitor_to_the_console(home, awkward_dir,
         (2, 35.1),
         (3, 36.0),
     ]
+    assert values(ChangeListener(home).changes.read(), "change_type", "old_latitude") == [
+        ("ADDED", None),
+        ("ADDED", None),
+        ("UPDATED", 35.0),
+    ]
     assert values(Quarantine(home).records.read(), "reason", "raw") == [("bad_shape", "A2,cut")]
 
 

@@ -28,6 +28,7 @@ LOOKUP_USERS = [
     "fault_code_sets",
     "route_deviation",
     "road_traffic",
+    "convoy_groups",
 ]
 CASES = [
     *[(name, scenario) for scenario in ("awkward", "recorded", "empty") for name in WITH_SQL],

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from milepost.jobs.ingest import ingest_job
+from milepost.rules import MileageRule
 from milepost.sources.areas import AREAS
 from milepost.sources.cities import CITIES
 from milepost.sources.entries import ENTRY
@@ -98,7 +99,7 @@ def test_a_failed_batch_is_repeated_without_effect(spark, home, live):
 
 def test_mileage_settings_and_totals_across_a_restart(spark, home, live):
     vehicles = frame(spark, [("A", 2020, " acme"), ("B", 2020, "Other")], VEHICLES)
-    limits = MileageLimits(home, vehicles, make="ACME", limit_m=2_000, zone="Pacific/Auckland")
+    limits = MileageLimits(home, vehicles, MileageRule("ACME", 2_000, "Pacific/Auckland"))
     drive = northwards("A", 0, 6, 30)
     live.send(*drive[:3], *northwards("B", 0, 3, 90)).job(limits).catch_up()
     live.send(*drive[3:]).job(limits).close()
