@@ -12,6 +12,7 @@ from milepost.sources.journal import PINGS
 from milepost.sources.lines import LINES
 from milepost.sources.notices import parse_notice_lines
 from milepost.sources.registry import VEHICLES
+from milepost.storage.location import Location
 
 SCHEMAS = {
     "pings": PINGS,
@@ -31,6 +32,9 @@ SCHEMAS = {
     "inspections": "inspection_id bigint, vin string, inspected_at timestamp, needs_repair boolean",
 }
 
+_PAGE_BYTES_PER_TASK = 100_000
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class FleetTables:
@@ -58,9 +62,21 @@ class FleetTables:
         """The well-formed maintenance notices."""
         return parse_notice_lines(self["notice_lines"]).where("well_formed")
 
+    def beta_pages(self) -> DataFrame:
+        """The recorded pages, in enough partitions to decode them on all cores.
+
+        JSON compresses so well that a few megabytes, which Spark reads in one task, are many
+        seconds of parsing. A table that is large enough to be split anyway is not shuffled.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = Location(self.spark, self.path("beta_pages")).size() // _PAGE_BYTES_PER_TASK
+        if 1 < tasks < cores * _SMALLEST_SPLIT_BYTES // _PAGE_BYTES_PER_TASK:
+            return self["beta_pages"].repartition(min(tasks, cores), "poll_id")
+        return self["beta_pages"]
+
     def feed_records(self) -> DataFrame:
         """The decoded records of both feeds, usable or not."""
-        return feeds.decode_feeds(self["alpha_lines"], self["beta_pages"])
+        return feeds.decode_feeds(self["alpha_lines"], self.beta_pages())
 
     def alpha_pings(self) -> DataFrame:
         """The well-formed pings of the file feed."""
@@ -68,4 +84,4 @@ class FleetTables:
 
     def beta_pings(self) -> DataFrame:
         """The well-formed pings of the polled feed."""
-        return feeds.accepted(feeds.decode_beta(self["beta_pages"]))
+        return feeds.accepted(feeds.decode_beta(self.beta_pages()))

@@ -28,6 +28,11 @@ class Location:
         system, path = self.hadoop()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes stored at or below this path."""
+        system, path = self.hadoop()
+        return system.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """The names inside this folder; none if it does not exist."""
         system, path = self.hadoop()
