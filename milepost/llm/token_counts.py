@@ -10,19 +10,21 @@ import re
 import sys
 import unicodedata
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from milepost.llm.batches import offsets_of, run_sums, with_text_results
 
+# A lone surrogate is in no valid text, so it can stand between words that are split in one pass.
+_BREAK = "\ud800"
 # How byte-level tokenizers cut a text into pre-tokens, given the classes of letters and numbers.
-_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
+_PRE_TOKEN = r"('s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{B}{L}{N}]+|\s+(?![^\s{B}])|\s+)|{B}"
 # The bytes that stand for themselves in a byte-level vocabulary.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _NO_MERGE = np.iinfo(np.int32).max
@@ -121,20 +123,27 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
 
 
 def _count(texts: pa.StringArray, merges: MergeTable) -> np.ndarray:
-    """Tokens per text. Each distinct word is pre-tokenised once, each pre-token merged once."""
+    """Tokens per text: those of its ordinary stretches, and one special token between each two."""
+    if not merges.special_strings:
+        return _count_ordinary(texts, merges)
+    longest_first = sorted(merges.special_strings, key=len, reverse=True)
+    stretches = pc.split_pattern_regex(texts, "|".join(map(re.escape, longest_first)))
+    per_stretch = _count_ordinary(stretches.flatten(), merges)
+    return run_sums(per_stretch + 1, stretches.offsets.to_numpy()) - 1
+
+
+def _count_ordinary(texts: pa.StringArray, merges: MergeTable) -> np.ndarray:
+    """Each distinct word is pre-tokenised once, and each distinct pre-token merged once."""
     words, word_bounds = _words(texts)
     words = words.dictionary_encode()
-    longest_first = sorted(merges.special_strings, key=len, reverse=True)
-    special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-    stretches = [special.split(word) for word in words.dictionary.to_pylist()]
-    pre_tokens = [merges.pre_token.findall(stretch) for stretch in chain.from_iterable(stretches)]
-
-    distinct = pa.array(chain.from_iterable(pre_tokens), pa.string()).dictionary_encode()
-    data, bounds = _bytes_of(distinct.dictionary)
-    per_pre_token = surviving_symbols(data, np.diff(bounds), merges)[distinct.indices.to_numpy()]
-    per_stretch = run_sums(per_pre_token, offsets_of(list(map(len, pre_tokens))))
-    # One special token lies between each two stretches of a word.
-    per_word = run_sums(per_stretch + 1, offsets_of(list(map(len, stretches)))) - 1
+    joined = _BREAK.join(["", *words.dictionary.to_numpy(zero_copy_only=False), ""])
+    pre_tokens = pa.array(merges.pre_token.findall(joined), pa.string()).dictionary_encode()
+
+    data, bounds = _bytes_of(pre_tokens.dictionary)
+    # Breaks match as the empty string, which is the dictionary's first entry.
+    per_distinct = np.concatenate([[0], surviving_symbols(data, np.diff(bounds)[1:], merges)])
+    per_pre_token = per_distinct[pre_tokens.indices.to_numpy()]
+    per_word = run_sums(per_pre_token, np.flatnonzero(per_pre_token == 0))
     return run_sums(per_word[words.indices.to_numpy()], word_bounds)
 
 
@@ -162,19 +171,20 @@ def _pre_token_pattern() -> regex.Pattern:
     splitter = ByteLevel(add_prefix_space=False)
     characters = "".join(map(chr, range(sys.maxunicode + 1)))
 
-    def known_members(name: str, example: str) -> str:
+    def known_members(name: str, common: str) -> str:
         unknown = [
             ord(member)
             for member in regex.findall(rf"\p{{{name}}}", characters)
             if unicodedata.category(member) == "Cn"
-            and len(splitter.pre_tokenize_str(example + member)) > 1
+            and len(splitter.pre_tokenize_str(common[0] + member)) > 1
         ]
         runs = np.split(unknown, np.flatnonzero(np.diff(unknown) > 1) + 1) if unknown else []
         ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
-        return rf"[\p{{{name}}}--[{ranges}]]" if ranges else rf"\p{{{name}}}"
+        # Members are tried in order, so the common ones never reach the long list.
+        return rf"[{common}[\p{{{name}}}--[{ranges}]]]" if ranges else rf"\p{{{name}}}"
 
-    classes = {"L": known_members("L", "a"), "N": known_members("N", "1")}
-    return regex.compile(_PRE_TOKEN.format(**classes), regex.VERSION1)
+    classes = {"L": known_members("L", "a-zA-Z"), "N": known_members("N", "0-9")}
+    return regex.compile(_PRE_TOKEN.format(B=_BREAK, **classes), regex.VERSION1)
 
 
 def _is_plain_byte_level(description: dict) -> bool:
@@ -188,7 +198,7 @@ def _is_plain_byte_level(description: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in description["added_tokens"]
         )
     )
