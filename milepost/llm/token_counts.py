@@ -40,7 +40,7 @@ class MergeTable:
     pair_ranks: np.ndarray
     symbol_of_rank: np.ndarray
     special_strings: tuple[str, ...]
-    pre_token: regex.Pattern
+    pre_token: str
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of symbols, or the greatest integer if it never merges."""
@@ -137,7 +137,8 @@ def _count_ordinary(texts: pa.StringArray, merges: MergeTable) -> np.ndarray:
     words, word_bounds = _words(texts)
     words = words.dictionary_encode()
     joined = _BREAK.join(["", *words.dictionary.to_numpy(zero_copy_only=False), ""])
-    pre_tokens = pa.array(merges.pre_token.findall(joined), pa.string()).dictionary_encode()
+    found = regex.findall(merges.pre_token, joined, regex.VERSION1)
+    pre_tokens = pa.array(found, pa.string()).dictionary_encode()
 
     data, bounds = _bytes_of(pre_tokens.dictionary)
     # Breaks match as the empty string, which is the dictionary's first entry.
@@ -166,7 +167,7 @@ def _bytes_of(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _pre_token_pattern() -> regex.Pattern:
+def _pre_token_pattern() -> str:
     """The split pattern, less the letters and numbers that are too new for ``tokenizers``."""
     splitter = ByteLevel(add_prefix_space=False)
     characters = "".join(map(chr, range(sys.maxunicode + 1)))
@@ -184,7 +185,7 @@ def _pre_token_pattern() -> regex.Pattern:
         return rf"[{common}[\p{{{name}}}--[{ranges}]]]" if ranges else rf"\p{{{name}}}"
 
     classes = {"L": known_members("L", "a-zA-Z"), "N": known_members("N", "0-9")}
-    return regex.compile(_PRE_TOKEN.format(B=_BREAK, **classes), regex.VERSION1)
+    return _PRE_TOKEN.format(B=_BREAK, **classes)
 
 
 def _is_plain_byte_level(description: dict) -> bool:
