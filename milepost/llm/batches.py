@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,7 +17,7 @@ _CHUNK_BYTES = 2 * 2**20
 
 
 def with_text_results(
-    docs: DataFrame, text: str, schema: str, compute: Callable[[pa.StringArray], Sequence]
+    docs: DataFrame, text: str | Column, schema: str, compute: Callable[[pa.StringArray], Sequence]
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for a chunk of texts.
 
@@ -36,7 +36,7 @@ def with_text_results(
 
     # Otherwise a later filter on a result would be pushed down and compute it a second time.
     once = F.arrow_udf(results, fields).asNondeterministic()
-    readable = F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
+    readable = F.make_valid_utf8(F.coalesce(text, F.lit("")))
     computed = docs.select(whole_row(), once(readable).alias("results"))
     return unpacked(computed.select("row", "results.*"), *fields.names)
 
@@ -49,16 +49,16 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.StringArray]:
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], key: str
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Recut batches sorted by a numeric key so that no group is divided; with the groups' bounds.
+    """Recut batches sorted by numeric keys so that no group is divided; with the groups' bounds.
 
     This spares small groups the cost of a Python call each. Groups must be of bounded size.
     """
     held = None
     for batch in batches:
         batch = batch if held is None else pa.concat_batches([held, batch])
-        bounds = run_bounds(batch[key].to_numpy())
+        bounds = run_bounds(*[batch[key].to_numpy() for key in keys])
         if len(bounds) > 2:
             yield batch[: bounds[-2]], bounds[:-1]
         held = batch[bounds[-2] :]
@@ -66,9 +66,16 @@ def whole_groups(
         yield held, np.array([0, len(held)])
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, and where the last one ends."""
-    return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts, and where the last one ends."""
+    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(columns[0])]])
+
+
+def places_in_runs(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on, starting anew for each of consecutive runs."""
+    bounds = offsets_of(lengths)
+    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

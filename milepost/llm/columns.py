@@ -16,6 +16,11 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*[F.col("row")[name].alias(name) for name in kept], *added)
 
 
+def letters_only(text: Column) -> Column:
+    """The text in lower case, with one space for every run of characters that are no letters."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")
+
+
 def word_count(text: Column, separators: str) -> Column:
     """How many runs of characters lie outside the regex class ``separators``; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{separators}]+")), F.lit(0)).cast("long")

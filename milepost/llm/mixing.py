@@ -78,7 +78,7 @@ def mix_sources(docs: DataFrame, mix: Mix, size: Column | None = None) -> DataFr
     table may hold are refused.
     """
     spark = docs.sparkSession
-    size = word_count(F.col("text"), WHITE_SPACE) if size is None else size
+    size = _words("text") if size is None else size
     draw = F.xxhash64(F.lit(mix.seed), "doc_id")
     # A stretch is a range of draws. Their number spreads a large source and changes no result.
     stretch_bits = (4 * shuffle_partitions(spark)).bit_length()
@@ -92,28 +92,30 @@ def mix_sources(docs: DataFrame, mix: Mix, size: Column | None = None) -> DataFr
     stretches = pin(sized.groupBy("source", "stretch").agg(F.sum("size").alias("tokens")))
     quotas = _quotas(spark, _source_sizes(stretches), mix)
     planned = lookup(_lined_up(sized, stretches), quotas, ["source"], spread_by=["draw"])
-    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda so_far, p: so_far + p.end - p.start)
-    mixed = planned.withColumn("pieces", _pieces(mix)).withColumn("taken", taken)
+    mixed = planned.withColumn("pieces", _pieces(mix))
+    mixed = mixed.withColumn("taken", _tokens_in(F.col("pieces")))
     return unpacked(mixed, "size", "source_size", "target", "taken", "pieces")
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix itself: each document once per ``epoch`` that takes any of its words.
+    """The mix itself: each row once for every epoch that takes any of its words.
 
     A text that reaches into blocks that were not drawn loses the words in those.
     """
-    mixed = mix_sources(docs.select(whole_row(), "doc_id", "source"), mix, _words_of_row())
-    epochs = F.explode(F.array_distinct("pieces.epoch")).alias("epoch")
-    pieces = F.filter("pieces", lambda piece: piece.epoch == F.col("epoch"))
-    taken = F.aggregate(pieces, F.lit(0).cast("long"), lambda so_far, p: so_far + p.end - p.start)
-    text = F.col("row.text")
-    kept = F.when(taken == F.col("size"), text).otherwise(only_words(text, WHITE_SPACE, pieces))
-    repeated = mixed.select("row", "size", "pieces", epochs)
-    return unpacked(repeated.withColumn("row", F.col("row").withField("text", kept)), "epoch")
-
-
-def _words_of_row() -> Column:
-    return word_count(F.col("row.text"), WHITE_SPACE)
+    mixed = mix_sources(docs.select(whole_row(), "doc_id", "source"), mix, _words("row.text"))
+    repeated = mixed.withColumn("epoch", F.explode(F.array_distinct("pieces.epoch")))
+    text, pieces = F.col("row.text"), F.filter("pieces", lambda piece: piece.epoch == F.col("epoch"))
+    is_whole = _tokens_in(pieces) == F.col("size")
+    kept = F.when(is_whole, text).otherwise(only_words(text, WHITE_SPACE, pieces))
+    return unpacked(repeated.withColumn("row", F.col("row").withField("text", kept)))
+
+
+def _words(text: str) -> Column:
+    return word_count(F.col(text), WHITE_SPACE)
+
+
+def _tokens_in(pieces: Column) -> Column:
+    return F.aggregate(pieces, F.lit(0).cast("long"), lambda so_far, p: so_far + p.end - p.start)
 
 
 def _source_sizes(stretches: DataFrame) -> dict[str | None, int]:
