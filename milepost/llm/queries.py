@@ -7,19 +7,26 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.llm.chat import format_conversations
 from milepost.llm.columns import word_count
 from milepost.llm.decontamination import find_contamination
+from milepost.llm.jaccard_join import similarity_classes
+from milepost.llm.language import fit_dictionaries, with_language
 from milepost.llm.mixing import WHITE_SPACE, Mix, mix_sources
+from milepost.llm.neighbours import nearest_neighbours
 from milepost.llm.personal_data import KINDS, with_personal_data
 from milepost.llm.sharding import assign_shards
 from milepost.llm.tables import read_table
 from milepost.llm.token_counts import load_merges, with_token_counts
+from milepost.llm.toxicity import fit_toxicity, labelled_sentences, with_toxicity
+from milepost.operators.joins import lookup
 from milepost.storage.scratch import pin
 
 SHARDS = 8
 STANDARD_MIX = Mix(lambda sources: list(islice(cycle((5, 2, 1)), len(sources))), shards=SHARDS)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+TOXIC_FROM = 0.3
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +37,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by dictionaries from two thirds of the corpus; a third is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", "text", "lang", _in_fold(1, of=3).alias("held_out"))
+    return with_language(docs, fit_dictionaries(docs.where(~F.col("held_out")))).select(
+        "doc_id",
+        "held_out",
+        "lang_pred",
+        F.col("lang_margin").alias("score"),
+        F.col("lang_rejected").alias("rejected"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 on five-word shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat the benchmark, and from which items."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -43,6 +68,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation with its roles repaired, rendered as ChatML."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in shards of equal row counts, by source, language and size."""
     text = F.col("text").cast("binary")
@@ -100,5 +130,31 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from three quarters of the labels; a quarter is held out.
+
+    A document with contradictory labels counts as toxic.
+    """
+    held_out = _in_fold(2, of=4).alias("held_out")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    labels = pin(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    model = fit_toxicity(labelled_sentences(lookup(docs, labels, ["doc_id"], spread_by=["text"])))
+    score = F.col("toxicity").alias("score")
+    predicted = (score >= TOXIC_FROM).cast("int").alias("predicted")
+    return with_toxicity(docs, model).select("doc_id", held_out, score, predicted)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A stable split of the documents by id. One without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
 def _byte_count() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
