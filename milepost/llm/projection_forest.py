@@ -16,11 +16,13 @@ import numpy as np
 from milepost.llm.batches import offsets_of
 
 _SAMPLES_PER_SPLIT = 16
+# A leaf's number is its node's, plus this much for every earlier tree.
+_TREE_STRIDE = 2**48
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees, with nodes numbered from 1 as in a heap and leaves across all trees.
+    """Complete binary trees, with nodes numbered from 1 as in a heap.
 
     ``directions`` is by tree, level and coordinate, and ``medians`` by tree and node. Nodes too
     deep for the sample to tell split at their level's median instead.
@@ -64,7 +66,7 @@ class Forest:
             else:
                 splits = self.level_medians[:, level, None]
             nodes = 2 * nodes + (heights[:, level] > splits)
-        return nodes.T + (np.arange(trees) - 1) * 2**depth
+        return nodes.T + np.arange(trees) * _TREE_STRIDE
 
     def leaves_near(self, query: np.ndarray) -> Iterator[int]:
         """All trees' leaves, the most promising first, from one priority queue that they share."""
@@ -79,7 +81,7 @@ class Forest:
                 margin = heights[tree][level] - split
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (distance + margin * margin, tree, node ^ 1))
-            yield node + (tree - 1) * 2**depth
+            yield node + tree * _TREE_STRIDE
 
 
 def _on_sphere(vectors: np.ndarray, radius: float) -> np.ndarray:
