@@ -18,7 +18,7 @@ from milepost.llm.personal_data import KINDS, with_personal_data
 from milepost.llm.sharding import assign_shards
 from milepost.llm.tables import read_table
 from milepost.llm.token_counts import load_merges, with_token_counts
-from milepost.llm.toxicity import fit_toxicity, labelled_sentences, with_toxicity
+from milepost.llm.toxicity import fit_on_documents, with_toxicity
 from milepost.operators.joins import lookup
 from milepost.storage.scratch import pin
 
@@ -145,7 +145,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     labels = pin(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    model = fit_toxicity(labelled_sentences(lookup(docs, labels, ["doc_id"], spread_by=["text"])))
+    model = fit_on_documents(lookup(docs, labels, ["doc_id"], spread_by=["text"]))
     score = F.col("toxicity").alias("score")
     predicted = (score >= TOXIC_FROM).cast("int").alias("predicted")
     return with_toxicity(docs, model).select("doc_id", held_out, score, predicted)

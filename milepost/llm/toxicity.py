@@ -3,17 +3,18 @@
 The machine learns from labelled sentences. A sentence is as toxic as its worst word, so training
 alternates between fitting and asking which word that is (multiple-instance learning, after Andrews
 and others, 2002). The kernel is approximated on Nyström landmarks, which makes the fit linear.
-A document is as toxic as its worst sentence, so one insult in a long text is not averaged away.
+A text's score is a logistic function of its few worst words and its length, so a few insults in a
+long text are not averaged away, and one doubtful word among thousands does not condemn it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.llm.batches import run_bounds, with_text_results
+from milepost.llm.batches import list_array, matrix, run_bounds, with_text_results
 from milepost.llm.columns import letters_only
 from milepost.llm.sampling import bounded_sample
 from milepost.llm.string_kernel import SubsequenceKernel, with_insertions
@@ -22,42 +23,65 @@ from milepost.storage.scratch import pin
 
 # Up to 64 words of up to 64 characters; longer sentences are cut into several.
 _SENTENCE = r"(?:\S{1,64}+(?<![.!?])[ \t]){0,63}\S{1,64}"
-_CHANCE_OCCURRENCES = 3
-_STEEPNESS = 6
+_CHANCE_OCCURRENCES = 1
+_LEAST_EVIDENCE = 3
+_WORST_WORDS = 3
+_MARGIN_RANGE = (-2, 1)
+_CALIBRATION_PARTS = 4
+_PRIOR_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on the labelled sample, per label, and the machine's parameters."""
+    """The bounds on the labelled sample, per label, and the machine's parameters.
 
-    sample_documents: int = 2500
-    sample_sentences: int = 100_000
+    ``trusted_share`` of the toxic sentences, those with the worst words, are believed.
+    """
+
+    sample_documents: int = 2000
+    sample_sentences: int = 60_000
+    trusted_share: float = 0.98
     landmarks: int = 512
     decay: float = 0.6
-    penalty: float = 30.0
-    passes: int = 4
+    penalty: float = 10.0
+    passes: int = 3
     words_per_pass: int = 1500
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine: its landmarks' weighted kernel functions, summed into one table."""
+    """A fitted machine, its landmarks' kernel functions summed into one table, and its ``scale``.
+
+    The scale weighs a text's :meth:`profiles`. Until it is calibrated only the worst word counts.
+    """
 
     kernel: SubsequenceKernel
     expansion: np.ndarray
     bias: float
+    scale: tuple[float, ...] = (6.0, 0.0, 0.0, 0.0, 0.0)
 
     def margins(self, words: np.ndarray) -> np.ndarray:
         """The decision value of each word; positive means toxic."""
         return self.kernel.evaluate(self.expansion, words) + self.bias
 
-    def scores(self, texts: pa.StringArray) -> np.ndarray:
-        """From 0 to 1, and one half where a text's worst word is on the decision boundary."""
+    def profiles(self, texts: pa.StringArray) -> np.ndarray:
+        """Per text: its three greatest margins, the log of its length, and 1 if it has a word."""
         words, owners, used = self.kernel.words_of(texts)
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, owners, self.margins(words)[used])
-        return (1 + np.tanh(_STEEPNESS * worst / 2)) / 2
+        margins, columns = self.margins(words).clip(*_MARGIN_RANGE)[used], []
+        for _ in range(_WORST_WORDS):
+            worst = np.full(len(texts), float(_MARGIN_RANGE[0]))
+            np.maximum.at(worst, owners, margins)
+            holders = np.flatnonzero(margins == worst[owners])
+            margins[holders[np.unique(owners[holders], return_index=True)[1]]] = -np.inf
+            columns.append(worst)
+        lengths = np.bincount(owners, minlength=len(texts))
+        return np.column_stack([*columns, np.log1p(lengths), lengths > 0])
+
+    def scores(self, texts: pa.StringArray) -> np.ndarray:
+        """The chance that each text is toxic."""
+        profiles = self.profiles(texts)
+        return _logistic(profiles @ self.scale) * profiles[:, -1]
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -69,35 +93,43 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return with_text_results(docs, text, "toxicity double", lambda texts: [model.scores(texts)])
 
 
-def labelled_sentences(labelled: DataFrame, training: Training = Training()) -> DataFrame:
-    """Turn a sample of labelled documents (``text``, ``toxic``) into labelled sentences.
+def fit_on_documents(labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
+    """Fit on a bounded sample of labelled documents (``text``, ``toxic`` as 0/1 or boolean).
 
-    Every sentence of a clean document is clean. Most sentences of a toxic one are harmless too, so
-    only those are toxic whose most telling four characters come near the document's most telling:
-    frequent in toxic documents and rare in clean ones. The others are left out.
+    The sentences of three quarters of them train the machine, and the rest calibrate its scale.
+    Repeated rows count once, and those with a null not at all.
     """
-    documents = bounded_sample(_labelled(labelled), "toxic", training.sample_documents)
-    cut = F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0)).alias("text")
-    sentences = documents.select(F.xxhash64("text").alias("document"), "toxic", cut)
-    sentences = pin(sentences.groupBy("text", "toxic").agg(F.min("document").alias("document")))
+    sample = bounded_sample(_labelled(labelled), "toxic", training.sample_documents)
+    sample = pin(sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism))
+    calibrates = F.pmod(F.hash("text"), F.lit(_CALIBRATION_PARTS)) == 0
+    model = fit_on_sentences(labelled_sentences(sample.where(~calibrates)), training)
+    return _calibrated(model, sample.where(calibrates))
 
-    spaced = letters_only(F.concat(F.lit(" "), "text", F.lit(" ")))
-    quadruples = F.array_distinct(F.regexp_extract_all(spaced, F.lit(r"(?=(.\S\S.))")))
-    grams = sentences.withColumn("gram", F.explode(quadruples))
+
+def labelled_sentences(documents: DataFrame) -> DataFrame:
+    """Pass the labels of documents (``text``, boolean ``toxic``) on to their sentences.
+
+    Every sentence of a clean document is clean. Most sentences of a toxic one are harmless too, so
+    only those are toxic whose most telling five characters come near the document's most telling:
+    found in many toxic documents and few clean ones. The others are left out.
+    """
     toxic, clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
-    odds = sentences.agg((toxic + 1) / (clean + 1)).first()[0]
+    odds = documents.agg((toxic + 1) / (clean + 1)).first()[0]
     evidence = (toxic / (odds * clean + _CHANCE_OCCURRENCES)).alias("evidence")
-    telling = pin(grams.groupBy("gram").agg(evidence).where(F.col("evidence") >= 1))
+    telling = _with_grams(documents).groupBy("gram").agg(evidence)
+    telling = pin(telling.where(F.col("evidence") >= _LEAST_EVIDENCE))
 
-    suspects = lookup(grams.where("toxic"), telling, ["gram"], spread_by=["text"])
-    suspects = suspects.groupBy("document", "text", "toxic").agg(F.max("evidence").alias("evidence"))
+    cut = F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0)).alias("sentence")
+    sentences = documents.select(F.xxhash64("text"), "toxic", cut).toDF("document", "toxic", "text")
+    suspects = lookup(_with_grams(sentences.where("toxic")), telling, ["gram"], spread_by=["text"])
+    suspects = suspects.groupBy(*sentences.columns).agg(F.max("evidence").alias("evidence"))
     strongest = F.max("evidence").over(Window.partitionBy("document"))
-    insults = suspects.withColumn("stands_out", 2 * F.col("evidence") >= strongest).where("stands_out")
+    insults = suspects.withColumn("bar", strongest / 2).where(F.col("evidence") >= F.col("bar"))
     harmless = sentences.where(~F.col("toxic"))
     return pin(insults.select("text", "toxic").union(harmless.select("text", "toxic")))
 
 
-def fit_toxicity(sentences: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_on_sentences(sentences: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit the machine on a bounded sample of sentences (``text``, ``toxic`` as 0/1 or boolean).
 
     Repeated rows count once, and those with a null not at all. If no toxic sentence has a word
@@ -111,16 +143,19 @@ def fit_toxicity(sentences: DataFrame, training: Training = Training()) -> Toxic
     accused, in_toxic = owners[is_toxic[owners]], used[is_toxic[owners]]
     toxic_uses = np.bincount(in_toxic, minlength=len(words))
     clean_uses = np.bincount(used, minlength=len(words)) - toxic_uses
-    if not toxic_uses.any() or not clean_uses.any():
+    # A word that toxic sentences use far more than clean ones is no example of a harmless word.
+    clean = np.flatnonzero(2 * clean_uses > toxic_uses)
+    if not toxic_uses.any() or not len(clean):
         return ToxicityModel(kernel, kernel.expansion(words[:0], []), 1 if toxic_uses.any() else -1)
 
-    chance = np.random.default_rng(training.seed)
-    clean, step = np.flatnonzero(clean_uses), training.words_per_pass
+    chance, step = np.random.default_rng(training.seed), training.words_per_pass
     margins = _first_guess(kernel, words, toxic_uses, clean_uses)
     negatives = chance.permutation(clean)[:step]
     for _ in range(training.passes):
         by_margin = np.lexsort((-margins[in_toxic], accused))
         worst_words = in_toxic[by_margin][run_bounds(accused[by_margin])[:-1]]
+        doubted = np.quantile(margins[worst_words], 1 - training.trusted_share)
+        worst_words = worst_words[margins[worst_words] >= doubted]
         hardest = clean[np.argsort(-margins[clean], kind="stable")[:step]]
         negatives = np.concatenate([hardest, np.setdiff1d(negatives, hardest)])
         insults = words[chance.choice(worst_words, step)]
@@ -134,6 +169,39 @@ def _labelled(rows: DataFrame) -> DataFrame:
     return rows.select(text.alias("text"), toxic).dropna()
 
 
+def _with_grams(rows: DataFrame) -> DataFrame:
+    """A row for each distinct ``gram`` of five characters in the words of a text, ends included."""
+    spaced = letters_only(F.concat(F.lit(" "), "text", F.lit(" ")))
+    grams = F.regexp_extract_all(spaced, F.lit(r"(?=(.\S{3}.))"))
+    return rows.withColumn("gram", F.explode(F.array_distinct(grams)))
+
+
+def _calibrated(model: ToxicityModel, unseen: DataFrame) -> ToxicityModel:
+    """Refit the scale by logistic regression, held near the present one where data is scarce."""
+
+    def profile(texts: pa.StringArray) -> list[pa.Array]:
+        bounds = np.arange(len(texts) + 1) * len(model.scale)
+        return [list_array(model.profiles(texts).ravel(), bounds)]
+
+    profiled = with_text_results(unseen, "text", "profile array<double>", profile)
+    examples = profiled.select("profile", "toxic").toArrow()
+    is_toxic = examples["toxic"].to_numpy()
+    if is_toxic.all() or not is_toxic.any():
+        return model
+    profiles, scale = matrix(examples["profile"].combine_chunks()), np.zeros(len(model.scale))
+    for _ in range(25):
+        chances = _logistic(profiles @ scale)
+        slope = (chances - is_toxic) @ profiles + _PRIOR_WEIGHT * (scale - model.scale)
+        curvature = profiles.T * (chances * (1 - chances)) @ profiles
+        scale -= np.linalg.solve(curvature + _PRIOR_WEIGHT * np.eye(len(scale)), slope)
+    # Rounding hides the order in which the examples arrived.
+    return replace(model, scale=tuple(scale.round(6).tolist()))
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
+
+
 def _first_guess(
     kernel: SubsequenceKernel, words: np.ndarray, toxic_uses: np.ndarray, clean_uses: np.ndarray
 ) -> np.ndarray:
