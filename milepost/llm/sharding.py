@@ -38,21 +38,19 @@ def assign_shards(
         raise ValueError("needs at least one shard, and 1 to 63 bits over all dimensions")
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     load = F.lit(1) if weight is None else F.greatest(weight, F.lit(1))
-    described = docs.select(
-        whole_row(),
-        load.cast("long"),
-        F.xxhash64(*tiebreak, *dimensions, load),
-        F.monotonically_increasing_id(),
-        *dimensions,
-    )
-    rows = cells = pin(described.toDF("row", "load", "tie", "repeat", *axes))
-    count, total = rows.agg(F.count("*"), F.sum("load")).first()
+    tie = F.xxhash64(*tiebreak, *dimensions, load)
+    described = docs.select(whole_row(), load.cast("long"), tie, *dimensions)
+    rows = described.toDF("row", "load", "tie", *axes)
+    metadata = pin(rows.select("load", *axes))
+    count, total = metadata.agg(F.count("*"), F.sum("load")).first()
     for axis in axes:
-        scale = _cells_by_rank(rows.select(axis), count, bits)
-        cells = lookup(cells, scale, [axis], "left", spread_by=["repeat"])
-        cells = cells.withColumn(axis, F.coalesce("cell", F.lit(0))).drop("cell")
+        scale = _cells_by_rank(metadata.select(axis), count, bits)
+        rows = lookup(rows, scale, [axis], "left", spread_by=["tie"])
+        rows = rows.withColumn(axis, F.coalesce("cell", F.lit(0))).drop("cell")
 
-    placed = with_hilbert_index(cells, axes, bits, "curve_index")
+    # Stored, because a filter pushed through the curve's projections would grow exponentially.
+    indexed = with_hilbert_index(rows, axes, bits, "curve_index")
+    placed = pin(indexed.withColumn("repeat", F.monotonically_increasing_id()))
     along_curve = Ordering.fit(placed, ["curve_index", "tie", "repeat"])
     loaded = along_curve.with_running_sum(placed, "upto", F.col("load"))
     shard = _part_of_middle(F.col("upto"), F.col("load"), total or 1, shards).cast("int")
