@@ -48,8 +48,7 @@ def assign_shards(
         rows = lookup(rows, scale, [axis], "left", spread_by=["tie"])
         rows = rows.withColumn(axis, F.coalesce("cell", F.lit(0))).drop("cell")
 
-    # Stored, because a filter pushed through the curve's projections would grow exponentially.
-    indexed = with_hilbert_index(rows, axes, bits, "curve_index")
+    indexed = rows.withColumn("curve_index", hilbert_index(axes, bits)).drop(*axes)
     placed = pin(indexed.withColumn("repeat", F.monotonically_increasing_id()))
     along_curve = Ordering.fit(placed, ["curve_index", "tie", "repeat"])
     loaded = along_curve.with_running_sum(placed, "upto", F.col("load"))
@@ -76,32 +75,35 @@ def file_ranges(stored: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return stored.groupBy(file).agg(F.count("*").alias("n_rows"), *ranges)
 
 
-def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int, name: str) -> DataFrame:
-    """Replace integer coordinates below ``2 ** bits`` by their place on the Hilbert curve.
+def hilbert_index(axes: Sequence[str], bits: int) -> Column:
+    """The place on the Hilbert curve of a cell with integer coordinates below ``2 ** bits``.
 
-    This is the transform of Skilling, "Programming the Hilbert curve" (2004), unrolled into one
-    projection per bit and axis, so that it runs as generated code.
+    This is the transform of Skilling, "Programming the Hilbert curve" (2004), as two folds over
+    the digits of all coordinates, most significant first.
     """
-    first = F.col(axes[0])
-    for bit in range(bits - 1, 0, -1):
-        below = 2**bit - 1
-        for axis in axes:
-            reflects = F.getbit(axis, F.lit(bit)) == 1
-            swapped = first.bitwiseXOR(F.col(axis)).bitwiseAND(below)
-            turned = {axis: F.col(axis).bitwiseXOR(F.when(reflects, 0).otherwise(swapped))}
-            turned[axes[0]] = first.bitwiseXOR(F.when(reflects, below).otherwise(swapped))
-            cells = cells.withColumns(turned)
-
-    digits = [
-        F.shiftleft(F.getbit(axis, F.lit(bit)).cast("long"), bit * len(axes) + place)
-        for bit in range(bits)
-        for place, axis in enumerate(reversed(axes))
-    ]
-    # The interleaved bits are the index's Gray code, which a prefix XOR decodes.
-    cells = cells.withColumn(name, sum(digits))
-    for doubling in range(len(digits).bit_length()):
-        cells = cells.withColumn(name, F.col(name).bitwiseXOR(F.shiftright(name, 2**doubling)))
-    return cells.drop(*axes)
+    digits = F.lit([[2**bit, axis] for bit in reversed(range(bits)) for axis in range(len(axes))])
+
+    def is_set(cell: Column, digit: Column) -> Column:
+        return F.get(cell, digit[1].cast("int")).bitwiseAND(digit[0]) != 0
+
+    def turned(cell: Column, digit: Column) -> Column:
+        """Mirror the first axis's lower bits if the digit is set, else swap them with its own."""
+        below, axis = digit[0] - 1, digit[1].cast("int")
+        swap = cell[0].bitwiseXOR(F.get(cell, axis)).bitwiseAND(below)
+        mirrored, swapped = _flipped(cell, below, 0), _flipped(cell, swap, 0, axis)
+        return F.when(is_set(cell, digit), mirrored).otherwise(swapped)
+
+    def gray_decoded(cell: Column) -> Column:
+        def extended(index: Column, digit: Column) -> Column:
+            return 2 * index + (index % 2).bitwiseXOR(is_set(cell, digit).cast("long"))
+
+        return F.aggregate(digits, F.lit(0).cast("long"), extended)
+
+    return F.aggregate(digits, F.array(*axes).cast("array<long>"), turned, gray_decoded)
+
+
+def _flipped(cell: Column, mask: Column, *axes: Column | int) -> Column:
+    return F.transform(cell, lambda x, axis: F.when(axis.isin(*axes), x.bitwiseXOR(mask)).otherwise(x))
 
 
 def _cells_by_rank(values: DataFrame, count: int, bits: int) -> DataFrame:
