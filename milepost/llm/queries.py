@@ -28,6 +28,39 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 TOXIC_FROM = 0.3
 
+# What :func:`benchmark_contamination` returns, as DuckDB SQL.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
+), windows AS (
+    SELECT id AS item_id, words[start:start + 9] AS run
+    FROM texts, range(1, greatest(len(words) - 8, 2)) AS starts(start)
+    WHERE is_item AND len(words) > 0
+), runs AS (
+    SELECT id, start, list(word) OVER (PARTITION BY id ORDER BY start
+                                       ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS start
+          FROM texts WHERE NOT is_item)
+), hits AS (
+    SELECT id, item_id, unnest(range(start, start + len(run))) AS place
+    FROM (SELECT id, start, ahead[:length] AS run
+          FROM runs, (SELECT DISTINCT len(run) AS length FROM windows))
+    JOIN windows USING (run)
+)
+SELECT id AS doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit,
+       count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), ''))
+           AS items_sha256,
+       count(place) > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (id)
+WHERE NOT is_item
+GROUP BY id, len(words)
+"""
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix weighing the sources 5, 2, 1 in turn takes of each document."""
