@@ -7,7 +7,9 @@ part of one pass.
 from collections.abc import Iterator
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,24 +59,33 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each bounded run of edges by edges from its nodes to the least that they reach."""
     while run := list(islice(batches, _BATCHES_PER_MERGE)):
-        edges, parents = pa.Table.from_batches(run), {}
-        for ends in zip(_hashable(edges["src"]), _hashable(edges["dst"])):
-            lesser, greater = sorted(_root(parents, node) for node in ends)
-            parents[greater] = lesser
-        roots = [_root(parents, node) for node in parents]
-        yield pa.record_batch([list(parents), roots], edges.schema)
-
-
-def _hashable(nodes: pa.ChunkedArray) -> list:
-    values = nodes.to_pylist()
-    return [tuple(node.values()) for node in values] if pa.types.is_struct(nodes.type) else values
-
-
-def _root(parents: dict, node: object) -> object:
-    while parents.setdefault(node, node) != node:
-        parents[node] = parents[parents[node]]
-        node = parents[node]
-    return node
+        src, dst = pa.concat_batches(run).columns
+        nodes, ends = _numbered(pa.concat_arrays([src, dst.cast(src.type)]))
+        roots = _least_reachable(*np.split(ends, 2), len(nodes))
+        yield pa.record_batch({"src": nodes, "dst": nodes.take(roots)})
+
+
+def _numbered(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values in ascending order, and each value's place among them."""
+    is_struct = pa.types.is_struct(values.type)
+    table = pa.RecordBatch.from_struct_array(values) if is_struct else pa.record_batch({"n": values})
+    order = pc.sort_indices(table, [(name, "ascending") for name in table.column_names])
+    ordered, fields = values.take(order), table.take(order).columns
+    differs = np.any([pc.not_equal(field[1:], field[:-1]) for field in fields], axis=0)
+    is_first, places = np.concatenate([[True], differs]), np.empty(len(values), np.int64)
+    places[order.to_numpy()] = is_first.cumsum() - 1
+    return ordered.filter(is_first), places
+
+
+def _least_reachable(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
+    """Hang each root under its least neighbouring root and flatten, until no edge joins two."""
+    roots = np.arange(count)
+    while (apart := roots[src] != roots[dst]).any():
+        src, dst = roots[src[apart]], roots[dst[apart]]
+        np.minimum.at(roots, np.maximum(src, dst), np.minimum(src, dst))
+        while (roots != (higher := roots[roots])).any():
+            roots = higher
+    return roots
 
 
 def _peel_cycles(edges: DataFrame) -> list[DataFrame]:

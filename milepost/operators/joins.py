@@ -26,20 +26,40 @@ class LookupTable:
         self._on = list(on)
         # A wide row counts as several, so long texts and lists cannot slip under the limit.
         weight = F.ceil(F.octet_length(F.to_json(F.struct("*"))) / _BYTES_PER_ROW)
-        self._size = table.agg(F.sum(weight)).first()[0] or 0
+        limit = tuning(table.sparkSession, BROADCAST_ROWS)
+        head = table.select(weight.alias("weight")).limit(limit + 1)
+        self._size = head.agg(F.sum("weight")).first()[0] or 0
+        self.is_small = self._size <= limit
+        if not self.is_small:
+            self._size = max(self._size, table.count())
 
     def join_to(
         self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = ("vin", "ping_time")
     ) -> DataFrame:
         """Join (inner, left, semi or anti) a batch or a stream; ``spread_by`` picks the salts."""
         spark = rows.sparkSession
-        if self._size <= tuning(spark, BROADCAST_ROWS):
+        if self.is_small:
             return rows.join(F.broadcast(self._table), self._on, how)
         salts = min(shuffle_partitions(spark), _MOST_SALTS, 1 + _MOST_SALTED_ROWS // self._size)
         salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
         repeated = self._table.withColumn("salt", F.explode(F.lit(list(range(salts)))))
         return salted.join(repeated.hint("merge"), [*self._on, "salt"], how).drop("salt")
 
+    def join_to_batch(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a few pings. A large table is first narrowed to their keys, and not shuffled."""
+        if self.is_small:
+            return self.join_to(rows, how)
+        return lookup(rows, keys_in(rows, self._on).narrow(self._table), self._on, how)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Of rows that have each key a few times at most, those with a key in this table."""
+        return self.join_to(rows, "left_semi", spread_by=self._on).select(rows.columns)
+
+
+def keys_in(rows: DataFrame, keys: Sequence[str] = ("vin",)) -> LookupTable:
+    """The keys that occur in some rows, to :meth:`LookupTable.narrow` larger tables to."""
+    return LookupTable(rows.select(*keys).distinct(), keys)
+
 
 def lookup(
     rows: DataFrame,
