@@ -42,7 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's place in shards of equal bytes, clustered by source, language and size."""
+    """Place each document in shards of equal bytes, clustered by source, language and size."""
     size = F.octet_length("text") + 1
     return assign_shards(docs, ["source", "lang", size], SHARDS, size, tiebreak=["doc_id", "text"])
 

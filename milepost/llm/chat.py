@@ -3,7 +3,7 @@
 A legal conversation has an optional system turn, then user and assistant in turn, and ends with
 the assistant; a tool may answer the assistant. Each turn is kept, relabelled or merged into the
 one before it, after any empty turns that have to be inserted. Dynamic programming over this
-automaton picks the cheapest repair, and of equal ones the one that leaves earlier turns as they are.
+automaton picks the cheapest repair, and of equal ones the one that leaves earlier turns alone.
 
 A conversation that is too long for a task is cut into parts. Each part is reduced to the cost of
 getting from any state to any other, the same search runs over these summaries, and the parts are
@@ -202,7 +202,8 @@ def _routed_parts(turns: DataFrame, moves: dict[str, Choices], part_bytes: int)
     roles = parts.select("key", "part", "roles")
     summaries = _per_row(roles, ["key", "part"], partial(_summarise, moves), _SUMMARY)
     in_order = F.sort_array(F.collect_list(F.struct("part", "crossings"))).alias("parts")
-    routes = _per_row(summaries.groupBy("key").agg(in_order), ["key"], partial(_route, moves), _ROUTE)
+    chains = summaries.groupBy("key").agg(in_order)
+    routes = _per_row(chains, ["key"], partial(_route, moves), _ROUTE)
     return parts.join(routes.select("key", F.inline("route")), ["key", "part"])
 
 
@@ -238,7 +239,7 @@ def _render(moves: dict[str, Choices], template: Template, part: dict) -> dict:
             markup = template.joiner
         else:
             opened = [*move.inserted, move.state]
-            openings = ["" if role == END else template.opening.format(role=role) for role in opened]
+            openings = [template.opening.format(role=role) * (role != END) for role in opened]
             markup = template.closing * (state != START) + template.closing.join(openings)
             roles += [role for role in opened if role != END]
         pieces += markup, text
@@ -265,7 +266,8 @@ def _per_row(
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = pa.RecordBatch.from_pylist(list(map(compute, batch.to_pylist())), arrow_schema)
-            yield pa.record_batch(batch.select(kept).columns + results.columns, [*kept, *added.names])
+            results = list(map(compute, batch.to_pylist()))
+            columns = pa.RecordBatch.from_pylist(results, arrow_schema).columns
+            yield pa.record_batch(batch.select(kept).columns + columns, [*kept, *added.names])
 
     return rows.mapInArrow(each_batch, StructType([*rows.select(*kept).schema, *added]))

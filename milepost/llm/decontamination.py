@@ -65,7 +65,8 @@ def without_contaminated_spans(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """All rows, with the words that :func:`find_contamination` hits cut out of their texts."""
-    checked = find_contamination(docs.select(whole_row(), "doc_id", "text"), benchmark, window_words)
+    packed = docs.select(whole_row(), "doc_id", "text")
+    checked = find_contamination(packed, benchmark, window_words)
     between_hits = F.zip_with(
         F.array_prepend("hit_spans.end", 0),
         F.array_append("hit_spans.start", F.col("n_words").cast("int")),

@@ -167,7 +167,8 @@ def _screen(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterat
             involved = np.flatnonzero(plausible.sum(axis=1) > 1)
             if not len(involved):
                 continue
-            pairs = plausible[np.ix_(involved, involved)] & _meet_first(batch.take(start + involved))
+            members = batch.take(start + involved)
+            pairs = plausible[np.ix_(involved, involved)] & _meet_first(members)
             labels = first_reachable(pairs)
             for label in np.unique(labels[pairs.any(axis=1)]):
                 group = np.flatnonzero(labels == label)
@@ -203,7 +204,8 @@ def _verify(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterat
         ids, copies = batch["set_id"].to_numpy(), batch["copies"].to_numpy()
         firsts, n_links = ids.copy(), np.zeros(len(ids), np.int64)
         for start, end in pairwise(bounds):
-            shared = intersections(*shingle_hashes(batch["text"][start:end], settings.shingle_words))
+            texts = batch["text"][start:end]
+            shared = intersections(*shingle_hashes(texts, settings.shingle_words))
             sizes = shared.diagonal().astype(np.int64)
             union = sizes[:, None] + sizes - shared
             bits = np.frombuffer(b"".join(batch["partners"][start:end].to_pylist()), np.uint8)

@@ -33,9 +33,10 @@ def fit_dictionaries(
     null ``lang`` or without a letter not at all. More than 256 languages are refused.
     """
     usable = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    cut = F.regexp_extract_all(letters_only(F.col("text")), F.lit(f".{{1,{_EXCERPT_CHARACTERS}}}"), 0)
+    excerpt = F.lit(f".{{1,{_EXCERPT_CHARACTERS}}}")
+    cut = F.array_distinct(F.regexp_extract_all(letters_only(F.col("text")), excerpt, 0))
     excerpts = bounded_sample(usable, "lang", sample_rows).select(
-        "lang", F.xxhash64("text").alias("origin"), F.explode(F.array_distinct(cut)).alias("excerpt")
+        "lang", F.xxhash64("text").alias("origin"), F.explode(cut).alias("excerpt")
     )
     shuffled = F.xxhash64("excerpt")
     turn = F.row_number().over(Window.partitionBy("lang", "origin").orderBy(shuffled))

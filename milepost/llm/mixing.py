@@ -104,7 +104,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     mixed = mix_sources(docs.select(whole_row(), "doc_id", "source"), mix, _words("row.text"))
     repeated = mixed.withColumn("epoch", F.explode(F.array_distinct("pieces.epoch")))
-    text, pieces = F.col("row.text"), F.filter("pieces", lambda piece: piece.epoch == F.col("epoch"))
+    text, pieces = F.col("row.text"), F.filter("pieces", lambda p: p.epoch == F.col("epoch"))
     is_whole = _tokens_in(pieces) == F.col("size")
     kept = F.when(is_whole, text).otherwise(only_words(text, WHITE_SPACE, pieces))
     return unpacked(repeated.withColumn("row", F.col("row").withField("text", kept)))

@@ -64,7 +64,8 @@ def nearest_neighbours(
     by_id = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     eligible = _usable(vectors).withColumn("copy", by_id)
     eligible = eligible.where(F.col("copy") <= settings.neighbours + 1)
-    stored = pin(eligible.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
+    ids = F.sort_array(F.collect_list("vec_id")).alias("ids")
+    stored = pin(eligible.groupBy("embedding").agg(ids))
     queries = pin(_usable(queries))
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     count, width, radius = stored.agg(
@@ -87,7 +88,8 @@ def nearest_neighbours(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    usable = vectors.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0))
+    has_length = F.exists("embedding", lambda x: x != 0)
+    usable = vectors.where(F.isnotnull("vec_id") & is_finite & has_length)
     vec_id = F.col("vec_id").cast("long").alias("vec_id")
     return usable.groupBy(vec_id).agg(F.min("embedding").alias("embedding"))
 
@@ -131,7 +133,7 @@ def _visits_udf(forest: Forest, budget: int):
 def _leaf_budget(
     forest: Forest, index: DataFrame, sample: pa.Table, settings: SearchSettings
 ) -> int:
-    """The fewest leaves per query, one per tree at least, that give the sample its target recall."""
+    """The fewest leaves per query, one per tree at least, that give the sample its recall."""
     queries, own_ids = _vectors(sample), sample["vec_id"].to_pylist()
     scanned = index.mapInArrow(
         partial(_brute_force, queries, settings.neighbours + 1),

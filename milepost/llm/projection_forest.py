@@ -72,7 +72,8 @@ class Forest:
         """All trees' leaves, the most promising first, from one priority queue that they share."""
         trees, depth, _ = self.directions.shape
         heights = (self.directions[:, :, :-1] @ (query / np.linalg.norm(query))).tolist()
-        fitted, median, level_median = self.medians.shape[1], self.medians.item, self.level_medians.item
+        median, level_median = self.medians.item, self.level_medians.item
+        fitted = self.medians.shape[1]
         queue = [(0.0, tree, 1) for tree in range(trees)]
         while queue:
             distance, tree, node = heapq.heappop(queue)

@@ -71,7 +71,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language by dictionaries from two thirds of the corpus; a third is held out."""
+    """Each document's language, learned from two thirds of the corpus; a third is held out."""
     docs = read_table(spark, data_dir, "documents")
     docs = docs.select("doc_id", "text", "lang", _in_fold(1, of=3).alias("held_out"))
     return with_language(docs, fit_dictionaries(docs.where(~F.col("held_out")))).select(

@@ -103,7 +103,8 @@ def hilbert_index(axes: Sequence[str], bits: int) -> Column:
 
 
 def _flipped(cell: Column, mask: Column, *axes: Column | int) -> Column:
-    return F.transform(cell, lambda x, axis: F.when(axis.isin(*axes), x.bitwiseXOR(mask)).otherwise(x))
+    """The cell with the mask's bits inverted on some axes."""
+    return F.transform(cell, lambda x, n: F.when(n.isin(*axes), x.bitwiseXOR(mask)).otherwise(x))
 
 
 def _cells_by_rank(values: DataFrame, count: int, bits: int) -> DataFrame:

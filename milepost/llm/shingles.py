@@ -19,7 +19,7 @@ _MATRIX_CELLS = 2**22
 
 
 def shingle_hashes(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all texts' shingles in order, repeats included, and each text's bounds."""
+    """The 64-bit hashes of all shingles in order, repeats included, and each text's bounds."""
     split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
     words, lengths = split.flatten().dictionary_encode(), pc.list_value_length(split).to_numpy()
     spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)

@@ -46,7 +46,8 @@ class SubsequenceKernel:
         A word longer than the window is read as overlapping windows.
         """
         split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-        tokens, owners = split.flatten().dictionary_encode(), pc.list_parent_indices(split).to_numpy()
+        tokens = split.flatten().dictionary_encode()
+        owners = pc.list_parent_indices(split).to_numpy()
         bare = pc.replace_substring_regex(tokens.dictionary, r"[^\pL\pN]+", "").dictionary_encode()
         spellings, used = bare.dictionary, bare.indices.to_numpy()[tokens.indices.to_numpy()]
 
@@ -100,7 +101,8 @@ class SubsequenceKernel:
             for start in range(0, len(alike), step):
                 rows = alike[start : start + step]
                 symbols = words[rows, :length].T.astype(np.int32, order="C")
-                codes = (symbols * _SYMBOLS**2)[first] + (symbols * _SYMBOLS)[second] + symbols[third]
+                leading, middle = symbols * _SYMBOLS**2, symbols * _SYMBOLS
+                codes = leading[first] + middle[second] + symbols[third]
                 yield rows, codes, weights, np.sqrt(self._self_similarity(symbols))
 
     def _self_similarity(self, symbols: np.ndarray) -> np.ndarray:
@@ -120,7 +122,8 @@ class SubsequenceKernel:
         text = pc.binary_join(list_array(spellings, [0, len(spellings)]), "")[0].as_py()
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         places, shared = np.searchsorted(self.alphabet, points), _SYMBOLS - _OWN_SYMBOLS - 2
-        symbols = 2 + np.where(self.alphabet[places] == points, places, _OWN_SYMBOLS + points % shared)
+        is_common = self.alphabet[places] == points
+        symbols = 2 + np.where(is_common, places, _OWN_SYMBOLS + points % shared)
 
         counts = (lengths > 0) - (np.minimum(_WINDOW - lengths, 0) // stride)
         sizes = np.repeat(np.minimum(lengths, _WINDOW), counts)

@@ -159,7 +159,8 @@ def fit_on_sentences(sentences: DataFrame, training: Training = Training()) -> T
         hardest = clean[np.argsort(-margins[clean], kind="stable")[:step]]
         negatives = np.concatenate([hardest, np.setdiff1d(negatives, hardest)])
         insults = words[chance.choice(worst_words, step)]
-        model = _fit_words(kernel, insults, words[negatives], clean_uses[negatives], training, chance)
+        harmless, uses = words[negatives], clean_uses[negatives]
+        model = _fit_words(kernel, insults, harmless, uses, training, chance)
         margins = model.margins(words)
     return model
 

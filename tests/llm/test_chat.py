@@ -35,7 +35,9 @@ def least_cost(roles, costs=RepairCosts()):
         def naming(letter):
             return costs.label if turns[0] is None else costs.relabel * (turns[0][0] != letter)
 
-        options = [costs.merge + naming(current) + align(turns[1:], shape, current)] if current else []
+        options = []
+        if current:
+            options.append(costs.merge + naming(current) + align(turns[1:], shape, current))
         if shape:
             options.append(naming(shape[0]) + align(turns[1:], shape[1:], shape[0]))
             options.append(costs.insert + align(turns, shape[1:], shape[0]))
@@ -82,7 +84,8 @@ def test_parts_of_long_conversations_join_up_to_the_uncut_repair(spark, either_j
     chance, roles = random.Random(0), ["user", "assistant", "system", "tool", None]
     turns = conversations(spark, [chance.choices(roles, k=length) for length in (2, 9, 40, 300)])
     texts, costs = defaultdict(str), defaultdict(int)
-    cut = values(format_conversations(turns, part_bytes=700), "conv_id", "part", "text", "repair_cost")
+    parts = format_conversations(turns, part_bytes=700)
+    cut = values(parts, "conv_id", "part", "text", "repair_cost")
     for conv_id, _, text, cost in cut:
         texts[conv_id] += text
         costs[conv_id] += cost
@@ -113,8 +116,9 @@ def test_odd_rows_have_defined_results(spark):
 def test_spans_mark_what_the_assistant_says(spark):
     rows = [(0, 0, "user", "😀?"), (0, 1, "assistant", "é"), (0, 2, "gpt", "more")]
     (row,) = records(format_conversations(frame(spark, rows, TURNS)))
-    assert row["text"] == "<|im_start|>user\n😀?<|im_end|>\n<|im_start|>assistant\né\n\nmore<|im_end|>\n"
-    assert [row["text"][span["start"] : span["end"]] for span in row["assistant_spans"]] == ["é", "more"]
+    text, spans = row["text"], row["assistant_spans"]
+    assert text == "<|im_start|>user\n😀?<|im_end|>\n<|im_start|>assistant\né\n\nmore<|im_end|>\n"
+    assert [text[span["start"] : span["end"]] for span in spans] == ["é", "more"]
 
 
 def test_the_stored_conversations_become_legal_and_keep_every_turn(spark, small_dir):

@@ -13,7 +13,7 @@ from tests.llm.corpus import assert_decoys_survive, documents, edited, prose, wi
 
 DECOYS = ("lang_pred", "key", "n_hit", "size", "epoch")
 QUESTION = prose("question", 15)
-CLEAN = [(n, prose(n, 120, ("ka", "el")[n % 2]), ("ka", "el")[n % 2], "abc"[n % 3]) for n in range(36)]
+CLEAN = [(n, prose(n, 120, lang), lang, "abc"[n % 3]) for n, lang in enumerate(["ka", "el"] * 18)]
 ODD = [(None, prose("no id", 80), "ka", "a"), (40, prose("long", 3_000), None, "a"), CLEAN[5]]
 JUNK = [(50, None), (51, "", "ka", "a"), (52, "12 34", "ka", "a"), (53, "жжж шшш", None, "a")]
 COPIES = [(60, *CLEAN[0][1:]), (61, edited(CLEAN[2][1], 0, 1), "ka", "b")]

@@ -63,7 +63,8 @@ def docs(spark):
 
 
 def findings(checked):
-    return values(checked, "doc_id", "n_words", "n_hit", "hit_spans.start", "hit_spans.end", "item_ids")
+    spans = "hit_spans.start", "hit_spans.end"
+    return values(checked, "doc_id", "n_words", "n_hit", *spans, "item_ids")
 
 
 def test_hits_spans_and_items(docs, benchmark, either_join):

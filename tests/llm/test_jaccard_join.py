@@ -86,7 +86,8 @@ def test_odd_rows_have_defined_classes(spark):
 
 def test_one_row_of_each_class_stays(spark, either_join):
     kept = records(without_near_duplicates(with_decoys(documents(spark, ODD_ROWS), "key")))
-    assert {(row["doc_id"], row["text"]) for row in kept} == {ODD_ROWS[n] for n in (0, 2, 4, 6, 7, 9)}
+    expected = {ODD_ROWS[n] for n in (0, 2, 4, 6, 7, 9)}
+    assert {(row["doc_id"], row["text"]) for row in kept} == expected
     assert len(kept) == 6
     assert_decoys_survive(kept, "key")
 

@@ -31,7 +31,8 @@ def test_unseen_texts_of_any_length_are_identified(spark, dictionaries):
 
 def test_the_whole_text_decides_not_its_beginning(spark, dictionaries):
     text = f"{prose('start', 2_000, 'ka')} {prose('rest', 9_000, 'el')}"
-    assert values(with_language(documents(spark, [(1, text)]), dictionaries), "lang_pred") == [("el",)]
+    judged = with_language(documents(spark, [(1, text)]), dictionaries)
+    assert values(judged, "lang_pred") == [("el",)]
 
 
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, dictionaries):

@@ -70,7 +70,8 @@ def test_plain_identifiers_are_those_of_the_plain_patterns(text):
 @pytest.mark.parametrize(("kind", "disguise"), DISGUISES)
 def test_a_disguise_maps_back_to_its_own_characters(kind, disguise):
     text = f"😀 ﬁve​ or six, then {disguise}, and so on"
-    assert [(span.kind, text[span.start : span.end]) for span in find_spans(text)] == [(kind, disguise)]
+    (span,) = find_spans(text)
+    assert (span.kind, text[span.start : span.end], span.disguised) == (kind, disguise, True)
 
 
 def test_ordinary_prose_is_left_alone():

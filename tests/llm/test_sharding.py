@@ -20,7 +20,8 @@ def assert_runs_of_the_curve(sharded):
     """Slots are gapless, and reading shard after shard follows the curve."""
     places = values(sharded, "shard", "slot", "curve_index")
     counts = Counter(shard for shard, _, _ in places)
-    assert [place[:2] for place in places] == [(s, slot) for s in counts for slot in range(counts[s])]
+    gapless = [(shard, slot) for shard, count in counts.items() for slot in range(count)]
+    assert [place[:2] for place in places] == gapless
     assert all(one[2] <= other[2] for one, other in pairwise(places))
     return counts
 

@@ -62,7 +62,7 @@ def model(spark):
 
 @pytest.mark.parametrize(
     "insult",
-    ["BLORGFACE!", "b.l.o.r.g.f.a.c.e", "d i m w u z z l e", "dimwxuzzle", "quiibnock", "blo1rgfa-ce"],
+    "BLORGFACE!,b.l.o.r.g.f.a.c.e,d i m w u z z l e,dimwxuzzle,quiibnock,blo1rgfa-ce".split(","),
 )
 def test_gapped_and_padded_insults_are_caught(model, insult):
     clean, toxic = model.scores(pa.array([prose("new", 300), f"{prose('new', 300)} {insult}"]))
@@ -86,7 +86,8 @@ def test_the_insulting_sentences_of_toxic_documents_get_the_label(spark):
     clean = [(f"{prose(n, 60)}. {prose(-n, 60)}.", False) for n in range(1, 90)]
     toxic = [(f"{prose(n + 0.5, 9)}. You blorgface {n}!\n{prose(n, 5)}", True) for n in range(12)]
     sentences = labelled_sentences(frame(spark, clean + toxic, LABELLED))
-    assert set(values(sentences.where("toxic"))) == {(f"You blorgface {n}!", True) for n in range(12)}
+    insults = {text for text, _ in values(sentences.where("toxic"))}
+    assert insults == {f"You blorgface {n}!" for n in range(12)}
     assert sentences.where("not toxic").count() == 2 * len(clean)
 
 
