@@ -1,126 +1,217 @@
 """Map matching: the most likely roads behind noisy positions.
 
 A hidden Markov model in the manner of Newson and Krumm (2009). A fix may be on any road within
-reach, the nearer the likelier. Staying on a road is free, turning where two roads meet costs a
-little, and jumping between roads that do not meet costs much.
+reach, in any direction that the road allows: the nearer the likelier, unless the vehicle has just
+moved the other way. Staying on a road is free, turning into one that starts where it ends costs a
+little, and any other change costs much. Such a jump is afterwards filled with the shortest route.
+
+A long track is decoded in pieces, without changing the result. Each piece is reduced to the cost
+from any first to any last road, the same search over these costs picks the ends of every piece,
+and the pieces are then decoded between their ends.
 """
 
 import math
+from collections.abc import Sequence
 from itertools import groupby
-from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost import rules
 from milepost.functions.clock import MICROS, floor_div, seconds_between
-from milepost.operators.roads import ROAD, beside_roads
-from milepost.operators.tracks import Tracks
+from milepost.functions.geo import flat_miles, flat_offset, point
+from milepost.operators.joins import keys_in, lookup
+from milepost.operators.roads import beside_roads, directed_roads, road_segments
+from milepost.operators.routing import PAIR, shortest_routes
+from milepost.operators.tracks import FIX_KEY, Tracks
 from milepost.storage.scratch import pin
 
 # Real roads bend away from the straight line between two cities, which counts as noise too.
 NOISE_MILES = 0.1
 REACH_MILES = 0.6
-TURN_COST = 2.0
-JUMP_COST = 20.0
 FIXES_PER_PIECE = 5_000
-OVERLAP_FIXES = 50
+
+# Costs are integers, so that their sums do not depend on where a track is cut.
+_UNIT = 10**9
+TURN_COST = 2 * _UNIT
+JUMP_COST = 20 * _UNIT
+MOST_WRONG_WAY_COST = 3 * _UNIT
 
 _NO_WAY = (math.inf, -1)
+_PIECE = ["vin", "piece"]
+
+
+class Option(NamedTuple):
+    """A way to explain the fixes from ``start`` to ``end``: its first and last road, and cost."""
+
+    start: int
+    first_from: str
+    first_to: str
+    end: int
+    from_city: str
+    to_city: str
+    cost: int
 
 
 def match_roads(
     tracks: Tracks,
-    roads: DataFrame,
+    cities: DataFrame,
     reach_miles: float = REACH_MILES,
     piece_fixes: int = FIXES_PER_PIECE,
 ) -> DataFrame:
     """Each stretch that a vehicle drove on one road, numbered per vehicle by ``step_no``.
 
-    ``is_connected`` tells whether the stretch follows the one before without a long pause, and
-    on a road that shares a city with it. Fixes away from all roads belong to no stretch.
+    ``is_connected`` tells whether a stretch starts where the one before ended, without a long
+    pause. Roads that fill a jump have 0 ``fixes``; a jump remains only if the map has no route.
+    A run of fixes away from all roads is a row without a road or a number.
     """
-    matched = pin(_likeliest_roads(tracks, roads, reach_miles, piece_fixes))
-    steps = tracks.order.with_neighbours(matched, previous=["ping_time", *ROAD])
-    road, earlier_road = F.array(*ROAD), F.array("prev_city_a", "prev_city_b")
-    unbroken = seconds_between("prev_ping_time", "ping_time") < rules.TRIP_GAP_S
-    continues = F.coalesce(unbroken & (road == earlier_road), F.lit(False))
-    connects = F.coalesce(unbroken & F.arrays_overlap(road, earlier_road), F.lit(False))
-
-    runs = tracks.order.with_run_start(steps, "entered_at", ~continues)
-    stretches = runs.groupBy("vin", "entered_at", *ROAD).agg(
-        F.max("ping_time").alias("ping_time"),
-        F.count("*").alias("fixes"),
-        F.avg("off_miles").alias("mean_off_miles"),
-        F.min_by(connects, "ping_time").alias("is_connected"),
-    )
-    return tracks.order.with_row_number(pin(stretches), "step_no").select(
+    numbered = pin(tracks.order.with_row_number(tracks.legs(), "fix_no"))
+    options = pin(_options(numbered, road_segments(cities), reach_miles, piece_fixes))
+    matched = pin(_likeliest(options))
+    stretches = _with_jumps_filled(pin(_stretches(matched, tracks)), directed_roads(cities))
+    steps = tracks.order.with_running_sum(stretches, "steps", F.size("roads"))
+    driven = steps.select("*", F.posexplode("roads").alias("place", "road")).select(
         "vin",
-        "step_no",
-        *ROAD,
-        "entered_at",
-        F.col("ping_time").alias("left_at"),
-        "fixes",
-        "mean_off_miles",
-        "is_connected",
+        (F.col("steps") - F.size("roads") + F.col("place") + 1).alias("step_no"),
+        F.least("road.from_city", "road.to_city").alias("city_a"),
+        F.greatest("road.from_city", "road.to_city").alias("city_b"),
+        "road.*",
     )
+    off_road = _off_road(numbered.join(matched, FIX_KEY, "left_anti"), tracks)
+    return driven.unionByName(off_road, allowMissingColumns=True)
 
 
-def _likeliest_roads(
-    tracks: Tracks, roads: DataFrame, reach_miles: float, piece_fixes: int
-) -> DataFrame:
-    """One road per fix. Tracks are decoded in pieces that see a little of their neighbours."""
-    numbered = tracks.order.with_row_number(tracks.fixes, "fix_no")
-    first, own, last = (
-        floor_div(F.col("fix_no") + shift, piece_fixes)
-        for shift in (-OVERLAP_FIXES, 0, OVERLAP_FIXES)
+def viterbi(options: Sequence[Option]) -> tuple[list[int], list[int]]:
+    """For each of the time-sorted options, its least total cost and the option before it, or -1.
+
+    A step remembers only its cheapest way onto each road, to each city, and overall. So it costs
+    time in proportion to its options, not to their square, even at a large junction.
+    """
+    totals, came_from, cheapest, reached, last_end = [], [], (0, -1), {}, -math.inf
+    for start, group in groupby(enumerate(options), key=lambda entry: entry[1].start):
+        after_pause = start - last_end >= rules.TRIP_GAP_S * MICROS
+        jump = (cheapest[0] + (0 if after_pause else JUMP_COST), cheapest[1])
+        ways, reached, cheapest = reached, {}, _NO_WAY
+        for index, (_, first_from, first_to, last_end, from_city, to_city, cost) in group:
+            stay, turn = ways.get((first_from, first_to), _NO_WAY), ways.get(first_from, _NO_WAY)
+            total, origin = min(jump, stay, turn)
+            totals.append(total + cost)
+            came_from.append(origin)
+            for place, onward in (((from_city, to_city), 0), (to_city, TURN_COST)):
+                reached[place] = min(reached.get(place, _NO_WAY), (totals[-1] + onward, index))
+            cheapest = min(cheapest, (totals[-1], index))
+    return totals, came_from
+
+
+def _options(legs: DataFrame, roads: DataFrame, reach_miles: float, piece_fixes: int) -> DataFrame:
+    """An :class:`Option` for each fix, road in reach and direction that the road allows."""
+    ways = beside_roads(legs, roads, reach_miles).withColumn("from_city", F.explode("entrances"))
+    is_forwards = F.col("from_city") == F.col("city_a")
+    to_city = F.when(is_forwards, F.col("city_b")).otherwise(F.col("city_a"))
+    moved, along = flat_offset(point("prev_"), point()), flat_offset(point("a_"), point("b_"))
+    overlap = moved[0] * along[0] + moved[1] * along[1]
+    advance = F.try_divide(overlap, flat_miles(point("a_"), point("b_")))
+    advance = F.when(F.col("leg_s") < rules.TRIP_GAP_S, advance)
+    off_cost, wrong_way_cost = (
+        (F.greatest(miles, F.lit(0)) / NOISE_MILES) ** 2 / 2 * _UNIT
+        for miles in ("off_miles", F.when(is_forwards, -advance).otherwise(advance))
     )
-    candidates = beside_roads(numbered, roads, reach_miles).select(
-        "vin",
-        F.explode(F.sequence(F.greatest(first, F.lit(0)), last)).alias("piece"),
-        own.alias("own_piece"),
-        F.unix_micros("ping_time").alias("micros"),
-        *ROAD,
-        "off_miles",
+    # A trace of noise, far below any real difference, settles ties alike in any piece.
+    noise = F.pmod(F.xxhash64("ping_time", "from_city", to_city), F.lit(10**6))
+    cost = (off_cost + F.least(wrong_way_cost, F.lit(MOST_WRONG_WAY_COST))).cast("bigint") + noise
+    when_and_where = [F.unix_micros("ping_time"), F.col("from_city"), to_city]
+    piece = floor_div(F.col("fix_no"), piece_fixes)
+    options = ways.select("vin", piece, *when_and_where, *when_and_where, cost, "off_miles")
+    return options.toDF(*_PIECE, *Option._fields, "off_miles")
+
+
+def _likeliest(options: DataFrame) -> DataFrame:
+    """The one road per fix that makes each whole track cheapest."""
+    several = keys_in(options.where(F.col("piece") > 0)).join_to(options, "left_semi", _PIECE)
+    crossings = several.groupBy(_PIECE).applyInArrow(_crossings, options.schema)
+    chosen = crossings.groupBy("vin").applyInArrow(_cheapest_path, options.schema)
+    ends = pin(chosen.select(*_PIECE, F.struct(*Option._fields).alias("ends")))
+
+    def differs_at(time: str, *road: str) -> Column:
+        other_road = F.array(*road) != F.array(*[f"ends.{city}" for city in road])
+        return F.col(time).eqNullSafe(F.col(f"ends.{time}")) & other_road
+
+    is_ruled_out = differs_at(*Option._fields[:3]) | differs_at(*Option._fields[3:6])
+    allowed = options.join(ends, _PIECE, "left").where(~is_ruled_out).drop("ends")
+    path = allowed.groupBy(_PIECE).applyInArrow(_cheapest_path, options.schema)
+    return path.select("vin", F.timestamp_micros("start").alias("ping_time"), *PAIR, "off_miles")
+
+
+def _in_order(rows: pa.Table) -> tuple[pa.Table, list[Option]]:
+    rows = rows.sort_by([(name, "ascending") for name in Option._fields])
+    return rows, list(map(Option, *[rows[name].to_pylist() for name in Option._fields]))
+
+
+def _cheapest_path(rows: pa.Table) -> pa.Table:
+    rows, options = _in_order(rows)
+    totals, came_from = viterbi(options)
+    last = [index for index, option in enumerate(options) if option.start == options[-1].start]
+    path = [min(last, key=totals.__getitem__)]
+    while came_from[path[-1]] >= 0:
+        path.append(came_from[path[-1]])
+    return rows.take(path)
+
+
+def _crossings(piece: pa.Table) -> pa.Table:
+    """The piece as one option per first and last road."""
+    piece, options = _in_order(piece)
+    firsts = [option for option in options if option.start == options[0].start]
+    crossings, identity = [], piece.select(_PIECE).slice(0, 1).to_pylist()[0]
+    for first in firsts:
+        forced = [first, *options[len(firsts) :]]
+        crossings += [
+            identity | Option(*first[:3], *last[3:6], total)._asdict()
+            for last, total in zip(forced, viterbi(forced)[0])
+            if last.start == options[-1].start
+        ]
+    return pa.Table.from_pylist(crossings, piece.schema)
+
+
+def _stretches(matched: DataFrame, tracks: Tracks) -> DataFrame:
+    """Runs of fixes on one road, with the city that each ``came_from`` unless after a pause."""
+    steps = tracks.order.with_neighbours(matched, previous=["ping_time", *PAIR])
+    unbroken = seconds_between("prev_ping_time", "ping_time") < rules.TRIP_GAP_S
+    continues = unbroken & (F.array(*PAIR) == F.array("prev_from_city", "prev_to_city"))
+    runs = tracks.order.with_run_start(steps, "entered_at", ~continues.eqNullSafe(True))
+    return runs.groupBy("vin", "entered_at", *PAIR).agg(
+        F.max("ping_time").alias("ping_time"),
+        F.count("*").alias("fixes"),
+        F.avg("off_miles").alias("mean_off_miles"),
+        F.min_by(F.when(unbroken, F.col("prev_to_city")), "ping_time").alias("came_from"),
     )
 
-    def decode(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by([(name, "ascending") for name in ("micros", *ROAD)])
-        times, city_a, city_b, off_miles = (
-            piece[name].to_pylist() for name in ("micros", *ROAD, "off_miles")
-        )
-        return piece.take(viterbi(times, list(zip(city_a, city_b)), off_miles))
 
-    chosen = candidates.groupBy("vin", "piece").applyInArrow(decode, candidates.schema)
-    return chosen.where(F.col("piece") == F.col("own_piece")).select(
-        "vin", F.timestamp_micros("micros").alias("ping_time"), *ROAD, "off_miles"
+def _with_jumps_filled(stretches: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each stretch as the ``roads`` that lead to it from the one before, and then its own."""
+    jumps = stretches.select("came_from", "from_city").where("came_from != from_city")
+    routes = pin(shortest_routes(jumps.distinct().toDF(*PAIR), edges).select(*PAIR, "route"))
+    routed = lookup(stretches, routes.toDF(*jumps.columns, "route"), jumps.columns, "left")
+
+    connects = F.isnotnull("route") | F.col("came_from").eqNullSafe(F.col("from_city"))
+    own = F.struct(*PAIR, "entered_at", "ping_time", "fixes", "mean_off_miles", connects)
+    unseen = "entered_at", "entered_at", F.lit(0), F.lit(None), F.lit(True)
+    onward = F.slice("route", 2, F.size("route"))
+    fillers = F.transform(onward, lambda city, n: F.struct(F.get("route", n), city, *unseen))
+    layout = (
+        "array<struct<from_city: string, to_city: string, entered_at: timestamp, "
+        "left_at: timestamp, fixes: bigint, mean_off_miles: double, is_connected: boolean>>"
     )
+    roads = F.concat(F.coalesce(fillers.cast(layout), F.array()), F.array(own).cast(layout))
+    return pin(routed.select("vin", "ping_time", roads.alias("roads")))
 
 
-def viterbi(micros: list[int], roads: list[tuple[str, str]], off_miles: list[float]) -> list[int]:
-    """The cheapest choice of one candidate per instant, as indices into the time-sorted lists.
-
-    A step remembers only its cheapest way onto each road, to each city, and overall. So it costs
-    time in proportion to its candidates, not to their square, even at a large junction.
-    """
-    came_from, cheapest, reached, last_time = [], (0.0, -1), {}, -math.inf
-    for time, group in groupby(enumerate(micros), key=itemgetter(1)):
-        after_pause = time - last_time >= rules.TRIP_GAP_S * MICROS
-        jump = (cheapest[0] + (0 if after_pause else JUMP_COST), cheapest[1])
-        ways, reached, cheapest, last_time = reached, {}, _NO_WAY, time
-        for index, _ in group:
-            road = roads[index]
-            cost, origin = min(jump, *[ways.get(place, _NO_WAY) for place in (road, *road)])
-            came_from.append(origin)
-            cost += (off_miles[index] / NOISE_MILES) ** 2 / 2
-            reached[road] = (cost, index)
-            for city in road:
-                reached[city] = min(reached.get(city, _NO_WAY), (cost + TURN_COST, index))
-            cheapest = min(cheapest, (cost, index))
-
-    path, step = [], cheapest[1]
-    while step >= 0:
-        path.append(step)
-        step = came_from[step]
-    return path[::-1]
+def _off_road(unmatched: DataFrame, tracks: Tracks) -> DataFrame:
+    counted = tracks.order.with_row_number(pin(unmatched.select(*FIX_KEY, "fix_no")), "miss_no")
+    runs = counted.groupBy("vin", (F.col("fix_no") - F.col("miss_no")).alias("run")).agg(
+        F.min("ping_time").alias("entered_at"),
+        F.max("ping_time").alias("left_at"),
+        F.count("*").alias("fixes"),
+    )
+    return runs.drop("run")

@@ -54,14 +54,15 @@ def directed_roads(cities: DataFrame) -> DataFrame:
 
 
 def road_segments(cities: DataFrame) -> DataFrame:
-    """Each road once, whatever its directions, with ``city_a`` the smaller name."""
+    """Each road once, with ``city_a`` the smaller name, and the ends that are its ``entrances``."""
     fields = ("city", "latitude", "longitude")
     ends = [
         F.struct(*[F.col(f"{end}_{name}").alias(name) for name in fields]) for end in ("from", "to")
     ]
-    roads = _between_cities(cities).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    roads = _between_cities(cities).groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    entered = roads.agg(F.collect_set("from_city").alias("entrances"))
     names = ["city_a", "a_latitude", "a_longitude", "city_b", "b_latitude", "b_longitude"]
-    return pin(roads.select("a.*", "b.*").toDF(*names).distinct())
+    return pin(entered.select("a.*", "b.*", "entrances").toDF(*names, "entrances"))
 
 
 def road_components(cities: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from milepost import rules
 from milepost.functions.clock import SECONDS_PER_HOUR, period_no, plus_seconds, seconds_between
 from milepost.functions.geo import flat_miles, haversine_m, interpolate, miles_off_segment, point
 from milepost.operators.joins import lookup
+from milepost.operators.keyed import first_by_id
+from milepost.operators.tracks import located
 from milepost.storage.scratch import pin
 
 SLOWEST_MPH = 1
@@ -80,11 +82,15 @@ def during_plans(
     return met.where(seconds_between("leave_at", "ping_time").between(0, seconds))
 
 
-def deviation(plans: DataFrame, fixes: DataFrame) -> DataFrame:
+def deviation(plans: DataFrame, pings: DataFrame) -> DataFrame:
     """For each feasible plan, the fixes in its period and the furthest from the straight route."""
     plans = pin(plans.drop("from_city", "to_city"))
     off_route = miles_off_segment(point(), point("from_"), point("to_"))
-    followed = during_plans(fixes, plans, nominal_seconds()).groupBy("plan_id").agg(
-        F.count("*").alias("fixes"), F.max(off_route).alias("max_off_miles")
+    during = during_plans(located(pings), plans, nominal_seconds())
+    measured = during.select("plan_id", "ping_time", "journal_no", off_route.alias("off_miles"))
+    # Only the pings during a plan are reduced to fixes, not the whole journal.
+    fixes = first_by_id(measured, ["plan_id", "ping_time"], "journal_no")
+    followed = fixes.groupBy("plan_id").agg(
+        F.count("*").alias("fixes"), F.max("off_miles").alias("max_off_miles")
     )
     return plans.select("plan_id").join(followed, "plan_id", "left").fillna(0, ["fixes"])

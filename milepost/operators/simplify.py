@@ -1,22 +1,42 @@
-"""Thinning tracks with the algorithm of Douglas and Peucker (1973)."""
+"""Thinning tracks with the algorithm of Douglas and Peucker (1973).
+
+A segment runs between two kept fixes, at first the ends of a track, and is split at the fix that
+lies furthest from it. Segments that are too long for a task are split by aggregation, one pass per
+level, and the rest are finished in tasks. Both follow the same rule, so where the work is done
+does not change the result.
+
+On a zigzag, splits may shave off one fix at a time. Beyond a depth that ordinary tracks do not
+reach, a split therefore prefers the middle half of the segment's time, which bounds the passes.
+"""
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.geo import MILES_PER_DEGREE_LATITUDE, MILES_PER_DEGREE_LONGITUDE
-from milepost.operators.ordering import Ordering
-from milepost.operators.tracks import WHEN_AND_WHERE, Tracks, by_vehicle_and_time
+from milepost.functions.geo import (
+    MILES_PER_DEGREE_LATITUDE,
+    MILES_PER_DEGREE_LONGITUDE,
+    miles_off_segment,
+    point,
+)
+from milepost.operators.joins import LookupTable, lookup
+from milepost.operators.tracks import Tracks
 from milepost.storage.scratch import pin
 
 TOLERANCE_MILES = 0.05
-FIXES_PER_PIECE = 50_000
+FIXES_PER_PIECE = 200_000
 
-_STEPS_PER_HALVING = 12
-_LONG_SEGMENT = 32
+_BALANCED_FROM_DEPTH = 32
+# Errors are ranked in these steps per mile, so that rounding cannot break a tie.
+_RANK_STEPS = 1e9
+_SEGMENT = ["vin", "segment"]
+_FIX = ["micros", "latitude", "longitude"]
 
 
 def simplify(
@@ -24,100 +44,108 @@ def simplify(
 ) -> DataFrame:
     """The fixes to keep so that no dropped one is further than the tolerance from the line.
 
-    Each task streams through its sorted slices of tracks and thins many at once. A long track is
-    thinned in pieces, which bounds memory but keeps both fixes at every seam. A second pass over
-    the kept fixes drops those of them that the remaining tolerance allows.
-    """
-    unthinned = tracks.fixes.withColumns({"is_corner": F.lit(False), "slack": F.lit(0.0)})
-    pieces = pin(_thin(unthinned, tracks.order, tolerance_miles, piece_fixes))
-    whole = _thin(pieces, by_vehicle_and_time(pieces), tolerance_miles, piece_fixes)
-    return whole.select("vin", *WHEN_AND_WHERE)
-
-
-def _thin(fixes: DataFrame, order: Ordering, tolerance: float, piece_fixes: int) -> DataFrame:
-    """One pass, which keeps every ``is_corner`` fix and marks the inner ones that it keeps.
-
-    ``slack`` is how far the fixes dropped next to a kept one lie from the line.
+    ``piece_fixes`` is the longest segment that one task takes.
     """
-    ordered = order.sorted_slices(fixes, "starts").withColumn("micros", F.unix_micros("ping_time"))
-    points = ordered.select(
-        "vin", "micros", "latitude", "longitude", "starts", "is_corner", "slack"
-    )
-
-    def thin_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lines in _whole_lines(batches, piece_fixes):
-            yield from _thin_lines(lines, tolerance).to_batches()
-
-    kept = points.mapInArrow(thin_task, points.schema)
-    return kept.withColumn("ping_time", F.timestamp_micros("micros")).drop("micros", "starts")
-
-
-def _thin_lines(lines: pa.Table, tolerance: float) -> pa.Table:
-    latitude, longitude, starts, is_corner, slack = (
-        lines[name].to_numpy() for name in ("latitude", "longitude", "starts", "is_corner", "slack")
-    )
-    points = longitude * MILES_PER_DEGREE_LONGITUDE + 1j * latitude * MILES_PER_DEGREE_LATITUDE
-    is_end = starts | np.roll(starts, -1)
-    is_end[[0, -1]] = True
-    kept = kept_points(points, is_end | is_corner, slack, tolerance)
-
-    anchors, segment = np.flatnonzero(kept), kept.cumsum() - 1
-    following = np.append(anchors[1:], anchors[-1])
-    errors = _distance_to_segment(points, points[anchors[segment]], points[following[segment]])
-    ahead = np.maximum.reduceat(errors, anchors)
-    return (
-        lines.filter(kept)
-        .drop_columns(["is_corner", "slack"])
-        .append_column("is_corner", pa.array(~is_end[kept]))
-        .append_column("slack", pa.array(np.maximum(ahead, np.roll(ahead, 1))))
-    )
+    micros, whole_track = F.unix_micros("ping_time").alias("micros"), F.lit(-(2**63))
+    fixes = pin(tracks.fixes.select("vin", whole_track.alias("segment"), micros, *_FIX[1:]))
+    ends = F.min(F.struct(*_FIX)).alias("first"), F.max(F.struct(*_FIX)).alias("last")
+    pieces = []
+    for depth in count():
+        sizes = fixes.groupBy(_SEGMENT).agg(*ends, F.count("*").alias("fixes"))
+        long = pin(sizes.where(F.col("fixes") > max(2, piece_fixes)))
+        long_segments = LookupTable(long, _SEGMENT)
+        short = long_segments.join_to(fixes, "left_anti", spread_by=["micros"])
+        pieces.append(short.withColumn("depth", F.lit(depth)))
+        if long.isEmpty():
+            break
+        with_ends = long_segments.join_to(fixes, spread_by=["micros"])
+        fixes = pin(_split(with_ends, depth, tolerance_miles))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_thinned(segments, tolerance_miles) for segments in _whole_segments(batches))
+
+    ordered = reduce(DataFrame.unionByName, pieces).repartition(*_SEGMENT)
+    kept = ordered.sortWithinPartitions(*_SEGMENT, "micros").mapInArrow(finish, ordered.schema)
+    # A segment is named after the fix at which it was split off, and which the one before keeps.
+    once = kept.where(F.col("micros") != F.col("segment"))
+    return once.select("vin", F.timestamp_micros("micros").alias("ping_time"), *_FIX[1:])
 
 
 def kept_points(
-    points: np.ndarray, required: np.ndarray, slack: np.ndarray, tolerance: float
+    points: np.ndarray,
+    times: np.ndarray,
+    required: np.ndarray,
+    depths: np.ndarray,
+    tolerance: float,
 ) -> np.ndarray:
-    """Which points in the complex plane to keep, besides the required first, last and others.
+    """Which points in the complex plane to keep, besides the required ends of their segments.
 
-    Every step splits all segments that are still too far from one of their points. On a zigzag
-    that may shave off one point at a time, so now and then long segments are also halved, which
-    keeps the number of steps logarithmic.
+    Every step splits all segments that are still too far from one of their points.
     """
     kept, undecided, steps = required.copy(), np.flatnonzero(~required), 0
     while len(undecided):
         anchors = np.flatnonzero(kept)
         segment = anchors.searchsorted(undecided)
-        start, end = points[anchors[segment - 1]], points[anchors[segment]]
-        errors = _distance_to_segment(points[undecided], start, end) + slack[undecided]
+        start, end = anchors[segment - 1], anchors[segment]
+        errors = _distance_to_segment(points[undecided], points[start], points[end])
+        is_preferred = _is_midway(times[undecided], times[start], times[end])
+        is_preferred &= depths[undecided] + steps >= _BALANCED_FROM_DEPTH
+        ranks = (errors > tolerance) * (np.rint(errors * _RANK_STEPS) + is_preferred * 2**50)
 
         firsts = np.flatnonzero(np.diff(segment, prepend=0))
         sizes = np.diff(firsts, append=len(segment))
-        worst = np.maximum.reduceat(errors, firsts)
-        at_worst = np.flatnonzero(errors == worst.repeat(sizes))
-        too_far = worst > tolerance
-        kept[undecided[at_worst[at_worst.searchsorted(firsts[too_far])]]] = True
-        steps += 1
-        if steps % _STEPS_PER_HALVING == 0:
-            stubborn = too_far & (sizes > _LONG_SEGMENT)
-            kept[undecided[(firsts + sizes // 2)[stubborn]]] = True
-        undecided = undecided[too_far.repeat(sizes) & ~kept[undecided]]
+        best = np.maximum.reduceat(ranks, firsts)
+        at_best = np.flatnonzero(ranks == best.repeat(sizes))
+        kept[undecided[at_best[at_best.searchsorted(firsts[best > 0])]]] = True
+        undecided, steps = undecided[(best > 0).repeat(sizes) & ~kept[undecided]], steps + 1
     return kept
 
 
+def _split(fixes: DataFrame, depth: int, tolerance: float) -> DataFrame:
+    """Divide each segment at its worst fix, which both halves get, or reduce it to its ends."""
+    time, start, end = F.col("micros"), F.col("first.micros"), F.col("last.micros")
+    error = miles_off_segment(point(), point("first."), point("last."))
+    is_preferred = _is_midway(time, start, end) & F.lit(depth >= _BALANCED_FROM_DEPTH)
+    rank = F.when(error > tolerance, F.struct(is_preferred, F.rint(error * _RANK_STEPS), -time))
+    corners = pin(fixes.groupBy(_SEGMENT).agg(F.max_by(time, rank).alias("corner")))
+    corner = F.col("corner")
+    before = F.when(F.coalesce(time <= corner, time.isin(start, end)), F.col("segment"))
+    halves = F.explode(F.array_compact(F.array(before, F.when(time >= corner, corner))))
+    divided = lookup(fixes, corners, _SEGMENT, spread_by=["micros"])
+    return divided.select("vin", halves.alias("segment"), *_FIX)
+
+
+def _is_midway(time, start, end):
+    """Works on columns and on arrays."""
+    return (4 * (time - start) >= end - start) & (4 * (end - time) >= end - start)
+
+
+def _thinned(segments: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
+    times, latitude, longitude, depths = (segments[name].to_numpy() for name in (*_FIX, "depth"))
+    points = longitude * MILES_PER_DEGREE_LONGITUDE + 1j * latitude * MILES_PER_DEGREE_LATITUDE
+    starts = _starts(segments)
+    is_end = starts | np.roll(starts, -1)
+    return segments.filter(kept_points(points, times, is_end, depths, tolerance))
+
+
 def _distance_to_segment(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     offset, along = points - start, end - start
     foot = np.divide(offset, along, out=np.zeros_like(offset), where=along != 0).real
     return np.abs(offset - np.clip(foot, 0, 1) * along)
 
 
-def _whole_lines(batches: Iterator[pa.RecordBatch], most_points: int) -> Iterator[pa.Table]:
-    """Regroup batches so that they end where a line does, unless that line is too long."""
+def _starts(fixes: pa.RecordBatch) -> np.ndarray:
+    changes = [pc.not_equal(fixes[name][1:], fixes[name][:-1]) for name in _SEGMENT]
+    return np.concatenate([[True], np.any(changes, axis=0)])
+
+
+def _whole_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup batches so that they end where a segment does."""
     held = []
     for batch in batches:
-        lines = pa.Table.from_batches([*held, batch])
-        last_start = max(np.flatnonzero(lines["starts"].to_numpy())[-1:], default=0)
-        done = last_start if len(lines) - last_start < most_points else len(lines)
-        held = lines.slice(done).to_batches() if done < len(lines) else []
-        if done:
-            yield lines.slice(0, done)
-    if held:
-        yield pa.Table.from_batches(held)
+        fixes = pa.concat_batches([*held, batch])
+        last_start = np.flatnonzero(_starts(fixes))[-1]
+        held = [fixes[last_start:]]
+        if last_start:
+            yield fixes[:last_start]
+    yield from held

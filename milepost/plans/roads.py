@@ -36,7 +36,7 @@ def road_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_match_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most likely sequence of roads that each vehicle drove."""
     tables = FleetTables(spark, data_dir)
-    return match_roads(Tracks.of_pings(tables["pings"]), roads.road_segments(tables.cities()))
+    return match_roads(Tracks.of_pings(tables["pings"]), tables.cities())
 
 
 def city_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def route_densify(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each vehicle strayed from its planned route."""
     tables = FleetTables(spark, data_dir)
-    return routes.deviation(_feasible_plans(tables), fixes_of(tables["pings"]))
+    return routes.deviation(_feasible_plans(tables), tables["pings"])
 
 
 def travel_time_model(

@@ -11,14 +11,14 @@ import pytest
 
 from milepost.operators import mileage, speed
 from milepost.operators.matching import match_roads
-from milepost.operators.roads import road_segments
 from milepost.operators.simplify import kept_points, simplify
 from milepost.operators.tracks import Tracks, fixes_of
 from milepost.plans import driving, roads
 from milepost.session import MIN_SLICE_ROWS
 from milepost.sources.cities import CITIES
+from milepost.sources.tables import FleetTables
 from tests.building import at, frame, journal, northwards, ping
-from tests.comparing import records, sql_rows, values
+from tests.comparing import assert_same_table, records, sql_rows, values
 
 PAUSE = timedelta(minutes=5)
 
@@ -64,13 +64,23 @@ def test_a_winding_track_is_thinned_in_pieces(spark, setting):
     pings = journal(
         spark, [ping("A", n, 35 + n / 2_000, -85 + math.sin(n / 9) / 100) for n in range(900)]
     )
-    assert_thinned(simplify(Tracks.of_pings(pings), piece_fixes=100), records(pings))
+    kept = simplify(Tracks.of_pings(pings), piece_fixes=100)
+    assert_thinned(kept, records(pings))
+    assert values(kept) == values(simplify(Tracks.of_pings(pings)))
+
+
+def test_noise_within_the_tolerance_leaves_only_the_ends_however_long_the_track(spark):
+    dice = random.Random(3)
+    sideways = [0, *(dice.uniform(-0.04, 0.04) / 54 for _ in range(5_998)), 0]
+    pings = [ping("A", n, 35 + n / 1_000, -85 + off) for n, off in enumerate(sideways)]
+    kept = simplify(Tracks.of_pings(journal(spark, pings)), piece_fixes=500)
+    assert values(kept, "ping_time") == [(at(0),), (at(5_999),)]
 
 
 def test_a_long_zigzag_is_kept_whole_in_reasonable_time():
     steps = np.arange(50_000)
     ends = np.isin(steps, steps[[0, -1]])
-    assert kept_points(steps + 1j * (steps % 2), ends, np.zeros(len(steps)), 0.05).all()
+    assert kept_points(steps + 1j * (steps % 2), steps, ends, np.zeros(len(steps)), 0.05).all()
 
 
 @pytest.mark.parametrize("degrees_per_fix", [0, 1e-4])
@@ -99,20 +109,51 @@ def test_matching_prefers_the_connected_road_to_the_nearest(spark):
     noisy[60] = (0.0, 0.0)
     pings = journal(spark, [ping("V", 30 * n, *place) for n, place in enumerate(noisy)])
 
-    segments = road_segments(frame(spark, cities, CITIES))
-    stretches = match_roads(Tracks.of_pings(pings), segments, piece_fixes=21)
+    stretches = match_roads(Tracks.of_pings(pings), frame(spark, cities, CITIES), piece_fixes=21)
     assert values(stretches, "step_no", "city_a", "city_b", "fixes", "is_connected") == [
+        (None, None, None, 1, None),
         (1, "A", "B", 40, False),
         (2, "B", "C", 39, True),
     ]
 
 
+def test_matching_respects_one_way_roads_and_fills_jumps(spark):
+    cities = [
+        ("A", 1, 35.0, -85.0, ["B"]),
+        ("B", 2, 35.1, -85.0, ["C"]),
+        ("C", 3, 35.1, -84.9, ["D"]),
+        ("D", 4, 35.2, -84.9, []),
+        ("Southbound start", 5, 35.1, -85.001, ["Southbound end"]),
+        ("Southbound end", 6, 35.0, -85.001, []),
+    ]
+    route = [(35 + n / 100, -85.001) for n in range(8)]
+    route += [(35.12 + n / 100, -84.9) for n in range(8)]
+    pings = journal(spark, [ping("V", 30 * n, *place) for n, place in enumerate(route)])
+    stretches = match_roads(Tracks.of_pings(pings), frame(spark, cities, CITIES))
+    assert values(stretches, "step_no", "from_city", "to_city", "fixes", "is_connected") == [
+        (1, "A", "B", 8, False),
+        (2, "B", "C", 0, True),
+        (3, "C", "D", 8, True),
+    ]
+
+
+def test_matching_gives_one_path_for_any_piece_size_and_accounts_for_every_fix(spark, small_dir):
+    tables = FleetTables(spark, small_dir)
+    tracks = Tracks.of_pings(tables["pings"])
+    whole, cut = (match_roads(tracks, tables.cities(), piece_fixes=n).toArrow() for n in (10**6, 7))
+    assert_same_table(cut, whole)
+    assert sum(whole["fixes"].to_pylist()) == tracks.fixes.count()
+
+
 def test_matching_recovers_the_planned_roads_without_seeing_the_plans(spark, recorded):
-    stretches = records(roads.map_match_tracks(spark, recorded("0.01")).orderBy("vin", "step_no"))
+    matched = roads.map_match_tracks(spark, recorded("0.01")).where("step_no > 0")
+    stretches = records(matched.orderBy("vin", "step_no"))
+    assert all(b["from_city"] == a["to_city"] for a, b in pairwise(stretches) if b["is_connected"])
+    stretches = [stretch for stretch in stretches if stretch["fixes"]]
     steps = [(one, then) for one, then in pairwise(stretches) if one["vin"] == then["vin"]]
     assert all(one["left_at"] < then["entered_at"] for one, then in steps)
     turns = [then for one, then in steps if then["entered_at"] - one["left_at"] < PAUSE]
-    assert fmean(turn["is_connected"] for turn in turns) > 0.9
+    assert fmean(turn["is_connected"] for turn in turns) > 0.99
 
     recovered, single_roads = [], "FROM feasible_plans SEMI JOIN edges USING (from_city, to_city)"
     for plan in sql_rows("feasible_plans, edges", single_roads, recorded("0.01")):
