@@ -16,6 +16,7 @@ from milepost.storage.scratch import pin
 _UNKNOWN_MAKE = "unknown make"
 _TYPICAL_AGE_YEARS = 10
 _AGE_UNIT_YEARS = 5
+_ALL_TRAITS = 2**31 - 1
 
 # The precision of the Gaussian prior on each standardised coefficient.
 _PRIOR_PRECISION = 20.0
@@ -58,7 +59,7 @@ def train(described: DataFrame, model_path: str) -> None:
     )
     smoothed = examples.union(smoothing)
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="flags", minDF=2),
+        CountVectorizer(inputCol="traits", outputCol="flags", minDF=2, vocabSize=_ALL_TRAITS),
         VectorAssembler(inputCols=["age", "flags"], outputCol="features"),
         LogisticRegression(regParam=_PRIOR_PRECISION / smoothed.count(), tol=1e-4),
     ]

@@ -8,6 +8,9 @@ would be quadratic in every car park, so the search is narrowed twice, without l
 * Squares are ranked from quiet to crowded. A pair with eight squares in common has its quietest
   one outside either party's seven most crowded, so those seven need not propose pairs. This is
   the prefix filter of set similarity joins (Chaudhuri, Ganti and Kaushik, 2006).
+
+The parties in one square and minute are dealt into blocks, and each pair of blocks meets on its
+own, so a busy road is spread over many tasks. Meetings are reduced to a row per pair at once.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,10 +20,12 @@ from milepost.functions.clock import period_no
 from milepost.functions.geo import GRID_SQUARE, grid_square, point
 from milepost.operators.graphs import connected_components
 from milepost.operators.joins import lookup
+from milepost.session import shuffle_partitions
 from milepost.storage.scratch import pin
 
 CELLS_PER_DEGREE = 64
 LEAST_SQUARES = 8
+PARTIES_PER_BLOCK = 128
 
 _SPOT = [*GRID_SQUARE, "minute"]
 
@@ -78,21 +83,40 @@ def _links(visits: DataFrame, least_squares: int) -> DataFrame:
     squares = visits.select("vin", *GRID_SQUARE, "crowd").distinct()
     ranked = squares.withColumn("rank", F.row_number().over(by_crowd))
     busiest = pin(ranked.where(F.col("rank") < least_squares).select("vin", *GRID_SQUARE))
-    quiet = visits.join(busiest, ["vin", *GRID_SQUARE], "left_anti").select("vin", *_SPOT)
+    quiet = visits.join(busiest, ["vin", *GRID_SQUARE], "left_anti")
     crowded = visits.join(busiest, ["vin", *GRID_SQUARE], "left_semi").select("vin", *_SPOT)
 
-    proposed = quiet.toDF("src", *_SPOT).join(quiet.toDF("dst", *_SPOT), _SPOT)
-    met_quietly = pin(
-        proposed.where(F.col("src") < F.col("dst")).select("src", "dst", *GRID_SQUARE).distinct()
-    )
+    square = F.struct(*GRID_SQUARE)
+    enough = F.slice(F.collect_set(square), 1, least_squares).alias("squares")
+    proposed = pin(_meetings(quiet).groupBy("src", "dst").agg(enough))
+    is_linked = F.size("squares") >= least_squares
+    doubtful = proposed.where(~is_linked)
 
     # Any other meeting of a proposed pair is in one of either party's crowded squares.
     either_way = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("vin", "other")
-    candidates = met_quietly.select(either_way).distinct()
     met_in_crowds = (
-        crowded.join(candidates, "vin")
+        crowded.join(doubtful.select(either_way), "vin")
         .join(visits.withColumnRenamed("vin", "other"), ["other", *_SPOT], "left_semi")
         .select(F.least("vin", "other"), F.greatest("vin", "other"), *GRID_SQUARE)
     )
+    met_quietly = doubtful.select("src", "dst", F.inline("squares"))
     meetings = met_quietly.union(met_in_crowds).distinct().groupBy("src", "dst").count()
-    return meetings.where(F.col("count") >= least_squares).select("src", "dst")
+    confirmed = meetings.where(F.col("count") >= least_squares)
+    return proposed.where(is_linked).select("src", "dst").union(confirmed.select("src", "dst"))
+
+
+def _meetings(visits: DataFrame) -> DataFrame:
+    """Each ``src`` < ``dst`` with each square and minute that they share."""
+    blocks = F.ceil(F.col("crowd") / PARTIES_PER_BLOCK)
+    dealt = visits.select(
+        "vin",
+        *_SPOT,
+        F.pmod(F.xxhash64("vin"), blocks),
+        F.explode(F.sequence(F.lit(0), blocks - 1)),
+    )
+    sources = dealt.toDF("src", *_SPOT, "src_block", "dst_block")
+    targets = dealt.toDF("dst", *_SPOT, "dst_block", "src_block")
+    # The input is small next to the pairs, so Spark must not size these tasks by it.
+    tile = [*_SPOT, "src_block", "dst_block"]
+    spread = sources.repartition(shuffle_partitions(visits.sparkSession), *tile)
+    return spread.join(targets, tile).where(F.col("src") < F.col("dst"))

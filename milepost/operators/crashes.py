@@ -10,7 +10,7 @@ from milepost.functions.clock import MICROS, seconds_between
 from milepost.functions.geo import haversine_m, on_globe, point, space_coordinates
 from milepost.functions.text import message
 from milepost.functions.vehicles import active_codes, reports_crash
-from milepost.operators.joins import lookup
+from milepost.operators.joins import LookupTable, lookup
 from milepost.operators.keyed import first_per_key
 from milepost.operators.tracks import FIX_KEY, WHEN_AND_WHERE, fixes_of, located
 from milepost.storage.scratch import pin
@@ -92,8 +92,13 @@ def crash_witnesses(
         scenes = scenes.withColumn(name, F.explode(span))
     cells = {name: cell(name, value) for name, value in axes("", "ping_time").items()}
 
+    # Only pings that share an instant with one near a crash are deduplicated.
+    near_crashes = LookupTable(scenes, list(reaches))
+    near = near_crashes.join_to(located(pings).withColumns(cells), "left_semi")
+    instants = pin(near.select(FIX_KEY).distinct())
+    rivals = fixes_of(lookup(pings, instants, FIX_KEY, "left_semi", spread_by=["journal_no"]))
     sightings = (
-        lookup(fixes_of(pings).withColumns(cells), scenes, list(reaches))
+        near_crashes.join_to(rivals.withColumns(cells))
         .where(F.col("vin") != F.col("crashed_vin"))
         .where(F.abs(seconds_between("crashed_at", "ping_time")) <= reach_s)
         .withColumn("away_m", haversine_m(point("crash_"), point()))

@@ -68,7 +68,7 @@ def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _numbered(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct values in ascending order, and each value's place among them."""
     is_struct = pa.types.is_struct(values.type)
-    table = pa.RecordBatch.from_struct_array(values) if is_struct else pa.record_batch({"n": values})
+    table = pa.RecordBatch.from_struct_array(values) if is_struct else pa.table({"node": values})
     order = pc.sort_indices(table, [(name, "ascending") for name in table.column_names])
     ordered, fields = values.take(order), table.take(order).columns
     differs = np.any([pc.not_equal(field[1:], field[:-1]) for field in fields], axis=0)

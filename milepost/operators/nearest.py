@@ -21,6 +21,7 @@ from milepost.operators.joins import collect_if_small, lookup
 from milepost.storage.scratch import pin
 
 _PLACE = ["latitude", "longitude"]
+_NEAREST = "city_name string, distance_m double"
 _FIRST_REACH_M = 4_000.0
 _SQUARE_DEGREES = 0.25
 # As an angle at the earth's centre. No square is wider than one on the equator.
@@ -39,7 +40,9 @@ class CityIndex:
     def __init__(self, cities: DataFrame):
         self._cities = cities.select("city_name", *_PLACE)
         self._broadcast = None
-        if rows := collect_if_small(self._cities):
+        rows = collect_if_small(self._cities)
+        self._is_empty = rows == []
+        if rows:
             # Plain lists, because executors could not unpickle a class of this package.
             columns = [list(column) for column in zip(*sorted(rows))]
             self._broadcast = cities.sparkSession.sparkContext.broadcast(columns)
@@ -49,13 +52,16 @@ class CityIndex:
 
         Both are null for a row without a position on the globe, or if there is no city.
         """
+        if self._is_empty:
+            nothing = F.lit(None).cast(f"struct<{_NEAREST}>")
+            return places.withColumn("nearest", nothing).select(*places.columns, "nearest.*")
         if self._broadcast is None:
             wanted = places.select(_PLACE).where(on_globe(point()))
             nearest = _nearest_by_joins(wanted, self._cities)
             return lookup(places, nearest, _PLACE, "left", spread_by=places.columns)
         columns = self._broadcast
 
-        @F.arrow_udf("city_name string, distance_m double")
+        @F.arrow_udf(_NEAREST)
         def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             return starmap(_Sites(*columns.value).nearest, batches)
 
@@ -74,20 +80,20 @@ class _Sites:
 
     def nearest(self, latitude: pa.Array, longitude: pa.Array) -> pa.Array:
         places = np.array([axis.fill_null(0.0).to_numpy() for axis in (latitude, longitude)])
-        squares = zip(*np.floor(places / _SQUARE_DEGREES).tolist())
-        contenders = [self._contenders(square) for square in squares]
+        rows, columns = np.floor(places / _SQUARE_DEGREES)
+        squares, square_of = np.unique(rows + 1j * columns, return_inverse=True)
+        contenders = [self._contenders((square.real, square.imag)) for square in squares]
+        by_square = pa.array(contenders, pa.list_(pa.int64()))
         step = max(1, _MOST_DISTANCES_AT_ONCE // max(map(len, contenders)))
-        parts = [
-            self._best(places[:, start : start + step], contenders[start : start + step])
-            for start in range(0, len(contenders), step)
-        ]
+        chunks = [slice(start, start + step) for start in range(0, len(square_of), step)]
+        parts = [self._best(places[:, chunk], by_square.take(square_of[chunk])) for chunk in chunks]
         cities, metres = map(np.concatenate, zip(*parts))
-        columns = {"city_name": self._names.take(cities), "distance_m": pa.array(metres)}
-        return pa.StructArray.from_arrays(columns.values(), list(columns), mask=latitude.is_null())
+        found = {"city_name": self._names.take(cities), "distance_m": pa.array(metres)}
+        return pa.StructArray.from_arrays(found.values(), list(found), mask=latitude.is_null())
 
-    def _best(self, places: np.ndarray, contenders: list[np.ndarray]) -> tuple:
+    def _best(self, places: np.ndarray, contenders: pa.ListArray) -> tuple:
         """For each place, the first of its contenders at the least distance, and that distance."""
-        counts, cities = np.array(list(map(len, contenders))), np.concatenate(contenders)
+        counts, cities = contenders.value_lengths().to_numpy(), contenders.flatten().to_numpy()
         starts = counts.cumsum() - counts
         metres = _haversine_m(places.repeat(counts, axis=1), self._places[:, cities])
         least = np.minimum.reduceat(metres, starts)
