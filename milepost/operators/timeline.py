@@ -16,19 +16,29 @@ from milepost.operators.tracks import located
 # At one instant the writers act in this order.
 WRITERS = ["speed", "crash", "console"]
 
+_BEFORE_ALL_MICROS = -(2**55)
 
-def status_timeline(pings: DataFrame, commands: DataFrame) -> DataFrame:
+
+def status_timeline(
+    pings: DataFrame, commands: DataFrame, entries: DataFrame | None = None
+) -> DataFrame:
     """Every change of a vehicle's status, given the journal and the parsed console lines.
 
     Commands are judged by where a vehicle was at the time, so only those that test nothing but
     coordinates take part. A vehicle has one event per slide and command at most, so ordering
     them per vehicle is safe however many pings it sends.
+
+    Vehicles start as normal. Given ``entries``, a stored status is a first change before all time.
     """
     speeds = window_speeds(located(pings)).where(F.col("speed_mps").isNotNull())
     events = [
         _events(speeds, "speed", F.col("window_end"), speed_status()),
         _events(crash_fixes(pings), "crash", F.col("crashed_at"), F.lit(rules.CRASHED)),
     ]
+    if entries is not None:
+        long_ago, stored = F.timestamp_micros(F.lit(_BEFORE_ALL_MICROS)), F.col("status")
+        events.append(_events(entries.where(stored == rules.CRASHED), "crash", long_ago, stored))
+        events.append(_events(entries.where(stored != rules.CRASHED), "console", long_ago, stored))
     for group in command_groups(status_commands(commands)):
         spatial = [c for c in group if c.predicate.fields <= {"latitude", "longitude"}]
         if spatial:
@@ -48,12 +58,14 @@ def status_timeline(pings: DataFrame, commands: DataFrame) -> DataFrame:
     return changes.select("vin", change_no, "changed_at", "old_status", "new_status", "writer")
 
 
-def recolourings(changes: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each second's last change of status, as the new dot of a vehicle that the map shows."""
+def recolourings(pings: DataFrame, commands: DataFrame, entries: DataFrame) -> DataFrame:
+    """A stored vehicle's new dot, for each second that ends in another colour than it began."""
+    changes = status_timeline(pings, commands, entries).join(entries, "vin", "left_semi")
     tick = period_start(period_no("changed_at", 1), 1).alias("tick")
-    latest = changes.groupBy(tick, "vin").agg(F.max_by("new_status", "change_no").alias("status"))
-    shown = latest.join(entries, "vin", "left_semi")
-    return shown.select("tick", "vin", *map_dot(F.col("status")))
+    seconds = changes.where(F.unix_micros("changed_at") > _BEFORE_ALL_MICROS).groupBy(tick, "vin")
+    began_as, _ = map_dot(F.min_by("old_status", "change_no"))
+    dots = seconds.agg(*map_dot(F.max_by("new_status", "change_no")), began_as.alias("began_as"))
+    return dots.where(F.col("colour") != F.col("began_as")).drop("began_as")
 
 
 def _events(

@@ -1,39 +1,7 @@
 -- Each change that speed, a crash or a command makes to a vehicle's status.
--- uses: fixes, speeds, crash_fixes, commands, conditions
-WITH spatial_commands AS (
-    SELECT * FROM commands
-    WHERE verb <> 'query'
-        AND line_id NOT IN (
-            SELECT line_id FROM conditions WHERE field NOT IN ('latitude', 'longitude')
-        )
-),
-console_events AS (
-    SELECT asked.vin, issued_at, line_id, if(verb = 'select', 'SELECTED', '') AS sets
-    FROM (SELECT * FROM spatial_commands, (SELECT DISTINCT vin FROM fixes)) AS asked
-    ASOF JOIN fixes ON asked.vin = fixes.vin AND issued_at >= ping_time
-    JOIN conditions USING (line_id)
-    GROUP BY ALL
-    HAVING bool_and(
-        list_contains(accepts, sign(if(field = 'latitude', latitude, longitude) - number))
-    )
-),
-writes AS (
-    SELECT
-        vin,
-        window_end AS changed_at,
-        0 AS turn,
-        0 AS line_id,
-        'speed' AS writer,
-        if(speed_mps > 33.528, 'SPEEDING', '') AS sets
-    FROM speeds
-    WHERE fixes > 1
-    UNION ALL
-    SELECT vin, ping_time, 1, 0, 'crash', 'CRASHED' FROM crash_fixes
-    UNION ALL
-    SELECT vin, issued_at, 2, line_id, 'console', sets FROM console_events
-),
-effective AS (
-    SELECT * FROM writes
+-- uses: status_writes
+WITH effective AS (
+    SELECT * FROM status_writes
     QUALIFY writer <> 'speed' OR last_value(nullif(writer, 'speed') IGNORE NULLS) OVER (
         PARTITION BY vin ORDER BY changed_at, turn, line_id
     ) IS DISTINCT FROM 'crash'

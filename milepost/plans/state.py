@@ -73,8 +73,9 @@ def status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_recolourings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes of colour and size that status changes cause on the fleet map."""
-    entries = FleetTables(spark, data_dir)["vehicle_entries"]
-    return timeline.recolourings(status_timeline(spark, data_dir), entries)
+    tables = FleetTables(spark, data_dir)
+    commands = parse_commands(tables["console_lines"])
+    return timeline.recolourings(tables["pings"], commands, tables.entries())
 
 
 def _saved_state(tables: FleetTables) -> FleetState:
