@@ -15,13 +15,19 @@ from milepost.jobs.monitor import FOLLOWERS, VehicleMonitor, follower_job
 from milepost.plans.catalog import all_plans
 from milepost.session import build_session
 from milepost.sources.fetchers import HttpFetcher
-from milepost.sources.journal import stream_journal
+from milepost.sources.lines import file_stream
 from milepost.sources.polling import PolledFeed
+from milepost.sources.registry import Registry, read_registry
+from milepost.sources.tables import SCHEMAS
 from milepost.storage.fleet_state import FleetState
-from milepost.storage.location import Location
+from milepost.storage.location import Location, require_input
 from milepost.storage.scratch import scratch_scope
-from milepost.streaming.dashboard import REFRESH_S, colour_job, patch_job
+from milepost.streaming.dashboard import REFRESH_S, LiveFeed, PositionPatches, colour_job
+from milepost.streaming.departures import departure_job
+from milepost.streaming.feed_speeders import FeedSpeeders
+from milepost.streaming.ingest import Enrichment, PingLog
 from milepost.streaming.job import JobError, StreamJob
+from milepost.streaming.journal_job import JournalJob, JournalSource
 
 Action = Callable[[SparkSession, Namespace], DataFrame | StreamJob | None]
 
@@ -51,7 +57,7 @@ def _deliver(result: DataFrame | StreamJob | None, args: Namespace) -> None:
         elif args.until == "closed":
             result.close()
         else:
-            result.start(args.every).awaitTermination()
+            result.run(args.every)
     elif isinstance(result, DataFrame):
         if args.output:
             result.write.parquet(args.output)
@@ -64,25 +70,59 @@ def _ingest(spark: SparkSession, args: Namespace) -> StreamJob:
     beta = args.beta
     if beta.startswith(("http://", "https://")):
         beta = PolledFeed(HttpFetcher(beta), args.page_limit, args.poll_interval, not args.from_end)
-    return ingest_job(args.alpha, beta, Location(spark, args.home))
+    home = Location(spark, args.home)
+    also = [_INGEST_EXTRAS[name](home) for name in args.also]
+    if args.enrich_from:
+        also.append(Enrichment(home, read_registry(spark, _registry(args.enrich_from, args))))
+    return ingest_job(args.alpha, beta, home, batch_bytes=args.batch_bytes, also=also)
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> StreamJob:
     """Watch the journal for crashes, speeders, area crossings and mileage limits."""
-    home = Location(spark, args.home)
+    home, vehicles = Location(spark, args.home), _registry(args.vehicles, args)
     rule = rules.MileageRule(args.make, args.daily_metres, args.zone)
-    return VehicleMonitor(_pings(spark, args), args.vehicles, args.map, home, args.areas, rule)
+    journal = _journal(args)
+    return VehicleMonitor(journal, vehicles, args.map, home, args.areas, rule, args.log_pings)
+
+
+def _export_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Cancel the monitor if it runs, and export its position and memory under a name."""
+    monitor = _monitor(spark, args)
+    monitor.cancel()
+    monitor.export_snapshot(_snapshot(spark, args))
+
+
+def _redeploy(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Start the monitor, perhaps with other settings, from a named snapshot."""
+    monitor, snapshot = _monitor(spark, args), _snapshot(spark, args)
+    require_input(spark, snapshot.path, "snapshot")
+    monitor.resume_from(snapshot)
+    return monitor
 
 
 def _follow(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep a further view of the journal current, such as trips or silent vehicles."""
-    return follower_job(args.follower, _pings(spark, args), Location(spark, args.home))
+    return follower_job(args.follower, _journal(args), Location(spark, args.home))
+
+
+def _departures(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Report whether each planned drive starts in time."""
+    folder = require_input(spark, args.plans, "folder of route plans")
+    plans = file_stream(spark, args.batch_bytes).schema(SCHEMAS["route_plans"]).parquet(folder)
+    return departure_job(Location(spark, args.home), plans, _journal(args).stream(spark))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> StreamJob:
-    """Write the map's snapshot, then a position patch every second."""
+    """Feed the map every second with position, colour and size of the vehicles that it shows."""
     home = Location(spark, args.home)
-    return patch_job(home, _pings(spark, args), FleetState(home).read())
+    return JournalJob(home, "live_map", _journal(args), [LiveFeed(home, FleetState(home).read())])
+
+
+def _positions(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Write the map's snapshot, then only a position patch every second."""
+    home = Location(spark, args.home)
+    patches = PositionPatches(home, FleetState(home).read())
+    return JournalJob(home, "map_patches", _journal(args), [patches])
 
 
 def _colours(spark: SparkSession, args: Namespace) -> StreamJob:
@@ -92,7 +132,8 @@ def _colours(spark: SparkSession, args: Namespace) -> StreamJob:
 
 def _notices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Send maintenance notices to the vehicles that they concern."""
-    return maintenance.send_notices(args.notices, args.vehicles, Location(spark, args.home))
+    vehicles = _registry(args.vehicles, args)
+    return maintenance.send_notices(args.notices, vehicles, Location(spark, args.home))
 
 
 def _load_cities(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -107,7 +148,7 @@ def _load_areas(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _extract_registry(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the vehicle registry from its source."""
-    return loading.extract_registry(args.vehicles, Location(spark, args.home))
+    return loading.extract_registry(_registry(args.vehicles, args), Location(spark, args.home))
 
 
 def _load_vins(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -141,18 +182,37 @@ def _run_plan(spark: SparkSession, args: Namespace) -> DataFrame:
     return all_plans()[args.plan](spark, args.data)
 
 
-def _pings(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_journal(spark, args.journal or f"{args.home}/journal")
+def _journal(args: Namespace) -> JournalSource:
+    folder = args.journal or f"{args.home}/journal"
+    return JournalSource(folder, not args.journal, args.from_end, args.batch_bytes)
+
+
+def _registry(source: str, args: Namespace) -> Registry:
+    properties = dict(setting.partition("=")[::2] for setting in args.jdbc_property)
+    return Registry(source, args.jdbc_table, properties or None)
+
+
+def _snapshot(spark: SparkSession, args: Namespace) -> Location:
+    return Location(spark, args.snapshots or f"{args.home}/snapshots") / args.name
 
 
+_INGEST_EXTRAS = {"ping-log": PingLog, "speeders": FeedSpeeders}
 _OPTIONS = {
     "--home": {"required": True, "help": "folder for state, logs and checkpoints"},
     "--alpha": {"required": True, "help": "folder in which alpha's CSV files land"},
     "--beta": {"required": True, "help": "URL of the beta service, or a folder of its pages"},
     "--page-limit": {"type": int, "default": rules.POLL_LIMIT, "help": "pings per request"},
     "--poll-interval": {"type": float, "default": rules.POLL_INTERVAL_S, "help": "in seconds"},
-    "--from-end": {"action": "store_true", "help": "skip what the service holds already"},
-    "--journal": {"help": "folder of journal files (default: that of the home)"},
+    "--from-end": {"action": "store_true", "help": "at the first start, skip what is there"},
+    "--journal": {"help": "a recorded journal's folder, instead of the one that ingest writes"},
+    "--batch-bytes": {"type": int, "default": 2**28, "help": "files beyond this wait their turn"},
+    "--also": {"action": "append", "default": [], "choices": _INGEST_EXTRAS, "help": "keep too"},
+    "--enrich-from": {"help": "a registry, to also log the pings with make, model and square"},
+    "--log-pings": {"action": "store_true", "help": "also log every ping"},
+    "--snapshots": {"help": "folder of snapshots (default: that of the home)"},
+    "--plans": {"required": True, "help": "folder in which Parquet files of route plans land"},
+    "--jdbc-table": {"default": "vehicles", "help": "the registry's table"},
+    "--jdbc-property": {"action": "append", "default": [], "metavar": "KEY=VALUE"},
     "--vehicles": {"required": True, "help": "JDBC URL of the registry, or a Parquet copy"},
     "--map": {"required": True, "help": "the map file"},
     "--areas": {"help": "Parquet table of areas (default: the three built-in ones)"},
@@ -168,22 +228,30 @@ _OPTIONS = {
     "--output": {"help": "new folder for the whole result, as Parquet"},
     "--show": {"type": int, "default": 20, "help": "rows to print without --output"},
     "predicate": {"help": "for example: latitude between 35 and 37 and longitude > -88"},
+    "name": {"help": "the snapshot's name"},
     "follower": {"choices": FOLLOWERS},
     "plan": {"choices": all_plans(), "metavar": "plan", "help": "a name listed by 'plans'"},
 }
 _STREAM = "--home --every --until"
-_MILEAGE = "--make --daily-metres --zone"
+_REGISTRY = "--jdbc-table --jdbc-property"
+_FEEDS = "--alpha --beta --page-limit --poll-interval --from-end --batch-bytes"
+_JOURNAL = f"--journal --from-end --batch-bytes {_STREAM}"
+_MONITOR = f"--vehicles --map --areas --make --daily-metres --zone --log-pings {_REGISTRY}"
 _TABLE = "--output --show"
 _COMMANDS: dict[str, tuple[Action, str]] = {
-    "ingest": (_ingest, f"--alpha --beta --page-limit --poll-interval --from-end {_STREAM}"),
-    "monitor": (_monitor, f"--vehicles --map --areas --journal {_MILEAGE} {_STREAM}"),
-    "follow": (_follow, f"follower --journal {_STREAM}"),
-    "dashboard": (_dashboard, f"--journal {_STREAM}"),
+    "ingest": (_ingest, f"{_FEEDS} --also --enrich-from {_REGISTRY} {_STREAM}"),
+    "monitor": (_monitor, f"{_MONITOR} {_JOURNAL}"),
+    "export-snapshot": (_export_snapshot, f"name --snapshots {_MONITOR} {_JOURNAL}"),
+    "redeploy": (_redeploy, f"name --snapshots {_MONITOR} {_JOURNAL}"),
+    "follow": (_follow, f"follower {_JOURNAL}"),
+    "departures": (_departures, f"--plans --journal --batch-bytes {_STREAM}"),
+    "dashboard": (_dashboard, _JOURNAL),
+    "dashboard-positions": (_positions, _JOURNAL),
     "dashboard-colours": (_colours, _STREAM),
-    "notices": (_notices, f"--notices --vehicles --home {_TABLE}"),
+    "notices": (_notices, f"--notices --vehicles {_REGISTRY} --home {_TABLE}"),
     "load-cities": (_load_cities, f"--map --home {_TABLE}"),
     "load-areas": (_load_areas, f"--areas --home {_TABLE}"),
-    "extract-registry": (_extract_registry, f"--vehicles --home {_TABLE}"),
+    "extract-registry": (_extract_registry, f"--vehicles {_REGISTRY} --home {_TABLE}"),
     "load-vins": (_load_vins, f"--file --home {_TABLE}"),
     "restore-state": (_restore_state, "--documents --home"),
     "save-state": (_save_state, "--documents --home"),
@@ -200,7 +268,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (action, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, from_end=False)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
         if name.startswith("dashboard"):

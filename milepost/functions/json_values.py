@@ -5,7 +5,7 @@ element has the wrong shape. These helpers go through VARIANT instead, so a valu
 type reads as null and leaves its neighbours alone.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import reported_time
@@ -13,6 +13,14 @@ from milepost.functions.clock import reported_time
 _END_OF_TEXT = "milepost: end of text"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key count. By default one makes the whole text unreadable.
+
+    Spark has only a session setting for this, so every decoder sets it on the session it is given.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def parse(text: Column | str) -> Column:
     """The text as a VARIANT; null unless it is exactly one complete JSON value.
 

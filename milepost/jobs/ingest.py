@@ -1,10 +1,13 @@
 """The ingest job: from the two feeds to the fleet state and the journal."""
 
+from collections.abc import Sequence
+
 from milepost.sources.feed_files import stream_feeds
 from milepost.sources.polling import PolledFeed
 from milepost.storage.location import Location
+from milepost.streaming.branch import Branch
 from milepost.streaming.ingest import CURRENT_VERSION, Journal, Positions, Quarantine
-from milepost.streaming.job import BranchingJob
+from milepost.streaming.job import BranchingJob, job_folder
 
 
 def ingest_job(
@@ -12,17 +15,19 @@ def ingest_job(
     beta_source: str | PolledFeed | None,
     home: Location,
     *,
-    alpha_is_numbered: bool = False,
+    batch_bytes: int | None = None,
     publish_journal: bool = True,
     version: int = CURRENT_VERSION,
+    also: Sequence[Branch] = (),
 ) -> BranchingJob:
     """Build the job; fails if either source is missing.
 
     It quarantines unusable records, upserts positions into the fleet state and, for monitors to
-    follow, publishes every accepted ping to ``<home>/journal``.
+    follow, publishes every accepted ping to ``<home>/journal``. Further branches may ``also`` read
+    the records. A batch takes about ``batch_bytes`` of each feed's files at most.
     """
-    records = stream_feeds(home.spark, alpha_folder, beta_source, alpha_is_numbered)
-    branches = [Quarantine(home), Positions(home, version)]
+    records = stream_feeds(alpha_folder, beta_source, job_folder(home, "ingest"), batch_bytes)
+    branches = [Quarantine(home), Positions(home, version), *also]
     if publish_journal:
         branches.append(Journal(home))
     return BranchingJob(home, "ingest", records, branches)

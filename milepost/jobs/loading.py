@@ -10,13 +10,27 @@ from milepost.operators.geofence import audit_areas, is_valid_area
 from milepost.operators.registry import upsert_vehicles, with_type_key
 from milepost.sources.areas import AREAS, read_areas
 from milepost.sources.cities import CITIES, current_cities, parse_city_lines
-from milepost.sources.lines import LINES, malformed_lines, read_lines
+from milepost.sources.lines import REJECTED_LINES, malformed_lines, read_lines
 from milepost.sources.notices import parse_notice_lines
-from milepost.sources.registry import VEHICLES, parse_vin_lines, read_registry, require_unique_vins
+from milepost.sources.registry import (
+    VEHICLES,
+    VehicleSource,
+    parse_vin_lines,
+    read_registry,
+    require_unique_vins,
+)
 from milepost.storage.location import Location
 from milepost.storage.scratch import pin
 from milepost.storage.tables import VersionedTable
 
+_ANY = 2**31
+_FIELD_COUNTS = {
+    "cities": range(3, _ANY),
+    "vehicles": range(4, 5),
+    "notices": range(5, _ANY),
+    "console": range(1, _ANY),
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -37,14 +51,14 @@ def vehicle_table(home: Location) -> VersionedTable:
 
 def rejected_lines(home: Location, source: str) -> VersionedTable:
     """The lines that the last load of a source could not use."""
-    return VersionedTable(home / "quarantine" / source, LINES)
+    return VersionedTable(home / "quarantine" / source, REJECTED_LINES)
 
 
 def usable_lines(parsed: DataFrame, home: Location, source: str) -> DataFrame:
     """Quarantine the malformed lines and return the others."""
-    quarantined = rejected_lines(home, source).replace(malformed_lines(parsed))
+    quarantined = rejected_lines(home, source).replace(_refused(parsed, source))
     _log.info("quarantined %d lines of %s", quarantined.count(), source)
-    return parsed.where("well_formed")
+    return parsed.where("well_formed").drop("file_name")
 
 
 def check_files(spark: SparkSession, map_file: str, vin_file: str, notice_folder: str) -> DataFrame:
@@ -55,7 +69,7 @@ def check_files(spark: SparkSession, map_file: str, vin_file: str, notice_folder
         "notices": parse_notice_lines(read_lines(spark, notice_folder, "notice folder")),
     }
     refused = [
-        malformed_lines(lines).select(F.lit(source).alias("source"), "*")
+        _refused(lines, source).select(F.lit(source).alias("source"), "*")
         for source, lines in parsed.items()
     ]
     return reduce(DataFrame.unionByName, refused)
@@ -75,7 +89,7 @@ def load_areas(source: str | None, home: Location) -> DataFrame:
     return audit_areas(areas)
 
 
-def extract_registry(vehicle_source: str | None, home: Location) -> DataFrame:
+def extract_registry(vehicle_source: VehicleSource, home: Location) -> DataFrame:
     """Replace the stored registry by a checked copy of its source, which is read only once."""
     vehicles = pin(read_registry(home.spark, vehicle_source))
     require_unique_vins(vehicles)
@@ -83,7 +97,7 @@ def extract_registry(vehicle_source: str | None, home: Location) -> DataFrame:
 
 
 def load_vin_file(
-    vin_file: str | None, home: Location, vehicle_source: str | None = None
+    vin_file: str | None, home: Location, vehicle_source: VehicleSource = None
 ) -> DataFrame:
     """Upsert a registry file into the stored registry, or into a fresh copy of a source.
 
@@ -95,3 +109,9 @@ def load_vin_file(
     merged = pin(upsert_vehicles(vehicles, usable_lines(parsed, home, "vehicles")))
     table.replace(with_type_key(merged))
     return merged
+
+
+def _refused(parsed: DataFrame, source: str) -> DataFrame:
+    """The malformed lines of a source. Only a map file may have blank ones."""
+    refused = malformed_lines(parsed, _FIELD_COUNTS[source])
+    return refused.where(F.col("reason") != "blank") if source == "cities" else refused

@@ -6,7 +6,7 @@ from milepost.jobs.loading import usable_lines
 from milepost.operators.maintenance import issue_notices
 from milepost.sources.lines import read_lines
 from milepost.sources.notices import parse_notice_lines
-from milepost.sources.registry import read_registry
+from milepost.sources.registry import VehicleSource, read_registry
 from milepost.storage.location import Location
 from milepost.storage.scratch import pin
 from milepost.storage.tables import MessageLog
@@ -18,7 +18,7 @@ def notice_log(home: Location) -> MessageLog:
 
 
 def send_notices(
-    notice_folder: str | None, vehicle_source: str | None, home: Location
+    notice_folder: str | None, vehicle_source: VehicleSource, home: Location
 ) -> DataFrame:
     """Log a message for every notice below the folder and every vehicle that it concerns."""
     vehicles = read_registry(home.spark, vehicle_source)

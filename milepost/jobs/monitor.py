@@ -6,19 +6,17 @@ from pyspark.sql import functions as F
 from milepost import rules
 from milepost.jobs.loading import extract_registry, load_cities
 from milepost.sources.areas import read_areas
+from milepost.sources.registry import VehicleSource
 from milepost.storage.fleet_state import FleetState
 from milepost.storage.location import Location
+from milepost.streaming import views
+from milepost.streaming.alerts import DrivingAlerts, driving_branches
 from milepost.streaming.driving import Odometers, Trips
-from milepost.streaming.job import BranchingJob
-from milepost.streaming.journal import ChangeListener, PingCleaner, SilenceAlerts
-from milepost.streaming.monitor import (
-    CrashDispatch,
-    FleetRoll,
-    Geofence,
-    MileageLimits,
-    SpeederDetection,
-)
+from milepost.streaming.journal import ChangeListener, PingCleaner, PingEcho, SilenceAlerts
+from milepost.streaming.journal_job import JournalJob, JournalSource
+from milepost.streaming.monitor import CrashDispatch, FleetRoll
 from milepost.streaming.traffic import GridTraffic
+from milepost.streaming.vehicle_clocks import ByVehicleClock
 
 FOLLOWERS = {
     "trips": Trips,
@@ -30,28 +28,33 @@ FOLLOWERS = {
 }
 
 
-class VehicleMonitor(BranchingJob):
-    """Crash dispatch, speeder detection, geofencing and mileage limits over a ping stream.
+class VehicleMonitor(JournalJob):
+    """Crash dispatch, speeder detection, geofencing and mileage limits over the journal.
 
     The registry and the map are loaded when the job is built; it fails if either is missing.
     """
 
     def __init__(
         self,
-        pings: DataFrame,
-        vehicle_source: str | None,
+        journal: JournalSource,
+        vehicle_source: VehicleSource,
         map_file: str | None,
         home: Location,
         area_source: str | None = None,
         mileage_rule: rules.MileageRule = rules.PREMIUM_LIMIT,
+        log_pings: bool = False,
     ):
         self.state = FleetState(home)
-        self.mileage = MileageLimits(home, extract_registry(vehicle_source, home), mileage_rule)
+        vehicles = extract_registry(vehicle_source, home)
         self.crashes = CrashDispatch(home, load_cities(map_file, home))
-        self.speeders = SpeederDetection(home)
-        self.geofence = Geofence(home, read_areas(home.spark, area_source))
-        branches = [self.crashes, self.speeders, self.geofence, self.mileage, FleetRoll(home)]
-        super().__init__(home, "monitor", pings, branches)
+        settings = home, read_areas(home.spark, area_source), vehicles, mileage_rule
+        if journal.is_ingested:
+            driving = [alerts := DrivingAlerts(*settings)]
+            self.geofence, self.mileage = alerts.geofence, alerts.mileage
+        else:
+            _, self.geofence, self.mileage = driving = driving_branches(*settings)
+        echo = [PingEcho(home)] if log_pings else []
+        super().__init__(home, "monitor", journal, [self.crashes, *driving, FleetRoll(home), *echo])
 
     def overview(self) -> DataFrame:
         """Each vehicle's status, note, current area and number of days over the mileage limit."""
@@ -64,6 +67,12 @@ class VehicleMonitor(BranchingJob):
         return known.fillna({"status": rules.NORMAL, "alert_days": 0})
 
 
-def follower_job(name: str, pings: DataFrame, home: Location) -> BranchingJob:
+def follower_job(name: str, journal: JournalSource, home: Location) -> JournalJob:
     """One of the :data:`FOLLOWERS` as a job that starts and stops independently of the others."""
-    return BranchingJob(home, name, pings, [FOLLOWERS[name](home)])
+    branch = FOLLOWERS[name](home)
+    if journal.is_ingested and isinstance(branch, Odometers):
+        branch = ByVehicleClock(home, name, [branch])
+    if journal.is_ingested and isinstance(branch, Trips):
+        # A trip ends by the fleet's clock, so it cannot wait for its own vehicle's.
+        branch.view = views.fixes_by_event_time
+    return JournalJob(home, name, journal, [branch])

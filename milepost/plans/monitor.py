@@ -3,27 +3,32 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.jobs.loading import load_cities
 from milepost.jobs.monitor import VehicleMonitor
 from milepost.session import shuffle_partitions, with_parallelism
+from milepost.sources.cities import CITIES
 from milepost.sources.journal import stream_journal
 from milepost.sources.tables import SCHEMAS, FleetTables
 from milepost.storage.fleet_state import FleetState
 from milepost.storage.location import Location
 from milepost.storage.scratch import scratch_folder
 from milepost.streaming.branch import Branch
-from milepost.streaming.dashboard import patch_job
+from milepost.streaming.dashboard import LiveFeed, PositionPatches
 from milepost.streaming.departures import departure_job
 from milepost.streaming.driving import Odometers, Trips
 from milepost.streaming.job import BranchingJob
-from milepost.streaming.journal import ChangeListener, PingCleaner, SilenceAlerts
+from milepost.streaming.journal import ChangeListener, PingCleaner, PingEcho, SilenceAlerts
+from milepost.streaming.journal_job import JournalJob, JournalSource
 from milepost.streaming.monitor import CrashDispatch, Geofence, MileageLimits, SpeederDetection
-from milepost.streaming.replay import Outage, Replay, planned_outage, play
+from milepost.streaming.replay import Outage, Replay, land_parquet, planned_outage, play, play_next
 from milepost.streaming.traffic import GridTraffic
 
 # Where the change listener starts unless it is told otherwise.
 LISTEN_FROM = datetime(2024, 11, 3, tzinfo=UTC)
+# What arrived before this is in the journal already when the redeployed monitor first starts.
+MONITOR_FROM = datetime(2024, 11, 2, tzinfo=UTC)
 
 
 def vehicle_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +36,39 @@ def vehicle_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, home = FleetTables(spark, data_dir), scratch_folder(spark)
     journal = _journal_replay(tables, home)
     vehicles, map_file, areas = map(tables.path, ["vehicles", "city_lines", "areas"])
-    monitor = VehicleMonitor(stream_journal(spark, journal.inbox), vehicles, map_file, home, areas)
+    monitor = VehicleMonitor(JournalSource(journal.inbox), vehicles, map_file, home, areas)
     play(monitor, journal)
     return monitor.overview()
 
 
+def monitor_redeploy_from_snapshot(
+    spark: SparkSession, data_dir: str, start_at: datetime = MONITOR_FROM
+) -> DataFrame:
+    """The area and crash alerts of a monitor that skips history and is redeployed midway."""
+    tables, home = FleetTables(spark, data_dir), scratch_folder(spark)
+    pings, is_live = tables["pings"], F.col("received_at") >= start_at
+    live = Replay.in_order_of("received_at", pings.where(is_live), home / "journal")
+    land_parquet(pings.where(~is_live), live.inbox)
+    journal = JournalSource(live.inbox, from_end=True)
+    dispatch = CrashDispatch(home, spark.createDataFrame([], CITIES))
+    geofence = Geofence(home, tables["areas"])
+
+    first = JournalJob(home, "monitor", journal, [dispatch, geofence])
+    first.state_partitions = live.state_partitions()
+    play_next(first)
+    play_next(first, live)
+    first.cancel()
+    snapshot = first.export_snapshot(home / "snapshots" / "before-logging")
+    second = JournalJob(home, "monitor", journal, [dispatch, geofence, PingEcho(home)])
+    second.resume_from(snapshot)
+    play(second, live)
+
+    moves = geofence.events.read().withColumn("kind", F.lit("area"))
+    crashes = dispatch.dispatches().withColumn("kind", F.lit("crash"))
+    alerts = moves.unionByName(crashes, allowMissingColumns=True)
+    return alerts.select("journal_no", "kind", "vin", "old_area", "new_area")
+
+
 def crash_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's first crash, and the nearest city, from which help was sent."""
     tables, home = FleetTables(spark, data_dir), scratch_folder(spark)
@@ -55,7 +88,7 @@ def speeder_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geofence_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time that a vehicle entered or left an area of interest."""
-    return _geofence(spark, data_dir).events.read()
+    return _geofence(spark, data_dir).events.read().drop("journal_no")
 
 
 def geofence_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,10 +164,17 @@ def change_listener(
 def dashboard_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each second's last position of every vehicle that the map shows."""
     tables, home = FleetTables(spark, data_dir), scratch_folder(spark)
-    journal = _journal_replay(tables, home)
-    job = patch_job(home, stream_journal(spark, journal.inbox), tables.entries())
-    play(job, journal)
-    return job.read()
+    patches = PositionPatches(home, tables.entries())
+    _run(patches, tables, home)
+    return patches.feed.read()
+
+
+def dashboard_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, colour and size of each vehicle on the map, for every second that changes them."""
+    tables, home = FleetTables(spark, data_dir), scratch_folder(spark)
+    live = LiveFeed(home, tables.entries())
+    _run(live, tables, home)
+    return live.feed.read()
 
 
 def plan_departures_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,15 +28,13 @@ _SPARK_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A repeated key in one JSON element must not make its whole page unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # One batch of the monitor needs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _override_lock = threading.Lock()
 
 
@@ -57,7 +55,7 @@ def tuning(spark: SparkSession, name: str) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the output of a shuffle."""
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def with_parallelism(spark: SparkSession, partitions: int) -> SparkSession:
@@ -66,20 +64,25 @@ def with_parallelism(spark: SparkSession, partitions: int) -> SparkSession:
     for name, value in spark.conf.getAll.items():
         if name in _TUNING_DEFAULTS or spark.conf.isModifiable(name):
             rescaled.conf.set(name, value)
-    rescaled.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    rescaled.conf.set(SHUFFLE_PARTITIONS, partitions)
     return rescaled
 
 
 @contextmanager
-def briefly_partitioned(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Override the shuffle partitions for a stream that starts in the block, and keeps them."""
+def briefly_set(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Override settings for a stream that starts in the block, and keeps them."""
     with _override_lock:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        usual = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            for name, value in usual.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:

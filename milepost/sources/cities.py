@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost.functions.geo import on_globe, parse_dms, point
 from milepost.functions.text import field, trimmed
 from milepost.operators.keyed import last_per_key
-from milepost.sources.lines import decoded_once
+from milepost.sources.lines import as_read, decoded_once
 
 CITIES = (
     "city_name string, line_id bigint, latitude double, longitude double, "
@@ -20,11 +21,10 @@ def parse_city_lines(lines: DataFrame) -> DataFrame:
     parsed = decoded_once(
         lines.withColumn("fields", F.split("line", ",")),
         field("fields", 0).alias("city_name"),
-        "line_id",
         parse_dms(field("fields", 1)).alias("latitude"),
         parse_dms(field("fields", 2)).alias("longitude"),
         F.array_remove(further, "").alias("neighbours"),
-        "line",
+        *as_read(lines),
     )
     usable = (F.col("city_name") != "") & on_globe(point())
     return parsed.withColumn("well_formed", usable.eqNullSafe(True))
@@ -32,5 +32,5 @@ def parse_city_lines(lines: DataFrame) -> DataFrame:
 
 def current_cities(parsed: DataFrame) -> DataFrame:
     """One row per city, from the last well-formed line with its name."""
-    usable = parsed.where("well_formed").drop("line", "well_formed")
+    usable = parsed.where("well_formed").select(StructType.fromDDL(CITIES).names)
     return last_per_key(usable, ["city_name"], ["line_id"])

@@ -31,6 +31,7 @@ def decode_entries(documents: DataFrame) -> DataFrame:
     A field that is absent or of the wrong type is null, as is every field of an unreadable
     document. The vehicle is named by the ``vin`` column, whatever the document says.
     """
+    json_values.allow_repeated_keys(documents.sparkSession)
     parsed = decoded_once(documents, "vin", "doc", json_values.parse("doc").alias("value"))
     value = F.col("value")
     return parsed.select(

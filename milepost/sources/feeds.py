@@ -32,13 +32,17 @@ _ALPHA_FIELDS = ["vin", "latitude", "longitude", "time"]
 
 
 def decode_alpha(lines: DataFrame) -> DataFrame:
-    """One record per line. Alpha has no sequence numbers or engine codes."""
+    """One record per line. Alpha has no sequence numbers or engine codes.
+
+    Lines have a ``line_id``, or else the ``upload`` that brought them and their ``line_no`` in it.
+    """
+    place = ["line_id", F.lit(0)] if "line_id" in lines.columns else ["upload", "line_no"]
+    lines = lines.select(*place, "line").toDF(*FEED_ORDER, "line")
     fields = F.split("line", ",", 5)
     texts = {name: field(fields, index) for index, name in enumerate(_ALPHA_FIELDS)}
     records = decoded_once(
         lines.withColumns({**texts, "field_count": F.size(fields)}),
-        F.col("line_id").alias("record_id"),
-        F.lit(0).alias("element_no"),
+        *FEED_ORDER,
         "vin",
         F.when(is_number(F.col("time")), reported_time(F.col("time"))).alias("ping_time"),
         number(F.col("latitude")).alias("latitude"),
@@ -53,6 +57,7 @@ def decode_alpha(lines: DataFrame) -> DataFrame:
 
 def decode_beta(pages: DataFrame) -> DataFrame:
     """One record per element of a page, or one for the page if it is no JSON array."""
+    json_values.allow_repeated_keys(pages.sparkSession)
     unreadable, element = F.isnull("elements"), F.col("element")
     opened = pages.withColumn("elements", json_values.elements(json_values.parse("body")))
     # A readable page's text is dropped first, or it would be copied to every element.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.sources.lines import file_stream
 from milepost.storage.location import require_input
 
 PINGS = (
@@ -13,7 +14,15 @@ PINGS = (
 INGESTED_PINGS = f"{PINGS}, feed string, record_id bigint, element_no int"
 
 
-def stream_journal(spark: SparkSession, folder: str) -> DataFrame:
+def stream_journal(
+    spark: SparkSession, folder: str, schema: str = PINGS, batch_bytes: int | None = None
+) -> DataFrame:
     """Follow the journal as files appear in the folder or below it."""
-    reader = spark.readStream.schema(PINGS).option("recursiveFileLookup", True)
+    reader = file_stream(spark, batch_bytes).schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(require_input(spark, folder, "ping journal"))
+
+
+def read_journal(spark: SparkSession, folder: str, schema: str = PINGS) -> DataFrame:
+    """What the journal holds now."""
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(require_input(spark, folder, "ping journal"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from milepost.functions.text import trimmed
 from milepost.operators.ordering import Ordering
@@ -9,17 +10,22 @@ from milepost.storage.location import require_input
 from milepost.storage.scratch import pin
 
 LINES = "line_id bigint, line string"
+REJECTED_LINES = f"{LINES}, file_name string, reason string"
+
+# The columns that a parser passes on, so that a line can be reported.
+AS_READ = ["line_id", "line", "file_name"]
 
 
 def read_lines(spark: SparkSession, path: str | None, what: str) -> DataFrame:
-    """Read ``line_id`` and ``line`` from a text file, or from all files below a folder.
+    """Read ``line_id``, ``line`` and ``file_name`` from a text file, or from all below a folder.
 
     Lines are numbered from 1, file after file in order of their paths. A path that ends in
     ``.parquet`` is taken to hold lines that are numbered already.
     """
     path = require_input(spark, path, what)
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINES).parquet(path)
+        stored = spark.read.schema(f"{LINES}, file_name string").parquet(path)
+        return stored.fillna(path.rstrip("/").rpartition("/")[2], ["file_name"])
     text = spark.read.text(path, recursiveFileLookup=True)
     placed = pin(
         text.select(
@@ -30,7 +36,19 @@ def read_lines(spark: SparkSession, path: str | None, what: str) -> DataFrame:
         )
     )
     order = Ordering.fit(placed, by=["file_path", "file_block_start", "read_no"])
-    return order.with_row_number(placed, "line_id").select("line_id", "line")
+    numbered = order.with_row_number(placed, "line_id")
+    return numbered.select("line_id", "line", F.col("file_path").alias("file_name"))
+
+
+def file_stream(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    """A reader that leaves the newer files for later batches once a batch has so many bytes."""
+    reader = spark.readStream
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
+def as_read(lines: DataFrame) -> list[str]:
+    """Those of the :data:`AS_READ` columns that the lines have."""
+    return [name for name in AS_READ if name in lines.columns]
 
 
 def decoded_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -42,6 +60,9 @@ def decoded_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))
 
 
-def malformed_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that a parser did not mark ``well_formed``. Blank lines are simply skipped."""
-    return parsed.where(~F.col("well_formed") & (trimmed("line") != "")).select("line_id", "line")
+def malformed_lines(parsed: DataFrame, field_counts: range) -> DataFrame:
+    """The lines that a parser did not mark ``well_formed``, each with a ``reason``."""
+    has_shape = F.size(F.split("line", ",")).between(field_counts.start, field_counts.stop - 1)
+    reason = F.when(trimmed("line") == "", "blank").when(has_shape, "bad_value")
+    refused = parsed.where(~F.col("well_formed"))
+    return refused.select(*as_read(parsed), reason.otherwise("bad_shape").alias("reason"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.text import field, integer
 from milepost.functions.vehicles import type_key
-from milepost.sources.lines import decoded_once
+from milepost.sources.lines import as_read, decoded_once
 
 
 def parse_notice_lines(lines: DataFrame) -> DataFrame:
@@ -16,11 +16,10 @@ def parse_notice_lines(lines: DataFrame) -> DataFrame:
     year = integer(field("fields", 1))
     parsed = decoded_once(
         lines.withColumn("fields", F.split("line", ",", 5)),
-        "line_id",
         integer(field("fields", 0)).cast("bigint").alias("notice_num"),
         type_key(year, field("fields", 2), field("fields", 3)).alias("type_key"),
         F.get("fields", 4).alias("note"),
-        "line",
+        *as_read(lines),
     )
     complete = F.isnotnull("notice_num") & F.isnotnull("type_key") & F.isnotnull("note")
     return parsed.withColumn("well_formed", complete)

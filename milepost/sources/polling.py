@@ -2,10 +2,14 @@
 
 The stream's position is the highest sequence number read, which Spark saves in the checkpoint.
 Each batch is divided into ranges of sequence numbers that executors page through in parallel.
+
+Spark does not tell a restarted source where it stands, so the source looks that up in its job's
+checkpoint. Otherwise a feed that is briefly empty would move the position backwards.
 """
 
 import json
 import math
+import re
 import time
 import uuid
 from collections.abc import Iterator
@@ -13,13 +17,18 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from milepost import rules
 from milepost.sources.feeds import BETA_PAGES, accepted, decode_beta
 from milepost.sources.fetchers import BEFORE_FIRST, PageFetcher, sequence_of
+from milepost.storage.location import Location
+
+# Set in a position that is short of the feed's end, because the batch was full.
+BACKLOG = "backlog"
 
 
 @dataclass(frozen=True)
@@ -28,25 +37,27 @@ class PolledFeed:
 
     ``poll_interval_s`` is the least time between two checks for new pings; a backlog is paged
     through without pauses. ``from_beginning`` only matters to a stream without a checkpoint.
+    A batch takes at most ``ranges_per_batch`` of the fetcher's ranges; the rest wait their turn.
     """
 
     fetcher: PageFetcher
     page_limit: int = rules.POLL_LIMIT
     poll_interval_s: float = rules.POLL_INTERVAL_S
     from_beginning: bool = True
+    ranges_per_batch: int = 256
 
     def __post_init__(self):
         if self.page_limit <= 0:
             raise ValueError(f"the page limit must be positive, not {self.page_limit}")
 
-    def reader(self) -> "PageReader":
+    def reader(self, job_uri: str | None = None) -> "PageReader":
         """A reader with these settings that has not polled yet."""
-        return PageReader(self.fetcher, self.page_limit, self.poll_interval_s, self.from_beginning)
+        return PageReader(self, job_uri)
 
-    def pages(self, spark: SparkSession) -> DataFrame:
-        """The stream of non-empty responses. A page's ``poll_id`` is its ``since_seq`` + 1."""
-        source_name = f"sequenced_feed_{uuid.uuid4().hex}"
-        reader = self.reader()
+    def pages(self, job_folder: Location) -> DataFrame:
+        """A job's stream of non-empty responses. A page's ``poll_id`` is its ``since_seq`` + 1."""
+        spark, source_name = job_folder.spark, f"sequenced_feed_{uuid.uuid4().hex}"
+        reader = self.reader(job_folder.uri())
 
         class SequencedFeed(DataSource):
             """Binds the fetcher, which a source's text options cannot carry."""
@@ -61,9 +72,9 @@ class PolledFeed:
         spark.dataSource.register(SequencedFeed)
         return spark.readStream.format(source_name).schema(BETA_PAGES).load()
 
-    def pings(self, spark: SparkSession) -> DataFrame:
+    def pings(self, job_folder: Location) -> DataFrame:
         """The stream of timestamped pings, each with the ``since_seq`` of its request."""
-        pings = accepted(decode_beta(self.pages(spark)))
+        pings = accepted(decode_beta(self.pages(job_folder)))
         return pings.withColumn("since_seq", F.col("record_id") - 1)
 
 
@@ -71,35 +82,72 @@ class PolledFeed:
 class PageReader(DataSourceStreamReader):
     """Turns ranges of sequence numbers into pages."""
 
-    fetcher: PageFetcher
-    page_limit: int
-    poll_interval_s: float
-    from_beginning: bool
+    feed: PolledFeed
+    job_uri: str | None
+    _planned: int | None = None
     _highest: int = BEFORE_FIRST
     _checked_at: float = -math.inf
 
     def initialOffset(self) -> dict:
-        return {"sequence": BEFORE_FIRST} if self.from_beginning else self.latestOffset()
+        return {"sequence": BEFORE_FIRST if self.feed.from_beginning else self._position()}
 
     def latestOffset(self) -> dict:
-        if time.monotonic() - self._checked_at >= self.poll_interval_s:
-            self._highest = self.fetcher.highest_sequence(self._highest)
-            self._checked_at = time.monotonic()
-        return {"sequence": self._highest}
+        position = self._position()
+        end = self._end_of_feed(position)
+        cuts = self.feed.fetcher.split_points(position, end)
+        if len(cuts) >= self.feed.ranges_per_batch:
+            return {"sequence": cuts[self.feed.ranges_per_batch - 1], BACKLOG: True}
+        return {"sequence": end}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         since, until = start["sequence"], end["sequence"]
-        bounds = [since, *self.fetcher.split_points(since, until), until]
+        self._planned = max(self._position(), until)
+        bounds = [since, *self.feed.fetcher.split_points(since, until), until]
         return [InputPartition(span) for span in pairwise(bounds)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         since, until = partition.value
         while since < until:
-            response = self.fetcher.fetch(since, self.page_limit)
+            response = self.feed.fetcher.fetch(since, self.feed.page_limit)
+            if max(map(sequence_of, response), default=since) <= since:
+                raise OSError(f"the feed has nothing above {since}, though it had reached {until}")
             # Pings beyond the range belong to another task or a later batch.
             page = [ping for ping in response if sequence_of(ping) <= until]
             highest = max(map(sequence_of, page), default=since)
             if highest <= since:
+                # The feed goes on beyond the range, so what is left of the range has expired.
                 return
             yield since + 1, datetime.now(UTC), since, json.dumps(page)
             since = highest
+
+    def _position(self) -> int:
+        """The end of the last batch planned, in this run or an earlier one."""
+        if self._planned is None:
+            self._planned = _saved_sequence(self.job_uri) if self.job_uri else None
+        if self._planned is None:
+            self._planned = BEFORE_FIRST if self.feed.from_beginning else self._end_of_feed()
+        return self._planned
+
+    def _end_of_feed(self, at_least: int = BEFORE_FIRST) -> int:
+        self._highest = max(self._highest, at_least)
+        if time.monotonic() - self._checked_at >= self.feed.poll_interval_s:
+            self._highest = self.feed.fetcher.highest_sequence(self._highest)
+            self._checked_at = time.monotonic()
+        return self._highest
+
+
+def _saved_sequence(job_uri: str) -> int | None:
+    """The feed's position in the newest entry of the offset log of a job's newest checkpoint."""
+    system, folder = FileSystem.from_uri(job_uri)
+
+    def newest(parent: str, pattern: str) -> str | None:
+        entries = system.get_file_info(FileSelector(parent, allow_not_found=True))
+        found = [(re.fullmatch(pattern, entry.base_name), entry.path) for entry in entries]
+        return max(((int(name[1]), path) for name, path in found if name), default=(0, None))[1]
+
+    checkpoint = newest(folder, r"checkpoint-(\d+)")
+    entry = checkpoint and newest(f"{checkpoint}/offsets", r"(\d+)")
+    if not entry:
+        return None
+    with system.open_input_stream(entry) as stream:
+        return int(re.search(rb'"sequence": ?(-?\d+)', stream.read())[1])

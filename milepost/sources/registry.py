@@ -1,10 +1,12 @@
 """The vehicle registry: a database table, its file copy, and the files that update it."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.text import field, integer
-from milepost.sources.lines import decoded_once
+from milepost.sources.lines import as_read, decoded_once
 from milepost.storage.location import require_input
 
 _COLUMN_TYPES = {"vin": "string", "model_year": "int", "make": "string", "model": "string"}
@@ -15,21 +17,27 @@ class RegistryError(ValueError):
     """The vehicle source does not hold a usable registry."""
 
 
-def read_registry(
-    spark: SparkSession,
-    source: str | None,
-    table: str = "vehicles",
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Read the registry from a ``jdbc:`` URL or a Parquet copy, and check its column types.
+@dataclass(frozen=True)
+class Registry:
+    """A ``jdbc:`` URL or a Parquet copy. ``table`` and ``properties`` apply to a database."""
 
-    ``table`` and the connection ``properties`` apply to a database. The year column may be
-    called ``model_year`` or ``year``.
-    """
-    if source and source.startswith("jdbc:"):
-        stored = spark.read.jdbc(source, table, predicates=vin_shards(), properties=properties)
+    source: str | None
+    table: str = "vehicles"
+    properties: dict[str, str] | None = None
+
+
+VehicleSource = Registry | str | None
+
+
+def read_registry(spark: SparkSession, source: VehicleSource) -> DataFrame:
+    """Read the registry and check its column types. ``model_year`` may be called ``year``."""
+    registry = source if isinstance(source, Registry) else Registry(source)
+    if registry.source and registry.source.startswith("jdbc:"):
+        stored = spark.read.jdbc(
+            registry.source, registry.table, predicates=vin_shards(), properties=registry.properties
+        )
     else:
-        stored = spark.read.parquet(require_input(spark, source, "vehicle source"))
+        stored = spark.read.parquet(require_input(spark, registry.source, "vehicle source"))
     stored = stored.toDF(*[name.lower() for name in stored.columns])
     if "model_year" not in stored.columns:
         stored = stored.withColumnRenamed("year", "model_year")
@@ -61,11 +69,10 @@ def parse_vin_lines(lines: DataFrame) -> DataFrame:
     """Every ``vin,year,make,model`` line with its fields and whether it is ``well_formed``."""
     parsed = decoded_once(
         lines.withColumn("fields", F.split("line", ",", 5)),
-        "line_id",
         field("fields", 0).alias("vin"),
         F.when(F.size("fields") == 4, integer(field("fields", 1))).alias("model_year"),
         field("fields", 2).alias("make"),
         field("fields", 3).alias("model"),
-        "line",
+        *as_read(lines),
     )
     return parsed.withColumn("well_formed", (F.col("vin") != "") & F.isnotnull("model_year"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost import rules
+from milepost.operators.joins import LookupTable
 from milepost.sources.entries import ENTRY
 from milepost.storage.location import Location
 from milepost.storage.tables import KeyedTable, VersionedTable
@@ -69,9 +70,9 @@ class FleetState:
         position = [F.col("position")[name].alias(name) for name in POSITION_FIELDS]
         return merged.select("vin", *position, _status(), "remark.note")
 
-    def statuses(self) -> DataFrame:
-        """``vin`` and ``status`` as in :meth:`read`, without reading any position."""
-        return _latest_of(self._status_updates(), "mark", "pace").select("vin", _status())
+    def statuses(self, only: LookupTable | None = None) -> DataFrame:
+        """``vin`` and ``status`` as in :meth:`read`, of all vehicles or ``only`` of some."""
+        return _latest_of(self._status_updates(only), "mark", "pace").select("vin", _status())
 
     def status_tables(self) -> list[StatusTable]:
         """The tables of all who write statuses."""
@@ -85,16 +86,17 @@ class FleetState:
 
         return [ranked(self.saved.read(), 0), ranked(self.positions.read(), 1)]
 
-    def _status_updates(self) -> list[DataFrame]:
+    def _status_updates(self, only: LookupTable | None = None) -> list[DataFrame]:
         saved = self.saved.read().withColumn("written_at", F.timestamp_micros(F.lit(0)))
-        crashes = self.crash_statuses.read().unionByName(self.merged_crashes.read())
+        saved = only.narrow(saved) if only else saved
+        live, merged, speeds, console = (table.read(only=only) for table in self.status_tables())
         status = F.struct("written_at", "status")
         remark = F.struct("written_at", "note").alias("remark")
         return [
             saved.select("vin", status.alias("mark"), remark),
-            crashes.select("vin", status.alias("mark"), remark),
-            self.console_statuses.read().select("vin", status.alias("mark")),
-            self.speed_statuses.read().select("vin", status.alias("pace")),
+            live.unionByName(merged).select("vin", status.alias("mark"), remark),
+            console.select("vin", status.alias("mark")),
+            speeds.select("vin", status.alias("pace")),
         ]
 
 

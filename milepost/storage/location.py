@@ -1,5 +1,6 @@
 """Paths on whichever file system the cluster uses."""
 
+import time
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -48,7 +49,7 @@ class Location:
     def numbered(self, prefix: str = "") -> list[int]:
         """The numbers of the entries called ``<prefix><number>``, ascending."""
         suffixes = [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
-        return sorted(int(suffix) for suffix in suffixes if suffix.isdigit())
+        return sorted(int(suffix) for suffix in suffixes if suffix.removeprefix("-").isdigit())
 
     def make_folder(self) -> "Location":
         """Create this folder and its parents unless they exist."""
@@ -65,11 +66,25 @@ class Location:
         finally:
             stream.close()
 
-    def rename_to(self, target: "Location") -> None:
-        """Publish this folder under a name that is not in use yet."""
+    def try_rename_to(self, target: "Location") -> "Location":
+        """Publish this folder under a name unless that is in use, and return where it now is.
+
+        If a rival takes the name at the last moment, the file system puts this folder inside it.
+        """
+        if target.exists():
+            return self
         system, path = self.hadoop()
-        if target.exists() or not system.rename(path, target.hadoop()[1]):
+        if not system.rename(path, target.hadoop()[1]):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+        nested = target / path.getName()
+        return nested if nested.exists() else target
+
+    def date_files_by_name(self) -> None:
+        """Make the files' ages follow their names, the order in which a stream then takes them."""
+        names = sorted(self.names())
+        for stamp, name in enumerate(names, time.time_ns() // 10**6 - len(names)):
+            system, path = (self / name).hadoop()
+            system.setTimes(path, stamp, -1)
 
     def copy_to(self, target: "Location") -> None:
         """Copy this folder to a path that is not in use yet."""

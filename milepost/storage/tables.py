@@ -2,31 +2,48 @@
 
 Each batch is one folder, ``batch=<number>``. It is written under a hidden name and then renamed,
 so readers see all of it or nothing; streaming checkpoints ask the same of the file system. A
-batch that is already there is never written twice, and nothing is overwritten. Every table has
-one writer at a time.
+batch that is already there is never written twice, and nothing is overwritten. Writers that leave
+the number to the table may work at the same time: each takes the next number that is free.
 """
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.functions.clock import floor_div
+from milepost.operators.joins import LookupTable
 from milepost.operators.keyed import last_per_key
 from milepost.storage.location import Location
 
 BATCH = "batch"
 CHANGES_PER_SNAPSHOT = 16
+MOST_CHANGES_PER_SNAPSHOT = 256
+
+_MOST_SPANS = 64
 
 
 class BatchLog:
-    """An append-only table."""
+    """An append-only table.
+
+    With ``ordered_by``, a stream that takes a batch's files a few at a time gets them in order.
+    """
 
-    def __init__(self, folder: Location, schema: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        folder: Location,
+        schema: str,
+        file_format: str = "parquet",
+        ordered_by: str | None = None,
+    ):
         self.folder = folder
         self.schema = schema
         self._format = file_format
+        self._ordered_by = ordered_by
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the stored batches, ascending."""
@@ -43,13 +60,13 @@ class BatchLog:
         Only the table's columns are kept. Those that the rows lack are left out of the files
         and read as null, which is how a table gains a column.
         """
-        batch = self.last_batch() + 1 if batch is None else batch
-        if not self.folder_of(batch).exists():
-            declared = StructType.fromDDL(self.schema).names
-            columns = [name for name in declared if name in rows.columns]
-            unfinished = self.folder / f"_writing-{uuid.uuid4().hex}"
-            rows.select(columns).write.format(self._format).save(unfinished.path)
-            unfinished.rename_to(self.folder_of(batch))
+        if batch is None:
+            written = self._write_hidden(rows)
+            while batch is None or written != self.folder_of(batch):
+                batch = self.last_batch() + 1
+                written = written.try_rename_to(self.folder_of(batch))
+        elif not self.folder_of(batch).exists():
+            self._write_hidden(rows).try_rename_to(self.folder_of(batch))
         return self.read_batches([batch]).drop(BATCH)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -73,6 +90,15 @@ class BatchLog:
         """Where a batch is stored."""
         return self.folder / f"{BATCH}={batch}"
 
+    def _write_hidden(self, rows: DataFrame) -> Location:
+        columns = [name for name in StructType.fromDDL(self.schema).names if name in rows.columns]
+        hidden = self.folder / f"_writing-{uuid.uuid4().hex}"
+        rows = rows.orderBy(self._ordered_by) if self._ordered_by else rows
+        rows.select(columns).write.format(self._format).save(hidden.path)
+        if self._ordered_by:
+            hidden.date_files_by_name()
+        return hidden
+
 
 class MessageLog(BatchLog):
     """An append-only folder of text files with one message per line."""
@@ -82,37 +108,54 @@ class MessageLog(BatchLog):
 
 
 class RangeLog(BatchLog):
-    """A log that is read by ranges of an integer value, such as a time or a sequence number.
+    """A log that is read by spans of an integer value, such as a time or a sequence number.
 
-    Each batch's range is noted in the name of a marker, so a read opens only the batches that
-    can matter, however long the log has grown.
+    Each batch's spans are noted in the names of markers, so a read opens only the batches that
+    can matter, however long the log has grown. Values up to about ``gap`` apart share a span, and
+    a stray one gets its own instead of opening everything in between.
     """
 
-    def __init__(self, folder: Location, schema: str, value: Column):
+    def __init__(self, folder: Location, schema: str, value: Column, gap: int = 1):
         super().__init__(folder, schema)
         self._value = value
+        self._gap = gap
         self._markers = folder / "_ranges"
 
-    def span_of(self, rows: DataFrame) -> range:
-        """The values from the least to the greatest in some rows."""
-        low, high = rows.agg(F.min(self._value), F.max(self._value)).first()
-        return range(0) if low is None else range(low, high + 1)
+    def spans_of(self, rows: DataFrame) -> list[range]:
+        """At most 64 ascending spans that cover the values in some rows."""
+        values, gap = rows.select(self._value.alias("value")).dropna(), self._gap
+        while True:
+            cells = values.groupBy(floor_div(F.col("value"), gap))
+            ends = cells.agg(F.min("value"), F.max("value")).take(_MOST_SPANS**2 + 1)
+            spans: list[range] = []
+            for _, low, high in sorted(ends):
+                if spans and low - spans[-1].stop < gap:
+                    low = spans.pop().start
+                spans.append(range(low, high + 1))
+            if len(ends) <= _MOST_SPANS**2 and len(spans) <= _MOST_SPANS:
+                return spans
+            gap *= 16
 
     def append(
-        self, rows: DataFrame, batch: int | None = None, span: range | None = None
+        self, rows: DataFrame, batch: int | None = None, spans: Sequence[range] | None = None
     ) -> DataFrame:
-        """Store a batch. A ``span`` that is known to cover it saves a pass over the rows."""
+        """Store a batch. ``spans`` that are known to cover it save a pass over the rows."""
         batch = self.last_batch() + 1 if batch is None else batch
-        span = self.span_of(rows) if span is None else span
-        (self._markers / f"{batch}_{span.start}_{span.stop}").make_folder()
+        for span in self.spans_of(rows) if spans is None else spans:
+            (self._markers / f"{batch}_{span.start}_{span.stop}").make_folder()
         return super().append(rows, batch)
 
-    def read_span(self, span: range, before: int | None = None) -> DataFrame:
-        """The rows with a value in the span, of all batches or of those before one."""
+    def read_spans(self, spans: Sequence[range], before: int | None = None) -> DataFrame:
+        """The rows with a value in one of the spans, of all batches or of those before one."""
         marked = (map(int, name.split("_")) for name in self._markers.names())
-        meeting = {batch for batch, low, high in marked if low < span.stop and span.start < high}
+        meeting = {
+            batch
+            for batch, low, high in marked
+            if any(low < span.stop and span.start < high for span in spans)
+        }
         rows = self.read_batches([batch for batch in self.batches(before) if batch in meeting])
-        return rows.where(self._value.between(span.start, span.stop - 1)).drop(BATCH)
+        tests = [self._value.between(span.start, span.stop - 1) for span in spans]
+        return rows.where(reduce(or_, tests, F.lit(False))).drop(BATCH)
 
 
 class VersionedTable:
@@ -140,6 +183,9 @@ class KeyedTable:
     An upsert costs only its own rows: it is appended to a change log, which readers lay over the
     latest snapshot. Of a key's rows the one with the greatest ``precedence`` columns counts; by
     default that is the last one written.
+
+    A snapshot is written once the changes are a quarter as large as the last one, or very many.
+    A table whose keys hold a time grows with history; without ``snapshots`` it is never rewritten.
     """
 
     def __init__(
@@ -148,9 +194,12 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
+        snapshots: bool = True,
     ):
+        self.folder = folder
         self.changes = BatchLog(folder / "changes", schema)
         self._snapshots = BatchLog(folder / "snapshots", schema)
+        self._takes_snapshots = snapshots
         self._keys = keys
         self._precedence = [*precedence, BATCH]
 
@@ -161,21 +210,32 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as stored."""
         stored = self.changes.append(rows, batch)
-        _, recent = self._current_parts(None)
-        if len(recent) >= CHANGES_PER_SNAPSHOT:
-            self._snapshots.append(self.read(), recent[-1])
+        snapshot, recent = self._current_parts(None)
+        if self._takes_snapshots and self._is_worth_a_snapshot(snapshot, recent):
+            self._snapshots.append(self.read(before=recent[-1] + 1), recent[-1])
         return stored
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
-        snapshot, recent = self._current_parts(before)
-        rows = self.changes.read_batches(recent)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read_batches(snapshot))
-        if len(snapshot) + len(recent) > 1:
+    def start_from(self, rows: DataFrame) -> None:
+        """Set the rows that hold before the first batch. Only the first call has an effect."""
+        self._snapshots.append(rows, -1)
+
+    def read(self, before: int | None = None, only: LookupTable | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch.
+
+        With ``only`` some keys, the others are dropped as they are scanned and never shuffled.
+        """
+        rows = self.versions(before)
+        rows = only.narrow(rows) if only else rows
+        if sum(map(len, self._current_parts(before))) > 1:
             rows = last_per_key(rows, self._keys, self._precedence)
         return rows.drop(BATCH)
 
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The current rows and some that they replaced, by ``batch``; this takes no shuffle."""
+        snapshot, recent = self._current_parts(before)
+        rows = self.changes.read_batches(recent)
+        return rows.unionByName(self._snapshots.read_batches(snapshot)) if snapshot else rows
+
     def superseded(self) -> list[str]:
         """The folders that current readers no longer need, for a retention policy to expire."""
         snapshots = self._snapshots.batches()
@@ -187,6 +247,14 @@ class KeyedTable:
         older = [self._snapshots.folder_of(batch) for batch in snapshots[:-2]]
         return [folder.path for folder in changes + older]
 
+    def _is_worth_a_snapshot(self, snapshot: list[int], recent: list[int]) -> bool:
+        if len(recent) >= MOST_CHANGES_PER_SNAPSHOT:
+            return True
+        if not recent or len(recent) % CHANGES_PER_SNAPSHOT:
+            return False
+        changed = sum(self.changes.folder_of(batch).size() for batch in recent)
+        return 4 * changed >= sum(self._snapshots.folder_of(batch).size() for batch in snapshot)
+
     def _current_parts(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batches(before)[-1:]
         covered = max(snapshot, default=-1)

@@ -15,7 +15,8 @@ class Branch(ABC):
 
     What a branch remembers per vehicle lives in such a table, not in a per-key state function.
     That function would take all of a flooding unit's pings through one task; with a table, the
-    batch operators split them, and the parallelism may change between runs.
+    batch operators split them, and the parallelism may change between runs. A branch reads
+    ``only`` the vehicles of its batch, so what it shuffles does not grow with the fleet.
 
     A batch may be applied twice. Branches therefore read their tables as they were ``before``
     the batch, and the tables ignore a batch that they already hold.
@@ -28,6 +29,14 @@ class Branch(ABC):
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Process a batch, which is never empty."""
 
+    def wanted(self, stream: DataFrame) -> DataFrame:
+        """The part of the stream that matters to this branch, or more."""
+        return stream
+
+    def start_after(self, fixes: DataFrame) -> None:
+        """Take note of the fixes from before the job's start, without reporting anything."""
+        return None
+
     def finish(self) -> None:
         """Write out whatever is still open when the stream ends. May be called twice."""
         return None
@@ -52,3 +61,9 @@ def continued_tracks(remembered: DataFrame, fixes: DataFrame) -> Tracks:
 def is_new() -> Column:
     """Whether a row of :func:`preceded_by` belongs to the batch."""
     return F.isnull("is_remembered")
+
+
+def latest_time(rows: DataFrame, column: str) -> Column:
+    """The greatest value of a timestamp column as a constant, by which a scan can skip files."""
+    micros = rows.agg(F.max(F.unix_micros(column))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from milepost import rules
 from milepost.functions.clock import MICROS
+from milepost.operators.joins import keys_in
 from milepost.operators.movement import starts_trip
 from milepost.operators.tracks import WHEN_AND_WHERE
 from milepost.storage.location import Location
 from milepost.storage.scratch import pin
 from milepost.storage.tables import BatchLog, KeyedTable, VersionedTable
 from milepost.streaming import views
-from milepost.streaming.branch import Branch, continued_tracks, is_new
+from milepost.streaming.branch import Branch, continued_tracks
 
 # A stretch of driving: its last fix, and what was counted up to there.
 _STRETCH = (
@@ -30,10 +31,8 @@ class Odometers(Branch):
         self.totals = KeyedTable(home / "odometers", _STRETCH, ["vin"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        legs = continued_tracks(self.totals.read(before=batch), rows).legs()
-        has_news = F.bool_or(is_new()).alias("has_news")
-        totals = legs.groupBy("vin").agg(*_extended(F.col("leg_m")), has_news)
-        self.totals.upsert(totals.where("has_news"), batch)
+        legs = continued_tracks(self.totals.read(batch, keys_in(rows)), rows).legs()
+        self.totals.upsert(legs.groupBy("vin").agg(*_extended(F.col("leg_m"))), batch)
 
     def readings(self) -> DataFrame:
         """Each vehicle's fixes and metres so far."""

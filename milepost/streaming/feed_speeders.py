@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost import rules
-from milepost.functions.clock import plus_seconds, seconds_between
-from milepost.operators.joins import lookup
-from milepost.operators.keyed import first_per_key
-from milepost.operators.ordering import Ordering
-from milepost.operators.speed import window_speeds
-from milepost.operators.tracks import FIX_KEY
-from milepost.sources.feeds import FEED_ORDER, FEED_PINGS, accepted
+from milepost.functions.clock import period_no, period_start
+from milepost.operators.joins import keys_in
+from milepost.operators.keyed import last_per_key
+from milepost.operators.speed import PANES_PER_WINDOW, window_speeds
+from milepost.sources.feeds import FEED_PINGS, accepted
 from milepost.storage.location import Location
-from milepost.storage.tables import KeyedTable, RangeLog
-from milepost.streaming.branch import Branch, is_new, preceded_by
+from milepost.storage.tables import RangeLog
+from milepost.streaming.branch import Branch
+from milepost.streaming.vehicle_clocks import FeedClocks, feed_fixes
 
-_WINDOW = "vin string, window_end timestamp, fixes bigint, speed_mps double, is_speeding boolean"
+_WINDOW_KEY = ["vin", "window_end"]
+_WINDOW = (
+    "vin string, window_end timestamp, fixes bigint, speed_mps double, is_speeding boolean, "
+    "revision bigint"
+)
+_GAP_S = 3_600
 
 
 class FeedSpeeders(Branch):
@@ -28,46 +32,41 @@ class FeedSpeeders(Branch):
 
     def __init__(self, home: Location):
         folder = home / "feed_speeders"
-        clock = "feed string, vin string, ping_time timestamp"
-        self.clocks = KeyedTable(folder / "clocks", clock, ["feed", "vin"], ["ping_time"])
-        self.pings = RangeLog(folder / "pings", FEED_PINGS, F.unix_seconds("ping_time"))
-        self.windows = KeyedTable(folder / "windows", _WINDOW, ["vin", "window_end"])
+        self.clocks = FeedClocks(folder / "clocks")
+        self.pings = RangeLog(folder / "pings", FEED_PINGS, F.unix_seconds("ping_time"), _GAP_S)
+        self.windows = RangeLog(folder / "windows", _WINDOW, F.unix_seconds("window_end"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         pings = accepted(rows).drop("obd_codes")
-        seconds = self.pings.span_of(pings)
-        kept = self.pings.append(self._not_late(pings, batch), batch, seconds)
-        newest = kept.groupBy("feed", "vin").agg(F.max("ping_time").alias("ping_time"))
-        self.clocks.upsert(newest, batch)
+        seconds = self.pings.spans_of(pings)
+        timely = self.clocks.judge(pings, batch).where("NOT is_late")
+        kept = self.pings.append(timely, batch, seconds)
+        self.clocks.advance(kept, batch)
 
-        affected = range(seconds.start - rules.SPEED_WINDOW_S, seconds.stop + rules.SPEED_WINDOW_S)
-        speeds = _speeds_around(kept, self.pings.read_span(affected, before=batch + 1))
-        in_reach = F.unix_seconds("window_end").between(affected.start, affected.stop)
-        listed = self.windows.read(before=batch).where(in_reach)
-        earlier = listed.select("vin", "window_end", F.col("is_speeding").alias("was_speeding"))
-        compared = speeds.join(earlier, ["vin", "window_end"], "left")
-        self.windows.upsert(compared.where("is_speeding OR was_speeding"), batch)
+        reach = rules.SPEED_WINDOW_S
+        affected = [range(span.start - reach, span.stop + reach) for span in seconds]
+        speeds = _speeds_around(kept, self.pings.read_spans(affected, before=batch + 1))
+        listed = _as_last_revised(self.windows.read_spans(affected, before=batch))
+        earlier = listed.select(*_WINDOW_KEY, F.col("is_speeding").alias("was_speeding"))
+        revised = speeds.join(earlier, _WINDOW_KEY, "left").where("is_speeding OR was_speeding")
+        revision = F.lit(batch).cast("bigint")
+        self.windows.append(revised.withColumn("revision", revision), batch, affected)
 
     def speeding_windows(self) -> DataFrame:
         """The windows whose speed, as now known, is above the limit."""
-        return self.windows.read().where("is_speeding").drop("is_speeding")
+        windows = _as_last_revised(self.windows.read())
+        return windows.where("is_speeding").drop("is_speeding", "revision")
 
-    def _not_late(self, pings: DataFrame, batch: int) -> DataFrame:
-        order = Ordering.fit(pings, by=["feed", *FEED_ORDER], key="vin")
-        history = preceded_by(self.clocks.read(before=batch), pings)
-        timed = order.with_running_max(history, "newest", F.col("ping_time"), within=["feed"])
-        behind_s = seconds_between("ping_time", "newest")
-        return timed.where(is_new() & (behind_s <= rules.ALLOWED_LATENESS_S))
+
+def _as_last_revised(windows: DataFrame) -> DataFrame:
+    return last_per_key(windows, _WINDOW_KEY, ["revision"])
 
 
 def _speeds_around(news: DataFrame, logged: DataFrame) -> DataFrame:
-    """The speeds, by all logged pings, of the windows that a vehicle's new pings may change."""
-    touched = news.groupBy("vin").agg(
-        plus_seconds(F.min("ping_time"), -rules.SPEED_WINDOW_S).alias("since"),
-        plus_seconds(F.max("ping_time"), rules.SPEED_WINDOW_S).alias("until"),
-    )
-    nearby = lookup(logged, touched, ["vin"]).where("ping_time BETWEEN since AND until")
-    is_alpha = (F.col("feed") == "alpha").alias("is_alpha")
-    ranked = nearby.select(*FIX_KEY, is_alpha, *FEED_ORDER, "latitude", "longitude")
-    speeds = window_speeds(first_per_key(ranked, FIX_KEY, ["is_alpha", *FEED_ORDER]), "record_id")
-    return speeds.join(touched, "vin").where("window_start >= since AND window_end <= until")
+    """The speeds, by all logged pings, of the windows that hold a new ping."""
+    panes = news.select("vin", period_no("ping_time", rules.SPEED_SLIDE_S).alias("pane")).distinct()
+    ends = panes.withColumn("later", F.explode(F.lit(list(range(1, PANES_PER_WINDOW + 1)))))
+    end = period_start(F.col("pane") + F.col("later"), rules.SPEED_SLIDE_S).alias("window_end")
+    nearby = keys_in(news).join_to(logged, "left_semi")
+    speeds = window_speeds(feed_fixes(nearby), "record_id")
+    return speeds.join(ends.select("vin", end), _WINDOW_KEY, "left_semi")

@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost import rules
-from milepost.session import briefly_partitioned, side_by_side
+from milepost.session import SHUFFLE_PARTITIONS, briefly_set, side_by_side
+from milepost.sources.polling import BACKLOG
 from milepost.storage.location import Location
 from milepost.storage.scratch import scratch_folder, scratch_scope
+from milepost.storage.tables import KeyedTable
 from milepost.streaming.branch import Branch
 from milepost.streaming.clock import EventClock
 
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _CHECKPOINT = "checkpoint-"
+_CANCEL_CHECK_S = 0.5
 
 _log = logging.getLogger(__name__)
 
@@ -26,35 +33,62 @@ class JobError(RuntimeError):
     """A job cannot run without losing data."""
 
 
+def job_folder(home: Location, name: str) -> Location:
+    """Where a job saves its progress."""
+    return home / "jobs" / name
+
+
 class StreamJob(ABC):
     """A named streaming query that saves its progress under ``<home>/jobs/<name>``.
 
     A job that is built again with the same home and name resumes where it stopped.
-    ``state_partitions`` may be set before the first run; the default is the session's number of
-    shuffle partitions.
+    ``state_partitions`` and ``state_store`` may be set before the first run. The defaults are the
+    session's shuffle partitions and, unless the session names a store, RocksDB.
     """
 
     def __init__(self, home: Location, name: str):
-        self._folder = home / "jobs" / name
+        self._home = home
+        self._folder = job_folder(home, name)
         self._clock = EventClock(self._folder / "clock")
         self.state_partitions: int | None = None
+        self.state_store = home.spark.conf.get(_STATE_STORE, None) or ON_DISK
 
     def start(self, every_s: float = rules.PROGRESS_INTERVAL_S) -> StreamingQuery:
         """Run in the background, taking a batch and saving progress at the given interval."""
         self._require_resumable()
         return self._launch(processingTime=f"{int(every_s * 1000)} milliseconds")
 
+    def run(self, every_s: float = rules.PROGRESS_INTERVAL_S) -> None:
+        """Run until this or any other process calls :meth:`cancel`."""
+        this_run = self._run_folder(ahead=1).make_folder()
+        try:
+            query = self.start(every_s)
+            while not query.awaitTermination(_CANCEL_CHECK_S):
+                if (this_run / "cancelled").exists():
+                    query.stop()
+        finally:
+            (this_run / "ended").make_folder()
+
+    def cancel(self, patience_s: float = 120) -> None:
+        """Make a :meth:`run` stop, if there is one, and wait until it has."""
+        last_run, deadline = self._run_folder(), time.monotonic() + patience_s
+        while last_run.exists() and not (last_run / "ended").exists():
+            if time.monotonic() > deadline:
+                raise JobError(f"the job does not stop; if it died, create {last_run.path}/ended")
+            (last_run / "cancelled").make_folder()
+            time.sleep(_CANCEL_CHECK_S)
+
     def catch_up(self) -> None:
         """Process the input that has arrived and stop. Open windows stay open."""
         self._require_resumable()
-        self._launch(availableNow=True).awaitTermination()
+        self._drain()
 
     def close(self) -> None:
         """Process the input that has arrived as the last there will be, closing all windows."""
         if not self._clock.is_closed():
             self._require_resumable()
             self._clock.close()
-        self._launch(availableNow=True).awaitTermination()
+        self._drain()
 
     def export_snapshot(self, target: Location) -> Location:
         """Copy the stopped job's source positions and open windows to a new folder."""
@@ -69,11 +103,26 @@ class StreamJob(ABC):
     def _writer(self) -> DataStreamWriter:
         """The stream and its sink."""
 
+    def _drain(self) -> None:
+        """A polled source gets one batch per launch, so its backlog takes several."""
+        has_backlog = True
+        while has_backlog:
+            query = self._launch(availableNow=True)
+            query.awaitTermination()
+            sources = query.lastProgress.sources if query.lastProgress else []
+            has_backlog = any(BACKLOG in str(source.endOffset) for source in sources)
+
     def _launch(self, **trigger) -> StreamingQuery:
         writer = self._writer().option("checkpointLocation", self._checkpoint().path)
-        with briefly_partitioned(self._folder.spark, self.state_partitions):
+        settings = {_STATE_STORE: self.state_store, SHUFFLE_PARTITIONS: self.state_partitions}
+        given = {name: value for name, value in settings.items() if value}
+        with briefly_set(self._folder.spark, given):
             return writer.trigger(**trigger).start()
 
+    def _run_folder(self, ahead: int = 0) -> Location:
+        runs = self._folder / "runs"
+        return runs / str(max(runs.numbered(), default=0) + ahead)
+
     def _checkpoint(self, ahead: int = 0) -> Location:
         current = max(self._folder.numbered(_CHECKPOINT), default=0)
         return self._folder / f"{_CHECKPOINT}{current + ahead}"
@@ -106,21 +155,51 @@ class BranchingJob(StreamJob):
     once to the shared scratch folder, so the stateful operators run once however often branches
     read their rows, and branches plan their work with adaptive execution and the session's
     current parallelism. Urgent branches get a batch first, then the others side by side.
+
+    A later version of a job may add and remove branches, as long as its views stay the same.
     """
 
     def __init__(self, home: Location, name: str, stream: DataFrame, branches: Sequence[Branch]):
         super().__init__(home, name)
+        self._stream = stream
         self._branches = branches
-        views = {branch.view.__name__: branch.view for branch in branches}
-        self._views = {name: view(stream, self._clock) for name, view in views.items()}
+        self._schemas: dict[str, str] = {}
+
+    def export_snapshot(self, target: Location) -> Location:
+        """Also export what the branches remember per key."""
+        super().export_snapshot(target)
+        for name, table in self._memories().items():
+            table.read().write.parquet((target / name).path)
+        return target
+
+    def resume_from(self, snapshot: Location) -> None:
+        """In a new home, also restore what the branches remembered."""
+        super().resume_from(snapshot)
+        for name, table in self._memories().items():
+            if table.last_batch() < 0 and (snapshot / name).exists():
+                table.start_from(snapshot.spark.read.parquet((snapshot / name).path))
 
     def close(self) -> None:
         super().close()
         for branch in self._branches:
             branch.finish()
 
+    def _input(self) -> DataFrame:
+        """The stream as of this launch. A branch that runs alone may thin it out at the source."""
+        return self._branches[0].wanted(self._stream) if len(self._branches) == 1 else self._stream
+
+    def _memories(self) -> dict[str, KeyedTable]:
+        tables = [table for branch in self._branches for table in branch.outputs()]
+        keyed = [table for table in tables if isinstance(table, KeyedTable)]
+        home = self._home.path
+        return {f"tables/{table.folder.path.removeprefix(home)}": table for table in keyed}
+
     def _writer(self) -> DataStreamWriter:
-        tagged = [rows.withColumn("view", F.lit(name)) for name, rows in self._views.items()]
+        stream = self._input()
+        makers = {branch.view.__name__: branch.view for branch in self._branches}
+        views = {name: make(stream, self._clock) for name, make in makers.items()}
+        self._schemas = {name: rows.schema.toDDL() for name, rows in views.items()}
+        tagged = [rows.withColumn("view", F.lit(name)) for name, rows in views.items()]
         together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
         return together.writeStream.foreachBatch(self._process)
 
@@ -138,7 +217,7 @@ class BranchingJob(StreamJob):
         part = spool / f"view={name}"
         if not part.exists():
             return
-        started, schema = time.monotonic(), self._views[name].schema.toDDL()
+        started, schema = time.monotonic(), self._schemas[name]
         branch.apply(part.spark.read.schema(schema).parquet(part.path), batch)
         seconds = time.monotonic() - started
         _log.info("%s applied batch %d in %.1f s", type(branch).__name__, batch, seconds)

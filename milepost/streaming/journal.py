@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milepost import rules
 from milepost.functions.clock import period_no, plus_seconds
 from milepost.functions.text import message
+from milepost.operators.joins import keys_in, lookup
 from milepost.operators.journal import with_old_values
 from milepost.operators.keyed import last_by_id
 from milepost.operators.ordering import Ordering
@@ -17,7 +18,7 @@ from milepost.sources.journal import PINGS
 from milepost.storage.location import Location
 from milepost.storage.tables import BatchLog, KeyedTable, MessageLog
 from milepost.streaming import views
-from milepost.streaming.branch import Branch, is_new, preceded_by
+from milepost.streaming.branch import Branch, is_new, latest_time, preceded_by
 
 _CHANGE = (
     "journal_no bigint, vin string, change_type string, old_time timestamp, old_latitude double, "
@@ -34,19 +35,24 @@ class ChangeListener(Branch):
     """Reports each write with the value that it replaced.
 
     Writes that arrived before ``start_at`` are not reported, but do provide old values. The
-    journal must be read in order; a row at or below the position reached is taken for a copy.
+    journal should be read in order: a row that comes after a later write to the same vehicle may
+    be a copy or a straggler, and goes to ``out_of_order`` instead of being reported.
     """
 
     def __init__(self, home: Location, start_at: datetime | None = None):
         self.changes = BatchLog(home / "changes", _CHANGE)
         self.log = MessageLog(home / "logs" / "changes")
         self.last_writes = KeyedTable(home / "last_writes", _LAST_WRITE, ["vin"])
+        self.out_of_order = BatchLog(home / "quarantine" / "changes", PINGS)
         self._is_reported = F.col("received_at") >= start_at if start_at else F.lit(True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        remembered = self.last_writes.read(before=batch)
-        reached = remembered.agg(F.max("journal_no")).first()[0]
-        unread = rows if reached is None else rows.where(F.col("journal_no") > reached)
+        remembered = self.last_writes.read(batch, keys_in(rows))
+        reached = remembered.select("vin", F.col("journal_no").alias("reached"))
+        compared = lookup(rows, reached, ["vin"], "left")
+        ahead = F.coalesce(F.col("journal_no") - F.col("reached"), F.lit(1))
+        self.out_of_order.append(compared.where(ahead < 0), batch)
+        unread = compared.where(ahead > 0).drop("reached")
 
         order = Ordering.fit(rows, by=["journal_no"], key="vin")
         writes = order.without_ties(preceded_by(remembered, unread), tiebreak="journal_no")
@@ -57,6 +63,16 @@ class ChangeListener(Branch):
         self.last_writes.upsert(last_by_id(unread, ["vin"], "journal_no"), batch)
 
 
+class PingEcho(Branch):
+    """Logs every ping, for watching what a job receives."""
+
+    def __init__(self, home: Location):
+        self.log = MessageLog(home / "logs" / "pings")
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.log.append(rows.select(document().alias("message")), batch)
+
+
 class PingCleaner(Branch):
     """Splits the journal into clean pings and those set aside with a verdict."""
 
@@ -86,18 +102,24 @@ class PingCleaner(Branch):
 class SilenceAlerts(Branch):
     """Alerts when the fleet's clock has run on without a vehicle, and notes when it is back."""
 
-    view = staticmethod(views.senders)
-
     def __init__(self, home: Location, silence_s: int = rules.SILENCE_S):
-        self.alerts = KeyedTable(home / "silence_alerts", _SILENCE, ["vin", "last_heard_at"])
+        keys = ["vin", "last_heard_at"]
+        self.alerts = KeyedTable(home / "silence_alerts", _SILENCE, keys, snapshots=False)
         heard = "vin string, heard_until timestamp"
         self.last_heard = KeyedTable(home / "last_heard", heard, ["vin"], ["heard_until"])
         self._silence_s = silence_s
 
+    def wanted(self, stream: DataFrame) -> DataFrame:
+        return stream.select("vin", "received_at")
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        remembered = self.last_heard.read(before=batch)
-        before = remembered.agg(F.max("heard_until")).scalar()
-        now = F.greatest(before, rows.agg(F.max("received_at")).scalar())
+        ever_heard = self.last_heard.versions(before=batch)
+        before, newest = latest_time(ever_heard, "heard_until"), latest_time(rows, "received_at")
+        now = F.greatest(before, newest)
+        since, until = (plus_seconds(time, -self._silence_s) for time in (before, now))
+        falling_due = ever_heard.where(F.col("heard_until").between(since, until))
+        concerned = keys_in(rows.select("vin").union(falling_due.select("vin")))
+        remembered = self.last_heard.read(batch, concerned)
 
         # No silence fits inside a period of its own length, so a period's first and last sign
         # of life are enough. That leaves a vehicle few rows, however much it sends.

@@ -9,7 +9,7 @@ from milepost import rules
 from milepost.functions.clock import local_date
 from milepost.functions.text import message
 from milepost.operators import crashes, geofence, mileage, speed
-from milepost.operators.joins import LookupTable
+from milepost.operators.joins import LookupTable, keys_in
 from milepost.operators.keyed import last_per_key
 from milepost.operators.nearest import CityIndex
 from milepost.operators.tracks import WHEN_AND_WHERE, Tracks, by_vehicle_and_time
@@ -27,7 +27,10 @@ _CRASH = (
 _STATUS_CHANGE = (
     "vin string, window_end timestamp, speed_mps double, old_status string, new_status string"
 )
-_AREA_EVENT = "vin string, ping_time timestamp, old_area string, new_area string, event_type string"
+_AREA_EVENT = (
+    "vin string, ping_time timestamp, old_area string, new_area string, event_type string, "
+    "journal_no bigint"
+)
 _WHEREABOUTS = "vin string, ping_time timestamp, area_name string"
 _MILEAGE_ALERT = "vin string, local_day date, reached_at timestamp, metres double"
 _DAY_SO_FAR = "vin string, ping_time timestamp, latitude double, longitude double, metres double"
@@ -36,13 +39,11 @@ _DAY_SO_FAR = "vin string, ping_time timestamp, latitude double, longitude doubl
 class FleetRoll(Branch):
     """Gives every vehicle that is heard from an entry in the fleet state."""
 
-    view = staticmethod(views.senders)
-
     def __init__(self, home: Location):
         self.seen = FleetState(home).seen
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        known = self.seen.read(before=batch)
+        known = self.seen.read(batch, keys_in(rows))
         self.seen.upsert(rows.select("vin").distinct().join(known, "vin", "left_anti"), batch)
 
 
@@ -53,7 +54,6 @@ class CrashDispatch(Branch):
     If such a ping turns up after another, the stored crash is corrected without a second alert.
     """
 
-    view = staticmethod(views.crash_pings)
     is_urgent = True
 
     def __init__(
@@ -68,9 +68,15 @@ class CrashDispatch(Branch):
         self._cities = CityIndex(cities)
         self._precedence = F.array(*precedence).cast("array<bigint>")
 
+    def wanted(self, stream: DataFrame) -> DataFrame:
+        return crashes.crash_pings(stream)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        ranked = rows.withColumn("precedence", self._precedence)
-        known = self.known.read(before=batch).select("vin", F.col("precedence").alias("known"))
+        ranked = self.wanted(rows).withColumn("precedence", self._precedence)
+        if ranked.isEmpty():
+            return
+        remembered = self.known.read(batch, keys_in(ranked))
+        known = remembered.select("vin", F.col("precedence").alias("known"))
         compared = crashes.first_crashes(ranked, ["precedence"]).join(known, "vin", "left")
         news = compared.where(F.isnull("known") | (F.col("precedence") < F.col("known")))
         details = {
@@ -99,7 +105,7 @@ class SpeederDetection(Branch):
         self._limit_mps = limit_mps
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        changes = speed.status_changes(rows, self._state.statuses(), self._limit_mps)
+        changes = speed.status_changes(rows, self._state.statuses(keys_in(rows)), self._limit_mps)
         stored = self.changes.append(changes, batch)
         final = stored.groupBy("vin").agg(F.max_by("new_status", "window_end").alias("status"))
         self.statuses.upsert(final, batch)
@@ -121,7 +127,7 @@ class Geofence(Branch):
         self._index = geofence.AreaIndex(areas)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        history = preceded_by(self.whereabouts.read(before=batch), self._index.label(rows))
+        history = preceded_by(self.whereabouts.read(batch, keys_in(rows)), self._index.label(rows))
         changes = geofence.area_events(history, by_vehicle_and_time(rows)).where(is_new())
         events = self.events.append(changes, batch)
 
@@ -132,6 +138,11 @@ class Geofence(Branch):
         moves = events.select("vin", "ping_time", F.col("new_area").alias("area_name"))
         self.whereabouts.upsert(last_per_key(moves, ["vin"], ["ping_time"]), batch)
 
+    def start_after(self, fixes: DataFrame) -> None:
+        latest = last_per_key(fixes.select("vin", *WHEN_AND_WHERE), ["vin"], ["ping_time"])
+        # Without a time, a starting area precedes every fix to come.
+        self.whereabouts.start_from(self._index.label(latest).drop("ping_time"))
+
     def roster(self) -> DataFrame:
         """Every area with the vehicles that are in it now."""
         return geofence.roster(self.whereabouts.read(), self._areas)
@@ -151,9 +162,12 @@ class MileageLimits(Branch):
         self._limited = LookupTable(mileage.vins_of_make(vehicles, rule.make), ["vin"])
         self._rule = rule
 
+    def wanted(self, stream: DataFrame) -> DataFrame:
+        return self._limited.narrow(stream) if self._limited.is_small else stream
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fixes = self._limited.join_to(rows, "left_semi")
-        tracks = continued_tracks(self.totals.read(before=batch), fixes)
+        fixes = self._limited.join_to_batch(rows, "left_semi")
+        tracks = continued_tracks(self.totals.read(batch, keys_in(fixes)), fixes)
         days = pin(self._days(tracks))
         reached = days.where("reached.is_new").select("vin", "local_day", "reached.*")
         alerts = self.alerts.append(reached, batch)

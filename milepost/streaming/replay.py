@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from milepost.session import MIN_DELIVERIES, shuffle_partitions, tuning
 from milepost.storage.location import Location
 from milepost.streaming.branch import Branch
-from milepost.streaming.job import StreamJob
+from milepost.streaming.job import ON_HEAP, StreamJob
 
 Lander = Callable[[DataFrame, str], None]
 
@@ -84,6 +84,7 @@ class Replay:
 
 def play_next(job: StreamJob, *replays: Replay) -> None:
     """Make one delivery of each replay, let the job process it, and stop the job."""
+    job.state_store = ON_HEAP
     for replay in replays:
         replay.deliver_next()
     job.catch_up()
@@ -91,6 +92,8 @@ def play_next(job: StreamJob, *replays: Replay) -> None:
 
 def play(job: StreamJob, *replays: Replay) -> None:
     """Make all remaining deliveries, restarting the job for each, and close it after the last."""
+    # Deliveries are sized for the cluster, so the state of one fits its heaps.
+    job.state_store = ON_HEAP
     job.state_partitions = job.state_partitions or replays[0].state_partitions()
     while True:
         for replay in replays:

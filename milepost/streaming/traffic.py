@@ -34,17 +34,18 @@ class GridTraffic(Branch):
     def __init__(self, home: Location):
         folder = home / "grid_traffic"
         self.counted = RangeLog(folder / "fixes", _COUNTED_FIX, F.col("period"))
-        self.counts = KeyedTable(folder / "counts", _COUNTS, ["window_start", *GRID_SQUARE])
+        keys = ["window_start", *GRID_SQUARE]
+        self.counts = KeyedTable(folder / "counts", _COUNTS, keys, snapshots=False)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         pings = located(rows).withColumn("period", period_no("ping_time", PERIOD_S))
-        periods = self.counted.span_of(pings)
+        periods = self.counted.spans_of(pings)
         is_late = (delay_s() > rules.ALLOWED_LATENESS_S).alias("is_late")
         fixes = first_arrivals(pings).select(*FIX_KEY, "period", *grid_square(point()), is_late)
-        known = self.counted.read_span(periods, before=batch)
+        known = self.counted.read_spans(periods, before=batch)
         added = self.counted.append(fixes.join(known, FIX_KEY, "left_anti"), batch, periods)
 
-        counted = self.counted.read_span(periods, before=batch + 1)
+        counted = self.counted.read_spans(periods, before=batch + 1)
         touched = lookup(counted, added.select(_CELL).distinct(), _CELL, "left_semi")
         counts = touched.groupBy(_CELL).agg(
             period_start(F.col("period"), PERIOD_S).alias("window_start"),

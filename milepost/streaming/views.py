@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost import rules
-from milepost.operators import crashes, speed, tracks
+from milepost.operators import speed, tracks
 from milepost.streaming.clock import EventClock
 
 
@@ -18,19 +18,15 @@ def as_received(stream: DataFrame, _: EventClock) -> DataFrame:
     return stream
 
 
-def senders(pings: DataFrame, _: EventClock) -> DataFrame:
-    """Who sent each ping, and when it arrived."""
-    return pings.select("vin", "received_at")
-
-
-def crash_pings(pings: DataFrame, _: EventClock) -> DataFrame:
-    """The pings that report a crash, at once and however late they are."""
-    return crashes.crash_pings(pings)
-
-
 def settled_fixes(pings: DataFrame, clock: EventClock) -> DataFrame:
     """The fixes among the pings that arrived on time."""
-    return tracks.first_arrivals(_on_time(pings, clock)).drop("journal_no")
+    return tracks.first_arrivals(_on_time(pings, clock))
+
+
+def fixes_by_event_time(pings: DataFrame, clock: EventClock) -> DataFrame:
+    """Like :func:`settled_fixes`, but however long ago they were sent, as after an outage."""
+    promptly = F.least("received_at", "ping_time")
+    return settled_fixes(pings.withColumn("received_at", promptly), clock)
 
 
 def settled_speeds(pings: DataFrame, clock: EventClock) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from milepost.session import BROADCAST_ROWS, MIN_SLICE_ROWS, build_session
 from milepost.storage.location import Location
+from milepost.streaming.job import ON_HEAP
 from tests import awkward_fleet
 from tests.building import write_tables
 
@@ -20,6 +21,8 @@ def spark():
         # On a few rows, writing checksum files takes longer than the work.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        # RocksDB cannot work on that file system.
+        "spark.sql.streaming.stateStore.providerClass": ON_HEAP,
         # As on a cluster, Python workers must manage without importing the package.
         "spark.executorEnv.PYTHONSAFEPATH": "1",
         # No result may depend on the session's zone, so the tests run in an unusual one.
@@ -64,6 +67,8 @@ def either_join(request, setting):
 @pytest.fixture(scope="session")
 def recorded():
     """The folder of recorded tables for a scale factor."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / f"sf{scale}")
 
 

@@ -38,7 +38,8 @@ def test_cities_load_from_a_text_file_that_is_read_in_many_splits(home, tmp_path
         ("Ford", 33, -0.5, 2.0, ["Mill"]),
         ("Mill", 30, 1.0, 1.0, []),
     ]
-    assert values(loading.rejected_lines(home, "cities").read()) == [(32, "Mill,broken")]
+    rejected = loading.rejected_lines(home, "cities").read()
+    assert values(rejected, "line_id", "line", "reason") == [(32, "Mill,broken", "bad_shape")]
 
 
 def test_notices_of_all_folders_reach_the_log(tables, home, tmp_path):
@@ -47,13 +48,17 @@ def test_notices_of_all_folders_reach_the_log(tables, home, tmp_path):
         "Num, Year, Make, Model, Note",
         "9, 2010, ØRSTED, Big Van, Oil",
     )
-    write_file(tmp_path / "in" / "west" / "b.txt", "1234,2010,ørsted,big van,Belts, all")
+    write_file(tmp_path / "in" / "west" / "b.txt", "1234,2010,ørsted,big van,Belts, all", " ")
     maintenance.send_notices(str(tmp_path / "in"), tables.path("vehicles"), home)
     assert values(maintenance.notice_log(home).read()) == [
         ("MAINTENANCE NOTICE: 009 FOR IDLE (2010|ørsted|big van) -  Oil",),
         ("MAINTENANCE NOTICE: 1234 FOR IDLE (2010|ørsted|big van) - Belts, all",),
     ]
-    assert values(loading.rejected_lines(home, "notices").read(), "line_id") == [(1,)]
+    rejected = values(loading.rejected_lines(home, "notices").read())
+    assert [(line_id, file[-10:], reason) for line_id, _, file, reason in rejected] == [
+        (1, "east/a.txt", "bad_value"),
+        (4, "west/b.txt", "blank"),
+    ]
 
 
 def test_missing_inputs_are_named(tables, home, tmp_path):

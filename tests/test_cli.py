@@ -2,15 +2,113 @@
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from milepost.cli import main
+from milepost.sources.registry import VEHICLES
+from milepost.sources.tables import SCHEMAS
 from milepost.storage.fleet_state import FleetState
-from milepost.streaming.ingest import Journal, Quarantine
+from milepost.storage.tables import MessageLog
+from milepost.streaming.driving import Odometers
+from milepost.streaming.feed_speeders import FeedSpeeders
+from milepost.streaming.ingest import Journal, PingLog, Quarantine
+from milepost.streaming.job import job_folder
 from milepost.streaming.journal import ChangeListener
+from milepost.streaming.replay import land_parquet
+from tests.building import at, frame, journal, ping
 from tests.comparing import values
 
+IN_TOWN = (40.0, -86.0)
+
+
+def logged(home, name):
+    return [line for (line,) in values(MessageLog(home / "logs" / name).read())]
+
+
+@pytest.fixture
+def lookups(spark, tmp_path, monkeypatch):
+    """Options for a map and for a registry in a stand-in database. The login is made up."""
+
+    def database(_, url, table, predicates, properties):
+        assert (table, properties) == ("trucks", {"user": "tester", "password": "a=b"})
+        return frame(spark, [("A2", 2020, "MERCEDES-BENZ", "Van")], VEHICLES)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", database)
+    (tmp_path / "map.csv").write_text("Mill,36 0 0,-86 30 0\n")
+    login = "--jdbc-table trucks --jdbc-property user=tester --jdbc-property password=a=b".split()
+    return ["--map", str(tmp_path / "map.csv"), "--vehicles", "jdbc:stand-in", *login]
+
+
+def test_pings_caught_up_after_an_outage_still_raise_alerts(spark, home, tmp_path, lookups):
+    alpha, beta = tmp_path / "alpha", tmp_path / "beta"
+    alpha.mkdir()
+    beta.mkdir()
+    lines = [f"A2,{39.41 + n / 50},-86,{at(30 * n).timestamp()}" for n in (*range(12), 3)]
+    (alpha / "A2.csv").write_text("\n".join(lines))
+
+    once = ["--home", home.path, "--until", "caught-up"]
+    extras = ["--also", "ping-log", "--also", "speeders", "--enrich-from", *lookups[3:]]
+    main(["ingest", "--alpha", str(alpha), "--beta", str(beta), *extras, *once])
+    main(["monitor", *lookups, *once])
+    main(["follow", "odometers", *once])
+
+    assert logged(home, "areas") == ["A2 ENTERED Indianapolis"]
+    assert logged(home, "mileage") == ["MILEAGE LIMIT REACHED: A2 ON 2024-11-02 AFTER 20015 METRES"]
+    assert values(FleetState(home).statuses()) == [("A2", "SPEEDING")]
+    late = spark.read.parquet(f"{home.path}/logs/late_pings/monitor")
+    assert values(late, "ping_time") == [(at(90),)]
+    assert values(Odometers(home).readings(), "fixes") == [(11,)]
+    assert values(PingLog(home).summary(), "pings") == [(13,)]
+    assert not FeedSpeeders(home).speeding_windows().isEmpty()
+    assert values(spark.read.parquet(f"{home.path}/enriched_pings"), "model") == [("Van",)] * 13
+
+
+def test_a_monitor_skips_history_and_moves_to_a_new_home_by_snapshot(spark, home, lookups):
+    old, new, inbox = home / "old", home / "new", (home / "journal").path
+    pings = journal(
+        spark,
+        [
+            ping("Stays", 0, *IN_TOWN),
+            ping("Leaves", 0, *IN_TOWN, ["B0001"]),
+            ping("Stays", 100, *IN_TOWN, ["B0001"]),
+            ping("Stays", 200, *IN_TOWN, ["B0001"]),
+            ping("Leaves", 200),
+        ],
+    )
+    options = [*lookups, "--journal", inbox]
+    named = ["first", "--snapshots", (home / "snapshots").path, *options]
+    land_parquet(pings.where("journal_no < 3"), inbox)
+    main(["monitor", *options, "--home", old.path, "--from-end", "--until", "caught-up"])
+
+    land_parquet(pings.where("journal_no = 3"), inbox)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(main, ["monitor", *options, "--home", old.path, "--every", "3600"])
+        second_commit = job_folder(old, "monitor") / "checkpoint-0" / "commits" / "1"
+        while not (running.done() or second_commit.exists()):
+            time.sleep(0.2)
+        main(["export-snapshot", *named, "--home", old.path])
+        running.result()
+
+    land_parquet(pings.where("journal_no > 3"), inbox)
+    main(["redeploy", *named, "--home", new.path, "--from-end", "--log-pings", "--until", "closed"])
+    assert logged(old, "crashes") == ["CRASH DETECTED: Stays HELP DISPATCHED FROM: Mill"]
+    assert logged(old, "areas") == logged(new, "crashes") == []
+    assert logged(new, "areas") == ["Leaves LEFT Indianapolis"]
+    assert len(logged(new, "pings")) == 2
+
+
+def test_departures_follow_a_folder_of_plans(spark, home):
+    plans, inbox = (home / "plans").path, (home / "recorded").path
+    booking = (1, "A", "Mill", "Ford", 50.0, at(0))
+    land_parquet(frame(spark, [booking], SCHEMAS["route_plans"]), plans)
+    land_parquet(journal(spark, [ping("A", 60)]), inbox)
+    to_the_end = ["--home", home.path, "--until", "closed"]
+    main(["departures", "--plans", plans, "--journal", inbox, *to_the_end])
+    assert values(spark.read.parquet(f"{home.path}/departures"), "plan_id") == [(1,)]
+
 
 def test_feeds_flow_through_ingest_and_monitor_to_the_console(home, awkward_dir, tmp_path, capsys):
     alpha, beta, map_file = tmp_path / "alpha", tmp_path / "beta", tmp_path / "map.csv"

@@ -1,5 +1,6 @@
 """Tables survive repeated batches, and writers of the fleet state do not disturb each other."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import keys_in
 from milepost.sources.entries import ENTRY
 from milepost.storage import tables
 from milepost.storage.fleet_state import FleetState
@@ -42,10 +44,52 @@ def test_a_range_log_opens_only_the_batches_in_range(spark, home):
     log = RangeLog(home, PAIRS, F.col("value"))
     for low, high in [(-9, -5), (-5, 3), (4, 8)]:
         log.append(frame(spark, [("low", low), ("high", high)], PAIRS))
-    found = log.read_span(range(-5, 4))
+    found = log.read_spans([range(-5, 4)])
     assert values(found, "value") == [(-5,), (-5,), (3,)]
     assert not any("batch=2" in file for file in found.inputFiles())
-    assert values(log.read_span(range(-5, 4), before=1)) == [("high", -5)]
+    assert values(log.read_spans([range(-5, 4)], before=1)) == [("high", -5)]
+
+
+def test_a_stray_value_does_not_open_the_batches_in_between(spark, home):
+    log = RangeLog(home, PAIRS, F.col("value"))
+    for value in (0, 50, 99):
+        log.append(frame(spark, [("old", value)], PAIRS))
+    spans = log.spans_of(frame(spark, [("stray", 0), ("new", 99), ("new", 100)], PAIRS))
+    assert spans == [range(1), range(99, 101)]
+    assert not any("batch=1" in file for file in log.read_spans(spans).inputFiles())
+
+
+def test_simultaneous_writers_each_get_a_batch(spark, home):
+    def write(number):
+        return values(BatchLog(home, PAIRS).append(frame(spark, [("writer", number)], PAIRS)))
+
+    with ThreadPoolExecutor(6) as pool:
+        assert list(pool.map(write, range(6))) == [[("writer", number)] for number in range(6)]
+    assert BatchLog(home, PAIRS).read().count() == 6
+
+
+def shuffled_rows(rows):
+    """Compute the rows, and count those that this wrote to shuffles."""
+
+    def below(node):
+        written = node.metrics().get("shuffleRecordsWritten")
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        return (written.get().value() if written.isDefined() else 0) + sum(map(below, children))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_reading_a_batchs_vehicles_shuffles_no_more_in_a_larger_fleet(spark, home, setting):
+    def cost(fleet):
+        entries = spark.range(fleet, numPartitions=2).selectExpr("string(id) vin", "'' status")
+        state = FleetState(home / str(fleet)).start_from(entries)
+        for _ in range(2):
+            state.speed_statuses.upsert(entries)
+        return shuffled_rows(state.statuses(keys_in(entries.where("int(vin) < 100"))))
+
+    setting("spark.sql.adaptive.enabled", False)
+    assert 0 < cost(100_000) == cost(1_000) < 1_000
 
 
 def test_a_versioned_table_is_replaced_as_a_whole(spark, home):

@@ -1,20 +1,27 @@
 """What streaming jobs do between batches: timing of alerts, restarts, and replayed batches."""
 
+import os
+import time
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.jobs.ingest import ingest_job
+from milepost.operators.console import parse_commands
+from milepost.operators.timeline import recolourings
 from milepost.rules import MileageRule
 from milepost.sources.areas import AREAS
 from milepost.sources.cities import CITIES
 from milepost.sources.entries import ENTRY
 from milepost.sources.feed_files import stream_alpha
-from milepost.sources.feeds import ALPHA_LINES, BETA_PAGES, decode_feeds
+from milepost.sources.feeds import ALPHA_LINES, BETA_PAGES, decode_beta, decode_feeds
 from milepost.sources.journal import stream_journal
 from milepost.sources.registry import VEHICLES
+from milepost.sources.tables import SCHEMAS
 from milepost.storage.fleet_state import FleetState
-from milepost.streaming.dashboard import Colours, colour_job, patch_job
+from milepost.streaming.alerts import DrivingAlerts
+from milepost.streaming.dashboard import Colours, LiveFeed, PositionPatches, colour_job
 from milepost.streaming.driving import Odometers, Trips
 from milepost.streaming.feed_speeders import FeedSpeeders
 from milepost.streaming.job import AppendJob, BranchingJob, JobError
@@ -148,10 +155,48 @@ def test_repeats_are_recognised_across_batches(home, live):
 
 def test_the_map_keeps_its_first_snapshot(spark, home, live):
     live.send(ping("A", 0), ping("B", 0))
-    patch_job(home, live.stream(), frame(spark, [("A",)], ENTRY))
-    restarted = patch_job(home, live.stream(), frame(spark, [("A",), ("B",)], ENTRY))
-    restarted.close()
-    assert values(restarted.read(), "tick", "vin", "colour") == [(at(1), "A", "blue")]
+    PositionPatches(home, frame(spark, [("A",)], ENTRY))
+    restarted = PositionPatches(home, frame(spark, [("A",), ("B",)], ENTRY))
+    live.job(restarted).catch_up()
+    assert values(restarted.feed.read(), "tick", "vin", "colour") == [(at(1), "A", "blue")]
+
+
+def test_the_live_map_shows_the_newest_ping_at_once_and_keeps_a_crash_red(spark, home, live):
+    entries = frame(spark, [("A",), ("Wreck", 1.0, 2.0, None, None, None, "CRASHED")], ENTRY)
+    pings = northwards("A", 0, 4, 40) + northwards("Wreck", 0, 4, 40)
+    shown = LiveFeed(home, entries)
+    live.send(*pings).job(shown).catch_up()
+    assert values(shown.feed.read(), "vin", "tick", "colour") == [
+        *[("A", at(second), "blue") for second in (1, 31, 61)],
+        *[("A", at(second), "yellow") for second in (65, 91)],
+        *[("Wreck", at(second), "red") for second in (1, 31, 61, 91)],
+    ]
+    commands = parse_commands(frame(spark, [], SCHEMAS["console_lines"]))
+    repainted = recolourings(journal(spark, pings), commands, entries)
+    assert values(repainted) == [(at(45), "A", "yellow", 10)]
+
+
+def test_a_write_that_is_overtaken_is_reported_or_set_aside_but_never_lost(spark, home):
+    listener = ChangeListener(home)
+    writes = journal(spark, [ping("A", 0), ping("B", 1), ping("B", 2)])
+    listener.apply(writes.where("journal_no = 3"), 0)
+    listener.apply(writes.where("journal_no < 3"), 1)
+    assert values(listener.changes.read(), "journal_no") == [(1,), (3,)]
+    assert values(listener.out_of_order.read(), "journal_no") == [(2,)]
+
+
+def test_the_other_feed_can_withdraw_a_logged_alert(spark, home):
+    def deliver(feed, pings, batch):
+        columns = {"feed": F.lit(feed), "record_id": F.col("journal_no"), "element_no": F.lit(0)}
+        alerts.apply(journal(spark, pings).withColumns(columns), batch)
+
+    areas = frame(spark, [("Yard", 35.001, 36.0, -86.0, -84.0)], AREAS)
+    alerts = DrivingAlerts(home, areas, frame(spark, [], VEHICLES))
+    deliver("alpha", [ping("A", 0), ping("A", 60, 35.002), ping("A", 120, 35.002)], 0)
+    assert values(alerts.alerts()) == [("A", "area", at(60), "Yard")]
+    deliver("beta", [ping("A", 30, 35.002)], 1)
+    alerts.finish()
+    assert values(alerts.alerts()) == [("A", "area", at(30), "Yard")]
 
 
 def test_map_colours_follow_the_resulting_status(spark, home):
@@ -203,8 +248,26 @@ def test_lines_of_a_split_alpha_file_keep_their_order(spark, home, tmp_path, set
     setting("spark.sql.files.maxPartitionBytes", 4_000)
     job = AppendJob(home, "lines", lambda _: stream_alpha(spark, str(tmp_path / "alpha")))
     job.catch_up()
-    numbered = dict(values(job.read(), "line_id", "line"))
-    assert list(numbered.values()) == [str(n) for n in range(3_000)]
+    numbered = dict(values(job.read(), "line_no", "line"))
+    assert numbered == {n + 1: str(n) for n in range(3_000)}
+
+
+def test_a_backlog_takes_several_batches_and_a_later_file_corrects_an_earlier(home, tmp_path):
+    alpha, beta = tmp_path / "alpha", tmp_path / "beta"
+    alpha.mkdir()
+    beta.mkdir()
+    (alpha / "z.csv").write_text("A,1,1,5\nA,2,2,9\n")
+    os.utime(alpha / "z.csv", (time.time() - 60,) * 2)
+    (alpha / "a.csv").write_text("A,3,3,9\n")
+    ingest_job(str(alpha), str(beta), home, batch_bytes=1, publish_journal=False).catch_up()
+    assert FleetState(home).positions.changes.batches() == [0, 1]
+    assert values(FleetState(home).read(), "latitude") == [(3.0,)]
+
+
+def test_a_repeated_key_does_not_cost_its_page_in_any_session(spark):
+    body = '[{"vin":"A","latitude":1,"longitude":2,"time":3,"sequence":4,"x":1,"x":2}]'
+    pages = frame(spark.newSession(), [(1, at(0), 0, body)], BETA_PAGES)
+    assert values(decode_beta(pages), "seq", "reason") == [(4, None)]
 
 
 def test_ingest_needs_both_sources(home, tmp_path):
