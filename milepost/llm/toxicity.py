@@ -79,7 +79,7 @@ class ToxicityModel:
         return np.column_stack([*columns, np.log1p(lengths), lengths > 0])
 
     def scores(self, texts: pa.StringArray) -> np.ndarray:
-        """The chance that each text is toxic."""
+        """From 0 to 1 for each text; a worse word never lowers it."""
         profiles = self.profiles(texts)
         return _logistic(profiles @ self.scale) * profiles[:, -1]
 
@@ -96,13 +96,15 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 def fit_on_documents(labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit on a bounded sample of labelled documents (``text``, ``toxic`` as 0/1 or boolean).
 
-    The sentences of three quarters of them train the machine, and the rest calibrate its scale.
+    Their sentences train the machine, and a quarter of them calibrate its scale. The clean ones of
+    that quarter are kept out of training, to show how bad an unseen harmless word can look.
     Repeated rows count once, and those with a null not at all.
     """
     sample = bounded_sample(_labelled(labelled), "toxic", training.sample_documents)
     sample = pin(sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism))
     calibrates = F.pmod(F.hash("text"), F.lit(_CALIBRATION_PARTS)) == 0
-    model = fit_on_sentences(labelled_sentences(sample.where(~calibrates)), training)
+    sentences = labelled_sentences(sample.where(F.col("toxic") | ~calibrates))
+    model = fit_on_sentences(sentences, training)
     return _calibrated(model, sample.where(calibrates))
 
 
@@ -177,26 +179,37 @@ def _with_grams(rows: DataFrame) -> DataFrame:
     return rows.withColumn("gram", F.explode(F.array_distinct(grams)))
 
 
-def _calibrated(model: ToxicityModel, unseen: DataFrame) -> ToxicityModel:
-    """Refit the scale by logistic regression, held near the present one where data is scarce."""
+def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
+    """Refit the scale to labelled texts, leaving out any margin that would count negatively."""
 
     def profile(texts: pa.StringArray) -> list[pa.Array]:
         bounds = np.arange(len(texts) + 1) * len(model.scale)
         return [list_array(model.profiles(texts).ravel(), bounds)]
 
-    profiled = with_text_results(unseen, "text", "profile array<double>", profile)
+    profiled = with_text_results(labelled, "text", "profile array<double>", profile)
     examples = profiled.select("profile", "toxic").toArrow()
     is_toxic = examples["toxic"].to_numpy()
     if is_toxic.all() or not is_toxic.any():
         return model
-    profiles, scale = matrix(examples["profile"].combine_chunks()), np.zeros(len(model.scale))
+    profiles, prior = matrix(examples["profile"].combine_chunks()), np.array(model.scale)
+    is_used = np.ones(len(prior), bool)
+    while True:
+        scale = _logistic_regression(profiles * is_used, is_toxic, prior * is_used)
+        if scale[:_WORST_WORDS].min() >= 0:
+            return replace(model, scale=tuple(scale.tolist()))
+        is_used[scale[:_WORST_WORDS].argmin()] = False
+
+
+def _logistic_regression(inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Weights by Newton's method, held near the prior where data is scarce."""
+    weights = np.zeros(len(prior))
     for _ in range(25):
-        chances = _logistic(profiles @ scale)
-        slope = (chances - is_toxic) @ profiles + _PRIOR_WEIGHT * (scale - model.scale)
-        curvature = profiles.T * (chances * (1 - chances)) @ profiles
-        scale -= np.linalg.solve(curvature + _PRIOR_WEIGHT * np.eye(len(scale)), slope)
+        chances = _logistic(inputs @ weights)
+        slope = (chances - labels) @ inputs + _PRIOR_WEIGHT * (weights - prior)
+        curvature = inputs.T * (chances * (1 - chances)) @ inputs
+        weights -= np.linalg.solve(curvature + _PRIOR_WEIGHT * np.eye(len(prior)), slope)
     # Rounding hides the order in which the examples arrived.
-    return replace(model, scale=tuple(scale.round(6).tolist()))
+    return weights.round(6)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
