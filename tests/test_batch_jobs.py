@@ -188,7 +188,8 @@ def test_a_console_session_is_stored_and_reports_its_malformed_lines(tables, hom
     outcome = console.run_session(tables["console_lines"], home)
     assert values(fleet.read(), "vin", "status") == values(outcome, "vin", "status")
     assert values(fleet.read().drop("status")) == other_fields
-    assert loading.rejected_lines(home, "console").read().count() == 8
+    reasons = loading.rejected_lines(home, "console").read().groupBy("reason").count()
+    assert values(reasons) == [("bad_value", 8), ("blank", 1)]
 
 
 def test_refused_text_changes_nothing(home):
