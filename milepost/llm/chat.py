@@ -40,7 +40,10 @@ LEGAL_NEXT = {
 # Other common names of the roles.
 _ALIASES = {"human": "user", "gpt": "assistant", "bot": "assistant", "function": "tool"}
 
+PARTS_PER_TASK = 4_096
+
 _BYTES_PER_TURN = 256
+_PART = ["key", "part"]
 _SUMMARY = "crossings array<struct<entry: string, exit: string, cost: long>>"
 _ROUTE = "route array<struct<part: long, entry: string, exit: string>>"
 _RENDERED = (
@@ -199,16 +202,28 @@ def _routed_parts(turns: DataFrame, moves: dict[str, Choices], part_bytes: int)
     part = F.call_function("div", F.col("upto") - F.col("bytes"), F.lit(part_bytes))
     parts = pin(_gathered(placed.withColumn("part", part)))
 
-    roles = parts.select("key", "part", "roles")
-    summaries = _per_row(roles, ["key", "part"], partial(_summarise, moves), _SUMMARY)
-    in_order = F.sort_array(F.collect_list(F.struct("part", "crossings"))).alias("parts")
-    chains = summaries.groupBy("key").agg(in_order)
-    routes = _per_row(chains, ["key"], partial(_route, moves), _ROUTE)
-    return parts.join(routes.select("key", F.inline("route")), ["key", "part"])
+    def summarise(part: dict) -> dict:
+        return _summary([moves[role] for role in part["roles"]])
+
+    summaries = _per_row(parts.select(*_PART, "roles"), _PART, summarise, _SUMMARY)
+    return parts.join(_ends(summaries, moves[END]), _PART)
+
 
+def _ends(summaries: DataFrame, closing: Choices) -> DataFrame:
+    """Each part's ``entry`` and ``exit``. Very many parts are in turn summarised in runs."""
+    in_order = F.sort_array(F.collect_list(F.struct("part", "crossings")))
+    runs = summaries.groupBy("key", F.floor(F.col("part") / PARTS_PER_TASK)).agg(in_order)
+    runs = pin(runs.toDF(*_PART, "parts"))
+    if runs.where(F.col("part") > 0).isEmpty():
+        runs = runs.withColumns({"entry": F.lit(START), "exit": F.lit(END)})
+    else:
+        coarser = _per_row(runs, _PART, lambda run: _summary(_as_steps(run["parts"])), _SUMMARY)
+        runs = runs.join(_ends(coarser, closing), _PART)
+    routes = _per_row(runs, ["key"], partial(_route, closing), _ROUTE)
+    return routes.select("key", F.inline("route"))
 
-def _summarise(moves: dict[str, Choices], part: dict) -> dict:
-    steps = [moves[role] for role in part["roles"]]
+
+def _summary(steps: list[Choices]) -> dict:
     crossings = [
         (entry, state, cost)
         for entry in LEGAL_NEXT
@@ -217,16 +232,18 @@ def _summarise(moves: dict[str, Choices], part: dict) -> dict:
     return {"crossings": crossings}
 
 
-def _route(moves: dict[str, Choices], conversation: dict) -> dict:
-    def as_step(part: dict) -> Choices:
-        choices = {state: [] for state in LEGAL_NEXT}
+def _as_steps(parts: list[dict]) -> list[Choices]:
+    steps = [{state: [] for state in LEGAL_NEXT} for _ in parts]
+    for choices, part in zip(steps, parts):
         for crossing in part["crossings"]:
             choices[crossing["entry"]].append(Move(crossing["exit"], crossing["cost"]))
-        return choices
+    return steps
+
 
-    parts = conversation["parts"]
-    _, path = cheapest_paths(START, [*map(as_step, parts), moves[END]])[END]
-    states = [START, *[move.state for move in path[:-2]], END]
+def _route(closing: Choices, run: dict) -> dict:
+    parts, first, last = run["parts"], run["entry"], run["exit"]
+    _, path = cheapest_paths(first, _as_steps(parts) + [closing] * (last == END))[last]
+    states = [first, *[move.state for move in path[: len(parts) - 1]], last]
     return {"route": list(zip([part["part"] for part in parts], states, states[1:]))}
 
 

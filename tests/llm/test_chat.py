@@ -6,6 +6,7 @@ from collections import defaultdict
 from functools import cache
 from itertools import product
 
+from milepost.llm import chat
 from milepost.llm.chat import RepairCosts, Template, format_conversations
 from milepost.llm.queries import formatted_chats
 from milepost.llm.tables import read_table
@@ -80,7 +81,8 @@ def test_each_kind_of_edit_and_its_price(spark):
     assert values(wary, "text") == [("user(t0+t1)assistant()",)]
 
 
-def test_parts_of_long_conversations_join_up_to_the_uncut_repair(spark, either_join):
+def test_parts_of_long_conversations_join_up_to_the_uncut_repair(spark, either_join, monkeypatch):
+    monkeypatch.setattr(chat, "PARTS_PER_TASK", 6)
     chance, roles = random.Random(0), ["user", "assistant", "system", "tool", None]
     turns = conversations(spark, [chance.choices(roles, k=length) for length in (2, 9, 40, 300)])
     texts, costs = defaultdict(str), defaultdict(int)
