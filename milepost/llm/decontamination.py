@@ -20,7 +20,8 @@ from milepost.storage.scratch import pin
 WINDOW_WORDS = 10
 HASHES_PER_SCAN = 4_000_000
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, which Java's regular expressions test faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 def find_contamination(
@@ -43,9 +44,10 @@ def find_contamination(
     table gives an empty result.
     """
     hits = _hits_per_text(docs, benchmark, window_words, hashes_per_scan)
-    checked = lookup(_keyed(docs), hits, ["digest"], "left", spread_by=["row.doc_id"]).select(
+    counted = docs.select(whole_row(), _digest(), _word_count())
+    checked = lookup(counted, hits, ["digest"], "left", spread_by=["row.doc_id"]).select(
         "row",
-        word_count(F.col("row.text"), _SEPARATORS).alias("n_words"),
+        "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("hit_spans", F.array()).alias("hit_spans"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -135,6 +137,10 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
+def _word_count() -> Column:
+    return word_count(F.col("text"), _SEPARATORS).alias("n_words")
+
+
 def _union_of(arrays: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
 
