@@ -15,12 +15,13 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.batches import list_array, matrix, places_in_runs, ragged, run_bounds
 from milepost.llm.projection_forest import Forest
 from milepost.operators.joins import LookupTable
+from milepost.session import shuffle_partitions
 from milepost.storage.scratch import pin
 
 _LEAVES_PER_CELL = 64
@@ -80,9 +81,11 @@ def nearest_neighbours(
     depth = max(0, math.ceil(math.log2(count / settings.leaf_rows)))
     sample = _vectors(_sample(stored, settings.sample_rows))
     forest = Forest.fit(sample, radius, settings.trees, depth, settings.seed)
-    index = pin(stored.withColumn("leaves", _leaves_udf(forest)("embedding")))
+    index = pin(stored.withColumn("leaves", _home_leaves(forest)))
     budget = _leaf_budget(forest, index, _sample(queries, settings.sample_queries), settings)
-    probes = pin(queries.withColumn("visits", _visits_udf(forest, budget)("embedding")))
+    # A query is small next to its search, so the size of their files must not set the tasks.
+    queries = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id")
+    probes = pin(queries.withColumn("visits", _visits(forest, budget)))
     return _best_per_query(_ranked_by_cell(index, probes, settings), settings.neighbours)
 
 
@@ -108,15 +111,19 @@ def _vectors(rows: pa.Table) -> np.ndarray:
     return matrix(rows["embedding"].combine_chunks()).astype(np.float64)
 
 
-def _leaves_udf(forest: Forest):
+def _home_leaves(forest: Forest) -> Column:
+    """The leaf of each tree under which an ``embedding`` is filed."""
+
     def leaves(embeddings: pa.Array) -> pa.Array:
         found = forest.leaves_of(matrix(embeddings).astype(np.float64))
         return list_array(found.ravel(), np.arange(len(found) + 1) * found.shape[1])
 
-    return F.arrow_udf(leaves, "array<long>")
+    return F.arrow_udf(leaves, "array<long>")("embedding")
+
 
+def _visits(forest: Forest, budget: int) -> Column:
+    """The leaves that a query's ``embedding`` opens, by cell."""
 
-def _visits_udf(forest: Forest, budget: int):
     def by_cell(query: np.ndarray) -> list[dict]:
         cells = defaultdict(list)
         for leaf in islice(forest.leaves_near(query), budget):
@@ -127,7 +134,7 @@ def _visits_udf(forest: Forest, budget: int):
         queries = matrix(embeddings).astype(np.float64)
         return pa.concat_arrays([pa.array([by_cell(query)]) for query in queries])
 
-    return F.arrow_udf(visits, "array<struct<cell: long, leaves: array<long>>>")
+    return F.arrow_udf(visits, "array<struct<cell: long, leaves: array<long>>>")("embedding")
 
 
 def _leaf_budget(
@@ -174,7 +181,7 @@ def _ranked_by_cell(index: DataFrame, probes: DataFrame, settings: SearchSetting
     counts = counts.join(visits.groupBy("cell").agg(blocks.alias("query_blocks")), "cell")
     layout = LookupTable(pin(counts), ["cell"])
 
-    def dealt(rows: DataFrame, identity: str, own: str, other: str):
+    def dealt(rows: DataFrame, identity: str, own: str, other: str) -> GroupedData:
         sized = layout.join_to(rows, spread_by=[identity])
         placed = sized.withColumn(own, F.pmod(F.xxhash64(identity), F.col(f"{own}s")))
         facing = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
