@@ -136,7 +136,9 @@ class SubsequenceKernel:
         return words, counts
 
 
-def with_insertions(words: np.ndarray, symbols: np.ndarray, chance: np.random.Generator):
+def with_insertions(
+    words: np.ndarray, symbols: np.ndarray, chance: np.random.Generator
+) -> np.ndarray:
     """The words, each with one of the symbols put between two of its characters."""
     places = chance.integers(2, np.maximum(np.count_nonzero(words, axis=1) - 1, 3))[:, None]
     columns = np.arange(_WIDTH)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.batches import list_array, matrix, run_bounds, with_text_results
 from milepost.llm.columns import letters_only
+from milepost.llm.linear_models import linear_svm, logistic, logistic_regression
 from milepost.llm.sampling import bounded_sample
 from milepost.llm.string_kernel import SubsequenceKernel, with_insertions
 from milepost.operators.joins import lookup
@@ -28,7 +29,6 @@ _LEAST_EVIDENCE = 3
 _WORST_WORDS = 3
 _MARGIN_RANGE = (-2, 1)
 _CALIBRATION_PARTS = 4
-_PRIOR_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ class ToxicityModel:
     def scores(self, texts: pa.StringArray) -> np.ndarray:
         """From 0 to 1 for each text; a worse word never lowers it."""
         profiles = self.profiles(texts)
-        return _logistic(profiles @ self.scale) * profiles[:, -1]
+        return logistic(profiles @ self.scale) * profiles[:, -1]
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -113,7 +113,7 @@ def labelled_sentences(documents: DataFrame) -> DataFrame:
 
     Every sentence of a clean document is clean. Most sentences of a toxic one are harmless too, so
     only those are toxic whose most telling five characters come near the document's most telling:
-    found in many toxic documents and few clean ones. The others are left out.
+    found in three or more toxic documents and in few clean ones. The others are left out.
     """
     toxic, clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
     odds = documents.agg((toxic + 1) / (clean + 1)).first()[0]
@@ -194,28 +194,12 @@ def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
     profiles, prior = matrix(examples["profile"].combine_chunks()), np.array(model.scale)
     is_used = np.ones(len(prior), bool)
     while True:
-        scale = _logistic_regression(profiles * is_used, is_toxic, prior * is_used)
+        scale = logistic_regression(profiles * is_used, is_toxic, prior * is_used)
         if scale[:_WORST_WORDS].min() >= 0:
             return replace(model, scale=tuple(scale.tolist()))
         is_used[scale[:_WORST_WORDS].argmin()] = False
 
 
-def _logistic_regression(inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Weights by Newton's method, held near the prior where data is scarce."""
-    weights = np.zeros(len(prior))
-    for _ in range(25):
-        chances = _logistic(inputs @ weights)
-        slope = (chances - labels) @ inputs + _PRIOR_WEIGHT * (weights - prior)
-        curvature = inputs.T * (chances * (1 - chances)) @ inputs
-        weights -= np.linalg.solve(curvature + _PRIOR_WEIGHT * np.eye(len(prior)), slope)
-    # Rounding hides the order in which the examples arrived.
-    return weights.round(6)
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
-
-
 def _first_guess(
     kernel: SubsequenceKernel, words: np.ndarray, toxic_uses: np.ndarray, clean_uses: np.ndarray
 ) -> np.ndarray:
@@ -246,26 +230,5 @@ def _fit_words(
     signs = np.repeat([1, -1], [len(insults) + len(disguised), len(harmless)])
     # A made-up disguise may happen to spell a harmless word, which must then win.
     uses = np.concatenate([insult_uses, np.full(len(disguised), 0.1), harmless_uses])
-    slope, bias = _linear_svm(features, signs, training.penalty * np.sqrt(uses))
+    slope, bias = linear_svm(features, signs, training.penalty * np.sqrt(uses))
     return ToxicityModel(kernel, kernel.expansion(landmarks, whitening @ slope), bias)
-
-
-def _linear_svm(
-    features: np.ndarray, signs: np.ndarray, penalties: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Minimise the squared hinge loss by Newton's method (Keerthi and DeCoste, 2005)."""
-    signed = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
-
-    def loss(weights: np.ndarray) -> float:
-        return weights @ weights + penalties @ np.maximum(1 - signed @ weights, 0) ** 2
-
-    weights = np.zeros(signed.shape[1])
-    while True:
-        supports = signed @ weights < 1
-        scaled = signed[supports] * np.sqrt(penalties[supports, None])
-        pull = penalties[supports] @ signed[supports]
-        aim = np.linalg.solve(np.eye(len(weights)) + scaled.T @ scaled, pull)
-        better = min((weights + (aim - weights) / 2**halved for halved in range(8)), key=loss)
-        if loss(better) > 0.999 * loss(weights):
-            return better[:-1], float(better[-1])
-        weights = better
