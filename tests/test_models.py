@@ -135,3 +135,12 @@ def test_every_vehicle_day_gets_a_score(spark, awkward_dir):
     scored = values(driving.driving_anomaly_scores(spark, awkward_dir), "vin", "local_day", "score")
     assert [row[:2] for row in scored] == sorted(tuple(day.values()) for day in days)
     assert all(0 <= row[2] < math.inf for row in scored)
+
+
+def test_days_that_the_desk_found_misused_score_higher(spark, recorded):
+    reviews = spark.read.parquet(f"{recorded('0.1')}/misuse_reviews.parquet").dropna()
+    scored = driving.driving_anomaly_scores(spark, recorded("0.1"))
+    days = values(scored.join(reviews, ["vin", "local_day"]), "misused", "score")
+    misused = [score for found, score in days if found]
+    ordinary = [score for found, score in days if not found]
+    assert fmean(high > low for high in misused for low in ordinary) > 0.78
