@@ -89,12 +89,6 @@ class Ordering:
         flagged = self._sliced(rows).withColumn("is_first", is_first)
         return flagged.where("is_first").drop("is_first")
 
-    def sorted_slices(self, rows: DataFrame, name: str) -> DataFrame:
-        """Lay each slice out in order within a task, with a flag on its first row."""
-        is_first = F.row_number().over(self._inside_slice()) == 1
-        flagged = self._sliced(rows).withColumn(name, is_first)
-        return flagged.sortWithinPartitions(*self._partition(), *self.by)
-
     def with_neighbours(
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()
     ) -> DataFrame:

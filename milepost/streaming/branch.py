@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.tracks import Tracks, by_vehicle_and_time
+from milepost.storage.location import Location
 from milepost.storage.tables import BatchLog, KeyedTable, VersionedTable
 from milepost.streaming import views
 
@@ -41,6 +42,10 @@ class Branch(ABC):
         """Write out whatever is still open when the stream ends. May be called twice."""
         return None
 
+    def open_folders(self, before: int) -> list[Location]:
+        """The logged batches that the branch will read again from this batch on."""
+        return []
+
     def outputs(self) -> list[BatchLog | KeyedTable | VersionedTable]:
         """The tables that the branch writes: those among its attributes."""
         kinds = (BatchLog, KeyedTable, VersionedTable)

@@ -166,18 +166,25 @@ class BranchingJob(StreamJob):
         self._schemas: dict[str, str] = {}
 
     def export_snapshot(self, target: Location) -> Location:
-        """Also export what the branches remember per key."""
+        """Also export what the branches remembered after the last batch that was completed."""
         super().export_snapshot(target)
-        for name, table in self._memories().items():
-            table.read().write.parquet((target / name).path)
+        for table in self._memories():
+            rows = table.read(before=self._next_batch())
+            rows.write.parquet(self._copy_in(target, table.folder).path)
+        for folder in self._open_folders():
+            folder.copy_to(self._copy_in(target, folder))
         return target
 
     def resume_from(self, snapshot: Location) -> None:
         """In a new home, also restore what the branches remembered."""
         super().resume_from(snapshot)
-        for name, table in self._memories().items():
-            if table.last_batch() < 0 and (snapshot / name).exists():
-                table.start_from(snapshot.spark.read.parquet((snapshot / name).path))
+        for table in self._memories():
+            saved = self._copy_in(snapshot, table.folder)
+            if table.last_batch() < 0 and saved.exists():
+                table.start_from(saved.spark.read.parquet(saved.path))
+        for folder in self._open_folders():
+            if not folder.exists():
+                self._copy_in(snapshot, folder).copy_to(folder)
 
     def close(self) -> None:
         super().close()
@@ -188,11 +195,19 @@ class BranchingJob(StreamJob):
         """The stream as of this launch. A branch that runs alone may thin it out at the source."""
         return self._branches[0].wanted(self._stream) if len(self._branches) == 1 else self._stream
 
-    def _memories(self) -> dict[str, KeyedTable]:
+    def _memories(self) -> list[KeyedTable]:
         tables = [table for branch in self._branches for table in branch.outputs()]
-        keyed = [table for table in tables if isinstance(table, KeyedTable)]
-        home = self._home.path
-        return {f"tables/{table.folder.path.removeprefix(home)}": table for table in keyed}
+        return [table for table in tables if isinstance(table, KeyedTable)]
+
+    def _open_folders(self) -> list[Location]:
+        batch = self._next_batch()
+        return [folder for branch in self._branches for folder in branch.open_folders(batch)]
+
+    def _next_batch(self) -> int:
+        return max((self._checkpoint() / "commits").numbered(), default=-1) + 1
+
+    def _copy_in(self, snapshot: Location, folder: Location) -> Location:
+        return snapshot / "tables" / folder.path.removeprefix(self._home.path).lstrip("/")
 
     def _writer(self) -> DataStreamWriter:
         stream = self._input()

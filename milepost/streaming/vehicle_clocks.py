@@ -107,6 +107,9 @@ class ByVehicleClock(Branch):
         for branch in self._branches:
             branch.finish()
 
+    def open_folders(self, before: int) -> list[Location]:
+        return list(map(self.kept.folder_of, _open_batches(self.progress.read(before))))
+
     def outputs(self) -> list:
         inner = [table for branch in self._branches for table in branch.outputs()]
         return super().outputs() + inner
@@ -122,8 +125,8 @@ class ByVehicleClock(Branch):
     def _settle(self, steps: DataFrame, batch: int) -> None:
         """Hand over what lies between each vehicle's ``since`` and ``until``."""
         steps = pin(steps)
-        wanted = {row[0] for row in steps.select(F.explode("open_batches")).distinct().collect()}
-        logged = self.kept.read_batches(sorted({*wanted, batch} & {*self.kept.batches()}))
+        wanted = {*_open_batches(steps), batch}.intersection(self.kept.batches())
+        logged = self.kept.read_batches(sorted(wanted))
         time, end, since, until = map(F.col, ("ping_time", "window_end", "since", "until"))
         own = lookup(logged, steps.drop("open_batches"), ["vin"])
         recent = pin(feed_fixes(own.where(time >= plus_seconds(since, -rules.SPEED_WINDOW_S))))
@@ -140,3 +143,7 @@ class ByVehicleClock(Branch):
         open_batches = F.collect_set(BATCH).alias("open_batches")
         progress = still_open.groupBy("vin", "until", "is_overtaken").agg(open_batches)
         self.progress.upsert(progress, batch)
+
+
+def _open_batches(progress: DataFrame) -> list[int]:
+    return [batch for (batch,) in progress.select(F.explode("open_batches")).distinct().collect()]

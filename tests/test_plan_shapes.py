@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from milepost.operators.tracks import Tracks
 from milepost.plans.catalog import all_plans
@@ -43,7 +45,8 @@ def test_scans_skip_unused_columns_and_unusable_positions(spark, small_dir, expl
 
 def test_repeats_are_removed_in_the_shuffle_that_orders_the_tracks(spark, explained):
     tracks = Tracks.of_pings(journal(spark, northwards("A", 0, 300, 20)))
-    ordered = tracks.order.sorted_slices(tracks.fixes, "is_first")
+    in_slice = Window.partitionBy("vin", tracks.order.slice_column).orderBy("ping_time")
+    ordered = tracks.fixes.withColumn("place", F.row_number().over(in_slice))
     assert len(re.findall(r"\) Exchange", explained(ordered))) == 1
 
 

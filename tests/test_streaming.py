@@ -26,9 +26,11 @@ from milepost.streaming.driving import Odometers, Trips
 from milepost.streaming.feed_speeders import FeedSpeeders
 from milepost.streaming.job import AppendJob, BranchingJob, JobError
 from milepost.streaming.journal import ChangeListener, PingCleaner, SilenceAlerts
+from milepost.streaming.journal_job import JournalJob, JournalSource
 from milepost.streaming.monitor import CrashDispatch, Geofence, MileageLimits, SpeederDetection
 from milepost.streaming.replay import Outage, land_parquet, planned_outage
 from milepost.streaming.traffic import GridTraffic
+from milepost.streaming.vehicle_clocks import ByVehicleClock
 from tests.building import at, frame, journal, northwards, ping
 from tests.comparing import values
 
@@ -242,6 +244,23 @@ def test_a_snapshot_older_than_the_tables_is_refused(home, live):
         job.catch_up()
 
 
+def test_a_snapshot_carries_unsettled_pings_to_a_new_home(spark, home):
+    def deploy(name):
+        clocked = ByVehicleClock(home / name, "test", [Odometers(home / name)])
+        return JournalJob(home / name, "test", JournalSource(inbox, is_ingested=True), [clocked])
+
+    inbox = (home / "journal").path
+    place = {"feed": F.lit("alpha"), "record_id": F.col("journal_no"), "element_no": F.lit(0)}
+    pings = journal(spark, northwards("A", 0, 4, 30)).withColumns(place)
+    land_parquet(pings.where("journal_no < 3"), inbox)
+    old, new = deploy("old"), deploy("new")
+    old.catch_up()
+    new.resume_from(old.export_snapshot(home / "snapshot"))
+    land_parquet(pings.where("journal_no >= 3"), inbox)
+    new.close()
+    assert values(Odometers(home / "new").readings()) == [("A", 4, at(90), pytest.approx(2_700))]
+
+
 def test_lines_of_a_split_alpha_file_keep_their_order(spark, home, tmp_path, setting):
     (tmp_path / "alpha").mkdir()
     (tmp_path / "alpha" / "A.csv").write_text("".join(f"{n}\n" for n in range(3_000)))
