@@ -7,7 +7,6 @@ queries reaches the target recall against brute force over all vectors.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost.llm.batches import list_array, matrix, places_in_runs, ragged, run_bounds
 from milepost.llm.projection_forest import Forest
@@ -25,8 +25,12 @@ from milepost.session import shuffle_partitions
 from milepost.storage.scratch import pin
 
 _LEAVES_PER_CELL = 64
+_LEAVES_PER_ROW = 2**16
+_LEAVES_PER_BATCH = 2**20
+_LISTS_PER_MERGE = 4096
 _MATRIX_CELLS = 2**21
 _BLOCK = ["cell", "vector_block", "query_block"]
+_VISITS = "visits array<struct<cell: long, leaves: array<long>>>"
 
 
 @dataclass(frozen=True)
@@ -85,8 +89,11 @@ def nearest_neighbours(
     budget = _leaf_budget(forest, index, _sample(queries, settings.sample_queries), settings)
     # A query is small next to its search, so the size of their files must not set the tasks.
     queries = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id")
-    probes = pin(queries.withColumn("visits", _visits(forest, budget)))
-    return _best_per_query(_ranked_by_cell(index, probes, settings), settings.neighbours)
+    schema = StructType([*queries.schema, *StructType.fromDDL(_VISITS)])
+    probes = pin(queries.mapInArrow(partial(_probes, forest, budget, _LEAVES_PER_ROW), schema))
+    most_lists = budget + settings.trees * count // settings.block_rows
+    ranked = _ranked_by_cell(index, probes, settings)
+    return _best_per_query(ranked, most_lists, settings.neighbours)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -121,45 +128,63 @@ def _home_leaves(forest: Forest) -> Column:
     return F.arrow_udf(leaves, "array<long>")("embedding")
 
 
-def _visits(forest: Forest, budget: int) -> Column:
-    """The leaves that a query's ``embedding`` opens, by cell."""
+def _probes(
+    forest: Forest, budget: int, leaves_per_row: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Queries with their ``visits``. A long search takes several rows, and batches stay small."""
+    rows_per_batch = _LEAVES_PER_BATCH // min(budget, leaves_per_row)
+
+    def searched(queries: np.ndarray) -> Iterator[tuple[int, pa.ListArray]]:
+        for row, query in enumerate(queries):
+            search = islice(forest.leaves_near(query), budget)
+            while leaves := list(islice(search, leaves_per_row)):
+                yield row, _by_cell(np.sort(leaves))
 
-    def by_cell(query: np.ndarray) -> list[dict]:
-        cells = defaultdict(list)
-        for leaf in islice(forest.leaves_near(query), budget):
-            cells[leaf // _LEAVES_PER_CELL].append(leaf)
-        return [{"cell": cell, "leaves": leaves} for cell, leaves in cells.items()]
+    for batch in batches:
+        found = searched(matrix(batch["embedding"]).astype(np.float64))
+        while part := list(islice(found, rows_per_batch)):
+            rows, visits = map(list, zip(*part))
+            yield batch.take(rows).append_column("visits", pa.concat_arrays(visits))
 
-    def visits(embeddings: pa.Array) -> pa.Array:
-        queries = matrix(embeddings).astype(np.float64)
-        return pa.concat_arrays([pa.array([by_cell(query)]) for query in queries])
 
-    return F.arrow_udf(visits, "array<struct<cell: long, leaves: array<long>>>")("embedding")
+def _by_cell(leaves: np.ndarray) -> pa.ListArray:
+    """Ascending leaves as a single list of cells, each with its own."""
+    cells = leaves // _LEAVES_PER_CELL
+    bounds = run_bounds(cells)
+    fields = [cells[bounds[:-1]], list_array(leaves, bounds)]
+    return list_array(pa.StructArray.from_arrays(fields, ["cell", "leaves"]), [0, len(bounds) - 1])
 
 
 def _leaf_budget(
     forest: Forest, index: DataFrame, sample: pa.Table, settings: SearchSettings
 ) -> int:
-    """The fewest leaves per query, one per tree at least, that give the sample its recall."""
-    queries, own_ids = _vectors(sample), sample["vec_id"].to_pylist()
+    """The fewest leaves per query, one per tree at least, that give the sample its recall.
+
+    Tasks run both the brute force and the searches. One number per true neighbour comes back.
+    """
+    queries, own_ids = _vectors(sample), F.lit(sample["vec_id"].to_numpy())
     scanned = index.mapInArrow(
         partial(_brute_force, queries, settings.neighbours + 1),
         "ids array<long>, leaves array<long>, query long, score double",
     )
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "ids"))
     best = scanned.withColumn("place", place).where(F.col("place") <= settings.neighbours + 1)
-    truths = [truth for truth in best.collect() if truth.ids != [own_ids[truth.query]]]
-    waiting = defaultdict(set)
-    for number, truth in enumerate(truths):
-        for leaf in truth.leaves:
-            waiting[truth.query, leaf].add(number)
+    truths = best.where(F.col("ids") != F.array(F.get(own_ids, F.col("query").cast("int"))))
+    wanted = truths.groupBy("query").agg(F.collect_list("leaves").alias("homes"))
+    wanted = wanted.repartition(shuffle_partitions(index.sparkSession), "query")
+    needed = wanted.mapInArrow(partial(_leaves_needed, forest, queries), "opened long").toArrow()
+    enough = np.sort(needed["opened"].to_numpy())[: math.ceil(settings.recall * len(needed))]
+    return int(enough.max(initial=settings.trees))
+
 
-    searches, found, budget = [forest.leaves_near(query) for query in queries], set(), 0
-    while budget < settings.trees or len(found) < settings.recall * len(truths):
-        for query, search in enumerate(searches):
-            found.update(waiting.get((query, next(search)), ()))
-        budget += 1
-    return budget
+def _leaves_needed(
+    forest: Forest, queries: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each true neighbour of a query, how many leaves the search opens until it meets it."""
+    for batch in batches:
+        for wanted in batch.to_pylist():
+            opened = forest.leaves_until(queries[wanted["query"]], wanted["homes"])
+            yield pa.record_batch({"opened": opened})
 
 
 def _brute_force(
@@ -260,12 +285,21 @@ def _leading(query: np.ndarray, score: np.ndarray, ids: np.ndarray, count: int)
     return order[places_in_runs(np.diff(run_bounds(query[order]))) < count]
 
 
-def _best_per_query(blocks: DataFrame, count: int) -> DataFrame:
-    """Merge the blocks' short lists, in which a vector may occur once per tree."""
-    merged = F.sort_array(F.flatten(F.collect_list("found"))).alias("found")
-    once = F.filter("found", lambda hit, place: ~hit.eqNullSafe(F.get("found", place - 1)))
-    others = F.filter(once, lambda hit: hit.vec_id != F.col("query_id"))
+def _best_per_query(blocks: DataFrame, most_lists: int, count: int) -> DataFrame:
+    """Merge up to ``most_lists`` short lists per query, a bounded number at a time."""
+    while most_lists > _LISTS_PER_MERGE:
+        most_lists = math.ceil(most_lists / _LISTS_PER_MERGE)
+        share = F.pmod(F.xxhash64("found"), F.lit(most_lists))
+        blocks = _merged(blocks.where(F.size("found") > 0).groupBy("query_id", share), count + 1)
+    others = F.filter("found", lambda hit: hit.vec_id != F.col("query_id"))
     ranked = F.posexplode(F.slice(others, 1, count)).alias("place", "hit")
-    best = blocks.groupBy("query_id").agg(merged).select("query_id", ranked)
+    best = _merged(blocks.groupBy("query_id"), count + 1).select("query_id", ranked)
     score = (0.0 - F.col("hit.cost")).alias("score")
     return best.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", score)
+
+
+def _merged(lists: GroupedData, count: int) -> DataFrame:
+    """The best of each group's lists, in which a vector may occur once per tree."""
+    together = lists.agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("found"))
+    once = F.filter("found", lambda hit, place: ~hit.eqNullSafe(F.get("found", place - 1)))
+    return together.select("query_id", F.slice(once, 1, count).alias("found"))

@@ -8,7 +8,7 @@ which makes the squared margins of the splits crossed add up to a bound on a lea
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,6 +84,17 @@ class Forest:
                 heapq.heappush(queue, (distance + margin * margin, tree, node ^ 1))
             yield node + tree * _TREE_STRIDE
 
+    def leaves_until(self, query: np.ndarray, homes: Sequence[Sequence[int]]) -> np.ndarray:
+        """How many leaves a search opens to meet each vector, given their :meth:`leaves_of`."""
+        homes, opened = np.asarray(homes), np.zeros(len(homes), np.int64)
+        inhabited = set(homes.ravel().tolist())
+        for count, leaf in enumerate(self.leaves_near(query), 1):
+            if leaf in inhabited:
+                opened[(opened == 0) & (homes == leaf).any(axis=1)] = count
+                if opened.all():
+                    break
+        return opened
+
 
 def _on_sphere(vectors: np.ndarray, radius: float) -> np.ndarray:
     inside = vectors / radius

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from milepost.llm import neighbours
 from milepost.llm.neighbours import SearchSettings, nearest_neighbours
 from milepost.llm.projection_forest import Forest
 from milepost.llm.queries import embedding_neighbours
@@ -52,6 +53,16 @@ def test_unequal_lengths_a_common_vector_and_cells_split_into_blocks(spark, eith
     assert_good_search(found, rows, range(0, 900, 10), 5)
 
 
+def test_searches_cut_into_rows_and_merged_in_steps_find_the_same(spark, monkeypatch):
+    matrix = np.random.default_rng(1).normal(size=(400, 6)).astype(np.float32)
+    vectors = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
+    queries, settings = vectors.where("vec_id % 20 = 0"), SearchSettings(neighbours=5, leaf_rows=4)
+    whole = values(nearest_neighbours(queries, vectors, settings))
+    monkeypatch.setattr(neighbours, "_LEAVES_PER_ROW", 3)
+    monkeypatch.setattr(neighbours, "_LISTS_PER_MERGE", 3)
+    assert values(nearest_neighbours(queries, vectors, settings)) == whole
+
+
 def test_ties_go_to_the_smaller_id(spark):
     rows = [(n, [float(n % 30 == axis) for axis in range(30)]) for n in range(75)]
     vectors = frame(spark, rows, VECTORS)
@@ -77,3 +88,6 @@ def test_the_queue_starts_at_a_vectors_own_leaves_and_reaches_all():
     leaves = list(forest.leaves_near(5 * sample[0]))
     assert leaves[:3] == forest.leaves_of(sample[:1])[0].tolist()
     assert len(leaves) == len(set(leaves)) == 3 * 2**6
+    homes = forest.leaves_of(sample).tolist()
+    first_met = [min(map(leaves.index, own)) + 1 for own in homes]
+    assert forest.leaves_until(5 * sample[0], homes).tolist() == first_met
