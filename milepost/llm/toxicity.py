@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.batches import list_array, matrix, run_bounds, with_text_results
@@ -24,8 +24,9 @@ from milepost.storage.scratch import pin
 
 # Up to 64 words of up to 64 characters; longer sentences are cut into several.
 _SENTENCE = r"(?:\S{1,64}+(?<![.!?])[ \t]){0,63}\S{1,64}"
-_CHANCE_OCCURRENCES = 1
+_CHANCE_OCCURRENCES = 1.5
 _LEAST_EVIDENCE = 3
+_LEAST_WITNESSES = 2
 _WORST_WORDS = 3
 _MARGIN_RANGE = (-2, 1)
 _CALIBRATION_PARTS = 4
@@ -113,17 +114,13 @@ def labelled_sentences(documents: DataFrame) -> DataFrame:
 
     Every sentence of a clean document is clean. Most sentences of a toxic one are harmless too, so
     only those are toxic whose most telling five characters come near the document's most telling:
-    found in three or more toxic documents and in few clean ones. The others are left out.
+    used often by two or more toxic documents, and seldom by clean ones. The others are left out.
     """
-    toxic, clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
-    odds = documents.agg((toxic + 1) / (clean + 1)).first()[0]
-    evidence = (toxic / (odds * clean + _CHANCE_OCCURRENCES)).alias("evidence")
-    telling = _with_grams(documents).groupBy("gram").agg(evidence)
-    telling = pin(telling.where(F.col("evidence") >= _LEAST_EVIDENCE))
-
+    telling = pin(_telling_grams(documents))
     cut = F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0)).alias("sentence")
     sentences = documents.select(F.xxhash64("text"), "toxic", cut).toDF("document", "toxic", "text")
-    suspects = lookup(_with_grams(sentences.where("toxic")), telling, ["gram"], spread_by=["text"])
+    grams = sentences.where("toxic").withColumn("gram", _each_gram())
+    suspects = lookup(grams, telling, ["gram"], spread_by=["text"])
     suspects = suspects.groupBy(*sentences.columns).agg(F.max("evidence").alias("evidence"))
     strongest = F.max("evidence").over(Window.partitionBy("document"))
     insults = suspects.withColumn("bar", strongest / 2).where(F.col("evidence") >= F.col("bar"))
@@ -172,11 +169,30 @@ def _labelled(rows: DataFrame) -> DataFrame:
     return rows.select(text.alias("text"), toxic).dropna()
 
 
-def _with_grams(rows: DataFrame) -> DataFrame:
-    """A row for each distinct ``gram`` of five characters in the words of a text, ends included."""
+def _telling_grams(documents: DataFrame) -> DataFrame:
+    """Each ``gram`` that toxic documents use far more than expected, that ratio its ``evidence``.
+
+    Repeats within a document count by their logarithm, so an insult stands out even if only a few
+    documents in its language are labelled, yet no single long text decides.
+    """
+    is_toxic, tasks = F.col("toxic"), documents.sparkSession.sparkContext.defaultParallelism
+    odds = documents.agg((F.count_if(is_toxic) + 1) / (F.count_if(~is_toxic) + 1)).first()[0]
+    # Dealt by document, the grams are counted where they are cut.
+    dealt = documents.withColumn("document", F.xxhash64("text")).repartition(tasks, "document")
+    uses = dealt.select("document", "toxic", _each_gram()).groupBy("document", "toxic", "gram")
+    weight = 1 + F.log2("count")
+    toxic, clean = (F.sum(F.when(side, weight).otherwise(0)) for side in (is_toxic, ~is_toxic))
+    # Rounding hides the order in which the weights were added.
+    evidence = F.round(toxic / (odds * clean + _CHANCE_OCCURRENCES), 6).alias("evidence")
+    rated = uses.count().groupBy("gram").agg(evidence, F.count_if(is_toxic).alias("witnesses"))
+    is_telling = (F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("witnesses") >= _LEAST_WITNESSES)
+    return rated.where(is_telling).select("gram", "evidence")
+
+
+def _each_gram() -> Column:
+    """A row for each ``gram`` of five characters in the words of a text, ends included."""
     spaced = letters_only(F.concat(F.lit(" "), "text", F.lit(" ")))
-    grams = F.regexp_extract_all(spaced, F.lit(r"(?=(.\S{3}.))"))
-    return rows.withColumn("gram", F.explode(F.array_distinct(grams)))
+    return F.explode(F.regexp_extract_all(spaced, F.lit(r"(?=(.\S{3}.))"))).alias("gram")
 
 
 def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:

@@ -91,6 +91,15 @@ def test_the_insulting_sentences_of_toxic_documents_get_the_label(spark):
     assert sentences.where("not toxic").count() == 2 * len(clean)
 
 
+def test_two_documents_that_repeat_an_insult_are_enough_and_one_is_not(spark):
+    clean = [(f"{prose(n, 60)}.", False) for n in range(90)]
+    insults = [[f"You blorgface {n}{repeat}!" for repeat in range(4)] for n in range(2)]
+    toxic = [(" ".join([f"{prose(-n, 9)}.", *own]), True) for n, own in enumerate(insults, 1)]
+    lonely = [("Quibnock! " * 50, True)]
+    sentences = labelled_sentences(frame(spark, clean + toxic + lonely, LABELLED))
+    assert {text for text, _ in values(sentences.where("toxic"))} == {*insults[0], *insults[1]}
+
+
 def test_with_one_label_or_none_every_text_scores_alike(spark):
     texts = pa.array(["kato", "quibnock"])
     assert fit_on_documents(frame(spark, [], LABELLED)).scores(texts).max() < 0.01
