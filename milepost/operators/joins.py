@@ -1,15 +1,17 @@
 """Joining a large, possibly skewed side with a lookup table of unknown size."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from milepost.session import BROADCAST_ROWS, shuffle_partitions, tuning
 
 _BYTES_PER_ROW = 256
-_MOST_SALTS = 64
+_FEWEST_SALTS, _MOST_SALTS = 8, 64
 _MOST_SALTED_ROWS = 20_000_000
+_KEY_GROUPS_PER_TASK = 16
 
 
 class LookupTable:
@@ -17,8 +19,8 @@ class LookupTable:
 
     A small one is broadcast. With a larger one the join is salted, so that a hot key of the other
     side is not gathered in one task: the table is repeated for each salt, and each row of the
-    other side takes one. The larger the table, the fewer repeats it is worth; by the time there
-    are none, partitions are big enough for adaptive execution to split the skewed ones itself.
+    other side takes one. A table that is too large to repeat whole is repeated only for the keys
+    that a count of the other side finds crowded, as often as their share of its rows requires.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
@@ -37,12 +39,14 @@ class LookupTable:
         self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = ("vin", "ping_time")
     ) -> DataFrame:
         """Join (inner, left, semi or anti) a batch or a stream; ``spread_by`` picks the salts."""
-        spark = rows.sparkSession
         if self.is_small:
             return rows.join(F.broadcast(self._table), self._on, how)
-        salts = min(shuffle_partitions(spark), _MOST_SALTS, 1 + _MOST_SALTED_ROWS // self._size)
-        salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-        repeated = self._table.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        if set(spread_by) <= set(self._on):
+            # All rows of a key would take the same salt.
+            return rows.join(self._table.hint("merge"), self._on, how)
+        salts = self._salts(rows)
+        salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), salts))
+        repeated = self._table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated.hint("merge"), [*self._on, "salt"], how).drop("salt")
 
     def join_to_batch(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -55,6 +59,14 @@ class LookupTable:
         """Of rows that have each key a few times at most, those with a key in this table."""
         return self.join_to(rows, "left_semi", spread_by=self._on).select(rows.columns)
 
+    def _salts(self, rows: DataFrame) -> Column:
+        """How many salts a key gets, on either side. A stream cannot be counted beforehand."""
+        tasks = shuffle_partitions(rows.sparkSession)
+        affordable = min(tasks, _MOST_SALTS, 1 + _MOST_SALTED_ROWS // self._size)
+        if rows.isStreaming or affordable >= min(tasks, _FEWEST_SALTS):
+            return F.lit(affordable)
+        return _salts_by_load(rows, self._on, tasks)
+
 
 def keys_in(rows: DataFrame, keys: Sequence[str] = ("vin",)) -> LookupTable:
     """The keys that occur in some rows, to :meth:`LookupTable.narrow` larger tables to."""
@@ -77,3 +89,20 @@ def collect_if_small(table: DataFrame) -> list[Row] | None:
     limit = tuning(table.sparkSession, BROADCAST_ROWS)
     head = table.take(limit + 1)
     return head if len(head) <= limit else None
+
+
+def _salts_by_load(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column:
+    """A salt for each task's worth of rows that a key has.
+
+    Keys are counted in a fixed number of hashed groups per task. That bounds what is collected,
+    and the repeats add about an eighth to the lookup table at most.
+    """
+    typed = [F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes]
+    group = F.pmod(F.hash(*typed), F.lit(_KEY_GROUPS_PER_TASK * tasks))
+    loads = dict(rows.groupBy(group).count().collect())
+    fair = sum(loads.values()) / tasks
+    crowded = {number: math.ceil(load / fair) for number, load in loads.items() if load > fair}
+    if not crowded:
+        return F.lit(1)
+    salts = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
+    return F.coalesce(F.try_element_at(salts, group), F.lit(1))
