@@ -1,7 +1,7 @@
 """Components of graphs given as ``src`` and ``dst`` edge tables, found by repeated joins.
 
 Every pass is written to the shared scratch folder, so plans stay short and a lost executor costs
-part of one pass.
+part of one pass. Labels are joined as lookup tables, so a giant component spreads over all tasks.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import lookup
+from milepost.operators.joins import LookupTable, lookup
 from milepost.storage.scratch import pin
 
 _BATCHES_PER_MERGE = 50
@@ -47,10 +47,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Nodes joined by edges in both directions are merged first, which leaves little of a road map.
     """
     edges = pin(edges.select("src", "dst").distinct())
-    mutual = connected_components(edges.intersect(_reversed(edges))).toDF("node", "label")
+    mutual = _renaming(connected_components(edges.intersect(_reversed(edges))))
     labels = _renamed(_own_labels(edges), "label", mutual)
     for cycles in _peel_cycles(pin(_contracted(edges, mutual))):
-        labels = _renamed(labels, "label", cycles)
+        labels = _renamed(labels, "label", _renaming(cycles))
     labels = pin(labels)
     least = labels.groupBy("label").agg(F.min("node").alias("component"))
     return lookup(labels, least, ["label"], spread_by=["node"]).select("node", "component")
@@ -137,8 +137,8 @@ def _least_ancestors(edges: DataFrame) -> DataFrame:
     """Pass least labels along the edges, and from each node's label to it, until none changes."""
     labels = pin(_own_labels(edges))
     while True:
-        shortcuts = labels.select("label", "node")
-        offers = edges.union(shortcuts).join(labels.toDF("src", "offer"), "src")
+        with_shortcuts = edges.union(labels.select("label", "node"))
+        offers = lookup(with_shortcuts, labels.toDF("src", "offer"), ["src"], spread_by=["dst"])
         best = offers.groupBy(F.col("dst").alias("node")).agg(F.min("offer").alias("offer"))
         compared = pin(labels.join(best, "node", "left"))
         if compared.where(F.col("offer") < F.col("label")).isEmpty():
@@ -150,25 +150,32 @@ def _own_labels(edges: DataFrame) -> DataFrame:
     return _both_ways(edges).select("src", "src").toDF("node", "label").distinct()
 
 
-def _follow_to_roots(pointers: DataFrame) -> DataFrame:
+def _follow_to_roots(pointers: DataFrame) -> LookupTable:
     """Follow ``node`` to ``label`` pointers to their ends, four times as far in each pass."""
     pointers = pin(pointers)
+    names = _renaming(pointers)
     while True:
-        moved = _renamed(_renamed(pointers, "label", pointers), "label", pointers)
-        moved = pin(_renamed(moved.withColumn("before", F.col("label")), "label", pointers))
+        moved = _renamed(_renamed(pointers, "label", names), "label", names)
+        moved = pin(_renamed(moved.withColumn("before", F.col("label")), "label", names))
         pointers = moved.select("node", "label")
+        names = _renaming(pointers)
         if moved.where(F.col("label") != F.col("before")).isEmpty():
-            return pointers
+            return names
 
 
-def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _renaming(labels: DataFrame) -> LookupTable:
+    """A table of nodes and their labels, ready for :func:`_renamed`."""
+    return LookupTable(labels.toDF("old_name", "new_name"), ["old_name"])
+
+
+def _renamed(rows: DataFrame, column: str, names: LookupTable) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
-    joined = rows.join(labels.toDF(column, "new_name"), column, "left")
+    joined = names.join_to(rows.withColumn("old_name", F.col(column)), "left", rows.columns)
     return joined.withColumn(column, F.coalesce("new_name", column)).select(rows.columns)
 
 
-def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    between_labels = _renamed(_renamed(edges, "src", labels), "dst", labels)
+def _contracted(edges: DataFrame, names: LookupTable) -> DataFrame:
+    between_labels = _renamed(_renamed(edges, "src", names), "dst", names)
     return between_labels.where(F.col("src") != F.col("dst")).distinct()
 
 
