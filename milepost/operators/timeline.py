@@ -10,13 +10,14 @@ from milepost.functions.clock import period_no, period_start
 from milepost.functions.vehicles import map_dot
 from milepost.operators.console import STATUS_SET_BY, Command, command_groups, status_commands
 from milepost.operators.crashes import crash_fixes
-from milepost.operators.speed import pane_ends, speed_status, window_speeds
+from milepost.operators.speed import pane_ends, speed_status, window_speeds, without_repeats
 from milepost.operators.tracks import located
 
 # At one instant the writers act in this order.
 WRITERS = ["speed", "crash", "console"]
 
 _BEFORE_ALL_MICROS = -(2**55)
+_EVENT_ORDER = ["changed_at", "turn", "line_id"]
 
 
 def status_timeline(
@@ -25,8 +26,8 @@ def status_timeline(
     """Every change of a vehicle's status, given the journal and the parsed console lines.
 
     Commands are judged by where a vehicle was at the time, so only those that test nothing but
-    coordinates take part. A vehicle has one event per slide and command at most, so ordering
-    them per vehicle is safe however many pings it sends.
+    coordinates take part. Events that repeat the one before are dropped day by day, so only what
+    may change a vehicle's status is brought together, however long its history.
 
     Vehicles start as normal. Given ``entries``, a stored status is a first change before all time.
     """
@@ -44,12 +45,12 @@ def status_timeline(
         if spatial:
             events.append(_console_events(located(pings), spatial))
 
-    history = Window.partitionBy("vin").orderBy("changed_at", "turn", "line_id")
+    history = Window.partitionBy("vin").orderBy(*_EVENT_ORDER)
     writer = F.col("writer")
     in_charge = F.last(F.when(writer != "speed", writer), ignorenulls=True).over(history)
     resulting = F.when(in_charge == "crash", rules.CRASHED).otherwise(F.col("sets"))
     changes = (
-        reduce(DataFrame.unionByName, events)
+        without_repeats(reduce(DataFrame.unionByName, events), _EVENT_ORDER, ["writer", "sets"])
         .withColumn("new_status", resulting)
         .withColumn("old_status", F.lag("new_status", default=rules.NORMAL).over(history))
         .where(F.col("old_status") != F.col("new_status"))

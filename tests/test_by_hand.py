@@ -2,9 +2,18 @@
 
 import pytest
 
-from milepost.operators import convoys
+from milepost.operators import convoys, speed
 from milepost.plans.catalog import all_plans
-from tests.building import METRES_PER_DEGREE, at, journal, northwards, numbered, ping, write_tables
+from tests.building import (
+    METRES_PER_DEGREE,
+    at,
+    frame,
+    journal,
+    northwards,
+    numbered,
+    ping,
+    write_tables,
+)
 from tests.comparing import values
 
 
@@ -21,6 +30,18 @@ def north(metres):
     return 35 + metres / METRES_PER_DEGREE
 
 
+def test_speeding_through_midnights_is_one_change(spark):
+    readings = [("A", at(3600 * hour), 40.0 if 5 <= hour < 60 else 9.0) for hour in range(90)]
+    speeds = frame(spark, readings, "vin string, window_end timestamp, speed_mps double")
+    changes = speed.status_changes(speeds, frame(spark, [], "vin string, status string"))
+    assert values(changes, "window_end", "new_status") == [
+        (at(3600 * 5), "SPEEDING"),
+        (at(3600 * 60), ""),
+    ]
+    thinned = speed.without_repeats(speeds, ["window_end"], ["speed_mps"])
+    assert values(thinned, "window_end") == [(at(3600 * hour),) for hour in (0, 5, 12, 36, 60, 84)]
+
+
 def test_only_an_operator_lifts_a_crash_in_the_status_timeline(run):
     pings = [*northwards("A", 0, 2, 40), ping("A", 60, north(2_400), codes=["B0001"])]
     commands = [(1, at(100), "select latitude > 35"), (2, at(900), "select status = ''")]
