@@ -6,11 +6,13 @@ no update is lost.
 """
 
 from functools import reduce
+from time import time_ns
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost import rules
+from milepost.functions.clock import MICROS, SECONDS_PER_DAY
 from milepost.operators.joins import LookupTable
 from milepost.sources.entries import ENTRY
 from milepost.storage.location import Location
@@ -25,18 +27,38 @@ _POSITION = (
     "vin string, latitude double, longitude double, ping_time timestamp, seq bigint, "
     "obd_codes array<string>, feed string, job_version int, record_id bigint, element_no int"
 )
+_MICROS_PER_DAY = SECONDS_PER_DAY * MICROS
+
+
+class WriteClock:
+    """A hybrid logical clock that the writers of statuses share through a folder of markers.
+
+    A stamp is the writer's own time, unless an earlier stamp is ahead of that. So a write counts
+    as later than all that were stored before it began, even if the machines' clocks disagree.
+    """
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+
+    def stamp(self) -> Column:
+        """A new timestamp, greater than all so far."""
+        last_day = self._folder / str(max(self._folder.numbered(), default=0))
+        micros = max(time_ns() // 1000, max(last_day.numbered(), default=0) + 1)
+        (self._folder / str(micros // _MICROS_PER_DAY) / str(micros)).make_folder()
+        return F.timestamp_micros(F.lit(micros))
 
 
 class StatusTable(KeyedTable):
     """The statuses that one writer has set, stamped so that writers can be put in order."""
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, clock: WriteClock):
         schema = "vin string, status string, note string, written_at timestamp"
         super().__init__(folder, schema, ["vin"])
+        self._clock = clock
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Store the statuses as written now."""
-        return super().upsert(rows.withColumn("written_at", F.current_timestamp()), batch)
+        return super().upsert(rows.withColumn("written_at", self._clock.stamp()), batch)
 
 
 class FleetState:
@@ -49,10 +71,11 @@ class FleetState:
         self.positions = KeyedTable(
             self.folder / "positions", _POSITION, ["vin"], POSITION_PRECEDENCE
         )
-        self.crash_statuses = StatusTable(self.folder / "crash_statuses")
-        self.merged_crashes = StatusTable(self.folder / "merged_crashes")
-        self.speed_statuses = StatusTable(self.folder / "speed_statuses")
-        self.console_statuses = StatusTable(self.folder / "console_statuses")
+        clock = WriteClock(self.folder / "clock")
+        self.crash_statuses = StatusTable(self.folder / "crash_statuses", clock)
+        self.merged_crashes = StatusTable(self.folder / "merged_crashes", clock)
+        self.speed_statuses = StatusTable(self.folder / "speed_statuses", clock)
+        self.console_statuses = StatusTable(self.folder / "console_statuses", clock)
 
     def start_from(self, entries: DataFrame) -> "FleetState":
         """Take decoded entries as the values that hold until a writer changes them."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.joins import keys_in
 from milepost.sources.entries import ENTRY
-from milepost.storage import tables
+from milepost.storage import fleet_state, tables
 from milepost.storage.fleet_state import FleetState
 from milepost.storage.scratch import pin, scratch_folder, scratch_scope, shared_root
 from milepost.storage.tables import BatchLog, KeyedTable, RangeLog, VersionedTable
@@ -140,6 +140,16 @@ def test_only_an_operator_can_lift_a_crash(spark, home):
         assert values(state.statuses()) == [("A", resulting)]
 
 
+def test_the_later_write_wins_though_its_machine_is_days_behind(spark, home, monkeypatch):
+    FleetState(home).speed_statuses.upsert(frame(spark, [("A", "SPEEDING")], STATUSES))
+    behind = fleet_state.time_ns() - 3 * 86_400 * 10**9
+    monkeypatch.setattr(fleet_state, "time_ns", lambda: behind)
+    FleetState(home).console_statuses.upsert(frame(spark, [("A", "SELECTED")], STATUSES))
+    assert values(FleetState(home).statuses()) == [("A", "SELECTED")]
+    FleetState(home).speed_statuses.upsert(frame(spark, [("A", "")], STATUSES))
+    assert values(FleetState(home).statuses()) == [("A", "")]
+
+
 def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
     outside = pin(spark.range(3))
     with scratch_scope(spark):
