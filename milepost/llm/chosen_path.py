@@ -112,12 +112,14 @@ def _descend(
         sizes = paths.groupBy("bucket").agg(F.count("*").alias("size"), pivot)
         sizes = pin(sizes.where(F.col("size") > 1))
         is_small = F.col("size") <= settings.bucket_sets
-        settled = paths.join(sizes.where(is_small), "bucket", "left_semi")
+        pivots = sizes.where(~is_small).select("bucket", "set_id")
+        # With the large buckets set aside, no key of the next join is hot.
+        spread = lookup(paths, pivots.drop("set_id"), ["bucket"], "left_anti", spread_by=["set_id"])
+        settled = spread.join(sizes.where(is_small), "bucket", "left_semi")
         leaves.append(_as_leaves(settled.withColumn("central", F.lit(True))))
-        if sizes.where(~is_small).isEmpty():
+        if pivots.isEmpty():
             return leaves, frontiers
 
-        pivots = sizes.where(~is_small).select("bucket", "set_id")
         crowded = pin(_compared_with_pivots(paths, pivots, settings))
         leaves.append(_as_leaves(crowded.where("within_reach")))
         frontier = crowded.where(~F.col("central")).select(frontier.columns)

@@ -95,14 +95,17 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     linked = sets.join(components.toDF("set_id", "component"), "set_id").join(degrees, "set_id")
     linked = pin(linked.select("fingerprint", "key", "component", "n_near"))
     firsts = linked.groupBy("component").agg(F.min("key").alias("first_linked"))
-    near = linked.drop("key").join(pin(firsts), "component")
+    near = lookup(linked.drop("key"), pin(firsts), ["component"], spread_by=["fingerprint"])
     classes = sets.join(near, "fingerprint", "left").select(
         "fingerprint",
         F.coalesce("first_linked", "key").alias("first_key"),
         (F.col("copies") - 1 + F.coalesce("n_near", F.lit(0))).alias("n_links"),
     )
-    # Joining two stored tables lets adaptive execution split a large group of copies.
-    return rows.select("key", "fingerprint").join(pin(classes), "fingerprint")
+    # Most rows have no link and are a class of their own, so the table lists only the others.
+    shared = pin(classes.where(F.col("n_links") > 0))
+    found = lookup(rows.select("key", "fingerprint"), shared, ["fingerprint"], "left", ["key"])
+    first_key = F.coalesce("first_key", "key").alias("first_key")
+    return found.select("key", first_key, "n_links").fillna(0, ["n_links"])
 
 
 def _row_key() -> Column:
@@ -129,7 +132,9 @@ def _tiles(leaves: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFr
     leaves = pin(leaves)
     layout = leaves.groupBy("bucket").agg(blocks(True).alias("inner"), blocks(False).alias("outer"))
     visits = F.collect_list(F.struct("bucket", "central", "inner", "outer")).alias("visits")
-    visitors = leaves.join(pin(layout), "bucket").groupBy("set_id").agg(visits)
+    divided = pin(layout.where(F.col("inner") + F.col("outer") > 1))
+    laid_out = lookup(leaves, divided, ["bucket"], "left", spread_by=["set_id"])
+    visitors = laid_out.fillna({"inner": 1, "outer": 0}).groupBy("set_id").agg(visits)
     low_bytes = F.transform("signature", lambda token: (token.bitwiseAND(255) - 128).cast("byte"))
     sketched = visitors.join(sets, "set_id").withColumn("sketch", low_bytes)
     members = sketched.select("set_id", "draw", "sketch", "visits", F.inline("visits"))
