@@ -37,7 +37,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, shorten or drop documents until each source has its weight."""
+    """Repeat or drop whole documents to give each source its weight, cutting one at most of each."""
     return mixed_documents(docs, STANDARD_MIX).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -4,12 +4,11 @@ A source's documents are lined up in a seeded order, once for each epoch that is
 line is cut into blocks. Blocks are the seats and targets the votes. Shards receive the seats in
 the order in which they are won, so each has a whole quota per source and the same mix as the rest.
 
-A quota takes the blocks of as many complete epochs as fit, and draws the remainder from the next
-epoch with a seeded permutation. So no token is used twice more often than another of its source.
+A quota is filled from the front of the line: complete epochs, then whole documents of the next. So
+only the document in which a source's quota ends can be cut, and no token is used twice more often
+than another of its source.
 """
 
-import math
-import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -30,10 +29,9 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
-_PERMUTATION = "struct<length: long, stride: long, shift: long>"
 _QUOTAS = (
-    "source struct<name: string>, source_size long, target double, shard_ends array<long>, "
-    f"settled {_PERMUTATION}, pool {_PERMUTATION}"
+    "source struct<name: string>, source_size long, target double, quota long, "
+    "shard_ends array<long>"
 )
 
 
@@ -100,7 +98,7 @@ def mix_sources(docs: DataFrame, mix: Mix, size: Column | None = None) -> DataFr
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself: each row once for every epoch that takes any of its words.
 
-    A text that reaches into blocks that were not drawn loses the words in those.
+    Texts are unchanged, but for at most one row per source, which stops where the quota is full.
     """
     mixed = mix_sources(docs.select(whole_row(), "doc_id", "source"), mix, _words("row.text"))
     repeated = mixed.withColumn("epoch", F.explode(F.array_distinct("pieces.epoch")))
@@ -126,7 +124,7 @@ def _source_sizes(stretches: DataFrame) -> dict[str | None, int]:
 
 
 def _quotas(spark: SparkSession, sizes: dict[str | None, int], mix: Mix) -> DataFrame:
-    """Per source, the running total of its quotas by shard, and how its blocks are drawn."""
+    """Per source, its ``quota`` of tokens and the running total of its seats by shard."""
     limits = [mix.max_epochs * size for size in sizes.values()]
     budget = Fraction(mix.budget) * sum(sizes.values())
     targets = capped_shares(budget, mix.weights_of(list(sizes)), limits)
@@ -135,32 +133,15 @@ def _quotas(spark: SparkSession, sizes: dict[str | None, int], mix: Mix) -> Data
     houses = [seats * (shard + 1) // mix.shards for shard in range(mix.shards)]
     won = [sainte_lague(targets, house, caps) for house in houses]
 
-    rows = []
-    for (source, size), target, shard_ends in zip(sizes.items(), targets, zip(*won)):
-        complete_epochs = shard_ends[-1] * block // max(size, 1)
-        settled = math.ceil(Fraction(complete_epochs * size, block))
-        offered = min(complete_epochs + 1, mix.max_epochs) * size // block
-        chance = random.Random(repr((mix.seed, source)))
-        draws = _permutation(settled, chance), _permutation(offered - settled, chance)
-        rows.append(((source,), size, float(target), shard_ends, *draws))
+    rows = [
+        ((source,), size, float(target), shard_ends[-1] * block, shard_ends)
+        for (source, size), target, shard_ends in zip(sizes.items(), targets, zip(*won))
+    ]
     schema = to_arrow_schema(StructType.fromDDL(_QUOTAS))
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(table).withColumn("block_tokens", F.lit(block))
 
 
-def _permutation(length: int, chance: random.Random) -> tuple[int, int, int]:
-    """A map ``(stride * n + shift) mod length``, which any task can apply without a table."""
-    stride = chance.randrange(1, length + 2)
-    while length and math.gcd(stride, length) != 1:
-        stride += 1
-    return length, stride, chance.randrange(length + 1)
-
-
-def _permuted(number: Column, permutation: Column) -> Column:
-    scattered = number.cast("decimal(19)") * permutation.stride + permutation.shift
-    return (scattered % permutation.length).cast("long")
-
-
 def _lined_up(sized: DataFrame, stretches: DataFrame) -> DataFrame:
     """Add ``offset``, the tokens before each document in its source's seeded order."""
     across = Window.partitionBy("source").orderBy("stretch")
@@ -175,36 +156,28 @@ def _lined_up(sized: DataFrame, stretches: DataFrame) -> DataFrame:
 
 
 def _pieces(mix: Mix) -> Column:
-    """The overlaps of a document with the blocks that its source's quota draws."""
-    size, width, shard_ends = F.col("size"), F.col("block_tokens"), F.col("shard_ends")
-    settled, pool = F.col("settled"), F.col("pool")
+    """The overlaps of a document with the blocks of its source's quota."""
+    size, width, quota = F.col("size"), F.col("block_tokens"), F.col("quota")
+
+    def start_in(epoch: Column) -> Column:
+        return F.col("offset") + epoch * F.col("source_size")
 
     def in_epoch(epoch: Column) -> Column:
-        first = F.col("offset") + epoch * F.col("source_size")
+        first = start_in(epoch)
+        taken = F.least(size, quota - first)
 
         def piece(block: Column) -> Column:
-            in_pool = block - settled.length
-            seat = F.when(in_pool < 0, _permuted(block, settled)).when(
-                in_pool < pool.length, settled.length + _permuted(in_pool, pool)
-            )
-            shard = F.transform(F.array(seat), _shard_of(shard_ends))[0]
             return F.struct(
                 epoch.alias("epoch"),
-                shard.alias("shard"),
+                F.size(F.filter("shard_ends", lambda end: end <= block)).alias("shard"),
                 block.alias("block"),
                 F.greatest(block * width - first, F.lit(0)).alias("start"),
-                F.least((block + 1) * width - first, size).alias("end"),
+                F.least((block + 1) * width - first, taken).alias("end"),
             )
 
-        ends = [F.call_function("div", token, width) for token in (first, first + size - 1)]
+        ends = [F.call_function("div", token, width) for token in (first, first + taken - 1)]
         return F.transform(F.sequence(*ends), piece)
 
-    epochs = F.filter(F.lit(list(range(mix.max_epochs))), lambda _: size > 0)
-    return F.filter(F.flatten(F.transform(epochs, in_epoch)), lambda p: p.shard.isNotNull())
-
-
-def _shard_of(shard_ends: Column) -> Callable[[Column], Column]:
-    """From a seat's number within its source to its shard; null beyond the quota."""
-    return lambda seat: F.when(
-        seat < F.element_at(shard_ends, -1), F.size(F.filter(shard_ends, lambda end: end <= seat))
-    )
+    epochs = F.lit(list(range(mix.max_epochs)))
+    reached = F.filter(epochs, lambda epoch: (size > 0) & (start_in(epoch) < quota))
+    return F.flatten(F.transform(reached, in_epoch))

@@ -50,5 +50,16 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert {row["shard"] for row in sharded} <= set(range(8))
 
 
+@pytest.mark.parametrize("words", [40, 2_000])
+def test_mixing_keeps_all_texts_whole_but_the_last_of_each_source(spark, tmp_path, words):
+    texts = [f" {prose(n, words + n)}.\n\n{prose(-n, 5)}\n" for n in range(60)]
+    docs = documents(spark, [(n, text, "ka", "abc"[n % 3]) for n, text in enumerate(texts)])
+    mixed = records(corpus_pipeline.mix(spark, docs, str(tmp_path)))
+    cut = [row for row in mixed if row["text"] != texts[row["doc_id"]]]
+    assert {row["source"] for row in mixed if row not in cut} == set("abc")
+    assert len(cut) == len({row["source"] for row in cut})
+    assert all(texts[row["doc_id"]].startswith(row["text"]) for row in cut)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, store(spark, tmp_path, [])).isEmpty()
