@@ -3,6 +3,7 @@
 A source's documents are lined up in a seeded order, once for each epoch that is allowed, and the
 line is cut into blocks. Blocks are the seats and targets the votes. Shards receive the seats in
 the order in which they are won, so each has a whole quota per source and the same mix as the rest.
+A source's total is apportioned to the token, so its last seat may be a partial block.
 
 A quota is filled from the front of the line: complete epochs, then whole documents of the next. So
 only the document in which a source's quota ends can be cut, and no token is used twice more often
@@ -42,7 +43,8 @@ class Mix:
     ``weights`` maps sources to weights (0 if absent), or is a function from all sources, by code
     point and null last, to their weights. The mix has ``budget`` times the corpus's tokens and
     uses no token more than ``max_epochs`` times. A mix that would have fewer than ``min_blocks``
-    blocks of ``block_tokens`` gets shorter ones, so that it meets its targets as closely.
+    blocks of ``block_tokens`` gets shorter ones, so that its shards are mixed as evenly. Blocks
+    only deal tokens to shards: which tokens are taken does not depend on their size.
     """
 
     weights: Weights
@@ -128,14 +130,15 @@ def _quotas(spark: SparkSession, sizes: dict[str | None, int], mix: Mix) -> Data
     limits = [mix.max_epochs * size for size in sizes.values()]
     budget = Fraction(mix.budget) * sum(sizes.values())
     targets = capped_shares(budget, mix.weights_of(list(sizes)), limits)
+    quotas = sainte_lague(targets, round(sum(targets)), limits)
     block = max(1, min(mix.block_tokens, sum(targets) // mix.min_blocks))
-    seats, caps = round(sum(targets) / block), [limit // block for limit in limits]
-    houses = [seats * (shard + 1) // mix.shards for shard in range(mix.shards)]
-    won = [sainte_lague(targets, house, caps) for house in houses]
+    seats = [(quota + block - 1) // block for quota in quotas]
+    houses = [sum(seats) * (shard + 1) // mix.shards for shard in range(mix.shards)]
+    won = [sainte_lague(targets, house, seats) for house in houses]
 
     rows = [
-        ((source,), size, float(target), shard_ends[-1] * block, shard_ends)
-        for (source, size), target, shard_ends in zip(sizes.items(), targets, zip(*won))
+        ((source,), sizes[source], float(target), quota, shard_ends)
+        for source, target, quota, shard_ends in zip(sizes, targets, quotas, zip(*won))
     ]
     schema = to_arrow_schema(StructType.fromDDL(_QUOTAS))
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

@@ -11,6 +11,7 @@ from milepost.llm.apportionment import capped_shares, sainte_lague
 from milepost.llm.mixing import Mix, mix_sources, mixed_documents
 from milepost.llm.queries import source_mix
 from milepost.session import BROADCAST_ROWS
+from tests.building import frame
 from tests.comparing import records, values
 from tests.llm.corpus import assert_decoys_survive, documents, prose, with_decoys
 
@@ -70,12 +71,27 @@ def test_every_shard_gets_whole_blocks_in_the_same_proportions(corpus):
             blocks[row["source"], piece["block"]] += piece["end"] - piece["start"]
             shards[row["source"], piece["shard"]].add(piece["block"])
     assert targets == {None: 345, "web": 452, "books": 904}
+    last_seats = {source: blocks.pop((source, target // 16)) for source, target in targets.items()}
+    assert last_seats == {source: target % 16 for source, target in targets.items()}
     assert set(blocks.values()) == {16}
     assert len(shards) == 9
     for (source, _), quota in shards.items():
         assert len(quota) == pytest.approx(targets[source] / 16 / 3, abs=1.5)
 
 
+def test_tiny_sources_beside_a_hot_one_meet_their_targets_at_the_full_block_size(spark):
+    sizes = [("hot", 1_000_000)] * 40 + [("small", 1_300), ("tiny", 600), ("speck", 7)]
+    rows = [(n, *row) for n, row in enumerate(sizes)]
+    docs = frame(spark, rows, "doc_id long, source string, words long")
+    mixed = mix_sources(docs, Mix(lambda sources: [1] * len(sources)), docs["words"])
+    taken, longest = Counter(), 0
+    for row in records(mixed):
+        taken[row["source"]] += row["taken"]
+        longest = max([longest, *(piece["end"] - piece["start"] for piece in row["pieces"])])
+    assert longest == 2_048
+    assert dict(taken) == {"hot": 39_996_186, "small": 3_900, "tiny": 1_800, "speck": 21}
+
+
 def test_the_seed_decides_the_mix_and_the_partitioning_does_not(corpus, setting):
     def taken(docs, seed):
         mix = Mix(SMALL_BLOCKS.weights, block_tokens=16, min_blocks=1, seed=seed)
