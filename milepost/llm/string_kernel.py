@@ -3,6 +3,7 @@
 Two words are as similar as the subsequences of three symbols that they share, each discounted for
 every symbol that it skips. ``idiot`` and ``idxiot`` therefore stay close, though they have hardly
 a substring in common. The ends of a word count as symbols, and the kernel is normalised.
+Adjacent short tokens are also read as one word, so spaces do not hide ``id iot`` or ``st up id``.
 """
 
 from collections import Counter
@@ -22,6 +23,7 @@ _EDGE, _OWN_SYMBOLS, _SYMBOLS = 1, 94, 128
 _WINDOW = 21
 _WIDTH = _WINDOW + 3
 _SPACED_LETTERS = 3
+_SHORT_TOKEN, _MOST_JOINED = 4, 4
 _MATRIX_CELLS = 2**17
 
 
@@ -43,6 +45,7 @@ class SubsequenceKernel:
         """The texts' distinct words, and for every occurrence the numbers of its text and word.
 
         Case and punctuation are dropped, so ``I.d.i.o.t`` is a word, as is a run of single letters.
+        Any two to four adjacent tokens of up to four characters make a word too, besides their own.
         A word longer than the window is read as overlapping windows.
         """
         split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
@@ -51,10 +54,13 @@ class SubsequenceKernel:
         bare = pc.replace_substring_regex(tokens.dictionary, r"[^\pL\pN]+", "").dictionary_encode()
         spellings, used = bare.dictionary, bare.indices.to_numpy()[tokens.indices.to_numpy()]
 
-        joined, joined_owners = _spaced_out(spellings, used, owners)
-        used = np.concatenate([used, len(spellings) + np.arange(len(joined))])
-        owners = np.concatenate([owners, joined_owners])
-        words, windows = self._windows(pa.concat_arrays([spellings, joined]))
+        joins = [_spaced_out(spellings, used, owners), *_short_runs(spellings, used, owners)]
+        joined, joined_owners = zip(*joins)
+        distinct = pa.concat_arrays([spellings, *joined]).dictionary_encode()
+        numbers = distinct.indices.to_numpy()
+        used = np.concatenate([numbers[used], numbers[len(spellings) :]])
+        owners = np.concatenate([owners, *joined_owners])
+        words, windows = self._windows(distinct.dictionary)
         repeats = windows[used]
         rows = np.repeat(offsets_of(windows)[used], repeats) + places_in_runs(repeats)
         return words, np.repeat(owners, repeats), rows
@@ -155,3 +161,19 @@ def _spaced_out(
     is_word = np.diff(bounds) >= _SPACED_LETTERS
     runs = list_array(spellings.take(used[singles]), bounds).filter(is_word)
     return pc.binary_join(runs, ""), owners[singles[bounds[:-1][is_word]]]
+
+
+def _short_runs(
+    spellings: pa.StringArray, used: np.ndarray, owners: np.ndarray
+) -> Iterator[tuple[pa.StringArray, np.ndarray]]:
+    """All pairs of adjacent short tokens, joined, and the text of each; then triples, and so on."""
+    lengths = pc.utf8_length(spellings).to_numpy()[used]
+    used, owners, lengths = (column[lengths > 0] for column in (used, owners, lengths))
+    is_short = lengths <= _SHORT_TOKEN
+    goes_on = np.append(is_short[1:] & (owners[1:] == owners[:-1]), False)
+    ends = np.flatnonzero(is_short)
+    joined = spellings.take(used[ends])
+    for _ in range(_MOST_JOINED - 1):
+        joined, ends = joined.filter(goes_on[ends]), ends[goes_on[ends]] + 1
+        joined = pc.binary_join_element_wise(joined, spellings.take(used[ends]), "")
+        yield joined, owners[ends]

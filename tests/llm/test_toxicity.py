@@ -69,6 +69,20 @@ def test_gapped_and_padded_insults_are_caught(model, insult):
     assert clean < 0.3 < toxic
 
 
+@pytest.mark.parametrize("insult", ["quib nock", "qui bno ck", "di mwu zz le", "bl org - fa ce"])
+def test_an_insult_split_by_spaces_scores_as_badly_as_a_whole_one(model, insult):
+    # The split insults are made up for the test.
+    spellings = [insult, insult.replace(" ", "")]
+    split, whole = model.scores(pa.array([f"{prose(1, 50)} ka {each} to" for each in spellings]))
+    assert split >= whole - 1e-6 > 0.3
+
+
+def test_short_tokens_are_joined_within_a_text_only():
+    texts = ["ab cd ef", "gh", "", "ij lengthy kl"]
+    _, owners, _ = SubsequenceKernel.for_texts(texts, decay=0.7).words_of(pa.array(texts))
+    assert np.bincount(owners).tolist() == [6, 1, 0, 3]
+
+
 def test_odd_rows_have_defined_scores(spark, model):
     long = prose("long", 400_000)
     texts = [None, "", "", "?!", long, "ka" * 200_000, f"{long} quibnock"]
