@@ -94,7 +94,7 @@ class PageReader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         position = self._position()
         end = self._end_of_feed(position)
-        cuts = self.feed.fetcher.split_points(position, end)
+        cuts = self.feed.fetcher.split_points(position, end, self.feed.ranges_per_batch)
         if len(cuts) >= self.feed.ranges_per_batch:
             return {"sequence": cuts[self.feed.ranges_per_batch - 1], BACKLOG: True}
         return {"sequence": end}
