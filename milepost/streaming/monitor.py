@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost import rules
-from milepost.functions.clock import local_date
+from milepost.functions.clock import local_date, plus_seconds
 from milepost.functions.text import message
 from milepost.operators import crashes, geofence, mileage, speed
 from milepost.operators.joins import LookupTable, keys_in
@@ -16,9 +16,9 @@ from milepost.operators.tracks import WHEN_AND_WHERE, Tracks, by_vehicle_and_tim
 from milepost.storage.fleet_state import FleetState
 from milepost.storage.location import Location
 from milepost.storage.scratch import pin
-from milepost.storage.tables import BatchLog, KeyedTable, MessageLog
+from milepost.storage.tables import BatchLog, KeyedTable, MessageLog, VersionedTable
 from milepost.streaming import views
-from milepost.streaming.branch import Branch, continued_tracks, is_new, preceded_by
+from milepost.streaming.branch import Branch, continued_tracks, is_new, latest_time, preceded_by
 
 _CRASH = (
     "vin string, journal_no bigint, crashed_at timestamp, city_name string, distance_m double, "
@@ -27,6 +27,10 @@ _CRASH = (
 _STATUS_CHANGE = (
     "vin string, window_end timestamp, speed_mps double, old_status string, new_status string"
 )
+_OPEN_FIX = (
+    "vin string, journal_no bigint, ping_time timestamp, latitude double, longitude double, "
+    "judged_until timestamp"
+)
 _AREA_EVENT = (
     "vin string, ping_time timestamp, old_area string, new_area string, event_type string, "
     "journal_no bigint"
@@ -39,6 +43,8 @@ _DAY_SO_FAR = "vin string, ping_time timestamp, latitude double, longitude doubl
 class FleetRoll(Branch):
     """Gives every vehicle that is heard from an entry in the fleet state."""
 
+    view = staticmethod(views.senders)
+
     def __init__(self, home: Location):
         self.seen = FleetState(home).seen
 
@@ -54,6 +60,7 @@ class CrashDispatch(Branch):
     If such a ping turns up after another, the stored crash is corrected without a second alert.
     """
 
+    view = staticmethod(views.crash_reports)
     is_urgent = True
 
     def __init__(
@@ -94,18 +101,39 @@ class CrashDispatch(Branch):
 
 
 class SpeederDetection(Branch):
-    """Sets and clears ``SPEEDING``, writing only when a vehicle's status changes."""
+    """Sets and clears ``SPEEDING``, writing only when a vehicle's status changes.
 
-    view = staticmethod(views.settled_speeds)
+    A window closes once a fix of any vehicle has settled at or after its end. Only the fixes of
+    open windows are carried to the next batch, so windows take no room in the state store.
+    """
+
+    view = staticmethod(views.settled_fixes)
 
     def __init__(self, home: Location, limit_mps: float = rules.SPEED_LIMIT_MPS):
         self._state = FleetState(home)
         self.changes = BatchLog(home / "speed_changes", _STATUS_CHANGE)
+        self.open_fixes = VersionedTable(home / "open_speed_fixes", _OPEN_FIX)
         self.statuses = self._state.speed_statuses
         self._limit_mps = limit_mps
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        changes = speed.status_changes(rows, self._state.statuses(keys_in(rows)), self._limit_mps)
+        carried, now = self.open_fixes.read(before=batch), latest_time(rows, "ping_time")
+        fixes = rows.unionByName(carried, allowMissingColumns=True)
+        closed = _unjudged_speeds(fixes, carried).where(F.col("window_end") <= now)
+        self._judge(closed, keys_in(fixes), batch)
+        still_open = fixes.where(F.col("ping_time") > plus_seconds(now, -rules.SPEED_WINDOW_S))
+        self.open_fixes.replace(still_open.withColumn("judged_until", now), batch)
+
+    def apply_settled(self, fixes: DataFrame, speeds: DataFrame, batch: int) -> None:
+        self._judge(speeds, keys_in(speeds), batch)
+
+    def finish(self) -> None:
+        carried, batch = self.open_fixes.read(), self.open_fixes.last_batch() + 1
+        if not carried.isEmpty():
+            self._judge(_unjudged_speeds(carried, carried), keys_in(carried), batch)
+
+    def _judge(self, speeds: DataFrame, vehicles: LookupTable, batch: int) -> None:
+        changes = speed.status_changes(speeds, self._state.statuses(vehicles), self._limit_mps)
         stored = self.changes.append(changes, batch)
         final = stored.groupBy("vin").agg(F.max_by("new_status", "window_end").alias("status"))
         self.statuses.upsert(final, batch)
@@ -189,3 +217,9 @@ class MileageLimits(Branch):
             F.min(F.when(F.col("total_m") >= self._rule.limit_m, crossing)).alias("reached"),
             F.max(F.struct(*WHEN_AND_WHERE, *reading)).alias("last"),
         )
+
+
+def _unjudged_speeds(fixes: DataFrame, carried: DataFrame) -> DataFrame:
+    """The speeds of the windows that were not yet closed when some fixes were ``carried`` on."""
+    is_judged = F.col("window_end") <= latest_time(carried, "judged_until")
+    return speed.window_speeds(fixes).where(~is_judged.eqNullSafe(True))

@@ -22,7 +22,6 @@ from milepost.sources.journal import INGESTED_PINGS
 from milepost.storage.location import Location
 from milepost.storage.scratch import pin
 from milepost.storage.tables import BATCH, BatchLog, KeyedTable
-from milepost.streaming import views
 from milepost.streaming.branch import Branch, is_new, preceded_by
 
 _PROGRESS = "vin string, until timestamp, is_overtaken boolean, open_batches array<bigint>"
@@ -56,8 +55,7 @@ def feed_fixes(pings: DataFrame) -> DataFrame:
 
 def hand_over(branches: Sequence[Branch], fixes: DataFrame, speeds: DataFrame, batch: int) -> None:
     """Give branches that expect settled fixes or speeds a batch of them."""
-    settled = {views.settled_fixes: fixes, views.settled_speeds: speeds}
-    turns = [partial(branch.apply, settled[branch.view], batch) for branch in branches]
+    turns = [partial(branch.apply_settled, fixes, speeds, batch) for branch in branches]
     side_by_side(fixes.sparkSession, turns)
 
 

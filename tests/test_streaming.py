@@ -20,7 +20,7 @@ from milepost.sources.journal import stream_journal
 from milepost.sources.registry import VEHICLES
 from milepost.sources.tables import SCHEMAS
 from milepost.storage.fleet_state import FleetState
-from milepost.streaming.alerts import DrivingAlerts
+from milepost.streaming.alerts import DrivingAlerts, driving_branches
 from milepost.streaming.dashboard import Colours, LiveFeed, PositionPatches, colour_job
 from milepost.streaming.driving import Odometers, Trips
 from milepost.streaming.feed_speeders import FeedSpeeders
@@ -28,7 +28,7 @@ from milepost.streaming.job import AppendJob, BranchingJob, JobError
 from milepost.streaming.journal import ChangeListener, PingCleaner, SilenceAlerts
 from milepost.streaming.journal_job import JournalJob, JournalSource
 from milepost.streaming.monitor import CrashDispatch, Geofence, MileageLimits, SpeederDetection
-from milepost.streaming.replay import Outage, land_parquet, planned_outage
+from milepost.streaming.replay import Outage, delivery_rows, land_parquet, planned_outage
 from milepost.streaming.traffic import GridTraffic
 from milepost.streaming.vehicle_clocks import ByVehicleClock
 from tests.building import at, frame, journal, northwards, ping
@@ -85,6 +85,30 @@ def test_open_speed_windows_survive_a_restart(home, live):
     assert values(speeders.statuses.changes.read(), "vin", "status") == [("A", "SPEEDING")]
 
 
+def test_the_driving_branches_share_one_state_store(spark, home, live):
+    branches = driving_branches(home, frame(spark, [], AREAS), frame(spark, [], VEHICLES))
+    live.send(ping("A", 0)).job(*branches).catch_up()
+    assert len((home / "jobs" / "test" / "checkpoint-0" / "state").numbered()) == 1
+
+
+def test_a_snapshot_carries_open_speed_windows_to_a_new_home(home, live):
+    old = live.send(*northwards("A", 0, 2, 40)).job(SpeederDetection(home))
+    old.catch_up()
+    speeders = SpeederDetection(home / "new")
+    new = BranchingJob(home / "new", "test", live.stream(), [speeders])
+    new.resume_from(old.export_snapshot(home / "snapshot"))
+    for _ in range(2):
+        new.close()
+        assert values(speeders.changes.read()) == [("A", at(45), pytest.approx(40), "", "SPEEDING")]
+
+
+def test_more_shuffle_partitions_do_not_put_more_state_on_the_heaps(spark, setting):
+    setting("spark.sql.shuffle.partitions", 2_000)
+    rows = delivery_rows(spark)
+    setting("spark.sql.shuffle.partitions", 20_000)
+    assert delivery_rows(spark) == rows
+
+
 def test_a_failed_batch_is_repeated_without_effect(spark, home, live):
     areas = frame(
         spark, [("South", 34.0, 35.01, -86.0, -84.0), ("North", 35.01, 36.0, -86.0, -84.0)], AREAS
