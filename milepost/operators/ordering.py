@@ -74,19 +74,21 @@ class Ordering:
         crowded = max(Counter(sample).values(), default=0) > max(1, step // 4)
         return cls(tuple(by), key, tuple(cuts), positions.schema, crowded)
 
-    def without_ties(self, rows: DataFrame, tiebreak: str) -> DataFrame:
+    def without_ties(self, rows: DataFrame, tiebreak: str, tasks: int | None = None) -> DataFrame:
         """Of rows in the same position, keep the one with the least ``tiebreak``.
 
         This normally rides on the shuffle and sort that the other methods need anyway. But no
         cut can divide a single position, so if the sample shows a crowded one, ties are
-        aggregated away beforehand.
+        aggregated away beforehand. Otherwise ``tasks`` may fix how many share that shuffle.
         """
         if self.has_crowded_ties:
             return self._sliced(first_by_id(rows, [*self._keys(), *self.by], tiebreak))
         position = F.struct(*self.by)
         in_order = Window.partitionBy(*self._partition()).orderBy(*self.by, tiebreak)
         is_first = ~F.lag(position).over(in_order).eqNullSafe(position)
-        flagged = self._sliced(rows).withColumn("is_first", is_first)
+        sliced = self._sliced(rows)
+        sliced = sliced.repartition(tasks, *self._partition()) if tasks else sliced
+        flagged = sliced.withColumn("is_first", is_first)
         return flagged.where("is_first").drop("is_first")
 
     def with_neighbours(

@@ -7,14 +7,17 @@ from milepost.operators import crashes, mileage, movement, speed
 from milepost.operators.nearest import CityIndex
 from milepost.operators.simplify import simplify
 from milepost.operators.tracks import Tracks, fixes_of, located
+from milepost.session import tasks_for
 from milepost.sources.tables import FleetTables
 
 
 def window_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's speed over four minutes, every fifteen seconds."""
-    tracks = _tracks(spark, data_dir)
-    speeds = speed.window_speeds(tracks.fixes, clustered_by=["vin", tracks.order.slice_column])
-    return speeds.drop("window_end")
+    pings = FleetTables(spark, data_dir)["pings"]
+    tasks = tasks_for(pings)
+    tracks = Tracks.of_pings(pings, tasks)
+    slices = ["vin", tracks.order.slice_column]
+    return speed.window_speeds(tracks.fixes, clustered_by=slices, tasks=tasks).drop("window_end")
 
 
 def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
