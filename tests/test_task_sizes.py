@@ -15,6 +15,7 @@ PINGS = [sent for vin in "ABCDEF" for sent in northwards(vin, 0, 20, 40)]
 ROWS_PER_TASK = 10
 FEWEST_TASKS = len(PINGS) // ROWS_PER_TASK
 BY_BLOCK = r"vin#\d+, block#\d+L"
+BY_DAY = r"vin#\d+, day_no#\d+L"
 
 
 @pytest.fixture
@@ -42,3 +43,8 @@ def test_a_pane_that_is_split_between_tasks_counts_as_one(spark):
     speeds = speed.window_speeds(split, clustered_by=["vin", "part"])
     assert values(speeds) == values(speed.window_speeds(fixes))
     assert speeds.agg(F.sum("fixes")).first()[0] == 16 * 200
+
+
+def test_recolourings_are_spread_by_the_number_of_pings(tasks_of):
+    assert tasks_of("dashboard_recolourings", BY_BLOCK) >= FEWEST_TASKS
+    assert tasks_of("dashboard_recolourings", BY_DAY) >= FEWEST_TASKS
