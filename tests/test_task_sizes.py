@@ -48,3 +48,8 @@ def test_a_pane_that_is_split_between_tasks_counts_as_one(spark):
 def test_recolourings_are_spread_by_the_number_of_pings(tasks_of):
     assert tasks_of("dashboard_recolourings", BY_BLOCK) >= FEWEST_TASKS
     assert tasks_of("dashboard_recolourings", BY_DAY) >= FEWEST_TASKS
+
+
+def test_status_events_are_spread_by_the_number_of_pings(tasks_of):
+    assert tasks_of("status_timeline", BY_BLOCK) >= FEWEST_TASKS
+    assert tasks_of("status_timeline", BY_DAY) >= FEWEST_TASKS
