@@ -53,3 +53,7 @@ def test_recolourings_are_spread_by_the_number_of_pings(tasks_of):
 def test_status_events_are_spread_by_the_number_of_pings(tasks_of):
     assert tasks_of("status_timeline", BY_BLOCK) >= FEWEST_TASKS
     assert tasks_of("status_timeline", BY_DAY) >= FEWEST_TASKS
+
+
+def test_speeding_episodes_are_spread_by_the_number_of_pings(tasks_of):
+    assert tasks_of("speeding_episodes", BY_BLOCK) >= FEWEST_TASKS
