@@ -57,3 +57,7 @@ def test_status_events_are_spread_by_the_number_of_pings(tasks_of):
 
 def test_speeding_episodes_are_spread_by_the_number_of_pings(tasks_of):
     assert tasks_of("speeding_episodes", BY_BLOCK) >= FEWEST_TASKS
+
+
+def test_top_speeders_are_spread_by_the_number_of_pings(tasks_of):
+    assert tasks_of("top_speeders_daily", BY_BLOCK) >= FEWEST_TASKS
