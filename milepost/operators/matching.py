@@ -11,8 +11,8 @@ and the pieces are then decoded between their ends.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,8 +39,10 @@ TURN_COST = 2 * _UNIT
 JUMP_COST = 20 * _UNIT
 MOST_WRONG_WAY_COST = 3 * _UNIT
 
-_NO_WAY = (math.inf, -1)
 _PIECE = ["vin", "piece"]
+_LEG = [*FIX_KEY, "fix_no", "latitude", "longitude", "prev_latitude", "prev_longitude", "leg_s"]
+# The columns behind the fields of a single fix's option, which ends as it starts.
+_SINGLE_FIX = ("start", *PAIR, "start", *PAIR, "cost")
 
 
 class Option(NamedTuple):
@@ -67,7 +69,7 @@ def match_roads(
     pause. Roads that fill a jump have 0 ``fixes``; a jump remains only if the map has no route.
     A run of fixes away from all roads is a row without a road or a number.
     """
-    numbered = pin(tracks.order.with_row_number(tracks.legs(), "fix_no"))
+    numbered = pin(tracks.order.with_row_number(tracks.legs(), "fix_no").select(_LEG))
     options = pin(_options(numbered, road_segments(cities), reach_miles, piece_fixes))
     matched = pin(_likeliest(options))
     stretches = _with_jumps_filled(pin(_stretches(matched, tracks)), directed_roads(cities))
@@ -89,24 +91,34 @@ def viterbi(options: Sequence[Option]) -> tuple[list[int], list[int]]:
     A step remembers only its cheapest way onto each road, to each city, and overall. So it costs
     time in proportion to its options, not to their square, even at a large junction.
     """
-    totals, came_from, cheapest, reached, last_end = [], [], (0, -1), {}, -math.inf
-    for start, group in groupby(enumerate(options), key=lambda entry: entry[1].start):
-        after_pause = start - last_end >= rules.TRIP_GAP_S * MICROS
-        jump = (cheapest[0] + (0 if after_pause else JUMP_COST), cheapest[1])
-        ways, reached, cheapest = reached, {}, _NO_WAY
-        for index, (_, first_from, first_to, last_end, from_city, to_city, cost) in group:
-            stay, turn = ways.get((first_from, first_to), _NO_WAY), ways.get(first_from, _NO_WAY)
-            total, origin = min(jump, stay, turn)
-            totals.append(total + cost)
-            came_from.append(origin)
-            for place, onward in (((from_city, to_city), 0), (to_city, TURN_COST)):
-                reached[place] = min(reached.get(place, _NO_WAY), (totals[-1] + onward, index))
-            cheapest = min(cheapest, (totals[-1], index))
+    # A way is one integer, its total times ``scale`` plus its option's number from 1. It sorts
+    # like that pair, and is several times cheaper to make and to compare.
+    scale, pause = len(options) + 1, rules.TRIP_GAP_S * MICROS
+    turn_cost, jump_cost = TURN_COST * scale, JUMP_COST * scale
+    totals, came_from, cheapest, reached, step, last_end = [], [], 0, {}, None, -math.inf
+    for number, option in enumerate(options, 1):
+        start, first_from, first_to, end, from_city, to_city, cost = option
+        if start != step:
+            jump = cheapest if start - last_end >= pause else cheapest + jump_cost
+            ways, reached, cheapest, step = reached, {}, None, start
+        best = min(jump, ways.get((first_from, first_to), jump), ways.get(first_from, jump))
+        total, origin = divmod(best, scale)
+        total += cost
+        totals.append(total)
+        came_from.append(origin - 1)
+        road, stay, last_end = (from_city, to_city), total * scale + number, end
+        turn = stay + turn_cost
+        if stay < reached.setdefault(road, stay):
+            reached[road] = stay
+        if turn < reached.setdefault(to_city, turn):
+            reached[to_city] = turn
+        if cheapest is None or stay < cheapest:
+            cheapest = stay
     return totals, came_from
 
 
 def _options(legs: DataFrame, roads: DataFrame, reach_miles: float, piece_fixes: int) -> DataFrame:
-    """An :class:`Option` for each fix, road in reach and direction that the road allows."""
+    """The cost of each fix, road in reach and direction that the road allows."""
     ways = beside_roads(legs, roads, reach_miles).withColumn("from_city", F.explode("entrances"))
     is_forwards = F.col("from_city") == F.col("city_a")
     to_city = F.when(is_forwards, F.col("city_b")).otherwise(F.col("city_a"))
@@ -121,22 +133,22 @@ def _options(legs: DataFrame, roads: DataFrame, reach_miles: float, piece_fixes:
     # A trace of noise, far below any real difference, settles ties alike in any piece.
     noise = F.pmod(F.xxhash64("ping_time", "from_city", to_city), F.lit(10**6))
     cost = (off_cost + F.least(wrong_way_cost, F.lit(MOST_WRONG_WAY_COST))).cast("bigint") + noise
-    when_and_where = [F.unix_micros("ping_time"), F.col("from_city"), to_city]
-    piece = floor_div(F.col("fix_no"), piece_fixes)
-    options = ways.select("vin", piece, *when_and_where, *when_and_where, cost, "off_miles")
-    return options.toDF(*_PIECE, *Option._fields, "off_miles")
+    piece, start = floor_div(F.col("fix_no"), piece_fixes), F.unix_micros("ping_time")
+    options = ways.select("vin", piece, start, "from_city", to_city, cost, "off_miles")
+    return options.toDF(*_PIECE, "start", *PAIR, "cost", "off_miles")
 
 
 def _likeliest(options: DataFrame) -> DataFrame:
     """The one road per fix that makes each whole track cheapest."""
+    crossing = options.select(*_PIECE, *_SINGLE_FIX).toDF(*_PIECE, *Option._fields).schema
     several = keys_in(options.where(F.col("piece") > 0)).join_to(options, "left_semi", _PIECE)
-    crossings = several.groupBy(_PIECE).applyInArrow(_crossings, options.schema)
-    chosen = crossings.groupBy("vin").applyInArrow(_cheapest_path, options.schema)
+    crossings = several.groupBy(_PIECE).applyInArrow(_crossings, crossing)
+    chosen = crossings.groupBy("vin").applyInArrow(_cheapest_path, crossing)
     ends = pin(chosen.select(*_PIECE, F.struct(*Option._fields).alias("ends")))
 
     def differs_at(time: str, *road: str) -> Column:
-        other_road = F.array(*road) != F.array(*[f"ends.{city}" for city in road])
-        return F.col(time).eqNullSafe(F.col(f"ends.{time}")) & other_road
+        other_road = F.array(*PAIR) != F.array(*[f"ends.{city}" for city in road])
+        return F.col("start").eqNullSafe(F.col(f"ends.{time}")) & other_road
 
     is_ruled_out = differs_at(*Option._fields[:3]) | differs_at(*Option._fields[3:6])
     allowed = options.join(ends, _PIECE, "left").where(~is_ruled_out).drop("ends")
@@ -144,34 +156,43 @@ def _likeliest(options: DataFrame) -> DataFrame:
     return path.select("vin", F.timestamp_micros("start").alias("ping_time"), *PAIR, "off_miles")
 
 
-def _in_order(rows: pa.Table) -> tuple[pa.Table, list[Option]]:
-    rows = rows.sort_by([(name, "ascending") for name in Option._fields])
-    return rows, list(map(Option, *[rows[name].to_pylist() for name in Option._fields]))
+def _in_order(rows: pa.Table) -> tuple[pa.Table, list[tuple]]:
+    """Fixes or crossings sorted, and as plain tuples with the fields of an :class:`Option`."""
+    fields = Option._fields if "end" in rows.column_names else _SINGLE_FIX
+    names = list(dict.fromkeys(fields))
+    rows = rows.sort_by([(name, "ascending") for name in names])
+    # NumPy converts a column at once, where Arrow would make a scalar object of every value.
+    columns = {name: rows[name].to_numpy().tolist() for name in names}
+    return rows, list(zip(*[columns[name] for name in fields]))
+
+
+def _last_step(options: Sequence[tuple]) -> range:
+    """Where the sorted options with the latest start are."""
+    return range(bisect_left(options, options[-1][:1]), len(options))
 
 
 def _cheapest_path(rows: pa.Table) -> pa.Table:
     rows, options = _in_order(rows)
     totals, came_from = viterbi(options)
-    last = [index for index, option in enumerate(options) if option.start == options[-1].start]
-    path = [min(last, key=totals.__getitem__)]
+    path = [min(_last_step(options), key=totals.__getitem__)]
     while came_from[path[-1]] >= 0:
         path.append(came_from[path[-1]])
-    return rows.take(path)
+    return rows.take(pa.array(path, pa.int64()))
 
 
 def _crossings(piece: pa.Table) -> pa.Table:
     """The piece as one option per first and last road."""
     piece, options = _in_order(piece)
-    firsts = [option for option in options if option.start == options[0].start]
+    firsts = [option for option in options if option[0] == options[0][0]]
     crossings, identity = [], piece.select(_PIECE).slice(0, 1).to_pylist()[0]
     for first in firsts:
         forced = [first, *options[len(firsts) :]]
+        totals, _ = viterbi(forced)
         crossings += [
-            identity | Option(*first[:3], *last[3:6], total)._asdict()
-            for last, total in zip(forced, viterbi(forced)[0])
-            if last.start == options[-1].start
+            identity | Option(*first[:3], *forced[last][3:6], totals[last])._asdict()
+            for last in _last_step(forced)
         ]
-    return pa.Table.from_pylist(crossings, piece.schema)
+    return pa.Table.from_pylist(crossings)
 
 
 def _stretches(matched: DataFrame, tracks: Tracks) -> DataFrame:

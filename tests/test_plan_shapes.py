@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from milepost.operators import matching
 from milepost.operators.tracks import Tracks
 from milepost.plans.catalog import all_plans
+from milepost.storage.scratch import pin
 from tests.building import journal, northwards, ping
 
 SPATIAL_AND_RANGE_JOINS = [
@@ -54,3 +56,15 @@ def test_a_flood_of_copies_is_reduced_before_the_shuffle(spark, explained):
     tracks = Tracks.of_pings(journal(spark, northwards("A", 0, 200, 20) + [ping("A", 0)] * 100))
     assert "partial_min_by" in explained(tracks.fixes)
     assert tracks.fixes.count() == 200
+
+
+def test_road_matching_stores_only_what_its_search_reads(spark, awkward_dir, monkeypatch):
+    def noting_columns(rows):
+        stored.update(rows.columns)
+        return pin(rows)
+
+    stored = set()
+    monkeypatch.setattr(matching, "pin", noting_columns)
+    all_plans()["map_match_tracks"](spark, awkward_dir)
+    assert {"fix_no", "cost"} <= stored
+    assert not stored & {"obd_codes", "received_at", "leg_m", "end", "first_from", "first_to"}
