@@ -28,7 +28,7 @@ from milepost.streaming.job import AppendJob, BranchingJob, JobError
 from milepost.streaming.journal import ChangeListener, PingCleaner, SilenceAlerts
 from milepost.streaming.journal_job import JournalJob, JournalSource
 from milepost.streaming.monitor import CrashDispatch, Geofence, MileageLimits, SpeederDetection
-from milepost.streaming.replay import Outage, delivery_rows, land_parquet, planned_outage
+from milepost.streaming.replay import Outage, Replay, delivery_rows, land_parquet, planned_outage
 from milepost.streaming.traffic import GridTraffic
 from milepost.streaming.vehicle_clocks import ByVehicleClock
 from tests.building import at, frame, journal, northwards, ping
@@ -109,6 +109,13 @@ def test_more_shuffle_partitions_do_not_put_more_state_on_the_heaps(spark, setti
     assert delivery_rows(spark) == rows
 
 
+def test_a_long_replay_has_one_state_partition_per_core(spark, home, setting):
+    cores = spark.sparkContext.defaultParallelism
+    setting("spark.sql.shuffle.partitions", 50 * cores)
+    replay = Replay(spark.range(1_000_000 * cores), home / "inbox", [F.lit(True)])
+    assert replay.state_partitions() == cores
+
+
 def test_a_failed_batch_is_repeated_without_effect(spark, home, live):
     areas = frame(
         spark, [("South", 34.0, 35.01, -86.0, -84.0), ("North", 35.01, 36.0, -86.0, -84.0)], AREAS
