@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from milepost.operators import speed
 from milepost.plans.catalog import all_plans
 from milepost.session import TASK_ROWS
-from tests.building import journal, northwards, numbered, ping, write_tables
+from milepost.sources.entries import ENTRY
+from milepost.streaming.dashboard import LiveFeed
+from tests.building import frame, journal, northwards, numbered, ping, write_tables
 from tests.comparing import values
 
 PINGS = [sent for vin in "ABCDEF" for sent in northwards(vin, 0, 20, 40)]
@@ -32,6 +34,21 @@ def tasks_of(spark, tmp_path, setting, capsys):
     return count
 
 
+@pytest.fixture
+def window_tasks(setting, monkeypatch):
+    """The number of tasks of each computation of speed windows, noted as they happen."""
+
+    def noting_tasks(pings):
+        speeds = window_speeds(pings)
+        noted.append(speeds.rdd.getNumPartitions())
+        return speeds
+
+    noted, window_speeds = [], speed.window_speeds
+    monkeypatch.setattr(speed, "window_speeds", noting_tasks)
+    setting(TASK_ROWS, ROWS_PER_TASK)
+    return noted
+
+
 def test_window_speeds_are_spread_by_the_number_of_pings(tasks_of):
     assert tasks_of("window_speeds", BY_BLOCK) >= FEWEST_TASKS
     assert tasks_of("window_speeds", r"vin#\d+, slice_\w+#\d+") >= FEWEST_TASKS
@@ -61,3 +78,8 @@ def test_speeding_episodes_are_spread_by_the_number_of_pings(tasks_of):
 
 def test_top_speeders_are_spread_by_the_number_of_pings(tasks_of):
     assert tasks_of("top_speeders_daily", BY_BLOCK) >= FEWEST_TASKS
+
+
+def test_the_live_map_spreads_a_batch_by_its_number_of_pings(spark, home, window_tasks):
+    LiveFeed(home, frame(spark, [("A",)], ENTRY)).apply(journal(spark, PINGS), 0)
+    assert min(window_tasks) >= FEWEST_TASKS
