@@ -43,8 +43,6 @@ _DAY_SO_FAR = "vin string, ping_time timestamp, latitude double, longitude doubl
 class FleetRoll(Branch):
     """Gives every vehicle that is heard from an entry in the fleet state."""
 
-    view = staticmethod(views.senders)
-
     def __init__(self, home: Location):
         self.seen = FleetState(home).seen
 
@@ -60,7 +58,6 @@ class CrashDispatch(Branch):
     If such a ping turns up after another, the stored crash is corrected without a second alert.
     """
 
-    view = staticmethod(views.crash_reports)
     is_urgent = True
 
     def __init__(
