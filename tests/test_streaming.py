@@ -86,7 +86,8 @@ def test_open_speed_windows_survive_a_restart(home, live):
 
 
 def test_the_driving_branches_share_one_state_store(spark, home, live):
-    branches = driving_branches(home, frame(spark, [], AREAS), frame(spark, [], VEHICLES))
+    areas, vehicles = frame(spark, [], AREAS), frame(spark, [], VEHICLES)
+    branches = driving_branches(home, areas, vehicles, MileageRule("ACME", 2_000))
     live.send(ping("A", 0)).job(*branches).catch_up()
     assert len((home / "jobs" / "test" / "checkpoint-0" / "state").numbered()) == 1
 
