@@ -85,6 +85,16 @@ def test_open_speed_windows_survive_a_restart(home, live):
     assert values(speeders.statuses.changes.read(), "vin", "status") == [("A", "SPEEDING")]
 
 
+def test_speeder_detection_stores_only_the_fixes_of_open_windows(spark, home):
+    speeders, fixes = SpeederDetection(home), journal(spark, northwards("A", 0, 100, 40))
+    speeders.apply(fixes.where("journal_no <= 2"), 0)
+    assert speeders.changes.read().isEmpty()
+    speeders.apply(fixes.where("journal_no > 2"), 1)
+    assert values(speeders.changes.read()) == [("A", at(45), pytest.approx(40), "", "SPEEDING")]
+    kept = values(speeders.open_fixes.read(), "journal_no")
+    assert sorted(kept) == [(number,) for number in range(93, 101)]
+
+
 def test_the_driving_branches_share_one_state_store(spark, home, live):
     areas, vehicles = frame(spark, [], AREAS), frame(spark, [], VEHICLES)
     branches = driving_branches(home, areas, vehicles, MileageRule("ACME", 2_000))
