@@ -7,7 +7,7 @@ from milepost import rules
 from milepost.functions.clock import period_no, period_start
 from milepost.operators.joins import keys_in
 from milepost.operators.keyed import last_per_key
-from milepost.operators.speed import PANES_PER_WINDOW, window_speeds
+from milepost.operators.speed import PANES_PER_WINDOW, flooding_vehicles, window_speeds
 from milepost.session import tasks_for
 from milepost.sources.feeds import FEED_PINGS, accepted
 from milepost.storage.location import Location
@@ -69,5 +69,6 @@ def _speeds_around(news: DataFrame, logged: DataFrame) -> DataFrame:
     ends = panes.withColumn("later", F.explode(F.lit(list(range(1, PANES_PER_WINDOW + 1)))))
     end = period_start(F.col("pane") + F.col("later"), rules.SPEED_SLIDE_S).alias("window_end")
     nearby = keys_in(news).join_to(logged, "left_semi")
-    speeds = window_speeds(feed_fixes(nearby), "record_id", tasks=tasks_for(logged))
+    tasks, flooding = tasks_for(logged), flooding_vehicles(logged)
+    speeds = window_speeds(feed_fixes(nearby), "record_id", tasks=tasks, flooding=flooding)
     return speeds.join(ends.select("vin", end), _WINDOW_KEY, "left_semi")

@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.operators import speed
+from milepost.operators import speed, timeline
+from milepost.operators.console import parse_commands
 from milepost.plans.catalog import all_plans
 from milepost.session import TASK_ROWS
 from milepost.sources.entries import ENTRY
+from milepost.sources.tables import SCHEMAS
 from milepost.streaming.dashboard import LiveFeed
-from tests.building import frame, journal, northwards, numbered, ping, write_tables
+from tests.building import at, frame, journal, northwards, numbered, ping, write_tables
 from tests.comparing import values
 
 PINGS = [sent for vin in "ABCDEF" for sent in northwards(vin, 0, 20, 40)]
@@ -49,6 +51,21 @@ def window_tasks(setting, monkeypatch):
     return noted
 
 
+@pytest.fixture
+def steps_of(capsys):
+    """The steps of a physical plan, the last one first."""
+
+    def steps(rows):
+        rows.explain()
+        return [line.lstrip(" :+-") for line in capsys.readouterr().out.splitlines()]
+
+    return steps
+
+
+def shuffles(steps):
+    return [step for step in steps if step.startswith("Exchange")]
+
+
 def test_window_speeds_are_spread_by_the_number_of_pings(tasks_of):
     assert tasks_of("window_speeds", BY_BLOCK) >= FEWEST_TASKS
     assert tasks_of("window_speeds", r"vin#\d+, slice_\w+#\d+") >= FEWEST_TASKS
@@ -83,3 +100,27 @@ def test_top_speeders_are_spread_by_the_number_of_pings(tasks_of):
 def test_the_live_map_spreads_a_batch_by_its_number_of_pings(spark, home, window_tasks):
     LiveFeed(home, frame(spark, [("A",)], ENTRY)).apply(journal(spark, PINGS), 0)
     assert min(window_tasks) >= FEWEST_TASKS
+
+
+def test_ordinary_pings_take_one_shuffle_to_their_windows(spark, steps_of):
+    assert len(shuffles(steps_of(speed.window_speeds(journal(spark, PINGS))))) == 1
+
+
+def test_a_flood_is_reduced_beforehand_with_the_same_speeds(spark, setting, steps_of):
+    flood = [ping("Flood", n % 100, 35 + n * n / 1e7) for n in range(300)]
+    pings = journal(spark, [*PINGS, *flood, ping("Flood", 200), ping(None, 0), ping(None, 9, 36.0)])
+    setting(TASK_ROWS, 400)
+    assert speed.flooding_vehicles(pings) == ["Flood"]
+    reduced, whole = speed.window_speeds(pings), speed.window_speeds(pings, flooding=[])
+    assert len(shuffles(steps_of(reduced))) == 2
+    assert sorted(reduced.collect(), key=str) == sorted(whole.collect(), key=str)
+    assert reduced.agg(F.sum("fixes")).first()[0] == 16 * pings.count()
+
+
+def test_a_command_finds_the_last_fix_without_sorting_the_journal(spark, steps_of):
+    sent = [ping("A", 0), ping("A", 300, 37.0), ping("A", 300)]
+    sent += [ping("B", 300), ping("B", 300, 37.0), ping("B", 0, 37.0)]
+    lines = frame(spark, [(1, at(900), "select latitude > 36")], SCHEMAS["console_lines"])
+    changes = timeline.status_timeline(journal(spark, sent), parse_commands(lines))
+    assert not [step for step in steps_of(changes) if re.match("SortAgg.*commands_before", step)]
+    assert values(changes) == [("A", 1, at(900), "", "SELECTED", "console")]
