@@ -17,7 +17,8 @@ def window_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     tasks = tasks_for(pings)
     tracks = Tracks.of_pings(pings, tasks)
     slices = ["vin", tracks.order.slice_column]
-    return speed.window_speeds(tracks.fixes, clustered_by=slices, tasks=tasks).drop("window_end")
+    speeds = speed.window_speeds(tracks.fixes, clustered_by=slices, tasks=tasks)
+    return speeds.drop("block", "window_end")
 
 
 def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

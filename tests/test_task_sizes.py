@@ -124,3 +124,14 @@ def test_a_command_finds_the_last_fix_without_sorting_the_journal(spark, steps_o
     changes = timeline.status_timeline(journal(spark, sent), parse_commands(lines))
     assert not [step for step in steps_of(changes) if re.match("SortAgg.*commands_before", step)]
     assert values(changes) == [("A", 1, at(900), "", "SELECTED", "console")]
+
+
+def test_only_runs_of_speeding_windows_are_shuffled(spark, steps_of):
+    drives = northwards("A", 0, 100, 40) + northwards("A", 4_000, 2, 50)
+    episodes = speed.speeding_episodes(speed.window_speeds(journal(spark, drives)))
+    order = re.findall("Exchange|MergingSessions", "".join(steps_of(episodes)))
+    assert order == ["MergingSessions", "Exchange"] * 2
+    assert values(episodes) == [
+        ("A", at(45), at(3_180), 210, pytest.approx(40)),
+        ("A", at(4_035), at(4_230), 14, pytest.approx(50)),
+    ]
