@@ -135,3 +135,12 @@ def test_only_runs_of_speeding_windows_are_shuffled(spark, steps_of):
         ("A", at(45), at(3_180), 210, pytest.approx(40)),
         ("A", at(4_035), at(4_230), 14, pytest.approx(50)),
     ]
+
+
+def test_top_speeders_gather_neither_all_panes_nor_the_registry(spark, setting, steps_of):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    registry = [("A", 2020, "Acme", "One"), ("Parked", 2020, "Acme", "Two")]
+    vehicles = frame(spark, registry, SCHEMAS["vehicles"])
+    best = speed.top_speeders(speed.window_speeds(journal(spark, PINGS)), vehicles, places=2)
+    assert not [step for step in shuffles(steps_of(best)) if not re.search("block|day|group", step)]
+    assert values(best, "place", "vin", "make") == [(1, "A", "Acme"), (2, "B", None)]
