@@ -11,6 +11,8 @@ from milepost.plans.catalog import all_plans
 from milepost.session import TASK_ROWS
 from milepost.sources.entries import ENTRY
 from milepost.sources.tables import SCHEMAS
+from milepost.storage.scratch import pin
+from milepost.streaming import dashboard
 from milepost.streaming.dashboard import LiveFeed
 from tests.building import at, frame, journal, northwards, numbered, ping, write_tables
 from tests.comparing import values
@@ -144,3 +146,23 @@ def test_top_speeders_gather_neither_all_panes_nor_the_registry(spark, setting,
     best = speed.top_speeders(speed.window_speeds(journal(spark, PINGS)), vehicles, places=2)
     assert not [step for step in shuffles(steps_of(best)) if not re.search("block|day|group", step)]
     assert values(best, "place", "vin", "make") == [(1, "A", "Acme"), (2, "B", None)]
+
+
+def test_the_live_map_plays_and_merges_seconds_in_small_tasks(spark, home, setting, monkeypatch):
+    def noting_size(rows):
+        stored = pin(rows)
+        sizes.append((rows.rdd.getNumPartitions(), stored.count()))
+        return stored
+
+    sizes, pings = [], journal(spark, PINGS)
+    monkeypatch.setattr(dashboard, "pin", noting_size)
+    setting(TASK_ROWS, ROWS_PER_TASK)
+    live = LiveFeed(home, frame(spark, [(vin,) for vin in "ABCDEF"], ENTRY))
+    live.apply(pings, 0)
+    assert min(tasks for tasks, _ in sizes) >= FEWEST_TASKS
+    assert max(rows for _, rows in sizes) <= 1.2 * len(PINGS)
+    live.apply(journal(spark, [ping("A", 570.5, 36.0)]), 1)
+    feed = live.feed.read()
+    assert feed.rdd.getNumPartitions() >= FEWEST_TASKS
+    assert values(feed.where("vin = 'A'"), "tick", "latitude")[-1] == (at(571), 36.0)
+    assert feed.count() == len(PINGS) + 6
