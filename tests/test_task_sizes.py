@@ -166,3 +166,19 @@ def test_the_live_map_plays_and_merges_seconds_in_small_tasks(spark, home, setti
     assert feed.rdd.getNumPartitions() >= FEWEST_TASKS
     assert values(feed.where("vin = 'A'"), "tick", "latitude")[-1] == (at(571), 36.0)
     assert feed.count() == len(PINGS) + 6
+
+
+def test_windows_that_repeat_a_status_are_not_shuffled(spark, monkeypatch, steps_of):
+    def noting_input(events, *details):
+        noted.append(events)
+        return without_repeats(events, *details)
+
+    noted, without_repeats = [], speed.without_repeats
+    monkeypatch.setattr(speed, "without_repeats", noting_input)
+    drives = northwards("A", 0, 100, 40) + northwards("A", 4_000, 2, 10)
+    speeds = speed.window_speeds(journal(spark, drives))
+    changes = speed.status_changes(speeds, frame(spark, [], "vin string, status string"))
+    assert values(changes, "window_end", "new_status") == [(at(45), "SPEEDING"), (at(4_035), "")]
+    (readings,) = noted
+    assert len(shuffles(steps_of(readings))) == 1
+    assert readings.count() < 10
